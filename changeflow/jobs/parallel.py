@@ -1,0 +1,17 @@
+"""Running independent Spark jobs side by side, so that one's tail does not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run all actions in the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,0 +1,9 @@
+"""The Spark session that the command line runs on."""
+
+from pyspark.sql import SparkSession
+
+
+def open_session(app_name: str) -> SparkSession:
+    """A session that shows times in UTC. Master, memory and packages come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()

@@ -1,0 +1,63 @@
+"""Folders on any file system that Spark can reach."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A local, HDFS or object-store folder, which need not exist yet."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        file_system, location = self._resolve()
+        return file_system.exists(location)
+
+    def names(self) -> list[str]:
+        """Names of the entries directly inside; none if the folder is missing."""
+        file_system, location = self._resolve()
+        if not file_system.exists(location):
+            return []
+        entries = file_system.listStatus(location)
+        if not entries:
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # One string for the whole listing, where iterating would cost a JVM call per entry.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = f",{paths[0].getParent().toString()}/"
+        return f",{listing}".split(parent)[1:]
+
+    def size_bytes(self) -> int:
+        """Total size of all files beneath."""
+        file_system, location = self._resolve()
+        return file_system.getContentSummary(location).getLength()
+
+    def rename_to(self, target: "Folder") -> None:
+        """Move the folder to a path that is still free."""
+        file_system, location = self._resolve()
+        if target.exists() or not file_system.rename(location, target._resolve()[1]):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Remove the folder with its contents. Only for folders that this process wrote."""
+        file_system, location = self._resolve()
+        file_system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends. Only for folders that it wrote."""
+        file_system, location = self._resolve()
+        file_system.deleteOnExit(location)
+
+    def _resolve(self):
+        location = self._java("org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

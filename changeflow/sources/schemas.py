@@ -1,0 +1,99 @@
+"""Declared schemas of the topics and tables. Nothing is inferred."""
+
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+BINARY = BinaryType()
+BOOLEAN = BooleanType()
+DATE = DateType()
+DOUBLE = DoubleType()
+INT = IntegerType()
+LONG = LongType()
+MONEY = DecimalType(10, 2)
+TEXT = StringType()
+TIME = TimestampType()
+
+
+def schema_of(*bases: StructType, **fields: DataType) -> StructType:
+    """The fields of ``bases``, then ``fields``. A repeated name changes type but keeps its place."""
+    types = {field.name: field.dataType for base in bases for field in base} | fields
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+MESSAGE = schema_of(
+    msg_offset=LONG,
+    msg_partition=INT,
+    topic=TEXT,
+    msg_key=BINARY,
+    msg_value=BINARY,
+    msg_timestamp=TIME,
+    timestamp_type=INT,
+)
+
+RAW_ORDER = schema_of(id=LONG, customer_name=TEXT, amount=DOUBLE, status=TEXT, updated_at=TEXT)
+ORDER = schema_of(RAW_ORDER, updated_at=TIME)
+SOURCE_ORDER = schema_of(ORDER, amount=MONEY)
+SILVER_ORDER = schema_of(ORDER, ingested_at=TIME)
+REJECTED_ORDER = schema_of(ORDER, reject_reason=TEXT, ingested_at=TIME)
+ORDER_CHANGE = schema_of(schema_of(seq=LONG, batch_id=LONG, op=TEXT), RAW_ORDER, captured_at=TIME)
+
+WEBHOOK_EVENT = schema_of(
+    event_id=LONG,
+    subscription_id=LONG,
+    portal_id=LONG,
+    app_id=LONG,
+    occurred_at=LONG,
+    subscription_type=TEXT,
+    attempt_number=INT,
+    object_id=LONG,
+    property_name=TEXT,
+    property_value=TEXT,
+    change_source=TEXT,
+    source_id=TEXT,
+)
+WEBHOOK_DELIVERY = schema_of(WEBHOOK_EVENT, received_at=TIME)
+SILVER_EVENT = schema_of(
+    event_id=LONG,
+    event_type=TEXT,
+    object_id=LONG,
+    property_name=TEXT,
+    property_value=TEXT,
+    kafka_received_at=TIME,
+    processed_at=TIME,
+)
+
+TABLE_COMMIT = schema_of(
+    table_name=TEXT,
+    commit_version=LONG,
+    committed_at=TIME,
+    operation=TEXT,
+    rows_inserted=LONG,
+    rows_updated=LONG,
+    rows_deleted=LONG,
+    rows_copied=LONG,
+    execution_ms=LONG,
+)
+TABLE_FILE = schema_of(
+    file_path=TEXT,
+    table_name=TEXT,
+    size_bytes=LONG,
+    modified_at=TIME,
+    added_version=LONG,
+    removed_version=LONG,
+    removed_at=TIME,
+    num_records=LONG,
+    min_id=LONG,
+    max_id=LONG,
+)

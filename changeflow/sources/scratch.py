@@ -1,0 +1,55 @@
+"""Working space in the folder that all executors share."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changeflow.sources.folders import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An unused path in the shared folder."""
+    return shared_folder(spark) / f"changeflow-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from shared storage.
+
+    The result has no lineage, survives the loss of executors and has a known size for join
+    planning. Its files last until the application ends.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory for several actions. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
