@@ -1,0 +1,234 @@
+"""Run the change capture, cleansing and upkeep jobs."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from datetime import UTC, datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from changeflow.functions.times import instant
+from changeflow.jobs import maintenance
+from changeflow.jobs.verification import layer_health
+from changeflow.jobs.webhooks import load_id, load_silver
+from changeflow.operators.inventory import RETENTION, TARGET_FILE_BYTES
+from changeflow.orders import OrderTables
+from changeflow.plans.catalog import QUERIES
+from changeflow.session import open_session
+from changeflow.sources import schemas
+from changeflow.sources.messages import folder_stream, message_stream, read_messages
+from changeflow.sources.workspace import Workspace
+from changeflow.streaming.flows import OrderFlow, WebhookFlow
+from changeflow.streaming.freshness import FreshnessMonitor
+from changeflow.streaming.job import DEFAULT_TRIGGER
+from changeflow.streaming.silver import SilverJob
+
+Options = argparse.Namespace
+Starter = Callable[[str | None], StreamingQuery]
+
+SHOWN_ROWS = 20
+
+
+def bronze(options: Options) -> None:
+    """Keep the Bronze orders up to date from change messages."""
+    with _upkeep(options):
+        _run(options, partial(_order_flow(options).start_bronze, _messages(options)))
+
+
+def silver(options: Options) -> None:
+    """Cleanse Bronze's changes, or a change log, into the Silver and rejected tables."""
+    flow = _order_flow(options)
+    start = flow.start_silver
+    if options.change_log:
+        workspace = _workspace(options)
+        job = SilverJob(flow.tables.silver, flow.tables.rejected, workspace.checkpoint("silver_log"))
+        log = folder_stream(workspace.spark, options.change_log, schemas.ORDER_CHANGE)
+        start = partial(job.start, log)
+    with _upkeep(options):
+        _run(options, start)
+
+
+def orders(options: Options) -> None:
+    """Run the Bronze and the Silver stream together."""
+    flow = _order_flow(options)
+    with _upkeep(options):
+        _run(options, partial(flow.start_bronze, _messages(options)), flow.start_silver)
+
+
+def webhook_bronze(options: Options) -> None:
+    """Split webhook requests into events and append them to the raw table."""
+    _run(options, partial(WebhookFlow(_workspace(options)).start_bronze, _messages(options)))
+
+
+def webhook_silver(options: Options) -> None:
+    """Let the Silver events follow the raw table."""
+    _run(options, WebhookFlow(_workspace(options)).start_silver)
+
+
+def webhooks(options: Options) -> None:
+    """Run both webhook streams together."""
+    flow = WebhookFlow(_workspace(options))
+    _run(options, partial(flow.start_bronze, _messages(options)), flow.start_silver)
+
+
+def webhook_load(options: Options) -> None:
+    """Append files of raw events to the Silver events, once for the same files."""
+    workspace = _workspace(options)
+    deliveries = workspace.spark.read.schema(schemas.WEBHOOK_DELIVERY).parquet(options.events)
+    run_time = instant(options.run_time or datetime.now(UTC))
+    load_silver(WebhookFlow(workspace).silver, deliveries, run_time, load_id(deliveries))
+
+
+def maintain(options: Options) -> None:
+    """Compact and cluster the order tables, and print the expired folders that may be removed."""
+    reports = maintenance.maintain_all(
+        OrderTables.within(_workspace(options)).layouts(),
+        target_bytes=options.target_bytes,
+        retention=timedelta(hours=options.retention_hours),
+    )
+    for report in filter(None, reports):
+        for path in report.left_to_remove:
+            print(path)
+
+
+def verify(options: Options) -> None:
+    """Show some rows of each order table, and check what the tables hold."""
+    tables = OrderTables.within(_workspace(options))
+    layers = {name: getattr(tables, name).read() for name in ("bronze", "silver", "rejected")}
+    for name, rows in layers.items():
+        print(name)
+        rows.show(SHOWN_ROWS, truncate=False)
+    layer_health(**layers).show(truncate=False)
+
+
+def freshness(options: Options) -> None:
+    """Show backlog, throughput and delay of the latest triggers of monitored order streams."""
+    workspace = _workspace(options)
+    triggers = FreshnessMonitor(workspace).report(read_messages(workspace.spark, options.source))
+    triggers.orderBy("committed_at", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+
+def query(options: Options) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    run = QUERIES[options.name]
+    if "output" in inspect.signature(run).parameters:
+        run = partial(run, output=options.workspace)
+    result = run(open_session(f"changeflow {options.name}"), options.data)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def queries(_: Options) -> None:
+    """List the ready-made queries."""
+    for name, function in QUERIES.items():
+        print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The command line, with one command per job."""
+    place, source, stream, order_stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    place.add_argument("--workspace", required=True, help="folder of the tables and checkpoints")
+    place.add_argument(
+        "--path",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "PATH"),
+        help="keep one entry, such as silver_orders or checkpoints/bronze, somewhere else",
+    )
+    source.add_argument("--source", required=True, help="kafka://host:port/topic or a folder")
+    source.add_argument("--batch-limit", type=int, help="most records or files per micro-batch")
+    stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help="default: %(default)s")
+    stream.add_argument("--once", action="store_true", help="catch up, then stop")
+    order_stream.add_argument("--monitor", action="store_true", help="record every trigger")
+    order_stream.add_argument("--maintain-every", type=float, metavar="MINUTES")
+
+    parser = argparse.ArgumentParser(prog="changeflow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(run: Callable[[Options], None], *parents) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, parents=parents, help=run.__doc__)
+        command.set_defaults(run=run)
+        return command
+
+    add(bronze, place, source, stream, order_stream)
+    command = add(silver, place, stream, order_stream)
+    command.add_argument("--change-log", help="folder of flat change rows to read instead")
+    add(orders, place, source, stream, order_stream)
+    add(webhook_bronze, place, source, stream)
+    add(webhook_silver, place, stream)
+    add(webhooks, place, source, stream)
+    command = add(webhook_load, place)
+    command.add_argument("--events", required=True, help="Parquet file or folder of raw events")
+    command.add_argument("--run-time", type=_utc_time, help="ISO-8601; default: now")
+    command = add(maintain, place)
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    command.add_argument("--retention-hours", type=float, default=RETENTION / timedelta(hours=1))
+    add(verify, place)
+    add(freshness, place, source)
+    command = add(query)
+    command.add_argument("name", choices=QUERIES, metavar="NAME")
+    command.add_argument("--data", required=True, help="folder of the input tables")
+    command.add_argument("--workspace", help="folder for the tables that the query stores")
+    command.add_argument("--save", help="new folder for the whole result, instead of showing it")
+    add(queries)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("changeflow").setLevel(logging.INFO)
+    options.run(options)
+
+
+def _run(options: Options, *starters: Starter) -> None:
+    """Catch the streams up one after the other, or run them all until one of them ends."""
+    if options.once:
+        for start in starters:
+            start(None).awaitTermination()
+        return
+    manager = _workspace(options).spark.streams
+    manager.resetTerminated()
+    running = []
+    try:
+        running.extend(start(options.trigger) for start in starters)
+        manager.awaitAnyTermination()
+    finally:
+        for stream in running:
+            stream.stop()
+
+
+def _workspace(options: Options) -> Workspace:
+    spark = open_session(f"changeflow {options.run.__name__}")
+    return Workspace(spark, options.workspace, dict(options.path))
+
+
+def _messages(options: Options) -> DataFrame:
+    return message_stream(_workspace(options).spark, options.source, options.batch_limit)
+
+
+def _order_flow(options: Options) -> OrderFlow:
+    workspace = _workspace(options)
+    observer = FreshnessMonitor(workspace).observe if options.monitor else nullcontext
+    return OrderFlow(workspace, observer)
+
+
+def _upkeep(options: Options) -> AbstractContextManager:
+    if options.maintain_every is None:
+        return nullcontext()
+    layouts = OrderTables.within(_workspace(options)).layouts()
+    return maintenance.maintained(layouts, timedelta(minutes=options.maintain_every))
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -9,7 +9,6 @@ from changeflow.jobs import webhooks as loads
 from changeflow.operators import webhooks
 from changeflow.operators.envelope import MESSAGE_ID
 from changeflow.sources.datasets import read, read_stream
-from changeflow.sources.schemas import WEBHOOK_DELIVERY
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import EventDeduplicator
 from changeflow.streaming.flows import WebhookFlow, catch_up

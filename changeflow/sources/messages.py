@@ -32,6 +32,13 @@ def message_stream(spark: SparkSession, source: str, batch_limit: int | None = N
     return from_kafka_records(records)
 
 
+def read_messages(spark: SparkSession, source: str) -> DataFrame:
+    """All messages that a topic or folder holds now."""
+    if urlsplit(source).scheme != "kafka":
+        return spark.read.schema(schemas.MESSAGE).parquet(source)
+    return from_kafka_records(spark.read.format("kafka").options(**kafka_options(source)).load())
+
+
 def folder_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """A folder that holds the tables and stream positions of related jobs."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,16 +13,24 @@ from changeflow.sources.tables import Table
 
 @dataclass(frozen=True)
 class Workspace:
-    """Tables are at ``<root>/<name>`` and stream positions at ``<root>/checkpoints/<name>``."""
+    """Tables are at ``<root>/<name>`` and stream positions at ``<root>/checkpoints/<name>``.
+
+    ``elsewhere`` maps any of these relative paths to a place outside the root.
+    """
 
     spark: SparkSession
     root: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Workspace":
         """The workspace at ``root`` or, without one, a new one in the cluster's shared folder."""
         return cls(spark, root or fresh_folder(spark, "run").path)
 
+    def path(self, name: str) -> str:
+        """The full path of an entry."""
+        return self.elsewhere.get(name, f"{self.root.rstrip('/')}/{name}")
+
     def table(
         self,
         name: str,
@@ -32,11 +40,11 @@ class Workspace:
         partition_by: Sequence[str] = (),
     ) -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/{name}", schema, keys, order, partition_by)
+        return Table(self.spark, self.path(name), schema, keys, order, partition_by)
 
     def checkpoint(self, name: str) -> str:
         """Where the stream of this name keeps its position."""
-        return f"{self.root}/checkpoints/{name}"
+        return self.path(f"checkpoints/{name}")
 
     def seeded(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> Table:
         """The table of this name, which starts with these rows unless it exists already."""

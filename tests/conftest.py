@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from changeflow.operators.skew import MIN_SLICE_ROWS_SETTING
 from changeflow.sources.workspace import Workspace
+from tests.odd_tables import OddTables
 from tests.support import settings
 
 
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC and with daylight saving time, to expose any reliance on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -35,6 +37,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    return OddTables(1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return OddTables(1).write(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

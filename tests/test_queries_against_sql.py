@@ -1,12 +1,59 @@
-"""Every query with a fixed result gives what its SQL check gives, on the sample tables."""
+"""Every query with a fixed result gives what its SQL check gives."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from changeflow.operators.skew import MIN_SLICE_ROWS_SETTING
 from changeflow.plans.catalog import QUERIES
-from tests.support import SQL_CHECKS, assert_same_rows, run_sql
+from tests.support import SQL_CHECKS, assert_same_rows, run_sql, settings
+
+
+class MatchesSql:
+    """The queries are small, so all selected ones are run side by side before any is compared."""
+
+    session_settings: dict[str, str] = {}
+    least_rows = 1
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir):
+        def run(name):
+            return QUERIES[name](spark, str(data_dir)).toArrow()
+
+        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with settings(spark, cls.session_settings), ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name) for name in selected}
+
+    @pytest.mark.parametrize("name", SQL_CHECKS)
+    def test_query(self, results, data_dir, name):
+        result = results[name].result()
+        assert result.num_rows >= self.least_rows
+        assert_same_rows(result, run_sql(data_dir, SQL_CHECKS[name]))
+
+
+class TestSampleTables(MatchesSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, data_root):
+        return data_root / "sf0.01"
+
+
+class TestOddTables(MatchesSql):
+    """With the plans that large tables get: hot keys split, and no broadcast unless asked for."""
+
+    session_settings = {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, odd_dir):
+        return odd_dir
+
 
+class TestEmptyTables(MatchesSql):
+    least_rows = 0
 
-@pytest.mark.parametrize("name", SQL_CHECKS)
-def test_query_matches_sql_on_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), run_sql(data_dir, SQL_CHECKS[name]))
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, empty_dir):
+        return empty_dir
