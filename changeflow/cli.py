@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow import schemas
 from changeflow.functions.times import instant
 from changeflow.jobs import maintenance
 from changeflow.jobs.verification import layer_health
@@ -18,8 +19,7 @@ from changeflow.jobs.webhooks import load_id, load_silver
 from changeflow.operators.inventory import RETENTION, TARGET_FILE_BYTES
 from changeflow.orders import OrderTables
 from changeflow.plans.catalog import QUERIES
-from changeflow.session import open_session
-from changeflow.sources import schemas
+from changeflow.runtime.session import open_session
 from changeflow.sources.messages import folder_stream, message_stream, read_messages
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow, WebhookFlow

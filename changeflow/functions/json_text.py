@@ -6,6 +6,8 @@ reached if the text is whole. And a quoted number spoils a numeric field, so lea
 text and converted one by one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,8 +29,6 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_fault",
 }
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "'"
 
 
 def utf8_text(data: Column) -> Column:
@@ -50,61 +50,67 @@ def text_leaves(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
-def typed_fields(record: Column, schema: StructType) -> list[Column]:
-    """Convert a struct of text leaves to ``schema``. A bad value nulls its own field only."""
-    return [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
+def typed_leaf(text: Column, data_type: DataType) -> Column:
+    """Convert a text leaf; null if it is not a value of this type."""
+    if isinstance(data_type, StringType):
+        return text
+    if isinstance(data_type, NumericType):
+        return parse_number(text, data_type)
+    if isinstance(data_type, TimestampType):
+        return parse_instant(text)
+    return text.try_cast(data_type)
+
+
+def typed_fields(record: str, schema: StructType) -> list[Column]:
+    """Convert the named struct of text leaves to ``schema``. A bad value nulls only its field."""
+    return [
+        typed_leaf(F.col(f"{record}.`{field.name}`"), field.dataType).alias(field.name)
+        for field in schema
+    ]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON value."""
-    return F.array_size(_parse_array(_bracketed(text), StringType())).eqNullSafe(1)
+    return F.isnotnull(_parse_one(text, StringType()))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """Read one JSON object; null for any other text. A field of the wrong shape is null."""
-
-    def settle(values: Column) -> Column:
-        # The strict pass also fails on a wrong shape. Only such rows are parsed again.
-        salvaged = F.when(_opens_object(text) & is_json(text), F.from_json(text, schema, _STRICT))
-        return F.when(F.array_size(values) == 1, F.get(values, 0)).otherwise(salvaged)
-
-    return _bind(_parse_array(_bracketed(text), schema), settle)
+    # The strict pass also fails on a wrong shape. Only such rows are parsed again.
+    salvaged = F.when(_opens_object(text) & is_json(text), F.from_json(text, schema, _STRICT))
+    return F.coalesce(F.get(_parse_one(text, schema), 0), salvaged)
 
 
 def parse_objects(text: Column, schema: StructType) -> Column:
     """Read an array of flat objects, or a lone object, as an array; null for any other text."""
-    lone = _opens_object(text)
+    as_array = F.when(_opens_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
 
     def settle(values: Column) -> Column:
-        all_objects = F.forall(values, lambda value: value.isNotNull())
-        return F.when(all_objects & (~lone | (F.array_size(values) == 1)), values)
+        is_one_value = (F.array_size(values) == 1) | ~_opens_object(text)
+        return F.when(is_one_value & F.forall(values, F.isnotnull), values)
 
-    return _bind(_parse_array(F.when(lone, _bracketed(text)).otherwise(text), schema), settle)
+    return _bind(F.get(_parse_one(as_array, ArrayType(schema)), 0), settle)
 
 
 def mark_strings(text: Column) -> Column:
-    """Put a mark at the start of every string and field name in JSON text.
+    """Start the string values of all fields with a space, as the text leaf of no other type does.
 
-    Text leaves lose their quotes, so that ``"7"`` and ``7`` read alike. The mark tells them apart.
+    Text leaves lose their quotes, so ``"7"`` and ``7`` would read alike. A quote after a colon
+    either opens a field's value or closes a string, and a space after that changes nothing.
     """
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-
-
-def marked(name: str) -> str:
-    """A field name as it reads after :func:`mark_strings`."""
-    return _STRING_MARK + name
+    return F.regexp_replace(text, r':[ \t\r\n]*+"', "$0 ")
 
 
-def unmarked(text: Column) -> Column:
-    """A marked string or field name without its mark."""
-    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
+def unmarked(leaf: Column) -> Column:
+    """A string leaf of marked JSON, as it was sent."""
+    return F.substr(leaf, F.lit(2))
 
 
 def json_type(leaf: Column) -> Column:
     """The JSON type of a text leaf that was read from marked JSON."""
     return (
         F.when(leaf.isNull(), "null")
-        .when(leaf.startswith(_STRING_MARK), "string")
+        .when(leaf.startswith(" "), "string")
         .when(leaf.startswith("{"), "object")
         .when(leaf.startswith("["), "array")
         .when(leaf.isin("true", "false"), "boolean")
@@ -112,36 +118,27 @@ def json_type(leaf: Column) -> Column:
     )
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, NumericType):
-        return parse_number(text, data_type)
-    if isinstance(data_type, TimestampType):
-        return parse_instant(text)
-    return text.try_cast(data_type)
-
-
-def _parse_array(text: Column, element: DataType) -> Column:
-    """The elements of a JSON array; null unless the whole text was read without a fault."""
+def _parse_one(text: Column, data_type: DataType) -> Column:
+    """An array of just the text's value; null unless all of it was read without a fault."""
     frame = (
         StructType()
-        .add("items", ArrayType(element))
-        .add("closed", BooleanType())
+        .add("_values", ArrayType(data_type))
+        .add("_whole", BooleanType())
         .add("_fault", StringType())
     )
-    framed = F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}'))
-    return _bind(
-        F.from_json(framed, frame, _STRICT),
-        lambda parsed: F.when(parsed["closed"] & parsed["_fault"].isNull(), parsed["items"]),
-    )
 
+    def settle(parsed: Column) -> Column:
+        values = parsed["_values"]
+        sound = parsed["_whole"] & F.isnull(parsed["_fault"]) & (F.array_size(values) == 1)
+        return F.when(sound, values)
 
-def _bind(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_whole":true}'))
+    return _bind(F.from_json(framed, frame, _STRICT), settle)
 
 
-def _bracketed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _opens_object(text: Column) -> Column:

@@ -2,43 +2,58 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from changeflow.functions.numbers import total
 from changeflow.functions.times import instant
 from changeflow.operators.changes import (
     LOG_POSITION,
     MESSAGE_POSITION,
+    drop_non_events,
     is_delete,
-    net_changes,
-    op_counts,
+    tallied_net_changes,
 )
 from changeflow.operators.envelope import parse_changes
 from changeflow.operators.keyed import upsert_with_action
-from changeflow.sources.scratch import cached
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class BatchCounts:
+    """The rows of a batch as they were delivered, repeats included."""
+
+    upserts: int
+    deletes: int
+    ignored: int
+
+
 def apply_batch(
     bronze: Table, changes: DataFrame, position: Sequence[str], tag: str | None = None
-) -> Row:
-    """Write a batch's upserts and deletes as one change, and report how many it had of each.
+) -> BatchCounts | None:
+    """Write a batch's upserts and deletes as one change, reading and shuffling the batch once.
 
-    The first batch with upserts creates the table. A batch without changes writes nothing.
+    The first batch with upserts creates the table, and a batch without changes writes nothing.
+    Returns the batch's counts, or ``None`` if a batch with this tag was applied before.
     """
-    counts = op_counts(changes).first()
-    net = net_changes(changes, bronze.keys, position)
-    if counts.upserts:
-        bronze.merge(net, tag, deleted=is_delete())
-    elif counts.deletes and (bronze.order or bronze.exists()):
-        bronze.delete(net, tag)
+    label = tag or bronze.path
+    if bronze.has_write(tag):
+        logger.info("%s: applied before, skipped", label)
+        return None
+    tally = Observation()
+    net = tallied_net_changes(changes, bronze.keys, position, bronze.schema.names).observe(
+        tally, *(total(field.name).alias(field.name) for field in fields(BatchCounts))
+    )
+    bronze.merge(drop_non_events(net), tag, deleted=is_delete())
+    counts = BatchCounts(**tally.get)
     logger.info(
         "%s: %d upserts, %d deletes, %d ignored",
-        tag or bronze.path,
+        label,
         counts.upserts,
         counts.deletes,
         counts.ignored,
@@ -46,10 +61,9 @@ def apply_batch(
     return counts
 
 
-def load_messages(bronze: Table, messages: DataFrame, tag: str | None = None) -> Row:
+def load_messages(bronze: Table, messages: DataFrame, tag: str | None = None) -> BatchCounts | None:
     """Apply a batch of change messages, reading the fields that the table has columns for."""
-    with cached(parse_changes(messages, bronze.schema)) as changes:
-        return apply_batch(bronze, changes, MESSAGE_POSITION, tag)
+    return apply_batch(bronze, parse_changes(messages, bronze.schema), MESSAGE_POSITION, tag)
 
 
 def merge_dump(bronze: Table, dump: DataFrame) -> DataFrame:

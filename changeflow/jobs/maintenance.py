@@ -17,9 +17,9 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from changeflow.jobs.parallel import in_parallel
 from changeflow.operators.inventory import RETENTION, TARGET_FILE_BYTES
 from changeflow.operators.layout import cluster, pack_partitions
+from changeflow.runtime.parallel import in_parallel
 from changeflow.sources.tables import Segment, Table
 
 MAX_SEGMENTS = 16

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.changes import LOG_POSITION, is_delete, keyed_changes
 from changeflow.operators.keyed import all_present, greatest_per_group
 from changeflow.operators.quality import Cleanser, rejected_rows, valid_rows, verdict_counts
-from changeflow.sources.scratch import cached, materialize
+from changeflow.runtime.scratch import cached, materialize
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)

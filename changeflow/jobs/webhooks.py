@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.contacts import erase_deleted
 from changeflow.operators.webhooks import first_deliveries, silver_events, unseen_events
-from changeflow.sources.scratch import cached, materialize
+from changeflow.runtime.scratch import cached, materialize
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from changeflow.functions.numbers import finite, or_zero
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, sum_before
-from changeflow.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
+from changeflow.schemas import DOUBLE, LONG, TEXT, schema_of
 from changeflow.sources.workspace import Workspace
 
 # The interquartile range of a normal distribution, in standard deviations.

@@ -16,8 +16,8 @@ from changeflow.operators.changes import LOG_POSITION, is_upsert
 from changeflow.operators.keyed import least_per_group
 from changeflow.operators.lifecycle import creations
 from changeflow.operators.skew import join_per_key
-from changeflow.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
+from changeflow.schemas import DOUBLE, LONG, TEXT, schema_of
 from changeflow.sources.workspace import Workspace
 
 # A customer's own record weighs as much as the overall rate once it has this many orders.

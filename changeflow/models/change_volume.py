@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.numbers import floor_div, or_zero
 from changeflow.functions.times import SECONDS_PER_HOUR, epoch_hour
 from changeflow.operators.changes import CREATE, DELETE, UPDATE, has_op
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 HOURS_PER_WEEK = 168
 

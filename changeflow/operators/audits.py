@@ -21,7 +21,7 @@ from changeflow.operators.changes import (
 )
 from changeflow.operators.envelope import MESSAGE_ID, open_envelopes
 from changeflow.operators.timeline import Timeline, max_before, min_before, previous
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 
 def partition_audit(messages: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -9,12 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.keyed import (
-    all_present,
-    delete_keys,
-    greatest_per_group,
-    with_presence,
-)
+from changeflow.operators.keyed import all_present, delete_keys, greatest_per_group, with_presence
 
 CREATE, UPDATE, SNAPSHOT_READ, DELETE = "c", "u", "r", "d"
 LOG_POSITION = ("seq",)
@@ -23,7 +18,7 @@ MESSAGE_POSITION = ("msg_offset", "msg_partition")
 
 def has_op(*ops: str) -> Column:
     """Whether the row's op is exactly one of these; null if it has none."""
-    return F.col("op").isin(*ops)
+    return F.expr(f"op IN ({', '.join(map(repr, ops))})")
 
 
 def is_upsert() -> Column:
@@ -86,6 +81,24 @@ def net_changes(
     return greatest_per_group(applicable(changes, keys), [*per, *subject(keys, position)], position)
 
 
+def tallied_net_changes(
+    changes: DataFrame, keys: Sequence[str], position: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The ``op`` and ``columns`` of each net change, with the op counts of the rows behind it.
+
+    Rows that cannot be applied are counted in one further row, which has no op. Summing the counts
+    while the changes are written saves a second pass, and stays exact when tasks are run again.
+    """
+    usable = is_applicable(keys)
+    last = F.max_by(F.when(usable, F.struct("op", *columns)), F.struct(*position))
+    counts = _op_counts()
+    return (
+        changes.groupBy(*(F.when(usable, part) for part in subject(keys, position)))
+        .agg(last.alias("last"), *(count.alias(name) for name, count in counts.items()))
+        .select("last.*", *counts)
+    )
+
+
 def apply_changes(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], position: Sequence[str]
 ) -> DataFrame:
@@ -108,12 +121,7 @@ def compact_log(changes: DataFrame, keys: Sequence[str], position: Sequence[str]
 
 def op_counts(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Count rows as they were delivered, by what their op asks for."""
-    return changes.groupBy(*per).agg(
-        F.count_if(is_upsert()).alias("upserts"),
-        F.count_if(has_op(SNAPSHOT_READ)).alias("snapshot_reads"),
-        F.count_if(is_delete()).alias("deletes"),
-        (F.count("*") - F.count_if(is_change())).alias("ignored"),
-    )
+    return changes.groupBy(*per).agg(*(count.alias(name) for name, count in _op_counts().items()))
 
 
 def with_change_type(net: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -158,3 +166,12 @@ def merge_metrics(
     # This window runs over the finished report, one row per batch.
     growth = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("batch_id"))
     return per_batch.withColumn("keys_after", keys_at_start + growth)
+
+
+def _op_counts() -> dict[str, Column]:
+    return {
+        "upserts": F.count_if(is_upsert()),
+        "snapshot_reads": F.count_if(has_op(SNAPSHOT_READ)),
+        "deletes": F.count_if(is_delete()),
+        "ignored": F.count("*") - F.count_if(is_change()),
+    }

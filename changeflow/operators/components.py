@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.skew import join_per_key
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 # 4 MB of edges. Below this, more passes cost more in scheduling than the work that is left.
 FINISH_BELOW_EDGES = 250_000

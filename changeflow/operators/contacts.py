@@ -10,7 +10,7 @@ from changeflow.functions.text import folded, non_empty
 from changeflow.operators.keyed import all_present, greatest_per_group
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, following, previous
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 # The subscription types of contact events.
 CREATION = "contact.creation"

@@ -1,4 +1,7 @@
-"""Change messages: ``{"payload": {"before": row, "after": row, "op": ..., "ts_ms": ...}}``."""
+"""Change messages: ``{"payload": {"before": row, "after": row, "op": ..., "ts_ms": ...}}``.
+
+Every function here parses a message once, inside the JVM, and never fails on a bad one.
+"""
 
 from collections.abc import Sequence
 
@@ -10,33 +13,38 @@ from changeflow.functions import json_text
 from changeflow.functions.numbers import parse_base64_decimal, parse_number
 from changeflow.operators.changes import UPDATE, has_op, is_change, is_delete, is_upsert
 from changeflow.operators.keyed import all_present
-from changeflow.sources.schemas import LONG, TEXT, schema_of
+from changeflow.schemas import LONG, TEXT, fields_of, schema_of
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
 
 
-def open_envelopes(messages: DataFrame, row_schema: StructType) -> DataFrame:
-    """Add everything that can be read from each message, keeping all messages.
+def open_envelopes(messages: DataFrame, row_schema: StructType | None = None) -> DataFrame:
+    """Add what can be read from each message, keeping all messages.
 
-    New columns: ``envelope`` (null unless the message is one JSON object), ``op``, ``ts_ms``, the
-    typed images ``before`` and ``after``, and the row that the change concerns, flattened: the
-    before image of a delete, otherwise the after image.
+    New columns are ``envelope`` (null unless the message is one JSON object), ``op`` and
+    ``ts_ms``. With a ``row_schema`` there are also the columns of the row that the change
+    concerns: the before image of a delete, otherwise the after image.
     """
-    image = json_text.text_leaves(row_schema)
-    layout = schema_of(payload=schema_of(op=TEXT, ts_ms=TEXT, before=image, after=image))
-    payload = F.col("envelope.payload")
-    concerned = F.when(is_delete(), payload["before"]).otherwise(payload["after"])
-    return (
-        json_text.with_parsed(messages, "envelope", json_text.parse_object(_text(), layout))
-        .withColumn("op", payload["op"])
-        .select(
-            "*",
-            *json_text.typed_fields(concerned, row_schema),
-            parse_number(payload["ts_ms"], LONG).alias("ts_ms"),
-            F.struct(*json_text.typed_fields(payload["before"], row_schema)).alias("before"),
-            F.struct(*json_text.typed_fields(payload["after"], row_schema)).alias("after"),
-        )
+    payload = schema_of(op=TEXT, ts_ms=TEXT)
+    if row_schema is not None:
+        leaves = json_text.text_leaves(row_schema)
+        payload = schema_of(payload, before=leaves, after=leaves)
+    envelope = json_text.parse_object(_text(), schema_of(payload=payload))
+    opened = json_text.with_parsed(messages, "envelope", envelope).select(
+        "*",
+        "envelope.payload.op",
+        parse_number(F.col("envelope.payload.ts_ms"), LONG).alias("ts_ms"),
     )
+    if row_schema is None:
+        return opened
+    before, after = F.col("envelope.payload.before"), F.col("envelope.payload.after")
+    concerned = opened.withColumn("_row", F.when(is_delete(), before).otherwise(after))
+    return concerned.select("*", *json_text.typed_fields("_row", row_schema)).drop("_row")
+
+
+def image(side: str, row_schema: StructType) -> Column:
+    """The typed ``before`` or ``after`` image of an opened envelope, under that name."""
+    return F.struct(*json_text.typed_fields(f"envelope.payload.{side}", row_schema)).alias(side)
 
 
 def parse_changes(messages: DataFrame, row_schema: StructType) -> DataFrame:
@@ -49,16 +57,15 @@ def parse_changes(messages: DataFrame, row_schema: StructType) -> DataFrame:
 def dead_letters(messages: DataFrame, row_schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The messages that cannot be applied, whole, each with the first ``reason`` that fits."""
     reason = (
-        F.when(F.col("msg_value").isNull(), "tombstone")
-        .when(F.col("envelope").isNull(), "not_json_object")
-        .when(F.col("envelope.payload").isNull(), "no_payload")
-        .when(F.col("op").isNull(), "no_op")
+        F.when(F.isnull("msg_value"), "tombstone")
+        .when(F.isnull("envelope"), "not_json_object")
+        .when(F.isnull("envelope.payload"), "no_payload")
+        .when(F.isnull("op"), "no_op")
         .when(~is_change(), "unknown_op")
         .when(is_delete() & ~all_present(keys), "delete_without_id")
     )
-    key_schema = StructType([row_schema[name] for name in keys])
-    judged = open_envelopes(messages, key_schema).select(*messages.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    opened = open_envelopes(messages, fields_of(row_schema, keys))
+    return opened.select(*messages.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def column_changes(
@@ -70,17 +77,19 @@ def column_changes(
     """
 
     def change_of(name: str) -> Column:
-        old, new, absent = F.col("before")[name], F.col("after")[name], F.lit(None)
+        old, new, absent = F.col(f"before.`{name}`"), F.col(f"after.`{name}`"), F.lit(None)
         numeric = isinstance(row_schema[name].dataType, NumericType)
         values = (absent, absent, old, new) if numeric else (old, new, absent, absent)
-        return F.struct(~old.eqNullSafe(new), F.lit(name), *values).cast(
+        return F.struct(~F.equal_null(old, new), F.lit(name), *values).cast(
             "struct<differs: boolean, column_name: string, old_text: string, new_text: string,"
             " old_amount: double, new_amount: double>"
         )
 
+    compared = fields_of(row_schema, watched)
     return (
-        open_envelopes(messages, row_schema)
+        open_envelopes(messages, fields_of(row_schema, [*keys, *watched]))
         .where(has_op(UPDATE))
+        .select(*MESSAGE_ID, *keys, image("before", compared), image("after", compared))
         .select(*MESSAGE_ID, *keys, F.inline(F.array(*map(change_of, watched))))
         .where("differs")
         .select(
@@ -91,32 +100,29 @@ def column_changes(
 
 def schema_drift(messages: DataFrame, row_schema: StructType) -> DataFrame:
     """Every field and JSON type seen in after images: how often, when, and whether declared."""
-    fields = _with_marked_after(messages, MapType(TEXT, TEXT))
-    names, leaves = F.map_keys("marked_after"), F.map_values("marked_after")
-    # A name may be given twice, and the last one counts.
-    last_leaves = F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            json_text.unmarked(name).alias("field_name"),
-            F.element_at(leaves, -F.array_position(F.reverse(names), name).cast("int")).alias("leaf"),
-        ),
+    images = _with_marked_after(messages, MapType(TEXT, TEXT)).select(
+        "msg_timestamp",
+        F.reverse(F.map_keys("marked_after")).alias("names"),
+        F.reverse(F.map_values("marked_after")).alias("leaves"),
     )
-    declared_type = F.lit(None).cast("string")
-    for field in row_schema:
-        json_type = "number" if isinstance(field.dataType, NumericType) else "string"
-        declared_type = F.when(F.col("field_name") == field.name, json_type).otherwise(declared_type)
+    # A name may be given twice. Its last value counts, which is the first in the reversed arrays.
+    leaf = F.element_at("leaves", F.array_position("names", F.col("field_name")).cast("int"))
+    declared = {
+        field.name: "number" if isinstance(field.dataType, NumericType) else "string"
+        for field in row_schema
+    }
+    declared_types = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))
+    declared_type = F.try_element_at(declared_types, "field_name")
+    is_expected = F.isnotnull(declared_type) & F.col("json_type").isin(declared_type, F.lit("null"))
     return (
-        fields.select("msg_timestamp", F.inline(last_leaves))
-        .groupBy("field_name", json_text.json_type(F.col("leaf")).alias("json_type"))
+        images.withColumn("field_name", F.explode(F.array_distinct("names")))
+        .groupBy("field_name", json_text.json_type(leaf).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
         )
-        .withColumn(
-            "is_expected",
-            declared_type.isNotNull() & F.col("json_type").isin(declared_type, F.lit("null")),
-        )
+        .withColumn("is_expected", is_expected)
     )
 
 
@@ -129,16 +135,15 @@ def recover_decimals(
 ) -> DataFrame:
     """Decode the upserts whose numeric ``column`` came as a string that is not a numeral.
 
-    Gives the string as ``raw_<column>``, and its value if it is a base64 decimal.
+    Gives the string as ``raw_<column>``, and its value if it is a base64 decimal. Only the few
+    messages with an unreadable value are parsed a second time, to see whether it was a string.
     """
-    needed = StructType([row_schema[name] for name in (*keys, column)])
-    unreadable = open_envelopes(messages, needed).where(
-        is_upsert() & F.col(column).isNull() & F.col("envelope.payload.after")[column].isNotNull()
+    unreadable = open_envelopes(messages, fields_of(row_schema, [*keys, column])).where(
+        is_upsert() & F.isnull(column) & F.isnotnull(f"envelope.payload.after.`{column}`")
     )
-    field = json_text.marked(column)
-    leaf = F.col("marked_after")[field]
+    leaf = F.col(f"marked_after.`{column}`")
     return (
-        _with_marked_after(unreadable, StructType().add(field, TEXT))
+        _with_marked_after(unreadable, schema_of(**{column: TEXT}))
         .where(json_text.json_type(leaf) == "string")
         .select(
             *MESSAGE_ID,
@@ -155,7 +160,6 @@ def _text() -> Column:
 
 def _with_marked_after(messages: DataFrame, after_type: DataType) -> DataFrame:
     """Add ``marked_after``: the after image, read so that its leaves show their JSON types."""
-    payload, after = json_text.marked("payload"), json_text.marked("after")
-    layout = StructType().add(payload, StructType().add(after, after_type))
+    layout = schema_of(payload=schema_of(after=after_type))
     parsed = json_text.parse_object(json_text.mark_strings(_text()), layout)
-    return json_text.with_parsed(messages, "marked_after", parsed[payload][after])
+    return json_text.with_parsed(messages, "marked_after", parsed["payload"]["after"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.text import digits_only, folded
 from changeflow.operators.components import connected_components
 from changeflow.operators.skew import join_per_key
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 # The properties that identify a person, each with the spelling in which it is compared.
 IDENTIFIERS = {"email": folded, "phone": digits_only}

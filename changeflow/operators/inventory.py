@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.numbers import floor_div, or_zero, total
+from changeflow.functions.numbers import floor_div, total
 from changeflow.functions.times import instant, utc_day
 from changeflow.operators.medians import median_by
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, sum_before
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 RETENTION = timedelta(hours=168)
 TARGET_FILE_BYTES = 128 * 1024 * 1024

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def greatest_per_group(
@@ -54,7 +54,7 @@ def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name:
 
 
 def upsert_with_action(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of :func:`upsert`, with ``action`` set to ``inserted``, ``updated`` or ``kept``."""
+    """The result of :func:`upsert`, with an ``action``: ``inserted``, ``updated`` or ``kept``."""
     incoming = with_presence(source, target, keys, "_matched").withColumn(
         "action", F.when(F.col("_matched"), "updated").otherwise("inserted")
     )

@@ -18,7 +18,7 @@ from changeflow.operators.timeline import (
     previous,
     sum_before,
 )
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 
 def creations(log: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Data quality: standardize, keep the newest version, and judge by ordered rules."""
 
+from changeflow.operators.changes import DELETE
+from changeflow.runtime.scratch import store
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +25,7 @@ class Rule:
 
     def fails(self) -> Column:
         """Whether the row breaks this rule; never null."""
-        return F.expr(self.fails_when).eqNullSafe(True)
+        return F.expr(f"({self.fails_when}) IS TRUE")
 
 
 @dataclass(frozen=True)
@@ -85,30 +87,34 @@ def newest_versions(changes: DataFrame, cleanser: Cleanser, position: Sequence[s
     Upserts are judged only then, so an invalid newest version hides a valid older one.
     """
     group = ["batch_id", *cleanser.keys]
-    rows = cleanser.standardize(applicable(changes, cleanser.keys))
-    deletes = greatest_per_group(rows.where(is_delete()), group, position)
-    deleted_at = deletes.select(*group, F.struct(*position).alias("_deleted_at"))
+    rows = applicable(cleanser.standardize(changes), cleanser.keys)
+    place, deleted_at = F.struct(*position), F.col("_deleted_at")
+    last_deletes = store(
+        rows.where(is_delete()).groupBy(*group).agg(F.max(place).alias("_deleted_at"))
+    )
     surviving = (
-        join_per_key(rows.where(is_upsert()), deleted_at, group)
-        .where(F.col("_deleted_at").isNull() | (F.struct(*position) > F.col("_deleted_at")))
+        join_per_key(rows.where(is_upsert()), last_deletes, group)
+        .where(F.isnull(deleted_at) | (place > deleted_at))
         .drop("_deleted_at")
     )
     newest = greatest_per_group(
         surviving, ["batch_id", *subject(cleanser.keys, position)], [*cleanser.version, *position]
     )
-    return _judge_upserts(newest.unionByName(deletes), cleanser)
+    deletes = last_deletes.rows.select(*group, "_deleted_at.*", F.lit(DELETE).alias("op"))
+    return cleanser.judge(newest).unionByName(deletes, allowMissingColumns=True)
 
 
 def last_versions(changes: DataFrame, cleanser: Cleanser, position: Sequence[str]) -> DataFrame:
     """Reduce each batch to each key's last change, as a reader of the raw table would see it."""
     net = net_changes(changes, cleanser.keys, position, per=["batch_id"])
-    return _judge_upserts(cleanser.standardize(net), cleanser)
+    reason = F.when(is_upsert(), cleanser.reject_reason())
+    return cleanser.standardize(net).withColumn("reject_reason", reason)
 
 
 def version_counts(
     rows: DataFrame, keys: Sequence[str], version: Sequence[str], position: Sequence[str]
 ) -> DataFrame:
-    """The newest row per ``batch_id`` and key, with the number of ``versions`` it was chosen from."""
+    """The newest row per ``batch_id`` and key, and how many ``versions`` it was chosen from."""
     order = [*version, *position]
     ordered = [*order, *(name for name in rows.columns if name not in order)]
     return (
@@ -174,7 +180,3 @@ def rule_failures(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str]) ->
         )
         .withColumn("failure_rate", F.col("failed") / F.col("checked"))
     )
-
-
-def _judge_upserts(changes: DataFrame, cleanser: Cleanser) -> DataFrame:
-    return changes.withColumn("reject_reason", F.when(is_upsert(), cleanser.reject_reason()))

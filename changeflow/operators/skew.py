@@ -1,15 +1,22 @@
-"""Finding hot keys, and joining on them without sending a key's rows to a single task."""
+"""Finding hot keys, and joining on them without sending a key's rows to a single task.
 
+Sorted rows are thought of as cut into even *slices*, a few per shuffle partition. A key is *hot*
+if it fills a whole slice. Slices are found from a sample, which steers where rows are processed
+and never which rows.
+"""
+
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_SLICE_ROWS_SETTING = "spark.changeflow.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+from changeflow.runtime.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from changeflow.runtime.sizes import Sized
+
+SLICES_PER_PARTITION = 4
 MAX_SLICES = 4096
 SAMPLES_PER_SLICE = 40
-MAX_BROADCAST_ROWS = 1_000_000
 
 _SALT = "_salt"
 
@@ -19,64 +26,62 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slice_count(rows: DataFrame) -> int:
-    """Into how many even slices the rows are cut: two per shuffle partition."""
-    return min(2 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    """Into how many slices the rows are cut at most."""
+    return min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession), MAX_SLICES)
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
-    """A sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice of the input.
+def slice_ends(rows: DataFrame, value: Column) -> DataFrame | None:
+    """A single row whose array ``ends`` holds, in order, the ``value`` at which each slice ends.
 
-    Its size depends on the number of slices only. It steers where rows are processed, never which.
-    Returns ``None`` if the whole input is smaller than the least slice worth a task.
+    The sample behind it has about ``SAMPLES_PER_SLICE`` rows per slice, however large the input.
+    Returns ``None`` if the rows are too few to be worth slicing.
     """
-    least = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
-    if row_count <= least:
+    least, row_count = MIN_SLICE_ROWS.of(rows.sparkSession), rows.count()
+    if row_count < SLICES_PER_PARTITION * least:
         return None
     slice_rows = max(least, row_count / slice_count(rows))
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+    values = rows.select(value.alias("value"))
+    sample = values.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+    in_order = F.sort_array(F.collect_list("value"))
+    ends = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    return sample.agg(ends.alias("ends"))
+
+
+def fills_a_slice(keys: Sequence[str], hashes_at_ends: Sequence[int]) -> Column | None:
+    """A predicate for the keys at which more than one slice ends; ``None`` if there are none."""
+    hot = [key for key, ends in Counter(hashes_at_ends).items() if ends > 1]
+    return key_hash(keys).isin(hot) if hot else None
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys that hold more than one slice of the rows; ``None`` if none does."""
-    sample = slice_sample(rows.select(key_hash(keys).alias("hash")))
-    if sample is None:
-        return None
-    frequent = sample.groupBy("hash").count().where(F.col("count") > SAMPLES_PER_SLICE)
-    hashes = frequent.agg(F.collect_list("hash")).first()[0]  # at most one per slice
-    return key_hash(keys).isin(hashes) if hashes else None
+    """A predicate for the hot keys of these rows; ``None`` if there are none."""
+    found = slice_ends(rows, key_hash(keys))
+    return None if found is None else fills_a_slice(keys, found.first().ends)
 
 
 def join_per_key(
     rows: DataFrame,
-    per_key: DataFrame,
+    per_key: Sized,
     keys: Sequence[str],
     how: str = "left",
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to one row per key, salting the keys that are hot in ``rows``.
+    """Join many rows to one row per key. ``how`` is ``inner`` or one of the left joins.
 
-    Adaptive execution does not split a skewed join whose other side comes straight from an
-    aggregation, which is the usual case here. ``how`` is ``inner`` or one of the left joins.
-    Hot keys are found by sampling ``rows`` or, where those are costly to compute, ``sized_by``.
+    If ``per_key`` was measured to be small, it is broadcast and ``rows`` are not shuffled at all.
+    Otherwise the hot keys are salted, since adaptive execution leaves a skewed join whole when an
+    aggregation or window follows on the same keys. Hot keys are found by sampling ``rows`` or,
+    where those are costly to compute, ``sized_by``.
     """
+    if per_key.fits_broadcast:
+        return rows.join(per_key.for_join(), list(keys), how)
     is_hot = hot_key_test(rows if sized_by is None else sized_by, keys)
     if is_hot is None:
-        return rows.join(per_key, list(keys), how)
+        return rows.join(per_key.rows, list(keys), how)
     salts = slice_count(rows)
     # The partition number also spreads identical rows, and stays the same when a task is retried.
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    copies = per_key.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Ask for a broadcast of a few short columns only if their counted rows allow it."""
-    return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import or_zero
-from changeflow.operators.skew import SAMPLES_PER_SLICE, key_hash, slice_sample
+from changeflow.operators.skew import fills_a_slice, key_hash, slice_ends
 
 _SLICE = "_slice"
 
@@ -93,13 +93,25 @@ class Timeline:
         ``order`` must be unique within a key. Hot keys are found by sampling ``rows`` or, where
         those are costly to compute, ``sized_by``: cheaper rows with a like spread of keys.
         """
-        position = F.struct(key_hash(keys).alias("_key"), *order)
-        sampled = rows if sized_by is None else sized_by
-        cuts = _find_cuts(sampled.select(position.alias("position")))
-        if cuts is None:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), None)
-        is_hot = key_hash(keys).isin(cuts.key_hashes)
-        slice_no = F.when(is_hot, cuts.count_up_to(position)).otherwise(0)
+        cuts = _Cuts.find(rows if sized_by is None else sized_by, keys, order)
+        return cls._cut(rows, keys, order, cuts)
+
+    @classmethod
+    def with_copies(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Like :meth:`of`, for rows that may be repeated whole, such as those of a change log.
+
+        Copies come to lie side by side, where a measure can tell them, and that saves the shuffle
+        of a ``distinct``. Only a flood of copies, which no cut could divide, is folded first. So
+        the result must not depend on how many copies a row has.
+        """
+        cuts = _Cuts.find(rows, keys, order)
+        return cls._cut(rows.distinct() if cuts and cuts.has_flood else rows, keys, order, cuts)
+
+    @classmethod
+    def _cut(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: "_Cuts | None"
+    ) -> "Timeline":
+        slice_no, is_hot = (cuts.slice_no(), cuts.is_hot) if cuts else (F.lit(0), None)
         return cls(rows.withColumn(_SLICE, slice_no), tuple(keys), tuple(order), is_hot)
 
     @property
@@ -117,17 +129,19 @@ class Timeline:
 
     def measure(self, **measures: Measure) -> "Timeline":
         """Add one column per measure."""
+        sliced = [*self.keys, _SLICE]
         measured = self._rows.withColumns(
             {
-                name: measure.scan(measure.value, _window([*self.keys, _SLICE], self.order, measure))
+                name: measure.scan(measure.value, _window(sliced, self.order, measure))
                 for name, measure in measures.items()
             }
         )
         if self._is_hot is None:
             return replace(self, _rows=measured)
-        # One row per slice of a hot key, so at most twice the number of cuts.
+        # One row per slice of a hot key, so fewer than 2 * MAX_SLICES for any input.
         carried = F.broadcast(self._carried(measures))
-        joined = measured.join(carried, F.struct(*self.keys, _SLICE) == F.col("_of"), "left")
+        own_slice = F.when(self._is_hot, F.struct(*sliced))
+        joined = measured.join(carried, own_slice == F.col("_of"), "left")
         combined = {
             name: measure.combine(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
@@ -153,40 +167,39 @@ class Timeline:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted positions at which hot keys are cut."""
+    """Where the hot keys are cut: at ``ends``, a sorted array of ``count`` values of ``position``."""
 
-    positions: Column
+    position: Column
+    ends: Column
     count: int
-    key_hashes: list[int]
+    is_hot: Column
+    has_flood: bool
 
-    def count_up_to(self, position: Column) -> Column:
-        """How many cuts lie at or before the position, by binary search."""
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
+        """The cuts for these rows; ``None`` if no key is hot."""
+        position = F.struct(key_hash(keys).alias("_key"), *order)
+        found = slice_ends(rows, position)
+        if found is None:
+            return None
+        as_json, hashes, distinct_ends = found.select(
+            F.to_json("ends"), "ends._key", F.size(F.array_distinct("ends"))
+        ).first()
+        is_hot = fills_a_slice(keys, hashes)
+        if is_hot is None:
+            return None
+        ends = F.from_json(F.lit(as_json), found.schema["ends"].dataType)
+        return cls(position, ends, len(hashes), is_hot, has_flood=distinct_ends < len(hashes))
+
+    def slice_no(self) -> Column:
+        """For a row of a hot key, how many cuts lie at or before it, by binary search."""
         strides = [2**bit for bit in reversed(range(self.count.bit_length()))]
 
         def advance(found: Column, stride: Column) -> Column:
-            passed = F.get(self.positions, found + stride - 1) <= position
+            passed = F.get(self.ends, found + stride - 1) <= self.position
             return F.when(passed, found + stride).otherwise(found)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _find_cuts(positions: DataFrame) -> _Cuts | None:
-    """Cut after every slice's worth of a key's sampled rows, so that small keys stay whole."""
-    sample = slice_sample(positions)
-    if sample is None:
-        return None
-    rank = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
-    found = (
-        sample.withColumn("rank", rank)
-        .where(F.col("rank") % SAMPLES_PER_SLICE == 0)
-        .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
-    )
-    as_json, count, key_hashes = found.select(
-        F.to_json("cuts"), F.size("cuts"), F.array_distinct("cuts._key")
-    ).first()
-    if count == 0:
-        return None
-    return _Cuts(F.from_json(F.lit(as_json), found.schema["cuts"].dataType), count, key_hashes)
+        return F.when(self.is_hot, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
 
 
 def _window(keys: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from changeflow import schemas
 from changeflow.functions import json_text
 from changeflow.functions.numbers import or_zero
 from changeflow.functions.times import utc_day
 from changeflow.operators.keyed import all_present, least_per_group
 from changeflow.operators.medians import median_by
-from changeflow.sources import schemas
-from changeflow.sources.scratch import materialize
+from changeflow.runtime.scratch import materialize
 
 EVENT_IDENTITY = tuple(name for name in schemas.WEBHOOK_EVENT.names if name != "attempt_number")
 REQUIRED_FIELDS = ("event_id", "object_id", "subscription_type", "occurred_at")

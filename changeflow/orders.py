@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow import schemas
 from changeflow.functions.times import utc_text
 from changeflow.operators.changes import MESSAGE_POSITION
 from changeflow.operators.quality import Cleanser, Rule
-from changeflow.sources import schemas
-from changeflow.sources.schemas import INT, LONG, TEXT, TIME, schema_of
+from changeflow.schemas import INT, LONG, TEXT, TIME, schema_of
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 

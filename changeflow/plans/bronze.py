@@ -13,8 +13,8 @@ from changeflow.operators.changes import LOG_POSITION, MESSAGE_POSITION
 from changeflow.operators.envelope import MESSAGE_ID, parse_changes
 from changeflow.orders import OrderTables
 from changeflow.plans.replay import instalments
+from changeflow.schemas import INT, LONG, MESSAGE, ORDER_CHANGE, RAW_ORDER, TEXT, schema_of
 from changeflow.sources.datasets import read, read_stream
-from changeflow.sources.schemas import INT, LONG, MESSAGE, ORDER_CHANGE, RAW_ORDER, TEXT, schema_of
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob, ChangeFeedJob

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.jobs.webhooks import erase_contacts
 from changeflow.operators import contacts, identity
 from changeflow.operators.webhooks import split_requests
+from changeflow.runtime.scratch import materialize
 from changeflow.sources.datasets import read, read_stream
-from changeflow.sources.scratch import materialize
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import ContactProperties, CreationFollowups, EditSessions
 

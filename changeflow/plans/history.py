@@ -11,8 +11,8 @@ from changeflow.operators import audits, history, lifecycle, reconcile
 from changeflow.operators.changes import LOG_POSITION, apply_changes, compact_log, is_delete
 from changeflow.orders import CLEANSER
 from changeflow.plans.bronze import DUMPED_AT
+from changeflow.runtime.scratch import materialize
 from changeflow.sources.datasets import read
-from changeflow.sources.scratch import materialize
 from changeflow.sources.workspace import Workspace
 
 WEEK_STARTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (10, 17, 24))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from changeflow import orders
 from changeflow.operators import audits, changes, envelope
 from changeflow.operators.envelope import MESSAGE_ID
+from changeflow.runtime.scratch import materialize
+from changeflow.schemas import MESSAGE, MONEY, RAW_ORDER
 from changeflow.sources.datasets import read, read_stream
-from changeflow.sources.schemas import MESSAGE, MONEY, RAW_ORDER
-from changeflow.sources.scratch import materialize
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import AppendJob
 

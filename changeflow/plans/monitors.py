@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.times import utc_week
 from changeflow.plans.replay import instalments
+from changeflow.schemas import MESSAGE
 from changeflow.sources.datasets import read, read_stream
-from changeflow.sources.schemas import MESSAGE
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow
 from changeflow.streaming.freshness import FreshnessMonitor

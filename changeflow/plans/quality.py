@@ -10,8 +10,8 @@ from changeflow.operators import profiles, quality
 from changeflow.operators.changes import LOG_POSITION, MESSAGE_POSITION, net_changes, upserts
 from changeflow.operators.envelope import parse_changes
 from changeflow.orders import CLEANSER
+from changeflow.schemas import RAW_ORDER
 from changeflow.sources.datasets import read
-from changeflow.sources.schemas import RAW_ORDER
 
 RUN_TIME = datetime(2025, 3, 3, tzinfo=UTC)
 

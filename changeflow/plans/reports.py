@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.operators import rejections, revenue, sketches
 from changeflow.operators.envelope import parse_changes
 from changeflow.operators.stacking import stacked
+from changeflow.schemas import LONG, schema_of
 from changeflow.sources.datasets import read
-from changeflow.sources.schemas import LONG, schema_of
 from changeflow.sources.workspace import Workspace
 
 

@@ -11,7 +11,6 @@ from changeflow import orders
 from changeflow.functions.text import as_code
 from changeflow.functions.times import instant
 from changeflow.jobs import silver as loads
-from changeflow.jobs.parallel import in_parallel
 from changeflow.operators.changes import LOG_POSITION, upserts
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.quality import Cleanser, Rule, newest_versions, rejected_rows, valid_rows
@@ -19,15 +18,9 @@ from changeflow.operators.stacking import stacked
 from changeflow.orders import CLEANSER
 from changeflow.plans.quality import RUN_TIME, validate_orders
 from changeflow.plans.replay import instalments
+from changeflow.runtime.parallel import in_parallel
+from changeflow.schemas import LONG, ORDER_CHANGE, REJECTED_ORDER, SILVER_ORDER, TEXT, schema_of
 from changeflow.sources.datasets import read, read_stream
-from changeflow.sources.schemas import (
-    LONG,
-    ORDER_CHANGE,
-    REJECTED_ORDER,
-    SILVER_ORDER,
-    TEXT,
-    schema_of,
-)
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow, catch_up

@@ -10,7 +10,6 @@ from changeflow import orders
 from changeflow.functions.numbers import total
 from changeflow.functions.times import utc_day
 from changeflow.jobs import maintenance
-from changeflow.jobs.parallel import in_parallel
 from changeflow.jobs.verification import layer_health
 from changeflow.operators import inventory
 from changeflow.operators.changes import LOG_POSITION, is_change
@@ -21,8 +20,9 @@ from changeflow.operators.stacking import stacked
 from changeflow.orders import CLUSTER_COLUMNS
 from changeflow.plans.quality import RUN_TIME
 from changeflow.plans.replay import instalments
+from changeflow.runtime.parallel import in_parallel
+from changeflow.schemas import ORDER_CHANGE, schema_of
 from changeflow.sources.datasets import read
-from changeflow.sources.schemas import ORDER_CHANGE, schema_of
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob

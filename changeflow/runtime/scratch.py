@@ -4,13 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from changeflow.sources.folders import Folder
+from changeflow.runtime.folders import Folder
+from changeflow.runtime.sizes import Sized, size_figures
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The working folders that the innermost ``short_lived`` block has written.
+_block_folders: ContextVar[list[Folder] | None] = ContextVar("block_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``.
@@ -35,19 +40,42 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
-    The result has no lineage, survives the loss of executors and has a known size for join
-    planning. Its files last until the application ends.
+    The result has no lineage and survives the loss of executors. Its files last until the
+    surrounding :func:`short_lived` block ends or, without one, until the application does.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if (block := _block_folders.get()) is None:
+        folder.remove_at_exit()
+    else:
+        block.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def store(rows: DataFrame) -> Sized:
+    """Materialize rows and measure them in the same pass."""
+    size = Observation()
+    stored = materialize(rows.observe(size, *size_figures(rows.schema)))
+    return Sized(stored, **size.get)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove on leaving what the block materialized, so that endless streams fill no disk."""
+    written: list[Folder] = []
+    token = _block_folders.set(written)
+    try:
+        yield
+    finally:
+        _block_folders.reset(token)
+        for folder in written:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory for several actions. Lost partitions are computed again."""
+    """Keep rows on the executors for several actions. Lost partitions are computed again."""
     rows.persist()
     try:
         yield rows

@@ -1,5 +1,6 @@
 """Declared schemas of the topics and tables. Nothing is inferred."""
 
+from collections.abc import Iterable
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -27,11 +28,16 @@ TIME = TimestampType()
 
 
 def schema_of(*bases: StructType, **fields: DataType) -> StructType:
-    """The fields of ``bases``, then ``fields``. A repeated name changes type but keeps its place."""
+    """The fields of ``bases``, then ``fields``. A name given again changes type, not place."""
     types = {field.name: field.dataType for base in bases for field in base} | fields
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def fields_of(schema: StructType, names: Iterable[str]) -> StructType:
+    """The named fields of a schema."""
+    return schema_of(**{name: schema[name].dataType for name in names})
+
+
 MESSAGE = schema_of(
     msg_offset=LONG,
     msg_partition=INT,

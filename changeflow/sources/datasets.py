@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.sources import schemas
+from changeflow import schemas
+from changeflow.runtime.folders import Folder
+from changeflow.sources.messages import spread_for_parsing
 
 SCHEMAS = {
     "order_messages": schemas.MESSAGE,
@@ -21,10 +23,24 @@ SCHEMAS = {
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(_place(spark, data_dir, name).path)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream an input table from its start."""
     # The file source refuses a path to a single file, but takes a pattern that matches one.
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an archive of messages that are about to be parsed."""
+    return spread_for_parsing(read(spark, data_dir, name), _place(spark, data_dir, name))
+
+
+def stream_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream an archive of messages that are about to be parsed."""
+    return spread_for_parsing(read_stream(spark, data_dir, name), _place(spark, data_dir, name))
+
+
+def _place(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    return Folder(spark, f"{data_dir}/{name}.parquet")

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.sources import schemas
+from changeflow import schemas
+from changeflow.runtime.folders import Folder
+
+# Spark gives a scan task no less than this, but a small part of it is already a second of parsing.
+SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
+BYTES_PER_PARSING_TASK = 256 * 1024
 
 # Our message columns, and what Spark's Kafka source calls them.
 _KAFKA_COLUMNS = {
@@ -26,17 +31,18 @@ def message_stream(spark: SparkSession, source: str, batch_limit: int | None = N
     ``source`` is ``kafka://host:port[,host:port]/topic`` or a folder of Parquet files.
     ``batch_limit`` bounds a micro-batch: in records for a topic, in files for a folder.
     """
-    if urlsplit(source).scheme != "kafka":
+    if not _is_topic(source):
         return folder_stream(spark, source, schemas.MESSAGE, batch_limit)
-    records = spark.readStream.format("kafka").options(**kafka_options(source, batch_limit)).load()
-    return from_kafka_records(records)
+    options = kafka_options(source, batch_limit, spark.sparkContext.defaultParallelism)
+    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
     """All messages that a topic or folder holds now."""
-    if urlsplit(source).scheme != "kafka":
+    if not _is_topic(source):
         return spark.read.schema(schemas.MESSAGE).parquet(source)
-    return from_kafka_records(spark.read.format("kafka").options(**kafka_options(source)).load())
+    options = kafka_options(source, tasks=spark.sparkContext.defaultParallelism)
+    return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
 
 def folder_stream(
@@ -49,8 +55,22 @@ def folder_stream(
     return reader.parquet(folder)
 
 
-def kafka_options(source: str, records_per_batch: int | None = None) -> dict[str, str]:
-    """Options of Spark's Kafka source for a ``kafka://brokers/topic`` address."""
+def spread_for_parsing(messages: DataFrame, archive: Folder) -> DataFrame:
+    """Share out an archive whose scan would leave most cores idle. A larger one is not shuffled."""
+    cores, size = archive.spark.sparkContext.defaultParallelism, archive.size_bytes()
+    tasks = min(cores, size // BYTES_PER_PARSING_TASK)
+    if tasks < 2 or size // SMALLEST_SCAN_BYTES >= cores // 2:
+        return messages
+    return messages.repartition(tasks, "msg_partition", "msg_offset")
+
+
+def kafka_options(
+    source: str, records_per_batch: int | None = None, tasks: int | None = None
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for a ``kafka://brokers/topic`` address.
+
+    With ``tasks``, busy topic partitions are read by several tasks each.
+    """
     address = urlsplit(source)
     topic = address.path.strip("/")
     if not address.netloc or not topic:
@@ -59,12 +79,16 @@ def kafka_options(source: str, records_per_batch: int | None = None) -> dict[str
         "kafka.bootstrap.servers": address.netloc,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": records_per_batch,
+        "minPartitions": tasks,
     }
-    if records_per_batch:
-        options["maxOffsetsPerTrigger"] = str(records_per_batch)
-    return options
+    return {name: str(value) for name, value in options.items() if value}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to the message schema."""
     return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
+
+
+def _is_topic(source: str) -> bool:
+    return urlsplit(source).scheme == "kafka"

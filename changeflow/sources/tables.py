@@ -10,6 +10,8 @@ A table takes one writer at a time; compaction may run beside it. Like Spark's s
 checkpoints, it needs a file system that renames atomically.
 """
 
+from pyspark.sql import Observation
+from changeflow.runtime.sizes import Sized, size_figures
 import hashlib
 import re
 import time
@@ -24,8 +26,8 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from changeflow.operators.keyed import delete_keys, latest_per_key
 from changeflow.operators.skew import broadcast_if_small
-from changeflow.sources.folders import Folder
-from changeflow.sources.schemas import BOOLEAN, TEXT, schema_of
+from changeflow.runtime.folders import Folder
+from changeflow.schemas import BOOLEAN, TEXT, schema_of
 
 _SEGMENT = "segment"
 _DELETED = "_deleted"
@@ -106,9 +108,9 @@ class Table:
         """Whether the table was ever given rows."""
         return any(segment.operation != "DELETE" for segment in self.history())
 
-    def has_write(self, tag: str) -> bool:
-        """Whether a write with this tag is done."""
-        return any(segment.tag == _spelled_for_path(tag) for segment in self.history())
+    def has_write(self, tag: str | None) -> bool:
+        """Whether a write with this tag is done. A write without a tag never is."""
+        return tag is not None and _spelled_for_path(tag) in {s.tag for s in self.history()}
 
     def segments(self, version: int | None = None) -> list[Segment]:
         """The segments that make up the table, or an earlier version of it, oldest first."""
@@ -146,23 +148,24 @@ class Table:
         return self._scan(segments).select(*self.schema.names, path.alias("file_path"))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of ``wanted``, a cached set of ids or other short columns.
+        """The rows that match a row of ``wanted``, which should be cached or stored.
 
-        In a keyed table these must be key columns. Their ranges are pushed down to the scan, which
-        skips most of a clustered table.
+        In a keyed table its columns must be key columns. The ranges of its whole numbers are pushed
+        down to the scan, which skips most of a clustered table.
         """
         segments, names = self.segments(), wanted.columns
         if not segments:
             return self.read()
         ranged = [name for name in names if isinstance(self.schema[name].dataType, IntegralType)]
-        count, *ranges = wanted.agg(
-            F.count("*"), *(F.array(F.min(name), F.max(name)) for name in ranged)
+        row_count, size_bytes, *ranges = wanted.agg(
+            *size_figures(wanted.schema), *(F.array(F.min(name), F.max(name)) for name in ranged)
         ).first()
+        probe = Sized(wanted, row_count, size_bytes).for_join()
 
         def matching(rows: DataFrame) -> DataFrame:
             for name, (low, high) in zip(ranged, ranges):
                 rows = rows.where(F.col(name).between(low, high))
-            return rows.join(broadcast_if_small(wanted, count), names, "left_semi")
+            return rows.join(probe, names, "left_semi")
 
         return self._visible(self._resolve(segments, matching))
 
@@ -187,14 +190,17 @@ class Table:
         return self._write(self._conform(rows), "WRITE", tag)
 
     def merge(self, rows: DataFrame, tag: str | None = None, deleted: Column | None = None) -> int:
-        """Upsert one row per key and delete the keys for which ``deleted`` holds, as one change."""
+        """Upsert one row per key and delete the keys for which ``deleted`` holds, as one change.
+
+        Deletes alone do not create a missing table.
+        """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; append to it")
         return self._write(self._conform(rows, deleted), "MERGE", tag)
 
     def delete(self, keys: DataFrame, tag: str | None = None) -> int:
-        """Delete these keys, each given once. This does not create a missing table."""
-        return self._write(self._conform(keys.to(self.schema), F.lit(True)), "DELETE", tag)
+        """Delete these keys, each given once."""
+        return self.merge(keys.to(self.schema), tag, deleted=F.lit(True))
 
     def compact(
         self, segments: list[Segment], arrange: Callable[[DataFrame], DataFrame], tag: str
@@ -267,7 +273,13 @@ class Table:
         return rows.select(*self.schema.names)
 
     def _conform(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        given = rows.schema
+        columns = [
+            F.col(field.name)
+            if given[field.name].dataType == field.dataType
+            else F.col(field.name).cast(field.dataType)
+            for field in self.schema
+        ]
         return rows.select(columns if deleted is None else [*columns, deleted.alias(_DELETED)])
 
     def _check_declared(self, segments: list[Segment]) -> None:
@@ -278,16 +290,22 @@ class Table:
             raise ValueError(f"{self.path} has columns that its schema lacks: {undeclared}")
 
     def _write(self, rows: DataFrame, operation: str, tag: str | None) -> int:
-        if tag is not None and self.has_write(tag):
+        if self.has_write(tag):
             return 0
-        staged = self._stage(rows)
-        row_count = self.spark.read.schema(rows.schema).parquet(staged.path).count()
-        if row_count == 0 and operation != "WRITE":
+        tally = Observation()
+        deletes = F.count_if(_DELETED if _DELETED in rows.columns else F.lit(False))
+        counted = rows.observe(tally, F.count("*").alias("rows"), deletes.alias("deletes"))
+        staged = self._stage(counted)
+        written = tally.get
+        if operation == "MERGE" and written["deletes"] == written["rows"]:
+            operation = "DELETE"
+        is_void = written["rows"] == 0 and operation != "WRITE"
+        if is_void or (operation == "DELETE" and not self.order and not self.exists()):
             staged.remove()
             return 0
         version = max((segment.version for segment in self.history()), default=-1) + 1
         self._publish(staged, operation, tag, 0 if operation == "WRITE" else version, version)
-        return row_count
+        return written["rows"]
 
     def _stage(self, rows: DataFrame) -> Folder:
         staged = self._root / _STAGING / f"{int(time.time())}-{uuid.uuid4().hex}"

@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeflow.sources.schemas import schema_of
-from changeflow.sources.scratch import fresh_folder
+from changeflow.runtime.scratch import fresh_folder
+from changeflow.schemas import schema_of
 from changeflow.sources.tables import Table
 
 

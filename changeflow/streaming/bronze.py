@@ -13,8 +13,8 @@ from changeflow.operators.changes import (
     net_changes,
     with_change_type,
 )
-from changeflow.sources.schemas import LONG, TEXT, schema_of
-from changeflow.sources.scratch import cached
+from changeflow.runtime.scratch import cached
+from changeflow.schemas import LONG, TEXT, schema_of
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob

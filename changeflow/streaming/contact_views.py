@@ -19,8 +19,8 @@ from changeflow.operators import contacts
 from changeflow.operators.contacts import EVENT_ORDER, PROPERTY_KEYS, has_type, placeable
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.timeline import Timeline, min_after
-from changeflow.sources.schemas import BOOLEAN, LONG, TEXT, WEBHOOK_DELIVERY, schema_of
-from changeflow.sources.scratch import cached
+from changeflow.runtime.scratch import cached
+from changeflow.schemas import BOOLEAN, LONG, TEXT, WEBHOOK_DELIVERY, schema_of
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow import schemas
 from changeflow.functions.times import utc_week
 from changeflow.operators.changes import MESSAGE_POSITION
 from changeflow.operators.envelope import parse_changes
 from changeflow.operators.quality import last_versions
 from changeflow.operators.webhooks import silver_events, split_requests
 from changeflow.orders import OrderTables
-from changeflow.sources import schemas
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob
 from changeflow.streaming.job import DEFAULT_TRIGGER, AppendJob, Observer

@@ -12,8 +12,8 @@ from changeflow.functions.times import instant
 from changeflow.jobs.maintenance import tidy
 from changeflow.operators.changes import SNAPSHOT_READ, has_op, is_applicable
 from changeflow.operators.timeline import Timeline, sum_before
-from changeflow.sources.schemas import LONG, TEXT, TIME, schema_of
-from changeflow.sources.scratch import cached
+from changeflow.runtime.scratch import cached
+from changeflow.schemas import LONG, TEXT, TIME, schema_of
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch
 

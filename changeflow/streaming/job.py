@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.jobs.maintenance import tidy
-from changeflow.sources.folders import Folder
+from changeflow.runtime.folders import Folder
 from changeflow.sources.tables import Table
 
 DEFAULT_TRIGGER = "10 seconds"

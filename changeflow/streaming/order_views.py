@@ -15,8 +15,8 @@ from changeflow.functions.numbers import finite, or_zero
 from changeflow.functions.times import elapsed
 from changeflow.operators.changes import LOG_POSITION, is_upsert, keyed_changes, net_changes
 from changeflow.operators.keyed import greatest_per_group
-from changeflow.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, schema_of
-from changeflow.sources.scratch import cached
+from changeflow.runtime.scratch import cached
+from changeflow.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, schema_of
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob
 

@@ -9,7 +9,7 @@ from changeflow import orders
 from changeflow.jobs.silver import load_batches
 from changeflow.operators.changes import LOG_POSITION, is_upsert
 from changeflow.operators.quality import Cleanser, newest_versions
-from changeflow.sources.scratch import cached
+from changeflow.runtime.scratch import cached
 from changeflow.sources.tables import Table
 from changeflow.streaming.job import MicroBatch, StreamJob
 

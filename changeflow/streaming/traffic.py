@@ -23,8 +23,8 @@ from changeflow.operators.changes import (
 from changeflow.operators.envelope import open_envelopes
 from changeflow.operators.quality import Cleanser
 from changeflow.operators.skew import broadcast_if_small
-from changeflow.sources.schemas import BOOLEAN, DOUBLE, LONG, ORDER_CHANGE, TIME, schema_of
-from changeflow.sources.scratch import cached
+from changeflow.runtime.scratch import cached
+from changeflow.schemas import BOOLEAN, DOUBLE, LONG, ORDER_CHANGE, TIME, schema_of
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob
 

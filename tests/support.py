@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from changeflow import schemas
 from changeflow.plans.catalog import QUERIES
-from changeflow.sources import schemas
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 

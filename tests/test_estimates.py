@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from changeflow.operators import rejections, sketches
 from changeflow.plans import reports
 from changeflow.plans.common_sql import CHANGE, PARSED_MESSAGES
+from changeflow.schemas import REJECTED_ORDER
 from changeflow.sources.datasets import read
-from changeflow.sources.schemas import REJECTED_ORDER
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 

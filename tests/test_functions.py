@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions import json_text, numbers, text, times
-from changeflow.sources.schemas import DOUBLE, INT, LONG, MONEY, TEXT, schema_of
+from changeflow.schemas import DOUBLE, INT, LONG, MONEY, TEXT, schema_of
 from tests.support import frame, rows_of, settings
 
 

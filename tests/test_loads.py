@@ -5,13 +5,12 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow import orders
+from changeflow import orders, schemas
 from changeflow.operators.changes import LOG_POSITION, apply_changes
 from changeflow.operators.reconcile import snapshot_diff
 from changeflow.plans.catalog import QUERIES
-from changeflow.sources import schemas
+from changeflow.schemas import LONG, TEXT, schema_of
 from changeflow.sources.datasets import read
-from changeflow.sources.schemas import LONG, TEXT, schema_of
 from tests.support import assert_same_rows, rows_of
 
 

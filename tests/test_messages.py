@@ -4,12 +4,11 @@ from decimal import Decimal
 
 import pytest
 
-from changeflow import orders
-from changeflow.operators import envelope as envelopes
+from changeflow import orders, schemas
 from changeflow.operators import webhooks
-from changeflow.sources import schemas
+from changeflow.operators import envelope as envelopes
+from changeflow.schemas import BOOLEAN, MONEY, RAW_ORDER, TEXT, TIME, schema_of
 from changeflow.sources.messages import from_kafka_records, kafka_options
-from changeflow.sources.schemas import BOOLEAN, MONEY, RAW_ORDER, TEXT, TIME, schema_of
 from tests.support import START, envelope, frame, messages, order, rows_of
 
 

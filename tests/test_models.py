@@ -13,8 +13,8 @@ from changeflow.models.cancel_risk import CancelRiskModel
 from changeflow.models.change_volume import forecast_hours
 from changeflow.plans import models
 from changeflow.plans.common_sql import KEYED_CHANGES, LOG, UPSERT
+from changeflow.schemas import ORDER_CHANGE, RAW_ORDER
 from changeflow.sources.datasets import read
-from changeflow.sources.schemas import ORDER_CHANGE, RAW_ORDER
 from tests.support import assert_same_rows, at, change, frame, order, rows_of, run_sql
 
 

@@ -14,8 +14,8 @@ from changeflow.operators.envelope import parse_changes
 from changeflow.operators.stacking import stacked
 from changeflow.operators.webhooks import split_requests
 from changeflow.plans.replay import instalments
+from changeflow.schemas import LONG, RAW_ORDER
 from changeflow.sources.datasets import read
-from changeflow.sources.schemas import LONG, RAW_ORDER
 from changeflow.sources.tables import Table
 from changeflow.streaming import contact_views, order_views, traffic
 from changeflow.streaming.bronze import BronzeJob, ChangeFeedJob

@@ -6,10 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from changeflow import orders
+from changeflow import orders, schemas
 from changeflow.jobs import maintenance
 from changeflow.plans import monitors
-from changeflow.sources import schemas
 from changeflow.sources.datasets import read
 from changeflow.streaming.contact_views import EditSessions
 from changeflow.streaming.flows import OrderFlow, catch_up

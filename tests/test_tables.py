@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from changeflow.jobs import maintenance
 from changeflow.jobs.bronze import apply_batch
-from changeflow.sources import scratch
-from changeflow.sources.schemas import LONG, TEXT, schema_of
+from changeflow.runtime import scratch
+from changeflow.schemas import LONG, TEXT, schema_of
 from changeflow.sources.workspace import Workspace
 from tests.support import final_plan, frame, rows_of
 

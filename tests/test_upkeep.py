@@ -14,8 +14,8 @@ from changeflow.jobs import maintenance
 from changeflow.operators.layout import file_statistics
 from changeflow.operators.stacking import stacked
 from changeflow.plans import upkeep
+from changeflow.schemas import DATE, RAW_ORDER, WEBHOOK_DELIVERY, schema_of
 from changeflow.sources.datasets import SCHEMAS, read
-from changeflow.sources.schemas import DATE, RAW_ORDER, WEBHOOK_DELIVERY, schema_of
 from tests.support import SQL_CHECKS, assert_same_rows, rows_of, run_sql
 
 
