@@ -61,12 +61,9 @@ def typed_leaf(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def typed_fields(record: str, schema: StructType) -> list[Column]:
-    """Convert the named struct of text leaves to ``schema``. A bad value nulls only its field."""
-    return [
-        typed_leaf(F.col(f"{record}.`{field.name}`"), field.dataType).alias(field.name)
-        for field in schema
-    ]
+def typed_fields(record: Column, schema: StructType) -> list[Column]:
+    """Convert a struct of text leaves to ``schema``. A bad value nulls only its field."""
+    return [typed_leaf(record[field.name], field.dataType).alias(field.name) for field in schema]
 
 
 def is_json(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.contacts import erase_deleted
 from changeflow.operators.webhooks import first_deliveries, silver_events, unseen_events
 from changeflow.runtime.scratch import cached, materialize
+from changeflow.runtime.sizes import Sized
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def load_new_events(events: Table, deliveries: DataFrame) -> DataFrame:
     return added
 
 
-def erase_contacts(events: Table, deletions: DataFrame) -> None:
+def erase_contacts(events: Table, deletions: Sized) -> None:
     """Rewrite the table without the values of deleted contacts, keeping every row.
 
     Earlier versions of the table hold the values until their files expire.

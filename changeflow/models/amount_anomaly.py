@@ -10,6 +10,7 @@ from changeflow.functions.numbers import finite, or_zero
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, sum_before
 from changeflow.runtime.scratch import materialize
+from changeflow.runtime.sizes import Sized
 from changeflow.schemas import DOUBLE, LONG, TEXT, schema_of
 from changeflow.sources.workspace import Workspace
 
@@ -62,7 +63,7 @@ class AmountAnomalyModel:
         expected = trust * or_zero("level") + (1 - trust) * model.level
         deviation = F.sqrt(model.within + (1 - trust) * model.between)
         named = rows.withColumn("customer", F.trim("customer_name"))
-        return join_per_key(named, self.customers.read(), ["customer"]).select(
+        return join_per_key(named, Sized.of(self.customers.read()), ["customer"]).select(
             *rows.columns, (F.abs(_log_amount() - expected) / deviation).alias("anomaly_score")
         )
 

@@ -17,6 +17,7 @@ from changeflow.operators.keyed import least_per_group
 from changeflow.operators.lifecycle import creations
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import materialize
+from changeflow.runtime.sizes import Sized
 from changeflow.schemas import DOUBLE, LONG, TEXT, schema_of
 from changeflow.sources.workspace import Workspace
 
@@ -69,7 +70,7 @@ class CancelRiskModel:
         features = _features(base_rate, max_log_amount, own_label=F.col("label"))
         intercept, weights = math.log(base_rate / (1 - base_rate)), [0.0] * len(features)
         if 0 < cancelled < settled:
-            training = join_per_key(examples, self.customers.read(), ["customer"]).select(
+            training = join_per_key(examples, Sized.of(self.customers.read()), ["customer"]).select(
                 array_to_vector(F.array(*features)).alias("features"), "label"
             )
             fitted = LogisticRegression(regParam=0.005, tol=1e-4, maxIter=50).fit(training)
@@ -83,7 +84,7 @@ class CancelRiskModel:
             raise ValueError(f"no model has been fitted at {self.parameters.path}")
         features = _features(model.base_rate, model.max_log_amount, own_label=F.lit(None))
         log_odds = sum((w * x for w, x in zip(model.weights, features)), F.lit(model.intercept))
-        return join_per_key(_inputs(created), self.customers.read(), ["customer"]).select(
+        return join_per_key(_inputs(created), Sized.of(self.customers.read()), ["customer"]).select(
             "id", (1 / (1 + F.exp(-log_odds))).alias("cancel_probability")
         )
 

@@ -19,9 +19,10 @@ from changeflow.operators.changes import (
     has_op,
     keyed_changes,
 )
-from changeflow.operators.envelope import MESSAGE_ID, open_envelopes
+from changeflow.operators.envelope import MESSAGE_ID, image, open_envelopes
 from changeflow.operators.timeline import Timeline, max_before, min_before, previous
 from changeflow.runtime.scratch import materialize
+from changeflow.schemas import fields_of
 
 
 def partition_audit(messages: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -54,15 +55,12 @@ def chain_audit(
     Gives the messages with a ``finding``: ``resent`` (a copy of an earlier message, left out of
     the chain), ``no_predecessor``, ``after_delete`` or ``image_mismatch``.
     """
-
-    def image(side: str) -> Column:
-        return F.struct(*(F.col(side)[name].alias(name) for name in compared)).alias(side)
-
+    images = [image(side, fields_of(row_schema, compared)) for side in ("before", "after")]
     hashed = messages.where(F.col("msg_value").isNotNull()).withColumn(
         "digest", F.unhex(F.sha2("msg_value", 256))
     )
     changes = keyed_changes(open_envelopes(hashed, row_schema), keys).select(
-        *MESSAGE_ID, *keys, "op", "digest", image("before"), image("after")
+        *MESSAGE_ID, *keys, "op", "digest", *images
     )
     copies = Timeline.of(changes, ["digest"], MESSAGE_POSITION, sized_by=hashed)
     marked = materialize(

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.skew import join_per_key
-from changeflow.runtime.scratch import materialize
+from changeflow.runtime.scratch import materialize, store
+from changeflow.runtime.sizes import Sized
 
 # 4 MB of edges. Below this, more passes cost more in scheduling than the work that is left.
 FINISH_BELOW_EDGES = 250_000
@@ -35,10 +36,10 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
         known = roots.withColumnRenamed("node", "parent")
         # A group that had no edges left is a whole component.
         root = F.coalesce("root", "parent").alias("root")
-        roots = materialize(join_per_key(parents, known, ["parent"]).select("node", root))
+        roots = materialize(join_per_key(parents, Sized.of(known), ["parent"]).select("node", root))
 
     summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_per_key(roots, summary, ["root"], "inner").select("node", "component", "size")
+    return join_per_key(roots, store(summary), ["root"], "inner").select("node", "component", "size")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _redrawn(edges: DataFrame, parents: DataFrame) -> DataFrame:
     joined = edges
     for end in ("a", "b"):
         parent = parents.toDF(end, f"parent_{end}")
-        joined = join_per_key(joined, parent, [end], "inner", sized_by=edges)
+        joined = join_per_key(joined, Sized.of(parent), [end], "inner", sized_by=edges)
     return joined.select(F.col("parent_a").alias("a"), F.col("parent_b").alias("b"))
 
 

@@ -10,7 +10,8 @@ from changeflow.functions.text import folded, non_empty
 from changeflow.operators.keyed import all_present, greatest_per_group
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, following, previous
-from changeflow.runtime.scratch import materialize
+from changeflow.runtime.scratch import materialize, store
+from changeflow.runtime.sizes import Sized
 
 # The subscription types of contact events.
 CREATION = "contact.creation"
@@ -98,7 +99,7 @@ def property_history(events: DataFrame) -> DataFrame:
     )
 
 
-def erase_deleted(events: DataFrame, deletions: DataFrame) -> DataFrame:
+def erase_deleted(events: DataFrame, deletions: Sized) -> DataFrame:
     """Blank the values that a contact had up to its deletion, and mark those rows as ``erased``."""
     erased = F.col("deleted_at").isNotNull() & ~outlives_deletion(F.col("occurred_at"))
     return (
@@ -129,4 +130,4 @@ def match_orders(contacts: DataFrame, orders: DataFrame) -> DataFrame:
         .where(F.col("namesakes") > 0)
     )
     figures = [or_zero(name).alias(name) for name in ("namesakes", "order_count", "total_amount")]
-    return join_per_key(named, per_name, ["match_name"]).select("object_id", "match_name", *figures)
+    return join_per_key(named, store(per_name), ["match_name"]).select("object_id", "match_name", *figures)

@@ -39,12 +39,12 @@ def open_envelopes(messages: DataFrame, row_schema: StructType | None = None) ->
         return opened
     before, after = F.col("envelope.payload.before"), F.col("envelope.payload.after")
     concerned = opened.withColumn("_row", F.when(is_delete(), before).otherwise(after))
-    return concerned.select("*", *json_text.typed_fields("_row", row_schema)).drop("_row")
+    return concerned.select("*", *json_text.typed_fields(F.col("_row"), row_schema)).drop("_row")
 
 
 def image(side: str, row_schema: StructType) -> Column:
     """The typed ``before`` or ``after`` image of an opened envelope, under that name."""
-    return F.struct(*json_text.typed_fields(f"envelope.payload.{side}", row_schema)).alias(side)
+    return F.struct(*json_text.typed_fields(F.col(f"envelope.payload.{side}"), row_schema)).alias(side)
 
 
 def parse_changes(messages: DataFrame, row_schema: StructType) -> DataFrame:

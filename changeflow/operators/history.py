@@ -19,6 +19,7 @@ from changeflow.operators.changes import (
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, following, previous, sum_before
+from changeflow.runtime.scratch import store
 
 
 def version_history(log: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -79,7 +80,7 @@ def undo_last_batch(
         start.withColumn("op", F.lit(UPDATE)), allowMissingColumns=True
     )
     prior = greatest_per_group(
-        join_per_key(earlier, touched, keys, "left_semi"), keys, ["batch_id", "seq", *start_order]
+        join_per_key(earlier, store(touched), keys, "left_semi"), keys, ["batch_id", "seq", *start_order]
     )
     return touched.join(prior.where(~is_delete()), list(keys), "left").select(
         (last_batch + 1).alias("batch_id"),

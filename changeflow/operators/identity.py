@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.text import digits_only, folded
 from changeflow.operators.components import connected_components
 from changeflow.operators.skew import join_per_key
-from changeflow.runtime.scratch import materialize
+from changeflow.runtime.scratch import materialize, store
 
 # The properties that identify a person, each with the spelling in which it is compared.
 IDENTIFIERS = {"email": folded, "phone": digits_only}
@@ -32,7 +32,7 @@ def identity_clusters(events: DataFrame) -> DataFrame:
         .agg(F.min("object_id").alias("a"), F.max("object_id").alias("highest"))
         .where(F.col("a") < F.col("highest"))
     )
-    links = join_per_key(held, shared, identifier, "inner").select(
+    links = join_per_key(held, store(shared), identifier, "inner").select(
         "a", F.col("object_id").alias("b")
     )
     return _with_clusters(events.select("object_id").dropna().distinct(), links)
@@ -57,7 +57,7 @@ def golden_members(contacts: DataFrame, max_holders: int) -> DataFrame:
             .where(F.col("holders") <= max_holders)
             .drop("holders")
         )
-        members = join_per_key(members, genuine, [kind], sized_by=normalized).withColumn(
+        members = join_per_key(members, store(genuine), [kind], sized_by=normalized).withColumn(
             kind, F.when(F.col(f"{kind}_hub").isNotNull(), F.col(kind))
         )
     members = materialize(members)

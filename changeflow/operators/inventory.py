@@ -10,7 +10,7 @@ from changeflow.functions.times import instant, utc_day
 from changeflow.operators.medians import median_by
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, sum_before
-from changeflow.runtime.scratch import materialize
+from changeflow.runtime.scratch import materialize, store
 
 RETENTION = timedelta(hours=168)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -116,7 +116,7 @@ def compaction_groups(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -
         .agg(F.count("*").alias("group_files"), F.sum("size_bytes").alias("group_bytes"))
         .where(F.col("group_files") > 1)
     )
-    return join_per_key(assigned, worthwhile, group, "inner").select(
+    return join_per_key(assigned, store(worthwhile), group, "inner").select(
         "file_path", *group, "group_files", "group_bytes"
     )
 
@@ -208,7 +208,7 @@ def _files_holding_a_key(keys: DataFrame, files: DataFrame) -> DataFrame:
     )
     low, high = F.col("min_id"), F.col("max_id")
     return (
-        join_per_key(covered, occupied, ["grid", "cell"], "inner")
+        join_per_key(covered, store(occupied), ["grid", "cell"], "inner")
         .where(F.col("lowest").between(low, high) | F.col("highest").between(low, high))
         .select("batch_id", "file_path", "size_bytes")
         .distinct()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import total
-from changeflow.operators.skew import broadcast_if_small, hot_key_test
+from changeflow.operators.skew import hot_key_test
+from changeflow.runtime.scratch import store
 
 
 def cluster(rows: DataFrame, column: str, files: int, split_hot_values: bool = False) -> DataFrame:
@@ -32,11 +33,11 @@ def pack_partitions(
     """
     partition = F.struct(*partition_by)
     needed = F.least(F.ceil(F.sum("size_bytes") / target_bytes), F.count("*"))
-    shares = files.groupBy(partition.alias("_partition")).agg(needed.alias("_files"))
-    partitions, tasks = shares.agg(F.count("*"), total("_files")).first()
+    shares = store(files.groupBy(partition.alias("_partition")).agg(needed.alias("_files")))
+    tasks = shares.rows.agg(total("_files")).first()[0]
     # Where a row is stored spreads equal rows too, and stays the same when a task is retried.
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    joined = placed.join(broadcast_if_small(shares, partitions), partition == F.col("_partition"))
+    joined = placed.join(shares.for_join(), partition == F.col("_partition"))
     task = F.pmod(F.hash("_partition") + F.pmod("_place", "_files"), F.lit(tasks))
     return joined.repartitionById(tasks, task.cast("int")).select(*rows.columns)
 

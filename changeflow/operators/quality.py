@@ -1,7 +1,5 @@
 """Data quality: standardize, keep the newest version, and judge by ordered rules."""
 
-from changeflow.operators.changes import DELETE
-from changeflow.runtime.scratch import store
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,9 +9,17 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 
 from changeflow.functions.numbers import total
 from changeflow.functions.times import parse_instant
-from changeflow.operators.changes import applicable, is_delete, is_upsert, net_changes, subject
+from changeflow.operators.changes import (
+    DELETE,
+    applicable,
+    is_delete,
+    is_upsert,
+    net_changes,
+    subject,
+)
 from changeflow.operators.keyed import greatest_per_group, latest_per_key
 from changeflow.operators.skew import join_per_key
+from changeflow.runtime.scratch import store
 
 
 @dataclass(frozen=True)

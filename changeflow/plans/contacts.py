@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.jobs.webhooks import erase_contacts
 from changeflow.operators import contacts, identity
 from changeflow.operators.webhooks import split_requests
-from changeflow.runtime.scratch import materialize
+from changeflow.runtime.scratch import store
 from changeflow.sources.datasets import read, read_stream
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import ContactProperties, CreationFollowups, EditSessions
@@ -30,7 +30,7 @@ def contact_erasure(spark: SparkSession, data_dir: str, output: str | None = Non
     """Erase the personal values of deleted contacts from the stored events, keeping the rows."""
     stored = read(spark, data_dir, "bronze_webhooks")
     arriving = split_requests(read(spark, data_dir, "webhook_messages"))
-    deletions = materialize(contacts.deletion_times(stored.unionByName(arriving)))
+    deletions = store(contacts.deletion_times(stored.unionByName(arriving)))
     events = Workspace.at(spark, output).seeded("bronze_webhooks", stored)
     erase_contacts(events, deletions)
     return contacts.erase_deleted(events.read(), deletions).select(

@@ -15,12 +15,12 @@ from changeflow.operators import inventory
 from changeflow.operators.changes import LOG_POSITION, is_change
 from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.operators.layout import file_statistics
-from changeflow.operators.skew import shuffle_partitions
 from changeflow.operators.stacking import stacked
 from changeflow.orders import CLUSTER_COLUMNS
 from changeflow.plans.quality import RUN_TIME
 from changeflow.plans.replay import instalments
 from changeflow.runtime.parallel import in_parallel
+from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 from changeflow.schemas import ORDER_CHANGE, schema_of
 from changeflow.sources.datasets import read
 from changeflow.sources.tables import Table
@@ -181,7 +181,7 @@ def file_stats(spark: SparkSession, data_dir: str, output: str | None = None) ->
     rows = read(spark, data_dir, "order_change_log").withColumn(day, utc_day("captured_at"))
     workspace = Workspace.at(spark, output)
     archive = workspace.table("order_change_log", schema_of(rows.schema), partition_by=[day])
-    archive.overwrite(rows.repartition(shuffle_partitions(spark), day))
+    archive.overwrite(rows.repartition(SHUFFLE_PARTITIONS.of(spark), day))
     return file_statistics(archive.read_with_files(), orders.COLUMNS, [day]).drop("file_path")
 
 
@@ -235,7 +235,7 @@ def _layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _as_streamed(rows: DataFrame) -> DataFrame:
     """Spread rows over a file per shuffle partition, as a stream's writes leave them."""
-    return rows.repartition(max(2, shuffle_partitions(rows.sparkSession)))
+    return rows.repartition(max(2, SHUFFLE_PARTITIONS.of(rows.sparkSession)))
 
 
 def _stored_order_tables(workspace: Workspace, data_dir: str) -> list[tuple[Table, str]]:

@@ -1,6 +1,7 @@
 """Declared schemas of the topics and tables. Nothing is inferred."""
 
 from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,

@@ -10,8 +10,6 @@ A table takes one writer at a time; compaction may run beside it. Like Spark's s
 checkpoints, it needs a file system that renames atomically.
 """
 
-from pyspark.sql import Observation
-from changeflow.runtime.sizes import Sized, size_figures
 import hashlib
 import re
 import time
@@ -20,13 +18,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from changeflow.operators.keyed import delete_keys, latest_per_key
-from changeflow.operators.skew import broadcast_if_small
 from changeflow.runtime.folders import Folder
+from changeflow.runtime.sizes import Sized, size_figures
 from changeflow.schemas import BOOLEAN, TEXT, schema_of
 
 _SEGMENT = "segment"

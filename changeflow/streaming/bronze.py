@@ -38,7 +38,7 @@ class BronzeJob(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as changes:
             counts = apply_batch(self.bronze, changes, self.position, batch.tag)
-            if self.change_log and (counts.upserts or counts.deletes):
+            if self.change_log and (counts is None or counts.upserts or counts.deletes):
                 self.change_log.append(applicable(changes, self.bronze.keys), batch.tag)
 
 

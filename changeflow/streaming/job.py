@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.jobs.maintenance import tidy
 from changeflow.runtime.folders import Folder
+from changeflow.runtime.scratch import short_lived
 from changeflow.sources.tables import Table
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -73,7 +74,7 @@ class StreamJob(ABC):
 
         def run_batch(rows: DataFrame, number: int) -> None:
             batch = MicroBatch(self.name, number, rows)
-            with observer(batch):
+            with short_lived(), observer(batch):
                 self.process(batch)
             for table in self.tables:
                 tidy(table)

@@ -22,8 +22,8 @@ from changeflow.operators.changes import (
 )
 from changeflow.operators.envelope import open_envelopes
 from changeflow.operators.quality import Cleanser
-from changeflow.operators.skew import broadcast_if_small
 from changeflow.runtime.scratch import cached
+from changeflow.runtime.sizes import Sized
 from changeflow.schemas import BOOLEAN, DOUBLE, LONG, ORDER_CHANGE, TIME, schema_of
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob
@@ -49,7 +49,7 @@ class ChangeRate(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            open_envelopes(stream, schema_of(id=LONG))
+            open_envelopes(stream)
             .groupBy(F.window("msg_timestamp", "1 hour"))
             .agg(
                 *(F.count_if(has_op(op)).alias(name) for name, op in self._COUNTED_OPS.items()),
@@ -164,7 +164,7 @@ class LateQuarantine(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         is_late = (F.col("captured_at") < F.col("cutoff")).eqNullSafe(True)
         with cached(batch.rows.distinct()) as rows, cached(self._cutoffs(rows)) as cutoffs:
-            judged = rows.join(broadcast_if_small(cutoffs, cutoffs.count()), "batch_id")
+            judged = rows.join(Sized.of(cutoffs).for_join(), "batch_id")
             self.on_time.append(judged.where(~is_late).hint("rebalance"), batch.tag)
             self.late.append(judged.where(is_late).hint("rebalance"), batch.tag)
             entries = judged.groupBy("batch_id", "cutoff").agg(

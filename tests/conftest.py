@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from changeflow.operators.skew import MIN_SLICE_ROWS_SETTING
+from changeflow.runtime.settings import MIN_SLICE_ROWS
 from changeflow.sources.workspace import Workspace
 from tests.odd_tables import OddTables
 from tests.support import settings
@@ -55,5 +55,5 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.fixture
 def small_slices(spark):
     """Treat keys as hot even in tiny inputs, so that slicing and salting take place."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+    with settings(spark, {MIN_SLICE_ROWS.key: "1"}):
         yield

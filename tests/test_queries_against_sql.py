@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from changeflow.operators.skew import MIN_SLICE_ROWS_SETTING
+from changeflow.runtime.settings import MIN_SLICE_ROWS
 from changeflow.plans.catalog import QUERIES
 from tests.support import SQL_CHECKS, assert_same_rows, run_sql, settings
 
@@ -42,7 +42,7 @@ class TestSampleTables(MatchesSql):
 class TestOddTables(MatchesSql):
     """With the plans that large tables get: hot keys split, and no broadcast unless asked for."""
 
-    session_settings = {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session_settings = {MIN_SLICE_ROWS.key: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
     @pytest.fixture(scope="class")
     @classmethod
