@@ -17,6 +17,19 @@ def folded(text: Column) -> Column:
     return F.lower(non_empty(F.trim(text)))
 
 
+def composed(text: Column) -> Column:
+    """The text in Unicode form NFC, in which an accented letter has one spelling.
+
+    Spark has no built-in for this, so apply it to distinct values rather than to every row.
+    """
+    return F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")(text)
+
+
+def single_spaced(text: Column) -> Column:
+    """The words of the text, with one space for any run of spaces, tabs and no-break spaces."""
+    return F.trim(F.regexp_replace(text, r"[ \t\u00a0]+", " "))
+
+
 def digits_only(text: Column) -> Column:
     """The digits 0 to 9 of the text; null if it has none."""
     return non_empty(F.regexp_replace(text, "[^0-9]+", ""))

@@ -40,10 +40,15 @@ def milliseconds(duration: timedelta) -> int:
     return duration // timedelta(milliseconds=1)
 
 
+def microseconds(duration: timedelta) -> int:
+    """A duration in microseconds."""
+    return duration // timedelta(microseconds=1)
+
+
 def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     """Whole units from ``start`` to ``end``, rounded down."""
     micros = F.unix_micros(end) - F.unix_micros(start)
-    return floor_div(micros, unit // timedelta(microseconds=1))
+    return floor_div(micros, microseconds(unit))
 
 
 def epoch_hour(time: Column | str) -> Column:

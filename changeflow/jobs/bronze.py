@@ -14,6 +14,7 @@ from changeflow.operators.changes import (
     LOG_POSITION,
     MESSAGE_POSITION,
     drop_non_events,
+    is_change,
     is_delete,
     tallied_net_changes,
 )
@@ -45,12 +46,14 @@ def apply_batch(
     if bronze.has_write(tag):
         logger.info("%s: applied before, skipped", label)
         return None
-    tally = Observation()
-    net = tallied_net_changes(changes, bronze.keys, position, bronze.schema.names).observe(
-        tally, *(total(field.name).alias(field.name) for field in fields(BatchCounts))
-    )
-    bronze.merge(drop_non_events(net), tag, deleted=is_delete())
-    counts = BatchCounts(**tally.get)
+    if changes.where(is_change()).isEmpty():
+        counts = BatchCounts(upserts=0, deletes=0, ignored=changes.count())
+    else:
+        tally = Observation()
+        sums = [total(field.name).alias(field.name) for field in fields(BatchCounts)]
+        net = tallied_net_changes(changes, bronze.keys, position, bronze.schema.names)
+        bronze.merge(drop_non_events(net.observe(tally, *sums)), tag, deleted=is_delete())
+        counts = BatchCounts(**tally.get)
     logger.info(
         "%s: %d upserts, %d deletes, %d ignored",
         label,

@@ -7,7 +7,7 @@ beside running streams and readers, and harmless if it stops halfway.
 import logging
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,9 +18,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from changeflow.operators.inventory import RETENTION, TARGET_FILE_BYTES
-from changeflow.operators.layout import cluster, pack_partitions
+from changeflow.operators.layout import cluster, pack_partitions, z_order
 from changeflow.runtime.parallel import in_parallel
-from changeflow.sources.tables import Segment, Table
+from changeflow.sources.segments import Segment
+from changeflow.sources.tables import Table
 
 MAX_SEGMENTS = 16
 
@@ -41,10 +42,16 @@ class UpkeepReport:
 
 
 def cluster_table(table: Table, column: str, files: int) -> None:
-    """Rewrite the table as at most this many files, no two of which share a value of ``column``."""
+    """Rewrite the table as at most this many files, of which no two share a ``column`` value."""
     table.compact(table.segments(), lambda rows: cluster(rows, column, files), f"by-{column}")
 
 
+def z_order_table(table: Table, columns: Sequence[str], files: int) -> None:
+    """Rewrite the table as at most this many files, each narrow in all of ``columns``."""
+    arrange = partial(z_order, columns=columns, files=files)
+    table.compact(table.segments(), arrange, f"z-{'-'.join(columns)}")
+
+
 def optimize(table: Table, column: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the table as files of about the target size, in the order of ``column``.
 

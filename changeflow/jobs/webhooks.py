@@ -2,13 +2,14 @@
 
 import hashlib
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.contacts import erase_deleted
 from changeflow.operators.webhooks import first_deliveries, silver_events, unseen_events
-from changeflow.runtime.scratch import cached, materialize
+from changeflow.runtime.scratch import cached
 from changeflow.runtime.sizes import Sized
 from changeflow.sources.tables import Table
 
@@ -41,15 +42,20 @@ def new_events(events: Table, deliveries: DataFrame) -> DataFrame:
 
 def load_new_events(events: Table, deliveries: DataFrame) -> DataFrame:
     """Append the events that the table lacks, and return them. A rerun finds none."""
+    tag = uuid.uuid4().hex
     with cached(deliveries):
-        added = materialize(new_events(events, deliveries))
-    logger.info("%s: %d events added", events.path, events.append(added))
-    return added
+        added = events.append(new_events(events, deliveries), tag)
+    logger.info("%s: %d events added", events.path, added)
+    return events.written(tag)
 
 
-def erase_contacts(events: Table, deletions: Sized) -> None:
+def erase_contacts(events: Table, deletions: Sized) -> list[str]:
     """Rewrite the table without the values of deleted contacts, keeping every row.
 
-    Earlier versions of the table hold the values until their files expire.
+    The earlier versions of the table hold those values until they expire. Their folders are
+    returned, for an owner who must see them gone sooner.
     """
     events.overwrite(erase_deleted(events.read(), deletions))
+    earlier = [events.folder(segment).path for segment in events.history()[1:]]
+    logger.info("%s: erased; %d earlier folders still hold the values", events.path, len(earlier))
+    return earlier

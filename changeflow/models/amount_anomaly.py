@@ -69,7 +69,7 @@ class AmountAnomalyModel:
 
 
 def flag_highest(scored: DataFrame, share: Fraction) -> DataFrame:
-    """Mark exactly this share of the rows as ``flagged``: the highest scores, then lowest ``seq``."""
+    """Mark exactly this share of the rows as ``flagged``: by highest score, then lowest ``seq``."""
     stored = materialize(scored)
     quota = math.floor(stored.count() * share)
     queue = stored.withColumn("_usualness", -F.col("anomaly_score"))

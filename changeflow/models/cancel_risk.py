@@ -56,7 +56,8 @@ class CancelRiskModel:
     def fit(self, log: DataFrame) -> None:
         """Learn from the orders that were both created and settled within the log."""
         label = (F.col("outcome") == orders.CANCELLED).cast("int").alias("label")
-        examples = materialize(_inputs(creations(log)).join(outcomes(log).select("id", label), "id"))
+        labels = outcomes(log).select("id", label)
+        examples = materialize(_inputs(creations(log)).join(labels, "id"))
         self.customers.overwrite(
             examples.where(F.isnotnull("customer"))
             .groupBy("customer")
@@ -70,12 +71,13 @@ class CancelRiskModel:
         features = _features(base_rate, max_log_amount, own_label=F.col("label"))
         intercept, weights = math.log(base_rate / (1 - base_rate)), [0.0] * len(features)
         if 0 < cancelled < settled:
-            training = join_per_key(examples, Sized.of(self.customers.read()), ["customer"]).select(
+            training = self._with_record(examples).select(
                 array_to_vector(F.array(*features)).alias("features"), "label"
             )
             fitted = LogisticRegression(regParam=0.005, tol=1e-4, maxIter=50).fit(training)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        self.parameters.overwrite(self.parameters.row(base_rate, max_log_amount, intercept, weights))
+        learned = self.parameters.row(base_rate, max_log_amount, intercept, weights)
+        self.parameters.overwrite(learned)
 
     def score(self, created: DataFrame) -> DataFrame:
         """The ``cancel_probability`` of each creation row, whatever fields it lacks."""
@@ -84,10 +86,14 @@ class CancelRiskModel:
             raise ValueError(f"no model has been fitted at {self.parameters.path}")
         features = _features(model.base_rate, model.max_log_amount, own_label=F.lit(None))
         log_odds = sum((w * x for w, x in zip(model.weights, features)), F.lit(model.intercept))
-        return join_per_key(_inputs(created), Sized.of(self.customers.read()), ["customer"]).select(
+        return self._with_record(_inputs(created)).select(
             "id", (1 / (1 + F.exp(-log_odds))).alias("cancel_probability")
         )
 
+    def _with_record(self, inputs: DataFrame) -> DataFrame:
+        """Add how many of its customer's orders were ``settled`` and ``cancelled``."""
+        return join_per_key(inputs, Sized.of(self.customers.read()), ["customer"])
+
 
 def _inputs(created: DataFrame) -> DataFrame:
     return created.select(

@@ -24,10 +24,10 @@ def forecast_hours(
     """
     first_hour = -(-int(start.timestamp()) // SECONDS_PER_HOUR)
     since, until = first_hour - history_weeks * HOURS_PER_WEEK, first_hour + hours
-    hour = F.col("hour")
+    hour, captured_at = F.col("hour"), F.col("captured_at")
     changes = (
         log.where(has_op(CREATE, UPDATE, DELETE))
-        .where((F.col("captured_at") >= _start_of(since)) & (F.col("captured_at") < _start_of(until)))
+        .where((captured_at >= _start_of(since)) & (captured_at < _start_of(until)))
         .select(epoch_hour("captured_at").alias("hour"), "seq")
     )
     calendar = log.sparkSession.range(since, until, 1, 1).toDF("hour")

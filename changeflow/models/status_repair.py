@@ -12,12 +12,13 @@ from changeflow.operators.timeline import Timeline, following
 def learn_repairs(log: DataFrame) -> DataFrame:
     """For each invalid status, the allowed one that most often replaced it in the next update."""
     is_allowed = F.col("status").isin(*orders.STATUSES)
-    rows = keyed_changes(log, orders.KEYS).select("id", "seq", "op", F.trim("status").alias("status"))
-    history = Timeline.of(rows.distinct(), orders.KEYS, LOG_POSITION, sized_by=rows).measure(
-        next=following(F.when(has_op(UPDATE) & is_allowed, F.col("status")).alias("fix"))
+    rows = keyed_changes(log, orders.KEYS).selectExpr("id", "seq", "op", "trim(status) AS status")
+    history = Timeline.with_copies(rows, orders.KEYS, LOG_POSITION).measure(
+        next=following("seq", F.when(has_op(UPDATE) & is_allowed, F.col("status")).alias("fix"))
     )
+    is_last_copy = ~F.equal_null("seq", "next.seq")
     votes = (
-        history.rows.where(is_upsert() & ~is_allowed)
+        history.rows.where(is_last_copy & is_upsert() & ~is_allowed)
         .groupBy(F.col("status").alias("bad_status"), F.col("next.fix").alias("fix"))
         .count()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeflow.functions import json_text
 from changeflow.functions.numbers import or_zero, total
 from changeflow.functions.times import elapsed
 from changeflow.operators.changes import (
@@ -47,6 +48,34 @@ def partition_audit(messages: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def key_audit(messages: DataFrame, row_schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The keys whose changes may be applied in the wrong order or dropped by topic compaction.
+
+    Offsets order messages within one partition only, and the message key chooses the partition.
+    So a key is listed if its changes lie in several ``partitions``, or if some have no message
+    key (``unkeyed_messages``) or one that does not name it (``miskeyed_messages``).
+    """
+    key_schema = fields_of(row_schema, keys)
+    key_text = json_text.utf8_text(F.col("msg_key"))
+    changes = json_text.with_parsed(
+        keyed_changes(open_envelopes(messages, key_schema), keys),
+        "declared",
+        json_text.parse_object(key_text, json_text.text_leaves(key_schema)),
+    )
+    declared = F.struct(*json_text.typed_fields(F.col("declared"), key_schema))
+    is_miskeyed = F.isnotnull("msg_key") & (declared != F.struct(*keys))
+    return (
+        changes.groupBy(*keys)
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_distinct("msg_partition").alias("partitions"),
+            F.count_if(F.isnull("msg_key")).alias("unkeyed_messages"),
+            F.count_if(is_miskeyed).alias("miskeyed_messages"),
+        )
+        .where("partitions > 1 OR unkeyed_messages > 0 OR miskeyed_messages > 0")
+    )
+
+
 def chain_audit(
     messages: DataFrame, row_schema: StructType, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
@@ -94,8 +123,8 @@ def sequence_anomalies(log: DataFrame, target: DataFrame, keys: Sequence[str]) -
     held = target.select(*keys, F.lit(SNAPSHOT_READ).alias("op"))
     changes = log.select("seq", *keys, "op", "captured_at")
     rows = keyed_changes(changes.unionByName(held, allowMissingColumns=True), keys)
-    history = Timeline.of(rows.distinct(), keys, LOG_POSITION, sized_by=rows).measure(
-        prior=previous("op"), newest=max_before(F.col("captured_at"))
+    history = Timeline.with_copies(rows, keys, LOG_POSITION).measure(
+        prior=previous("seq", "op"), newest=max_before(F.col("captured_at"))
     )
     live = F.coalesce(F.col("prior.op") != DELETE, F.lit(False))
     conflict = (
@@ -105,6 +134,7 @@ def sequence_anomalies(log: DataFrame, target: DataFrame, keys: Sequence[str]) -
     )
     captured, newest = F.col("captured_at"), F.col("newest")
     late_ms = F.when(captured < newest, elapsed(captured, newest, timedelta(milliseconds=1)))
-    return history.rows.where(
-        F.col("seq").isNotNull() & (conflict.isNotNull() | late_ms.isNotNull())
-    ).select("seq", *keys, "op", conflict.alias("op_conflict"), late_ms.alias("late_ms"))
+    is_first_copy = F.isnotnull("seq") & ~F.equal_null("seq", "prior.seq")
+    return history.rows.where(is_first_copy & (conflict.isNotNull() | late_ms.isNotNull())).select(
+        "seq", *keys, "op", conflict.alias("op_conflict"), late_ms.alias("late_ms")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.skew import join_per_key
-from changeflow.runtime.scratch import materialize, store
+from changeflow.runtime.scratch import store
 from changeflow.runtime.sizes import Sized
 
 # 4 MB of edges. Below this, more passes cost more in scheduling than the work that is left.
@@ -25,44 +25,44 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
     A component is named after its lowest node. Every pass is stored in the shared folder, so a
     lost executor repeats part of one pass only.
     """
-    edges = _simplified(edges)
-    contractions = []
-    while edges.count() > finish_below:
-        contractions.append(materialize(_choose_parents(edges, seed=len(contractions))))
-        edges = _simplified(_redrawn(edges, contractions[-1]))
+    remaining = _simplified(edges)
+    contractions: list[Sized] = []
+    while remaining.row_count > finish_below:
+        contractions.append(store(_choose_parents(remaining.rows, seed=len(contractions))))
+        remaining = _simplified(_redrawn(remaining.rows, contractions[-1]))
 
-    roots = materialize(_finish(edges))
+    roots = store(_finish(remaining.rows))
     for parents in reversed(contractions):
-        known = roots.withColumnRenamed("node", "parent")
+        known = join_per_key(parents.rows, roots.renamed("parent", "root"), ["parent"])
         # A group that had no edges left is a whole component.
-        root = F.coalesce("root", "parent").alias("root")
-        roots = materialize(join_per_key(parents, Sized.of(known), ["parent"]).select("node", root))
+        roots = store(known.select("node", F.coalesce("root", "parent").alias("root")))
 
-    summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_per_key(roots, store(summary), ["root"], "inner").select("node", "component", "size")
+    components = roots.rows.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return join_per_key(roots.rows, store(components), ["root"], "inner").drop("root")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> Sized:
     """Each edge once and no loops, stored."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return store(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
 
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("ticket")
-    )
+    lower = F.least(ticket("a"), ticket("b")).alias("ticket")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
     return offers.groupBy("node").agg(F.min_by("ticket.holder", "ticket.draw").alias("parent"))
 
 
-def _redrawn(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _redrawn(edges: DataFrame, parents: Sized) -> DataFrame:
     joined = edges
     for end in ("a", "b"):
-        parent = parents.toDF(end, f"parent_{end}")
-        joined = join_per_key(joined, Sized.of(parent), [end], "inner", sized_by=edges)
+        of_end = parents.renamed(end, f"parent_{end}")
+        joined = join_per_key(joined, of_end, [end], "inner", sized_by=edges)
     return joined.select(F.col("parent_a").alias("a"), F.col("parent_b").alias("b"))
 
 

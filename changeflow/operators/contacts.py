@@ -64,13 +64,13 @@ def current_state(events: DataFrame, properties: Sequence[str] = PROFILE) -> Dat
             *(F.max(F.when(name == each, F.col("change"))).alias(each) for each in properties),
         )
     )
-    values = [
-        F.when(outlives_deletion(latest[each]["occurred_at"]), latest[each]["property_value"])
-        for each in properties
-    ]
-    return latest.where(outlives_deletion(F.col("last_occurred_at"))).select(
-        "object_id", *(value.alias(each) for value, each in zip(values, properties)), "last_occurred_at"
-    )
+
+    def value_of(each: str) -> Column:
+        last = latest[each]
+        return F.when(outlives_deletion(last["occurred_at"]), last["property_value"]).alias(each)
+
+    live = latest.where(outlives_deletion(F.col("last_occurred_at")))
+    return live.select("object_id", *map(value_of, properties), "last_occurred_at")
 
 
 def outlives_deletion(time: Column) -> Column:
@@ -119,7 +119,7 @@ def match_orders(contacts: DataFrame, orders: DataFrame) -> DataFrame:
         contacts.select("object_id", F.lower(F.concat(first, F.lit(" "), last)).alias("match_name"))
     )
     placed = orders.select(folded(F.col("customer_name")).alias("match_name"), "amount")
-    per_name = (
+    per_name = store(
         named.unionByName(placed, allowMissingColumns=True)
         .groupBy("match_name")
         .agg(
@@ -130,4 +130,4 @@ def match_orders(contacts: DataFrame, orders: DataFrame) -> DataFrame:
         .where(F.col("namesakes") > 0)
     )
     figures = [or_zero(name).alias(name) for name in ("namesakes", "order_count", "total_amount")]
-    return join_per_key(named, store(per_name), ["match_name"]).select("object_id", "match_name", *figures)
+    return join_per_key(named, per_name, ["match_name"]).select("object_id", "match_name", *figures)

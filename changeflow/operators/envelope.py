@@ -44,7 +44,8 @@ def open_envelopes(messages: DataFrame, row_schema: StructType | None = None) ->
 
 def image(side: str, row_schema: StructType) -> Column:
     """The typed ``before`` or ``after`` image of an opened envelope, under that name."""
-    return F.struct(*json_text.typed_fields(F.col(f"envelope.payload.{side}"), row_schema)).alias(side)
+    leaves = F.col(f"envelope.payload.{side}")
+    return F.struct(*json_text.typed_fields(leaves, row_schema)).alias(side)
 
 
 def parse_changes(messages: DataFrame, row_schema: StructType) -> DataFrame:
@@ -68,6 +69,16 @@ def dead_letters(messages: DataFrame, row_schema: StructType, keys: Sequence[str
     return opened.select(*messages.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+def rewrapped(letters: DataFrame) -> DataFrame:
+    """The dead letters that lack the ``payload`` wrapper, with it put around their value.
+
+    A connector sends the bare payload while it is set to leave out schemas.
+    """
+    opening, closing = F.lit(b'{"payload":'), F.lit(b"}")
+    bare = letters.where(F.col("reason") == "no_payload").drop("reason")
+    return bare.withColumn("msg_value", F.concat(opening, "msg_value", closing))
+
+
 def column_changes(
     messages: DataFrame, row_schema: StructType, keys: Sequence[str], watched: Sequence[str]
 ) -> DataFrame:

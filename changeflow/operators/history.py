@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.numbers import or_zero
 from changeflow.functions.times import instant
 from changeflow.operators.changes import (
     DELETE,
@@ -19,7 +20,8 @@ from changeflow.operators.changes import (
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, following, previous, sum_before
-from changeflow.runtime.scratch import store
+from changeflow.runtime.scratch import materialize, store
+from changeflow.runtime.sizes import Sized
 
 
 def version_history(log: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -31,7 +33,7 @@ def version_history(log: DataFrame, keys: Sequence[str], tracked: Sequence[str])
     rows = keyed_changes(log, keys).select(*keys, "seq", "op", "captured_at", *tracked)
     state = F.when(is_upsert(), F.struct(*tracked))
     turning_points = (
-        Timeline.of(rows.distinct(), keys, LOG_POSITION, sized_by=rows)
+        Timeline.with_copies(rows, keys, LOG_POSITION)
         .measure(prior=previous(state.alias("state")))
         .where(~state.eqNullSafe(F.col("prior.state")))
         .measure(
@@ -54,6 +56,32 @@ def version_history(log: DataFrame, keys: Sequence[str], tracked: Sequence[str])
     )
 
 
+def extend_history(
+    history: DataFrame, log: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+) -> DataFrame:
+    """The versions that later changes add to a history, and the open ones that they may close.
+
+    A key's open version is put in front of its changes as the upsert that once opened it, so the
+    work depends on the new changes and not on the length of the history.
+    """
+    last = materialize(greatest_per_group(history, keys, ["version_no"]))
+    is_open = F.isnull("closed_by")
+    openers = last.where(is_open).select(
+        *keys,
+        F.col("from_seq").alias("seq"),
+        F.lit(UPDATE).alias("op"),
+        F.col("valid_from").alias("captured_at"),
+        *tracked,
+    )
+    versions = version_history(log.select(*openers.columns).unionByName(openers), keys, tracked)
+    closed = last.select(*keys, (F.col("version_no") - is_open.cast("int")).alias("_closed"))
+    return (
+        join_per_key(versions, Sized.of(closed), keys, sized_by=log)
+        .withColumn("version_no", F.col("version_no") + or_zero("_closed"))
+        .drop("_closed")
+    )
+
+
 def states_as_of(log: DataFrame, keys: Sequence[str], moments: Sequence[datetime]) -> DataFrame:
     """For each moment (``as_of``), the rows that the changes captured before it leave."""
     seen = (
@@ -71,19 +99,23 @@ def undo_last_batch(
     """A new batch that takes back the log's last one, with one change per key that it touched.
 
     ``start`` is the table before the log. Of several rows that it has for a key, the greatest by
-    ``start_order`` is restored.
+    ``start_order`` is restored. The batch continues the log's ``batch_id`` and ``seq``, so it can
+    be applied or appended like any other.
     """
-    last_batch = F.lit(log.agg(F.max("batch_id")).first()[0]).cast("bigint")
+    ends = log.agg(F.max("batch_id"), F.max("seq")).first()
+    last_batch, last_seq = (F.lit(end).cast("bigint") for end in ends)
     changes = keyed_changes(log, keys).select("batch_id", "seq", "op", *start.columns)
-    touched = changes.where(F.col("batch_id") == last_batch).select(*keys).distinct()
+    touched = store(changes.where(F.col("batch_id") == last_batch).select(*keys).distinct())
     earlier = changes.where(F.col("batch_id") < last_batch).unionByName(
         start.withColumn("op", F.lit(UPDATE)), allowMissingColumns=True
     )
     prior = greatest_per_group(
-        join_per_key(earlier, store(touched), keys, "left_semi"), keys, ["batch_id", "seq", *start_order]
+        join_per_key(earlier, touched, keys, "left_semi"), keys, ["batch_id", "seq", *start_order]
     )
-    return touched.join(prior.where(~is_delete()), list(keys), "left").select(
-        (last_batch + 1).alias("batch_id"),
+    return touched.rows.join(prior.where(~is_delete()), list(keys), "left").select(
+        F.try_add(last_seq, F.monotonically_increasing_id() + 1).alias("seq"),
+        F.try_add(last_batch, F.lit(1)).alias("batch_id"),
         F.when(is_upsert(), UPDATE).otherwise(DELETE).alias("op"),
         *start.columns,
+        F.current_timestamp().alias("captured_at"),
     )

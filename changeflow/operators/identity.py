@@ -20,11 +20,11 @@ GOLDEN_FIELDS = ("email", "phone", "firstname", "lastname", "company")
 def identity_clusters(events: DataFrame) -> DataFrame:
     """Cluster the contacts that ever shared an identifier within an account, directly or not."""
     name, value = F.col("property_name"), F.col("property_value")
-    spelling = F.coalesce(*(F.when(name == kind, spell(value)) for kind, spell in IDENTIFIERS.items()))
+    spellings = [F.when(name == kind, spell(value)) for kind, spell in IDENTIFIERS.items()]
     identifier = ["portal_id", "property_name", "spelling"]
     held = (
         events.where(name.isin(*IDENTIFIERS))
-        .select("object_id", "portal_id", name, spelling.alias("spelling"))
+        .select("object_id", "portal_id", name, F.coalesce(*spellings).alias("spelling"))
         .dropna()
     )
     shared = (

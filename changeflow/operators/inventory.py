@@ -26,7 +26,8 @@ def live_files(files: DataFrame) -> DataFrame:
 
 def recent_commits(commits: DataFrame, count: int) -> DataFrame:
     """The last commits of each table, with ``recency`` 1 for the highest version."""
-    recency = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("commit_version")))
+    newest_first = Window.partitionBy("table_name").orderBy(F.desc("commit_version"))
+    recency = F.row_number().over(newest_first)
     return commits.select(
         "table_name", recency.alias("recency"), "commit_version", "committed_at", "operation"
     ).where(F.col("recency") <= count)
@@ -45,6 +46,19 @@ def expired_files(files: DataFrame, now: datetime, retention: timedelta = RETENT
     ).where(F.col("unused_since") < instant(now - retention))
 
 
+def upkeep_totals(expired: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per table: the number and size of its expired files, and its latest version."""
+    return (
+        expired.unionByName(commits, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count("file_path").alias("expired_files"),
+            total("size_bytes").alias("expired_bytes"),
+            F.max("commit_version").alias("latest_version"),
+        )
+    )
+
+
 def growth(commits: DataFrame, files: DataFrame) -> DataFrame:
     """For each commit, the files that it added and removed and the table's size after it."""
     added, removed = F.col("added_version"), F.col("removed_version")

@@ -1,14 +1,19 @@
 """How rows are spread over files, and what each file then holds."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.numbers import total
+from changeflow.functions.numbers import finite, or_zero, total
 from changeflow.operators.skew import hot_key_test
 from changeflow.runtime.scratch import store
 
+# A Z-order tells this many places apart within the rows of one file.
+_CELLS_PER_FILE = 64
+
 
 def cluster(rows: DataFrame, column: str, files: int, split_hot_values: bool = False) -> DataFrame:
     """Sort rows into at most ``files`` partitions with separate ranges of ``column``.
@@ -24,6 +29,32 @@ def cluster(rows: DataFrame, column: str, files: int, split_hot_values: bool = F
     return ranged.sortWithinPartitions(column).drop("_spread")
 
 
+def z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """Sort rows into at most ``files`` partitions that are narrow in all ``columns`` at once.
+
+    Each column, a number or a time, is replaced by its rank among approximate quantiles, so that
+    skewed values weigh no more than even ones. Rows are then sorted by the interleaved bits of
+    their ranks.
+    """
+    bits = math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns))
+    ranks = [f"_rank_{index}" for index in range(len(columns))]
+    values = {f"{rank}_of": finite(F.col(c).cast("double")) for rank, c in zip(ranks, columns)}
+    numeric = rows.withColumns(values)
+    fractions = [step / 2**bits for step in range(1, 2**bits)]
+    quantiles = numeric.approxQuantile(list(values), fractions, 1 / 2 ** (bits + 2))
+    splits = [[-math.inf, *sorted(set(cuts or [0.0])), math.inf] for cuts in quantiles]
+    ranker = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=ranks)
+    # A column with few distinct values has few ranks; stretch them over all bits.
+    stretched = [F.floor(F.col(r) * 2**bits / (len(s) - 1)) for r, s in zip(ranks, splits)]
+    place = sum(
+        F.shiftleft(F.getbit(or_zero(rank), F.lit(bit)).cast("bigint"), bit * len(ranks) + index)
+        for index, rank in enumerate(stretched)
+        for bit in range(bits)
+    )
+    placed = ranker.transform(numeric).select(*rows.columns, place.alias("_place"))
+    return cluster(placed, "_place", files, split_hot_values=True).drop("_place")
+
+
 def pack_partitions(
     rows: DataFrame, files: DataFrame, partition_by: Sequence[str], target_bytes: int
 ) -> DataFrame:
@@ -45,7 +76,7 @@ def pack_partitions(
 def file_statistics(
     rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each ``file_path`` that the rows name: its row count and each column's range and nulls."""
+    """For each ``file_path`` of the rows: its row count, and each column's range and nulls."""
     figures = [
         figure.alias(f"{prefix}_{name}")
         for name in columns

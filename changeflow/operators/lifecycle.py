@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow import orders
-from changeflow.functions.times import utc_day
+from changeflow.functions.times import microseconds, utc_day
 from changeflow.operators.changes import CREATE, LOG_POSITION, has_op, is_upsert, keyed_changes
 from changeflow.operators.keyed import greatest_per_group, least_per_group
 from changeflow.operators.medians import median_by
@@ -38,7 +38,7 @@ def resubmitted_orders(log: DataFrame, max_gap: timedelta) -> DataFrame:
             "id", F.trim("customer_name").alias("customer_name"), "amount", micros.alias("micros")
         ).where(F.col("amount").isNotNull() & (F.col("customer_name") != ""))
 
-    micros, gap = F.unix_micros("captured_at"), max_gap // timedelta(microseconds=1)
+    micros, gap = F.unix_micros("captured_at"), microseconds(max_gap)
     continues = (F.col("micros") - F.col("prior.micros") <= gap).eqNullSafe(True)
     is_continued = (F.col("next.micros") - F.col("micros") <= gap).eqNullSafe(True)
     run_end = F.when(~is_continued, F.col("index"))
@@ -72,17 +72,18 @@ def status_transitions(log: DataFrame) -> DataFrame:
         .where(F.col("status").isin(*orders.STATUSES))
     )
     stays = (
-        Timeline.of(rows.distinct(), orders.KEYS, LOG_POSITION, sized_by=rows)
+        Timeline.with_copies(rows, orders.KEYS, LOG_POSITION)
         .measure(prior=previous("status"))
         .where(~F.col("status").eqNullSafe(F.col("prior.status")))
         .measure(next=following("status", "captured_at"))
     )
+    stay_micros = F.unix_micros("next.captured_at") - F.unix_micros("captured_at")
     moves = materialize(
         stays.rows.where(F.col("next").isNotNull()).select(
             "id",
             F.col("status").alias("from_status"),
             F.col("next.status").alias("to_status"),
-            ((F.unix_micros("next.captured_at") - F.unix_micros("captured_at")) / 1e6).alias("stay"),
+            (stay_micros / 1e6).alias("stay"),
         )
     )
     route = ["from_status", "to_status"]

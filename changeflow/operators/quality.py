@@ -1,7 +1,7 @@
 """Data quality: standardize, keep the newest version, and judge by ordered rules."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -186,3 +186,26 @@ def rule_failures(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str]) ->
         )
         .withColumn("failure_rate", F.col("failed") / F.col("checked"))
     )
+
+
+def rule_impact(rows: DataFrame, cleanser: Cleanser, proposed: Sequence[Rule]) -> DataFrame:
+    """Count standardized rows by their verdict now and under ``proposed`` rules.
+
+    ``effect`` is ``unchanged``, ``newly_rejected``, ``newly_valid`` or ``other_reason``.
+    """
+    current, future = F.col("current_reason"), F.col("proposed_reason")
+    effect = (
+        F.when(current.eqNullSafe(future), "unchanged")
+        .when(current.isNull(), "newly_rejected")
+        .when(future.isNull(), "newly_valid")
+        .otherwise("other_reason")
+    )
+    examples = [F.min(key).alias(f"lowest_{key}") for key in cleanser.keys]
+    return (
+        rows.groupBy(
+            cleanser.reject_reason().alias("current_reason"),
+            replace(cleanser, rules=proposed).reject_reason().alias("proposed_reason"),
+        )
+        .agg(F.count("*").alias("row_count"), *examples)
+        .withColumn("effect", effect)
+    )

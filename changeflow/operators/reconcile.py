@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.numbers import or_zero
+from changeflow.functions.hashes import row_hash
+from changeflow.functions.numbers import floor_div, or_zero
 from changeflow.functions.text import differing_fields
 from changeflow.operators.changes import CREATE, DELETE, UPDATE
 from changeflow.operators.keyed import all_present
 from changeflow.operators.quality import Cleanser
+from changeflow.operators.stacking import stacked
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,6 +62,37 @@ def replica_findings(
     )
 
 
+def range_checksums(
+    replica: DataFrame, source: DataFrame, key: str, compared: Sequence[str], keys_per_range: int
+) -> DataFrame:
+    """Compare a replica with its source one range of an integer key at a time.
+
+    Each task adds up the hashes of its rows, so only sums are shuffled and no row is joined.
+    ``same_keys`` tells whether a range has the same keys on both sides, equally often, and
+    ``same_rows`` whether the ``compared`` columns agree as well.
+    """
+    columns = [key, *compared]
+    both = stacked("side", source=source.select(columns), replica=replica.select(columns))
+    in_source = F.col("side") == "source"
+
+    def agree(names: Sequence[str]) -> Column:
+        digest = row_hash(names).cast("decimal(20,0)")
+        return F.sum(F.when(in_source, digest).otherwise(-digest)) == 0
+
+    return (
+        both.where(F.isnotnull(key))
+        .groupBy(floor_div(F.col(key), keys_per_range).alias("range_no"))
+        .agg(
+            F.min(key).alias(f"min_{key}"),
+            F.max(key).alias(f"max_{key}"),
+            F.count_if(in_source).alias("source_rows"),
+            F.count_if(~in_source).alias("replica_rows"),
+            agree([key]).alias("same_keys"),
+            agree(columns).alias("same_rows"),
+        )
+    )
+
+
 def layer_findings(
     judged_bronze: DataFrame, silver: DataFrame, rejected: DataFrame, cleanser: Cleanser
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.hashes import row_hash
 from changeflow.functions.numbers import or_zero
 from changeflow.functions.times import elapsed, utc_day
 
@@ -45,9 +46,8 @@ def daily_trend(rejected: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rejections"), F.count_distinct("id").alias("distinct_orders"))
     )
     same_day = Window.partitionBy("ingested_day")
-    week_before = (
-        Window.partitionBy("reject_reason").orderBy(F.unix_date("ingested_day")).rangeBetween(-7, -1)
-    )
+    by_day = Window.partitionBy("reject_reason").orderBy(F.unix_date("ingested_day"))
+    week_before = by_day.rangeBetween(-7, -1)
     return daily.withColumns(
         {
             "day_share": F.col("rejections") / F.sum("rejections").over(same_day),
@@ -63,11 +63,9 @@ def review_sample(rejected: DataFrame, per_reason: int, seed: int) -> DataFrame:
     is ordered or split.
     """
     rows = rejected.distinct()
-    # The hash skips nulls, so it is also told where they are.
-    nulls = [F.col(name).isNull() for name in rows.columns]
-    lottery = Window.partitionBy("reject_reason").orderBy(
-        F.xxhash64(F.lit(seed), *rows.columns, *nulls), *rows.columns
-    )
+    ticket = row_hash(rows.columns, seed)
+    lottery = Window.partitionBy("reject_reason").orderBy(ticket, *rows.columns)
     drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_reason)
-    sizes = rows.groupBy("reject_reason").agg(F.count("*").alias("reason_rows"))
-    return drawn.join(sizes, "reject_reason").select(*rows.columns, "reason_rows")
+    sizes = rows.groupBy("reject_reason").count().toDF("reason", "reason_rows")
+    same_reason = F.col("reject_reason").eqNullSafe(F.col("reason"))
+    return drawn.join(sizes, same_reason).select(*rows.columns, "reason_rows")

@@ -167,7 +167,7 @@ class Timeline:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where the hot keys are cut: at ``ends``, a sorted array of ``count`` values of ``position``."""
+    """Where hot keys are cut: at ``ends``, a sorted array of ``count`` values of ``position``."""
 
     position: Column
     ends: Column

@@ -49,10 +49,11 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         return F.greatest(*(fields[name].isNull() for name in REQUIRED_FIELDS))
 
     events = F.col("events")
+    incomplete = F.filter(events, is_incomplete)
     counted = json_text.with_parsed(messages, "events", _raw_events()).withColumns(
         {
             "event_count": or_zero(F.array_size(events)).cast("bigint"),
-            "incomplete_count": or_zero(F.array_size(F.filter(events, is_incomplete))).cast("bigint"),
+            "incomplete_count": or_zero(F.array_size(incomplete)).cast("bigint"),
         }
     )
     unreadable = F.when(json_text.is_json(_body()), "wrong_shape").otherwise("not_json")

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from changeflow import orders
 from changeflow.functions.times import instant, utc_week
-from changeflow.jobs.bronze import apply_batch, load_messages, merge_dump, rebuild_from_dump
+from changeflow.jobs import bronze as loads
 from changeflow.operators import changes
 from changeflow.operators.changes import LOG_POSITION, MESSAGE_POSITION
-from changeflow.operators.envelope import MESSAGE_ID, parse_changes
+from changeflow.operators.envelope import MESSAGE_ID, dead_letters, parse_changes, rewrapped
 from changeflow.orders import OrderTables
 from changeflow.plans.replay import instalments
-from changeflow.schemas import INT, LONG, MESSAGE, ORDER_CHANGE, RAW_ORDER, TEXT, schema_of
-from changeflow.sources.datasets import read, read_stream
-from changeflow.sources.tables import Table
+from changeflow.plans.stored import working_copy
+from changeflow.schemas import BOOLEAN, INT, LONG, MESSAGE, ORDER_CHANGE, RAW_ORDER, TEXT, schema_of
+from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob, ChangeFeedJob
 from changeflow.streaming.job import AppendJob
@@ -24,10 +24,15 @@ DUMPED_AT = datetime(2025, 3, 22, tzinfo=UTC)
 
 
 def bronze_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the change messages into a new Bronze table. An order's highest offset decides."""
+    """Keep Bronze current from the stream of change messages.
+
+    An order's message of highest offset decides, in whichever micro-batch it comes: a delete
+    removes the order and any upsert replaces it. An upsert without an id is kept as a row of its
+    own, for cleansing to reject. Stores ``bronze_orders`` and returns it.
+    """
     workspace = Workspace.at(spark, output)
     bronze = OrderTables.within(workspace).bronze
-    messages = read_stream(spark, data_dir, "order_messages")
+    messages = stream_topic(spark, data_dir, "order_messages")
     BronzeJob(bronze, workspace.checkpoint("bronze")).drain(parse_changes(messages, RAW_ORDER))
     return bronze.read().select(*orders.COLUMNS)
 
@@ -35,13 +40,16 @@ def bronze_stream(spark: SparkSession, data_dir: str, output: str | None = None)
 def stream_trigger(
     spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = "100 milliseconds"
 ) -> DataFrame:
-    """Leave the Bronze stream running on a timed trigger while the messages come in."""
+    """Leave the Bronze stream running on a timed trigger while the archive is replayed to it.
+
+    This is how the live job runs, and it ends with the same table as :func:`bronze_stream`.
+    """
     workspace = Workspace.at(spark, output)
     inbox, bronze = workspace.table("inbox", MESSAGE), OrderTables.within(workspace).bronze
     job = BronzeJob(bronze, workspace.checkpoint("bronze"))
     query = job.start(parse_changes(inbox.follow(), RAW_ORDER), trigger)
     try:
-        messages = read(spark, data_dir, "order_messages")
+        messages = read_topic(spark, data_dir, "order_messages")
         for number, arrivals in enumerate(instalments(messages, utc_week("msg_timestamp"), 2)):
             inbox.append(arrivals, f"delivery-{number}")
             query.processAllAvailable()
@@ -56,9 +64,11 @@ def bronze_stream_resume(
     output: str | None = None,
     stopped_at: datetime = datetime(2025, 3, 17, tzinfo=UTC),
 ) -> DataFrame:
-    """Stop the Bronze stream, let the later messages arrive, and resume with only those.
+    """Stop the Bronze stream, let more messages arrive, and resume with only those.
 
-    Each row tells the run that wrote it, and a later run overrules an earlier one.
+    Run 1 finds the messages from before ``stopped_at``. Run 2 is a new query that knows of it
+    only through the checkpoint, and overrules it. Returns Bronze, each row with the position of
+    its message and the ``run_no`` that read it.
     """
     workspace = Workspace.at(spark, output)
     inbox = workspace.table("inbox", MESSAGE)
@@ -78,19 +88,45 @@ def bronze_schema_evolution(
     widened_at: datetime = datetime(2025, 3, 19, tzinfo=UTC),
     new_columns: tuple[str, ...] = ("currency", "note"),
 ) -> DataFrame:
-    """Load Bronze, give it text columns that the source gained, and load on without a rewrite."""
+    """Give Bronze the text columns that the source gained, without reloading it.
+
+    The messages from before ``widened_at`` are loaded under the old schema, and the others are
+    merged in under the new one. No stored file is rewritten: the rows of the first load simply
+    read as null in ``new_columns``. Returns the widened table.
+    """
     earlier, later = _messages_around(spark, data_dir, widened_at)
     narrow = Workspace.at(spark, output).table("bronze_orders", RAW_ORDER, orders.KEYS)
     wide = narrow.widened(**dict.fromkeys(new_columns, TEXT))
-    load_messages(narrow, earlier, "load-1")
-    load_messages(wide, later, "load-2")
+    loads.load_messages(narrow, earlier, "load-1")
+    loads.load_messages(wide, later, "load-2")
     return wide.read()
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair the messages that only lack their wrapper, and apply them to Bronze after the fact.
+
+    Bronze is first loaded from all readable messages. A repaired message keeps its offset, so it
+    takes effect only if its order has not changed again since. Returns Bronze, with ``replayed``
+    set on the rows that a repaired message wrote.
+    """
+    bronze = OrderTables.within(Workspace.at(spark, output)).bronze.widened(replayed=BOOLEAN)
+    messages = read_topic(spark, data_dir, "order_messages")
+    repaired = rewrapped(dead_letters(messages, RAW_ORDER, orders.KEYS))
+    for tag, batch, replayed in (("messages", messages, False), ("repairs", repaired, True)):
+        parsed = parse_changes(batch, RAW_ORDER).withColumn("replayed", F.lit(replayed))
+        loads.apply_batch(bronze, parsed, MESSAGE_POSITION, tag)
+    return bronze.read().select(*orders.COLUMNS, "replayed")
+
+
 def bronze_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All that a follower of Bronze receives: its rows, then each batch's net changes."""
+    """Let another job follow Bronze: first its existing rows, then what each batch did to it.
+
+    One stream applies the change log to Bronze and stores the effects in ``bronze_feed``. A second
+    one, with its own checkpoint, copies the feed to ``follower``. Returns that copy, in which
+    ``change_type`` is ``snapshot``, ``insert``, ``update`` or ``delete``.
+    """
     workspace = Workspace.at(spark, output)
-    job = ChangeFeedJob(workspace, _stored_bronze(workspace, data_dir))
+    job = ChangeFeedJob(workspace, working_copy(workspace, data_dir, "bronze_orders"))
     job.open_feed()
     job.drain(read_stream(spark, data_dir, "order_change_log"))
     received = workspace.table("follower", job.feed.schema)
@@ -100,9 +136,13 @@ def bronze_change_feed(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def table_stream_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Follow a stored table of order rows: run 1 gets those it has, run 2 those added since."""
+    """Stream a stored table: first the rows that it has, and after a restart only the new ones.
+
+    The table is an append-only archive of order rows, which starts as Bronze and then takes the
+    upserts of the change log. Returns what its follower got, with the ``run_no`` that got it.
+    """
     workspace = Workspace.at(spark, output)
-    source = workspace.table("order_versions", RAW_ORDER)
+    source = workspace.table("order_archive", RAW_ORDER)
     received = workspace.table("follower", schema_of(RAW_ORDER, run_no=INT))
     follower = AppendJob("follower", received, workspace.checkpoint("follower"))
     existing = read(spark, data_dir, "bronze_orders")
@@ -114,29 +154,37 @@ def table_stream_source(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def cdc_apply_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the whole change log to the existing Bronze table as one batch."""
-    bronze = _stored_bronze(Workspace.at(spark, output), data_dir)
-    apply_batch(bronze, read(spark, data_dir, "order_change_log"), LOG_POSITION, "change-log")
+    """Apply the whole change log to the existing Bronze table as one batch.
+
+    An order's change of highest ``seq`` replaces or removes all its rows, and the other orders
+    stay as they are. Upserts and deletes appear together or not at all. Returns the new table.
+    """
+    bronze = working_copy(Workspace.at(spark, output), data_dir, "bronze_orders")
+    loads.apply_batch(bronze, read(spark, data_dir, "order_change_log"), LOG_POSITION, "change-log")
     return bronze.read()
 
 
 def table_bootstrap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Create a missing Bronze table from the change log; deletes of unseen orders do nothing."""
+    """Create a missing Bronze table from the change log. Deletes of unseen orders do nothing."""
     bronze = Workspace.at(spark, output).table("bronze_orders", RAW_ORDER, orders.KEYS)
-    apply_batch(bronze, read(spark, data_dir, "order_change_log"), LOG_POSITION, "change-log")
+    loads.apply_batch(bronze, read(spark, data_dir, "order_change_log"), LOG_POSITION, "change-log")
     return bronze.read()
 
 
 def skip_empty_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream first the log rows that change nothing, then the others, and count the writes."""
+    """Show that a micro-batch without changes writes nothing and creates no table.
+
+    The log rows with no usable op are streamed first, and then all others. Gives one row per
+    delivery, with the writes and rows that Bronze had after it.
+    """
     workspace = Workspace.at(spark, output)
     inbox = workspace.table("inbox", ORDER_CHANGE)
     bronze = workspace.table("bronze_orders", RAW_ORDER, orders.KEYS)
     job = BronzeJob(bronze, workspace.checkpoint("bronze"), position=LOG_POSITION)
-    log = read(spark, data_dir, "order_change_log")
+    log, is_change = read(spark, data_dir, "order_change_log"), changes.is_change().eqNullSafe(True)
 
-    def deliver(name: str, are_changes: bool) -> DataFrame:
-        delivered = inbox.append(log.where(changes.is_change().eqNullSafe(True) == are_changes), name)
+    def deliver(name: str, rows: DataFrame) -> DataFrame:
+        delivered = inbox.append(rows, name)
         job.drain(inbox.follow())
         return bronze.read().agg(
             F.lit(name).alias("delivery"),
@@ -145,46 +193,54 @@ def skip_empty_batch(spark: SparkSession, data_dir: str, output: str | None = No
             F.count("*").alias("table_rows"),
         )
 
-    return deliver("ignored", False).unionByName(deliver("changes", True))
+    after_ignored = deliver("ignored", log.where(~is_change))
+    return after_ignored.unionByName(deliver("changes", log.where(is_change)))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge a dump of the source table into Bronze, and tell what happened to each row."""
-    bronze = _stored_bronze(Workspace.at(spark, output), data_dir)
-    return merge_dump(bronze, orders.dump_as_raw(read(spark, data_dir, "source_orders")))
+    """Merge a dump of the source table into Bronze, deleting nothing.
+
+    Returns the merged table with an ``action`` that is not stored: ``inserted`` or ``updated``
+    for the rows of the dump, and ``kept`` for the Bronze rows that it does not mention.
+    """
+    bronze = working_copy(Workspace.at(spark, output), data_dir, "bronze_orders")
+    return loads.merge_dump(bronze, orders.dump_as_raw(read(spark, data_dir, "source_orders")))
 
 
 def snapshot_catch_up(
     spark: SparkSession, data_dir: str, output: str | None = None, dumped_at: datetime = DUMPED_AT
 ) -> DataFrame:
-    """Create Bronze anew from a dump of the source and the changes captured since."""
+    """Create Bronze anew from a dump of the source and the changes captured since.
+
+    This is the way back after the feed has lost changes. Returns the table, in which ``origin``
+    tells whether the ``dump`` or the ``log`` wrote a row. A rerun leaves it as it is.
+    """
     columns = schema_of(RAW_ORDER, origin=TEXT)
     bronze = Workspace.at(spark, output).table("bronze_orders", columns, orders.KEYS)
     dump = orders.dump_as_raw(read(spark, data_dir, "source_orders"))
-    rebuild_from_dump(bronze, dump, read(spark, data_dir, "order_change_log"), dumped_at)
+    loads.rebuild_from_dump(bronze, dump, read(spark, data_dir, "order_change_log"), dumped_at)
     return bronze.read()
 
 
 def bronze_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the upserts, deletes and ignored rows that each batch delivered."""
+    """Count the upserts, deletes and ignored rows of each batch, as delivered and with repeats."""
     return changes.op_counts(read(spark, data_dir, "order_change_log"), per=["batch_id"])
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders that each batch inserts, updates and deletes when merged in turn."""
+    """Count the orders that each batch inserts, updates and deletes when merged in turn.
+
+    The figures of all batches are worked out in one pass, without carrying out any merge.
+    ``keys_after`` is the number of live orders once the batch is in.
+    """
     bronze, log = read(spark, data_dir, "bronze_orders"), read(spark, data_dir, "order_change_log")
     return changes.merge_metrics(bronze, log, orders.KEYS, LOG_POSITION)
 
 
-def _stored_bronze(workspace: Workspace, data_dir: str) -> Table:
-    rows = read(workspace.spark, data_dir, "bronze_orders")
-    return workspace.seeded("bronze_orders", rows, orders.KEYS)
-
-
 def _messages_around(
     spark: SparkSession, data_dir: str, moment: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """The messages from before a moment, and all the others."""
-    messages = read(spark, data_dir, "order_messages")
+    messages = read_topic(spark, data_dir, "order_messages")
     is_earlier = F.col("msg_timestamp") < instant(moment)
     return messages.where(is_earlier), messages.where(~is_earlier)

@@ -10,7 +10,9 @@ from changeflow.plans.common_sql import (
     RAW_DUMP,
     UPSERT,
     bronze_after,
+    documents,
     last_changes,
+    parsed,
     text_at,
 )
 
@@ -44,6 +46,18 @@ SELECT {ORDER},
 FROM {_after_two_runs("2025-03-19")}
 """
 
+_ALL_WRAPPED = f"""(
+    SELECT * REPLACE (if(replayed, '{{"payload":' || doc || '}}', doc) AS doc)
+    FROM (
+        SELECT *, json_type(doc, '$.payload') IS DISTINCT FROM 'OBJECT' AS replayed
+        FROM {documents("order_messages")}
+    )
+)"""
+
+DEAD_LETTER_REPLAY = f"""
+SELECT {ORDER}, replayed FROM {last_changes(parsed(_ALL_WRAPPED), LATEST_MESSAGE)} WHERE {UPSERT}
+"""
+
 BRONZE_CHANGE_FEED = f"""
 SELECT NULL::BIGINT AS batch_id, 'snapshot' AS change_type, {ORDER} FROM bronze_orders
 UNION ALL

@@ -107,14 +107,19 @@ def _image(side: str) -> str:
         updated_at := {text_at(f"payload.{side}.updated_at")})"""
 
 
-PARSED_MESSAGES = f"""(
-    SELECT *, unnest(CASE WHEN op = 'd' THEN old ELSE new END)
-    FROM (
-        SELECT *, {text_at("payload.op")} AS op, {integer_at("payload.ts_ms")} AS ts_ms,
-            {_image("before")} AS old, {_image("after")} AS new
-        FROM {documents("order_messages")}
-    )
-)"""
+def parsed(messages: str) -> str:
+    """Change messages that have a ``doc``, with their op, images and order columns."""
+    return f"""(
+        SELECT *, unnest(CASE WHEN op = 'd' THEN old ELSE new END)
+        FROM (
+            SELECT *, {text_at("payload.op")} AS op, {integer_at("payload.ts_ms")} AS ts_ms,
+                {_image("before")} AS old, {_image("after")} AS new
+            FROM {messages}
+        )
+    )"""
+
+
+PARSED_MESSAGES = parsed(documents("order_messages"))
 LATEST_MESSAGE = "msg_offset DESC, msg_partition DESC"
 BRONZE_FROM_MESSAGES = (
     f"(SELECT {ORDER} FROM {last_changes(PARSED_MESSAGES, LATEST_MESSAGE)} WHERE {UPSERT})"

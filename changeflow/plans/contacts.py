@@ -8,7 +8,7 @@ from changeflow.jobs.webhooks import erase_contacts
 from changeflow.operators import contacts, identity
 from changeflow.operators.webhooks import split_requests
 from changeflow.runtime.scratch import store
-from changeflow.sources.datasets import read, read_stream
+from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import ContactProperties, CreationFollowups, EditSessions
 
@@ -16,20 +16,32 @@ from changeflow.streaming.contact_views import ContactProperties, CreationFollow
 def contact_current_state(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store one row per live contact, with a column per property."""
+    """Fold the events into one row per live contact, with a column per property.
+
+    Events count by when they occurred, not by when they came. A deletion wipes all before it, and a
+    later event brings the contact back. Stores ``contacts`` and returns it.
+    """
     state = contacts.current_state(read(spark, data_dir, "bronze_webhooks"))
     return Workspace.at(spark, output).publish("contacts", state)
 
 
 def contact_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each value that a contact property had, with the interval in which it held."""
+    """List each value that a contact property had, with the interval in which it held.
+
+    Times are epoch milliseconds. ``is_revert`` marks a change back to the value before last, which
+    often shows two systems overwriting each other.
+    """
     return contacts.property_history(read(spark, data_dir, "bronze_webhooks"))
 
 
 def contact_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Erase the personal values of deleted contacts from the stored events, keeping the rows."""
+    """Erase the personal values of deleted contacts from the stored events, keeping the rows.
+
+    Deletions still waiting in the topic count too. What a contact was given after its deletion
+    stays. Rewrites ``bronze_webhooks`` and returns its main columns, marking the ``erased`` rows.
+    """
     stored = read(spark, data_dir, "bronze_webhooks")
-    arriving = split_requests(read(spark, data_dir, "webhook_messages"))
+    arriving = split_requests(read_topic(spark, data_dir, "webhook_messages"))
     deletions = store(contacts.deletion_times(stored.unionByName(arriving)))
     events = Workspace.at(spark, output).seeded("bronze_webhooks", stored)
     erase_contacts(events, deletions)
@@ -40,20 +52,34 @@ def contact_erasure(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def contact_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link contacts to their orders by full name, the only field that both feeds share."""
-    state = contacts.current_state(read(spark, data_dir, "bronze_webhooks"), ("firstname", "lastname"))
-    return contacts.match_orders(state, read(spark, data_dir, "source_orders"))
+    """Link contacts to their orders by full name, the only field that both feeds share.
+
+    Gives every live contact the count and total of the orders under its name, ignoring case.
+    ``namesakes`` tells how many contacts share the name, and so how far to trust the match.
+    """
+    events = read(spark, data_dir, "bronze_webhooks")
+    names = contacts.current_state(events, ("firstname", "lastname"))
+    return contacts.match_orders(names, read(spark, data_dir, "source_orders"))
 
 
 def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the contacts that shared emails or phone numbers link, directly or through others."""
+    """Group the contacts that shared emails or phone numbers link, directly or through others.
+
+    Every identifier that a contact ever had counts, within its account. Gives each contact its
+    ``cluster_id``, the lowest contact of the cluster, and the ``cluster_size``.
+    """
     return identity.identity_clusters(read(spark, data_dir, "bronze_webhooks"))
 
 
 def contact_golden_records(
     spark: SparkSession, data_dir: str, output: str | None = None, max_holders: int = 5
 ) -> DataFrame:
-    """Merge duplicate live contacts into one best record each, and store who went into which."""
+    """Merge duplicate live contacts into one best record each.
+
+    Contacts are linked by their current email or phone, unless more than ``max_holders`` have it.
+    Stores the records in ``golden_contacts`` and who went into which in ``golden_ids``, and returns
+    the records.
+    """
     workspace = Workspace.at(spark, output)
     state = contacts.current_state(read(spark, data_dir, "bronze_webhooks"), identity.GOLDEN_FIELDS)
     members = identity.golden_members(state, max_holders)
@@ -64,10 +90,14 @@ def contact_golden_records(
 def stream_contact_properties(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep every contact's latest property values, from requests that arrive out of order."""
+    """Keep every contact's latest property values, from requests that arrive out of order.
+
+    A late event neither overwrites a newer value nor revives a deleted contact. Stores
+    ``contact_properties``, with one row per contact and property, and returns it.
+    """
     job = ContactProperties(Workspace.at(spark, output))
-    job.drain(split_requests(read_stream(spark, data_dir, "webhook_messages")))
-    return job.properties.read()
+    job.drain(split_requests(stream_topic(spark, data_dir, "webhook_messages")))
+    return job.report()
 
 
 def stream_edit_sessions(
@@ -76,7 +106,11 @@ def stream_edit_sessions(
     output: str | None = None,
     max_gap: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Group each contact's streamed events into sessions, which a late event may unite."""
+    """Group each contact's streamed events into sessions that end after ``max_gap`` of quiet.
+
+    A retry counts once, and a late event may unite two sessions. Stores ``edit_sessions`` and
+    returns each session's span and its numbers of events and properties.
+    """
     job = EditSessions(Workspace.at(spark, output), max_gap)
     job.drain(read_stream(spark, data_dir, "bronze_webhooks"))
     return job.report()
@@ -88,7 +122,11 @@ def stream_creation_followup(
     output: str | None = None,
     within: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Pair each streamed contact creation with the first email address set soon after, if any."""
+    """Pair each streamed contact creation with the first email address set soon after.
+
+    Either event may come first. A creation that got no address ``within`` the time has a null
+    ``email``. Stores ``creation_followups`` and returns it.
+    """
     job = CreationFollowups(Workspace.at(spark, output), within)
     job.drain(read_stream(spark, data_dir, "bronze_webhooks"))
-    return job.followups.read()
+    return job.report()

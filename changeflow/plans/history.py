@@ -12,8 +12,9 @@ from changeflow.operators.changes import LOG_POSITION, apply_changes, compact_lo
 from changeflow.orders import CLEANSER
 from changeflow.plans.bronze import DUMPED_AT
 from changeflow.runtime.scratch import materialize
-from changeflow.sources.datasets import read
+from changeflow.sources.datasets import read, read_stream
 from changeflow.sources.workspace import Workspace
+from changeflow.streaming.order_views import OrderHistory
 
 WEEK_STARTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (10, 17, 24))
 
@@ -21,7 +22,12 @@ WEEK_STARTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (10, 17, 24))
 def change_log_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Shrink the change log to each order's last change; a replay gives the same table."""
+    """Shrink the change log to each order's last change, so that a replay needs fewer rows.
+
+    Deletes stay, as the table that the log is replayed to may still hold their order. Stores the
+    compacted ``order_change_log``, and returns it with the number of changes that each row
+    ``replaced``.
+    """
     log = read(spark, data_dir, "order_change_log")
     compacted = materialize(compact_log(log, orders.KEYS, LOG_POSITION))
     Workspace.at(spark, output).publish("order_change_log", compacted.select(*log.columns))
@@ -29,28 +35,58 @@ def change_log_compaction(
 
 
 def change_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find changes that came late or do not fit their order's state, like an update after a delete."""
+    """Find changes that came late, or that do not fit the state of their order.
+
+    Starting from Bronze, ``op_conflict`` marks a create of a live order and an update or delete of
+    an absent one. ``late_ms`` is how far a change was captured before one that precedes it in the
+    log.
+    """
     log, bronze = read(spark, data_dir, "order_change_log"), read(spark, data_dir, "bronze_orders")
     return audits.sequence_anomalies(log, bronze, orders.KEYS)
 
 
 def order_history_scd2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every version of each order with the interval in which it held."""
+    """Store every version of each order with the interval in which it held.
+
+    A version lasts until name, amount or status change or the order is deleted, which ``closed_by``
+    tells. The current version has no end. Stores ``order_history`` and returns it.
+    """
     log = read(spark, data_dir, "order_change_log")
     versions = history.version_history(log, orders.KEYS, orders.VALUES)
     return Workspace.at(spark, output).publish("order_history", versions)
 
 
+def stream_order_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the history of every order up to date from the streamed change log.
+
+    It ends with the same rows as :func:`order_history_scd2`, but a later run extends the stored
+    ``order_versions`` from the new changes alone.
+    """
+    job = OrderHistory(Workspace.at(spark, output))
+    job.drain(read_stream(spark, data_dir, "order_change_log"))
+    return job.report()
+
+
 def orders_as_of(
     spark: SparkSession, data_dir: str, moments: tuple[datetime, ...] = WEEK_STARTS
 ) -> DataFrame:
-    """Rebuild the changed orders as they stood at several past moments."""
+    """Rebuild the changed orders as they stood at several past moments, in one pass over the log.
+
+    Gives one row per moment (``as_of``) and order that was live by the changes captured before it.
+    """
     states = history.states_as_of(read(spark, data_dir, "order_change_log"), orders.KEYS, moments)
     return states.select("as_of", "seq", *orders.COLUMNS)
 
 
 def bronze_rollback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the batch that undoes the latest one, and show what it restores and removes."""
+    """Work out the batch that undoes the latest one, after a bad load.
+
+    Each order that the latest batch touched is to be restored to its earlier values, or removed if
+    it did not exist before. Stores these changes in the log's own form as ``undo_batch``, ready to
+    be applied, and returns each order with its ``action``.
+    """
     undo = history.undo_last_batch(
         read(spark, data_dir, "bronze_orders"),
         read(spark, data_dir, "order_change_log"),
@@ -64,22 +100,38 @@ def bronze_rollback(spark: SparkSession, data_dir: str, output: str | None = Non
 def duplicate_orders(
     spark: SparkSession, data_dir: str, max_gap: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
-    """Find orders that were submitted again under a new id: same customer, same amount, soon after."""
+    """Find orders that were submitted again under a new id, which no key can catch.
+
+    An order is a duplicate if one for the same customer and amount was created at most ``max_gap``
+    earlier. Gives each with the ``original_id`` that began its run of duplicates.
+    """
     return lifecycle.resubmitted_orders(read(spark, data_dir, "order_change_log"), max_gap)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how orders move between statuses and how long they stay."""
+    """Show how orders move between statuses and how long they stay.
+
+    Gives one row per pair of allowed statuses that follow each other, with the number of moves and
+    the mean and exact median of the time spent in the first.
+    """
     return lifecycle.status_transitions(read(spark, data_dir, "order_change_log"))
 
 
 def daily_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders in each status at the end of every day."""
+    """Count the orders in each status at the end of every day that the change log spans.
+
+    Every day has a row for each allowed status and for ``OTHER``, with the change since the day
+    before.
+    """
     return lifecycle.daily_status_counts(read(spark, data_dir, "order_change_log"))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the changes from Silver to a later dump, to resynchronize when the feed is lost."""
+    """Derive the changes from Silver to a later dump, to resynchronize when the feed is lost.
+
+    Gives a create, update or delete for each order that differs. Updates name their
+    ``changed_columns``.
+    """
     dump = CLEANSER.standardize(read(spark, data_dir, "source_orders"))
     return reconcile.snapshot_diff(read(spark, data_dir, "silver_orders"), dump, orders.KEYS)
 
@@ -87,18 +139,45 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_reconcile(
     spark: SparkSession, data_dir: str, dumped_at: datetime = DUMPED_AT
 ) -> DataFrame:
-    """Compare a dump of the source with what the captured changes had built by then."""
-    log = read(spark, data_dir, "order_change_log").where(F.col("captured_at") < instant(dumped_at))
-    replica = apply_changes(read(spark, data_dir, "bronze_orders"), log, orders.KEYS, LOG_POSITION)
-    dump = orders.dump_as_raw(read(spark, data_dir, "source_orders"))
+    """Check that replication lost nothing, order by order.
+
+    A dump of the source is compared with Bronze plus the changes captured before ``dumped_at``.
+    Gives the orders that are missing on either side, repeated, or different in their values.
+    """
+    replica, dump = _replica_and_dump(spark, data_dir, dumped_at)
     return reconcile.replica_findings(replica, dump, orders.KEYS, orders.VALUES)
 
 
+def replica_checksums(
+    spark: SparkSession, data_dir: str, dumped_at: datetime = DUMPED_AT, ids_per_range: int = 100
+) -> DataFrame:
+    """Find the ranges of ids in which the replica differs from the source, by checksums.
+
+    This costs far less than :func:`source_reconcile`, and tells which ranges to snapshot again.
+    """
+    replica, dump = _replica_and_dump(spark, data_dir, dumped_at)
+    return reconcile.range_checksums(replica, dump, "id", orders.VALUES, ids_per_range)
+
+
 def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain, order by order, where Silver and the rejected table disagree with Bronze."""
+    """Explain, order by order, where Silver and the rejected table disagree with Bronze.
+
+    A valid order is ``in_sync``, ``stale`` or ``missing`` in Silver. An invalid one is ``rejected``
+    or, without a record of that, ``reject_unrecorded``. An order that only Silver has is an
+    ``orphan``.
+    """
     return reconcile.layer_findings(
         orders.newest_orders(read(spark, data_dir, "bronze_orders")),
         read(spark, data_dir, "silver_orders"),
         read(spark, data_dir, "rejected_orders"),
         CLEANSER,
     )
+
+
+def _replica_and_dump(
+    spark: SparkSession, data_dir: str, dumped_at: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The orders at the time of the dump: as the captured changes give them, and as dumped."""
+    log = read(spark, data_dir, "order_change_log").where(F.col("captured_at") < instant(dumped_at))
+    replica = apply_changes(read(spark, data_dir, "bronze_orders"), log, orders.KEYS, LOG_POSITION)
+    return replica, orders.dump_as_raw(read(spark, data_dir, "source_orders"))

@@ -62,6 +62,8 @@ WINDOW w AS (PARTITION BY id ORDER BY seq)
 QUALIFY {UPSERT}
 """
 
+STREAM_ORDER_HISTORY = ORDER_HISTORY_SCD2
+
 ORDERS_AS_OF = f"""
 WITH moments AS (SELECT unnest(['2025-03-10', '2025-03-17', '2025-03-24'])::TIMESTAMP AS as_of)
 SELECT as_of, seq, {ORDER}
@@ -175,6 +177,21 @@ SELECT id, finding, replica_rows,
 FROM compared WHERE finding IS NOT NULL
 """
 
+REPLICA_CHECKSUMS = f"""
+WITH captured AS (SELECT * FROM {LOG} WHERE captured_at < TIMESTAMP '2025-03-22'),
+sides AS (
+    SELECT *, 1 AS side FROM {RAW_DUMP} UNION ALL SELECT *, -1 FROM {bronze_after("captured")}
+), balanced AS (
+    SELECT *, sum(side) OVER (PARTITION BY id) AS key_balance,
+        sum(side) OVER (PARTITION BY id, customer_name, amount, status) AS row_balance
+    FROM sides WHERE id IS NOT NULL
+)
+SELECT (id - (id % 100 + 100) % 100) // 100 AS range_no, min(id) AS min_id, max(id) AS max_id,
+    count(*) FILTER (side = 1) AS source_rows, count(*) FILTER (side = -1) AS replica_rows,
+    bool_and(key_balance = 0) AS same_keys, bool_and(row_balance = 0) AS same_rows
+FROM balanced GROUP BY range_no
+"""
+
 LAYER_RECONCILE = f"""
 SELECT coalesce(b.id, s.id) AS id,
     CASE

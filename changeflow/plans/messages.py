@@ -1,4 +1,4 @@
-"""Reading, routing and auditing the raw change messages."""
+"""Reading, routing and auditing the raw change messages of ``order_messages``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from changeflow import orders
 from changeflow.operators import audits, changes, envelope
 from changeflow.operators.envelope import MESSAGE_ID
+from changeflow.operators.stacking import stacked
 from changeflow.runtime.scratch import materialize
 from changeflow.schemas import MESSAGE, MONEY, RAW_ORDER
-from changeflow.sources.datasets import read, read_stream
+from changeflow.sources.datasets import read, read_stream, read_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import AppendJob
 
@@ -16,7 +17,11 @@ from changeflow.streaming.job import AppendJob
 def message_stream_source(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Archive the order topic from its earliest position, and show its records as text."""
+    """Archive the order topic from its earliest position.
+
+    A broker keeps messages for a limited time, and the archive lets every table be rebuilt after
+    that. Stores ``order_messages`` and returns its records, with key and value as text.
+    """
     workspace = Workspace.at(spark, output)
     archive = workspace.table("order_messages", MESSAGE)
     job = AppendJob("archive", archive, workspace.checkpoint("archive"))
@@ -27,29 +32,38 @@ def message_stream_source(
 
 
 def cdc_parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every message into a flat, typed change row; what cannot be read is null."""
-    messages = read(spark, data_dir, "order_messages")
+    """Turn every message into a flat, typed change row.
+
+    A row has the message's position, its ``op`` and ``ts_ms``, and the order that it concerns:
+    the before image of a delete, otherwise the after image. No message can fail the job. A bad
+    field is null by itself, and an unreadable message is null but for its position.
+    """
+    messages = read_topic(spark, data_dir, "order_messages")
     return envelope.parse_changes(messages, RAW_ORDER).drop("msg_timestamp")
 
 
 def cdc_drop_non_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change rows of the messages that carry an op."""
+    """Keep the change rows that carry an op, leaving out tombstones and unreadable messages."""
     return changes.drop_non_events(cdc_parse_envelope(spark, data_dir))
 
 
 def cdc_route_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows that the creates, updates and snapshot reads ask to write."""
+    """List the order rows that the creates, updates and snapshot reads ask to write."""
     return changes.upserts(cdc_parse_envelope(spark, data_dir)).select(*orders.COLUMNS)
 
 
 def cdc_route_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids that the deletes ask to remove."""
+    """List the order id of every delete, which is null where the message names none."""
     return changes.deleted_keys(cdc_parse_envelope(spark, data_dir), orders.KEYS)
 
 
 def cdc_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the messages that Bronze cannot apply, and quarantine all but the tombstones."""
-    messages = read(spark, data_dir, "order_messages")
+    """Set aside the messages that Bronze cannot apply, so that none is lost unseen.
+
+    Returns each one's position, time, size and ``reason``. All but the tombstones, which hold
+    nothing to repair, are stored whole in ``order_quarantine``.
+    """
+    messages = read_topic(spark, data_dir, "order_messages")
     letters = materialize(envelope.dead_letters(messages, RAW_ORDER, orders.KEYS))
     Workspace.at(spark, output).publish("order_quarantine", letters.where(F.isnotnull("msg_value")))
     size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
@@ -57,32 +71,62 @@ def cdc_dead_letters(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def cdc_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A field-level audit trail: the old and new value of each column that an update changed."""
-    messages = read(spark, data_dir, "order_messages")
+    """Build an audit trail of the fields that each update changed.
+
+    Gives one row per update and changed name, amount or status, with the old and the new value.
+    """
+    messages = read_topic(spark, data_dir, "order_messages")
     return envelope.column_changes(messages, RAW_ORDER, orders.KEYS, orders.VALUES)
 
 
 def cdc_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find resent messages, and breaks in each order's chain of before and after images."""
+    """Find messages that were resent, and places where others were lost or reordered.
+
+    In a whole feed, each before image is the after image of the order's previous message. Gives
+    the messages for which that fails, with the ``finding`` and the offset to compare with.
+    """
     # Amounts are left out, as one amount can be encoded in several ways.
     compared = ("customer_name", "status", "updated_at")
-    messages = read(spark, data_dir, "order_messages")
+    messages = read_topic(spark, data_dir, "order_messages")
     return audits.chain_audit(messages, RAW_ORDER, orders.KEYS, compared)
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders whose messages were not all sent under their own key, to one partition.
+
+    Bronze lets an order's highest offset decide, which is its last change only if they were.
+    """
+    return audits.key_audit(read_topic(spark, data_dir, "order_messages"), RAW_ORDER, orders.KEYS)
+
+
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields and JSON types the source sends, since when, and which are news."""
-    return envelope.schema_drift(read(spark, data_dir, "order_messages"), RAW_ORDER)
+    """Show which fields and JSON types the source sends, and since when.
+
+    The parser ignores what its schema lacks, so a new column or a changed encoding would go
+    unnoticed. Here it appears as a row whose ``is_expected`` is false.
+    """
+    return envelope.schema_drift(read_topic(spark, data_dir, "order_messages"), RAW_ORDER)
 
 
 def decimal_amount_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the amounts that came as base64 decimals and would be rejected as missing."""
-    messages = read(spark, data_dir, "order_messages")
+    """Decode the amounts that came as base64 decimals and would be rejected as missing.
+
+    Gives each upsert whose amount is a string but no numeral, with that ``raw_amount`` and the
+    decoded ``amount``, which is null if the string is no such decimal either.
+    """
+    messages = read_topic(spark, data_dir, "order_messages")
     return envelope.recover_decimals(messages, RAW_ORDER, orders.KEYS, "amount", MONEY)
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the partitions of both topics for missing offsets and times that run backwards."""
-    order_feed = read(spark, data_dir, "order_messages").withColumn("feed", F.lit("orders"))
-    webhook_feed = read(spark, data_dir, "webhook_messages").withColumn("feed", F.lit("webhooks"))
-    return audits.partition_audit(order_feed.unionByName(webhook_feed), per=["feed"])
+    """Check the partitions of the order and webhook topics for gaps and uneven load.
+
+    Gives one row per feed and partition: its messages and bytes, the offsets that it skips, and
+    how often its times run backwards.
+    """
+    feeds = stacked(
+        "feed",
+        orders=read(spark, data_dir, "order_messages"),
+        webhooks=read(spark, data_dir, "webhook_messages"),
+    )
+    return audits.partition_audit(feeds, per=["feed"])

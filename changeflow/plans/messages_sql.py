@@ -1,6 +1,14 @@
 """DuckDB checks of the queries on raw change messages."""
 
-from changeflow.plans.common_sql import CHANGE, ORDER, PARSED_MESSAGES, UPSERT, documents, text_at
+from changeflow.plans.common_sql import (
+    CHANGE,
+    ORDER,
+    PARSED_MESSAGES,
+    UPSERT,
+    documents,
+    integer_at,
+    text_at,
+)
 
 MESSAGE_STREAM_SOURCE = """
 SELECT msg_offset, msg_partition, topic, decode(msg_key) AS msg_key, decode(msg_value) AS msg_value,
@@ -52,7 +60,8 @@ WITH changes AS (
     WHERE {CHANGE} AND id IS NOT NULL
     WINDOW copies AS (PARTITION BY msg_value ORDER BY msg_offset, msg_partition)
 ), chain AS (
-    SELECT *, lag(op) OVER w AS prior_op, lag(new) OVER w AS was, lag(msg_offset) OVER w AS prior_at
+    SELECT *, lag(op) OVER w AS prior_op, lag(new) OVER w AS was,
+        lag(msg_offset) OVER w AS prior_at
     FROM changes WHERE copy_no = 1
     WINDOW w AS (PARTITION BY id ORDER BY msg_offset, msg_partition)
 )
@@ -70,6 +79,19 @@ UNION ALL
 SELECT msg_partition, msg_offset, id, op, 'resent', first_offset FROM changes WHERE copy_no > 1
 """
 
+MESSAGE_KEY_AUDIT = f"""
+WITH keyed AS (
+    SELECT id, msg_partition, msg_key,
+        CASE WHEN json_valid(decode(msg_key)) THEN decode(msg_key) END AS doc
+    FROM {PARSED_MESSAGES} WHERE {CHANGE} AND id IS NOT NULL
+)
+SELECT id, count(*) AS messages, count(DISTINCT msg_partition) AS partitions,
+    count(*) - count(msg_key) AS unkeyed_messages,
+    count(msg_key) FILTER ({integer_at("id")} IS DISTINCT FROM id) AS miskeyed_messages
+FROM keyed GROUP BY id
+HAVING partitions > 1 OR unkeyed_messages > 0 OR miskeyed_messages > 0
+"""
+
 CDC_SCHEMA_DRIFT = f"""
 WITH fields AS (
     SELECT msg_timestamp, unnest(json_keys(doc, '$.payload.after')) AS field_name,

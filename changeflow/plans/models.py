@@ -24,7 +24,12 @@ def cancel_risk_model(
     output: str | None = None,
     learn_until: datetime = datetime(2025, 3, 22, tzinfo=UTC),
 ) -> DataFrame:
-    """Learn which orders get cancelled, and score those created later beside their outcome."""
+    """Learn which orders get cancelled, and score later orders at their creation.
+
+    Only changes captured before ``learn_until`` are learned from, and the model is stored. Gives
+    each order created since then with its ``cancel_probability`` and, to check that by, its
+    ``outcome`` if it has one yet.
+    """
     log = read(spark, data_dir, "order_change_log")
     is_past = F.col("captured_at") < instant(learn_until)
     model = CancelRiskModel(Workspace.at(spark, output))
@@ -38,7 +43,12 @@ def amount_anomaly_model(
     output: str | None = None,
     flagged_share: Fraction = Fraction(2, 100),
 ) -> DataFrame:
-    """Learn each customer's usual order size from Silver, and flag the least usual new orders."""
+    """Learn each customer's usual order size from Silver, and flag the least usual new orders.
+
+    This catches what no rule can, such as a slipped decimal point. The model is stored. Gives every
+    create of a positive amount with its ``anomaly_score``; the top ``flagged_share`` is
+    ``flagged``.
+    """
     model = AmountAnomalyModel(Workspace.at(spark, output))
     model.fit(read(spark, data_dir, "silver_orders"))
     created = (
@@ -53,11 +63,18 @@ def amount_anomaly_model(
 def change_volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 3, 24, tzinfo=UTC)
 ) -> DataFrame:
-    """Forecast a week of hourly change volume, to size the cluster and find the quiet hours."""
+    """Forecast a week of hourly change volume, to size the cluster and find the quiet hours.
+
+    Gives one row per hour from ``start`` on, with the ``actual`` count beside the ``forecast``.
+    """
     return forecast_hours(read(spark, data_dir, "order_change_log"), start)
 
 
 def status_repair_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store which allowed status each invalid one most likely stands for."""
+    """Learn which allowed status each invalid one most likely stands for.
+
+    The evidence is what people corrected it to in the order's next update. Stores
+    ``status_repairs`` and returns it, with the ``confidence`` of each suggestion.
+    """
     repairs = learn_repairs(read(spark, data_dir, "order_change_log"))
     return Workspace.at(spark, output).publish("status_repairs", repairs)

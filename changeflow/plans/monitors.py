@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.functions.times import utc_week
 from changeflow.plans.replay import instalments
 from changeflow.schemas import MESSAGE
-from changeflow.sources.datasets import read, read_stream
+from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow
 from changeflow.streaming.freshness import FreshnessMonitor
@@ -16,19 +16,27 @@ from changeflow.streaming.traffic import ChangeRate, LateQuarantine, RejectAlert
 
 
 def stream_change_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep hourly counts of the change messages by kind."""
+    """Keep hourly counts of the change messages by kind.
+
+    A late message counts in its own hour. Stores ``change_rate`` and returns it.
+    """
     job = ChangeRate(Workspace.at(spark, output))
-    job.drain(read_stream(spark, data_dir, "order_messages"))
-    return job.hours.read()
+    job.drain(stream_topic(spark, data_dir, "order_messages"))
+    return job.report()
 
 
 def stream_reject_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Watch the share of invalid rows over sliding periods, and raise an alert when it spikes."""
+    """Watch the share of invalid rows over sliding periods, and raise an alert when it spikes.
+
+    By default a period lasts two hours and one starts every half hour. It is on ``alert`` if it has
+    at least 20 rows and over a quarter are invalid; ``thresholds`` are those of
+    :class:`RejectAlerts`. Stores ``reject_alerts`` and returns it.
+    """
     job = RejectAlerts(Workspace.at(spark, output), **thresholds)
     job.drain(read_stream(spark, data_dir, "order_change_log"))
-    return job.periods.read()
+    return job.report()
 
 
 def stream_late_quarantine(
@@ -37,7 +45,11 @@ def stream_late_quarantine(
     output: str | None = None,
     allowed_lateness: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
-    """Divert the changes that lag too far behind the stream, and count them per batch."""
+    """Divert the changes that lag too far behind the stream, and count them per batch.
+
+    A row is late if it was captured more than ``allowed_lateness`` before the newest row of the
+    earlier batches. Stores every row in either ``on_time_changes`` or ``late_changes``.
+    """
     job = LateQuarantine(Workspace.at(spark, output), allowed_lateness)
     job.drain(read_stream(spark, data_dir, "order_change_log"))
     return job.report()
@@ -46,7 +58,11 @@ def stream_late_quarantine(
 def stream_status_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep order counts and amounts per status current, starting from Bronze."""
+    """Keep order counts and amounts per status current, without counting all orders again.
+
+    The totals start from Bronze. Each change then takes back what its order added before and adds
+    its own. Stores ``status_totals`` after every micro-batch and returns it.
+    """
     job = StatusTotals(Workspace.at(spark, output))
     job.seed(read(spark, data_dir, "bronze_orders"))
     job.drain(read_stream(spark, data_dir, "order_change_log"))
@@ -59,7 +75,11 @@ def stream_stuck_orders(
     output: str | None = None,
     max_idle: timedelta = timedelta(hours=72),
 ) -> DataFrame:
-    """Keep the list of open orders that have had no change for too long."""
+    """Keep the list of open orders that have had no change for more than ``max_idle``.
+
+    Time is told by the newest row of the log, so a replay gives the same list. Stores
+    ``stuck_orders`` and returns it, with the hours that each order has been idle.
+    """
     job = StuckOrders(Workspace.at(spark, output), max_idle)
     job.drain(read_stream(spark, data_dir, "order_change_log"))
     return job.report()
@@ -81,10 +101,11 @@ def stream_freshness_monitor(
     workspace = Workspace.at(spark, output)
     inbox, monitor = workspace.table("inbox", MESSAGE), FreshnessMonitor(workspace)
     flow = OrderFlow(workspace, monitor.observe)
-    messages = read(spark, data_dir, "order_messages")
+    messages = read_topic(spark, data_dir, "order_messages")
+    replay = instalments(messages, utc_week("msg_timestamp"), deliveries)
     bronze, silver = flow.start_bronze(inbox.follow(), trigger), flow.start_silver(trigger)
     try:
-        for number, arrivals in enumerate(instalments(messages, utc_week("msg_timestamp"), deliveries)):
+        for number, arrivals in enumerate(replay):
             inbox.append(arrivals, f"delivery-{number}")
             bronze.processAllAvailable()
         silver.processAllAvailable()

@@ -1,80 +1,158 @@
-"""The steps of cleansing one by one, and what they find."""
+"""The steps of cleansing one by one, and reports on what they find."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow import orders
 from changeflow.functions.times import instant
-from changeflow.operators import profiles, quality
+from changeflow.operators import drift, profiles, quality, spellings
 from changeflow.operators.changes import LOG_POSITION, MESSAGE_POSITION, net_changes, upserts
+from changeflow.operators.drift import Feature
 from changeflow.operators.envelope import parse_changes
+from changeflow.operators.quality import Rule
 from changeflow.orders import CLEANSER
 from changeflow.schemas import RAW_ORDER
-from changeflow.sources.datasets import read
+from changeflow.sources.datasets import read, read_topic
 
 RUN_TIME = datetime(2025, 3, 3, tzinfo=UTC)
 
+# A revision that tolerates miscased statuses, but no longer lets blanks and NaN through.
+PROPOSED_RULES = (
+    *orders.RULES[:-1],
+    Rule("Invalid status value", f"upper(status) NOT IN {orders.STATUSES}"),
+    Rule("Blank customer_name", "customer_name = ''"),
+    Rule("Amount is not finite", "amount >= double('inf')"),
+    Rule("Missing updated_at", "updated_at IS NULL"),
+)
+AMOUNT_BANDS = (0, 25, 50, 100, 200, 500, 1000, 10000)
+
 
 def current_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that are live and valid after all change messages, without storing anything."""
-    changes = parse_changes(read(spark, data_dir, "order_messages"), RAW_ORDER)
+    """List the orders that are live and valid after all change messages, storing nothing.
+
+    This is the whole flow in one query and one shuffle: parse, keep each order's last change,
+    drop the deleted orders, standardize and apply the rules.
+    """
+    changes = parse_changes(read_topic(spark, data_dir, "order_messages"), RAW_ORDER)
     live = upserts(net_changes(changes, orders.KEYS, MESSAGE_POSITION)).select(*orders.COLUMNS)
     return quality.valid_rows(CLEANSER.judge(CLEANSER.standardize(live)))
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze with names and statuses trimmed and times parsed."""
+    """Trim Bronze's names and statuses and parse its times. An unreadable time becomes null."""
     return CLEANSER.standardize(read(spark, data_dir, "bronze_orders"))
 
 
 def reject_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized Bronze, each row with the first rule that it fails."""
+    """Label each standardized Bronze row with the first rule that it fails, or with null."""
     return CLEANSER.judge(standardize(spark, data_dir))
 
 
 def stamp_ingested_at(
     spark: SparkSession, data_dir: str, ingested_at: datetime = RUN_TIME
 ) -> DataFrame:
-    """Judged Bronze rows, valid or not, all with one time of ingestion."""
+    """Give all judged Bronze rows, valid or not, one and the same time of ingestion."""
     return reject_reason(spark, data_dir).withColumn("ingested_at", instant(ingested_at))
 
 
 def split_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze rows that pass every rule, in Silver's form."""
+    """List the Bronze rows that pass every rule, in Silver's form."""
     return quality.valid_rows(stamp_ingested_at(spark, data_dir))
 
 
 def split_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze rows that fail a rule, in the rejected table's form."""
+    """List the Bronze rows that fail a rule, in the rejected table's form."""
     return quality.rejected_rows(stamp_ingested_at(spark, data_dir))
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize each upsert of the change log and give it the first rule that it fails."""
+    """Standardize each upsert of the change log and label it with the first rule that it fails.
+
+    Gives one row per ``seq``, with a null ``reject_reason`` if the row is valid. The rules are
+    those of ``orders.RULES``.
+    """
     rows = upserts(read(spark, data_dir, "order_change_log")).select("seq", *orders.COLUMNS)
     return CLEANSER.judge(CLEANSER.standardize(rows.distinct()))
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each order's newest version within each batch, and count the versions it had."""
+    """Keep each order's newest version within each batch, and count the ``versions`` it had.
+
+    The source's ``updated_at`` decides, and ``seq`` breaks ties. Rows without an id are not
+    versions of one another, so all of them stay.
+    """
     log = read(spark, data_dir, "order_change_log")
     rows = CLEANSER.standardize(upserts(log).select("seq", "batch_id", *orders.COLUMNS))
     return quality.version_counts(rows, orders.KEYS, CLEANSER.version, LOG_POSITION)
 
 
 def silver_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each batch's upserts as superseded, valid or rejected."""
+    """Account for each batch's upserts, so that a missing row can be told from a replaced one.
+
+    An upsert is superseded by a newer version or a later delete in its batch. Otherwise it is
+    valid or rejected, and the three counts add up to ``input_rows``.
+    """
     return quality.batch_accounts(read(spark, data_dir, "order_change_log"), CLEANSER, LOG_POSITION)
 
 
 def rule_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each rule's failures per batch, including those that an earlier rule hides."""
-    rows = CLEANSER.standardize(upserts(read(spark, data_dir, "order_change_log")))
-    checked = rows.select("seq", "batch_id", *orders.KEYS, *orders.VALUES).distinct()
-    return quality.rule_failures(checked, orders.RULES, per=["batch_id"])
+    """Count each rule's failures per batch, including those that an earlier rule hides.
+
+    ``failed_first`` is what the rejected table shows. ``failed_only`` is the number of rows that
+    would pass if just this flaw were fixed.
+    """
+    return quality.rule_failures(_checked_upserts(spark, data_dir), orders.RULES, per=["batch_id"])
+
+
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, proposed: Sequence[Rule] = PROPOSED_RULES
+) -> DataFrame:
+    """Try out new rules on the current Bronze orders before they go live.
+
+    Gives one row per pair of current and proposed verdict, with the number of orders, the lowest
+    id among them to look at, and the ``effect`` of the change.
+    """
+    current = orders.newest_orders(read(spark, data_dir, "bronze_orders"))
+    return quality.rule_impact(current, CLEANSER, proposed)
+
+
+def batch_drift_report(
+    spark: SparkSession, data_dir: str, threshold: float = drift.DRIFT_THRESHOLD
+) -> DataFrame:
+    """Flag the batches whose amounts, statuses or flaws are spread unlike those before.
+
+    Rules judge one row at a time, so they miss a source that starts to send cents or stops
+    completing orders. Gives one row per batch and feature, with its population stability index.
+    """
+    features = {
+        "amount": Feature.banded(F.col("amount"), AMOUNT_BANDS),
+        "status": Feature(F.col("status"), orders.STATUSES),
+        "verdict": Feature(F.col("reject_reason"), [rule.reason for rule in orders.RULES]),
+    }
+    return drift.batch_drift(CLEANSER.judge(_checked_upserts(spark, data_dir)), features, threshold)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile Bronze's columns, as a basis for writing rules."""
+    """Profile Bronze's columns, as a basis for writing rules.
+
+    Gives one row per column with its nulls and exact number of distinct values and, for text, its
+    blank and padded values, greatest length and commonest value.
+    """
     return profiles.column_profile(read(spark, data_dir, "bronze_orders"))
+
+
+def customer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customers that Silver holds under several spellings, which split their totals.
+
+    Gives each rarer spelling with the usual one to replace it by.
+    """
+    return spellings.variant_spellings(read(spark, data_dir, "silver_orders"), "customer_name")
+
+
+def _checked_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upsert of the change log once, with the standardized values that the rules test."""
+    rows = CLEANSER.standardize(upserts(read(spark, data_dir, "order_change_log")))
+    return rows.select("seq", "batch_id", *orders.KEYS, *orders.VALUES).distinct()

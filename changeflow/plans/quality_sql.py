@@ -4,6 +4,7 @@ from changeflow.plans.common_sql import (
     ALLOWED,
     BRONZE_FROM_MESSAGES,
     LOG,
+    NEWEST_BRONZE,
     ORDER,
     RUN_TIME,
     UPSERT,
@@ -13,6 +14,12 @@ from changeflow.plans.common_sql import (
     standardized,
 )
 
+_REASONS = """[
+    'Missing id', 'Missing customer_name', 'Missing amount', 'Invalid amount — must be > 0',
+    'Missing status', 'Invalid status value'
+]"""
+_AMOUNT_BANDS = "[0, 25, 50, 100, 200, 500, 1000, 10000]"
+
 CURRENT_VALID_ORDERS = (
     f"SELECT {ORDER} FROM {judged(BRONZE_FROM_MESSAGES)} WHERE reject_reason IS NULL"
 )
@@ -55,10 +62,9 @@ WITH tested AS (
     ] AS failures
     FROM {judged(LOG)} WHERE {UPSERT}
 ), per_rule AS (
-    SELECT *, unnest(failures) AS fails, unnest([1, 2, 3, 4, 5, 6]) AS rule_no, unnest([
-        'Missing id', 'Missing customer_name', 'Missing amount', 'Invalid amount — must be > 0',
-        'Missing status', 'Invalid status value'
-    ]) AS reject_reason, len(list_filter(failures, lambda failure: failure)) AS failure_count
+    SELECT *, unnest(failures) AS fails, unnest([1, 2, 3, 4, 5, 6]) AS rule_no,
+        unnest({_REASONS}) AS reject_reason,
+        len(list_filter(failures, lambda failure: failure)) AS failure_count
     FROM tested
 )
 SELECT batch_id, rule_no, reject_reason, count(*) AS checked, count(*) FILTER (fails) AS failed,
@@ -68,6 +74,71 @@ SELECT batch_id, rule_no, reject_reason, count(*) AS checked, count(*) FILTER (f
 FROM per_rule GROUP BY ALL
 """
 
+RULE_CHANGE_IMPACT = f"""
+WITH retried AS (
+    SELECT id, reject_reason AS current_reason, CASE
+        WHEN reject_reason <> 'Invalid status value' OR upper(status) NOT IN {ALLOWED}
+            THEN reject_reason
+        WHEN customer_name = '' THEN 'Blank customer_name'
+        WHEN NOT isfinite(amount) THEN 'Amount is not finite'
+        WHEN updated_at IS NULL THEN 'Missing updated_at'
+    END AS proposed_reason
+    FROM {NEWEST_BRONZE}
+)
+SELECT current_reason, proposed_reason, count(*) AS row_count, min(id) AS lowest_id,
+    CASE WHEN current_reason IS NOT DISTINCT FROM proposed_reason THEN 'unchanged'
+        WHEN current_reason IS NULL THEN 'newly_rejected'
+        WHEN proposed_reason IS NULL THEN 'newly_valid'
+        ELSE 'other_reason' END AS effect
+FROM retried GROUP BY current_reason, proposed_reason
+"""
+
+BATCH_DRIFT_REPORT = f"""
+WITH bins AS (
+    SELECT 'amount' AS feature, 'up to ' || unnest({_AMOUNT_BANDS}) AS bin
+    UNION ALL SELECT 'status', unnest(['NEW', 'PENDING', 'COMPLETED', 'CANCELLED'])
+    UNION ALL SELECT 'verdict', unnest({_REASONS})
+    UNION ALL SELECT unnest(['amount', 'status', 'verdict']), 'other'
+), binned AS (
+    SELECT batch_id AS arrived_in, unnest(['amount', 'status', 'verdict']) AS feature,
+        coalesce(unnest([
+            'up to ' || list_filter({_AMOUNT_BANDS}, lambda top: amount <= top)[1],
+            if(status IN {ALLOWED}, status, NULL),
+            reject_reason
+        ]), 'other') AS bin
+    FROM {judged(LOG)} WHERE {UPSERT}
+), counted AS (
+    SELECT batch_id, feature, bin, count(*) FILTER (arrived_in = batch_id) AS now,
+        count(*) FILTER (arrived_in < batch_id) AS earlier
+    FROM (SELECT DISTINCT arrived_in AS batch_id FROM binned),
+        bins LEFT JOIN binned USING (feature, bin)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, (now::DOUBLE + 0.5) / sum(now::DOUBLE + 0.5) OVER w AS p,
+        (earlier::DOUBLE + 0.5) / sum(earlier::DOUBLE + 0.5) OVER w AS q
+    FROM counted WINDOW w AS (PARTITION BY batch_id, feature)
+)
+SELECT batch_id, feature, sum(now)::BIGINT AS batch_rows, sum(earlier)::BIGINT AS earlier_rows,
+    sum((p - q) * ln(p / q)) AS stability_index, first(bin ORDER BY q - p, bin) AS rising_bin,
+    stability_index >= 0.1 AS drifted
+FROM shares GROUP BY batch_id, feature HAVING earlier_rows > 0
+"""
+
+CUSTOMER_SPELLINGS = r"""
+WITH spellings AS (
+    SELECT customer_name, count(*) AS spelling_rows,
+        lower(nfc_normalize(trim(regexp_replace(customer_name, '[ \t\x{a0}]+', ' ', 'g'), ' ')))
+            AS name
+    FROM silver_orders GROUP BY customer_name
+)
+SELECT customer_name,
+    first(customer_name) OVER (PARTITION BY name ORDER BY spelling_rows DESC, customer_name)
+        AS usual_spelling,
+    spelling_rows, (sum(spelling_rows) OVER (PARTITION BY name))::BIGINT AS name_rows
+FROM spellings WHERE name <> ''
+QUALIFY customer_name <> usual_spelling
+"""
+
 
 def _profile(column: str, is_text: bool) -> str:
     commonest = f"""FROM bronze_orders WHERE {column} IS NOT NULL

@@ -3,46 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import rejections, revenue, sketches
-from changeflow.operators.envelope import parse_changes
+from changeflow.operators.envelope import open_envelopes
 from changeflow.operators.stacking import stacked
-from changeflow.schemas import LONG, schema_of
-from changeflow.sources.datasets import read
+from changeflow.sources.datasets import read, read_topic
 from changeflow.sources.workspace import Workspace
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store orders, customers and amounts by day and status, with subtotals."""
+    """Store the reporting table of orders, customers and amounts by day and status.
+
+    ``grain`` tells the detail rows from the subtotals per day and per status and from the total.
+    Stores ``revenue_rollup`` and returns it.
+    """
     summary = revenue.revenue_rollup(read(spark, data_dir, "silver_orders"))
     return Workspace.at(spark, output).publish("revenue_rollup", summary)
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer, with order counts, completed value and the latest order."""
+    """Sum up each customer of Silver: order counts, completed value and the latest order."""
     return revenue.customer_summary(read(spark, data_dir, "silver_orders"))
 
 
 def reject_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rejected orders later reached Silver, and which are still waiting."""
+    """Show which rejected orders later reached Silver, and which are still waiting.
+
+    Gives one row per rejected order, with its last reason and, once it is ``resolved``, the seconds
+    since it was first rejected.
+    """
     rejected = read(spark, data_dir, "rejected_orders")
     return rejections.resolutions(rejected, read(spark, data_dir, "silver_orders"))
 
 
 def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rejections per reason, against the week before."""
+    """Count the rejections per day and reason, to spot a flaw that is on the rise.
+
+    Each count comes with its share of the day and the reason's daily mean over the week before.
+    """
     return rejections.daily_trend(read(spark, data_dir, "rejected_orders"))
 
 
 def reject_review_sample(
     spark: SparkSession, data_dir: str, per_reason: int = 25, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable random sample of each reason's rejections, for people to look at."""
+    """Draw a repeatable random sample of each reason's rejections, for people to look at.
+
+    A rare reason gets as many rows as a common one, and ``reason_rows`` tells how many they stand
+    for. The same ``seed`` draws the same rows.
+    """
     return rejections.review_sample(read(spark, data_dir, "rejected_orders"), per_reason, seed)
 
 
 def approx_active_orders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate the orders changed each day and in each trailing week, from stored daily sketches."""
+    """Estimate how many different orders changed on each day and in the week that it ends.
+
+    Stores one HyperLogLog sketch per day in ``daily_order_sketches``. Any period can be estimated
+    from those without reading the log again.
+    """
     daily = sketches.daily_key_sketches(read(spark, data_dir, "order_change_log"), "id")
     stored = Workspace.at(spark, output).publish("daily_order_sketches", daily)
     return sketches.trailing_distinct(stored, days=7).withColumnsRenamed(
@@ -51,14 +69,22 @@ def approx_active_orders(
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the delay between a source change and its message."""
-    messages = read(spark, data_dir, "order_messages")
-    return sketches.capture_lag(parse_changes(messages, schema_of(id=LONG)))
+    """Estimate daily percentiles of the delay between a source change and its message.
+
+    A rising delay shows that the connector is falling behind the database. The number of messages
+    and the greatest delay are exact.
+    """
+    return sketches.capture_lag(open_envelopes(read_topic(spark, data_dir, "order_messages")))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the orders, customers and contacts that cause at least this share of the traffic."""
-    log, events = read(spark, data_dir, "order_change_log"), read(spark, data_dir, "bronze_webhooks")
+    """Find the orders, customers and contacts that cause at least this share of the traffic.
+
+    These are the keys that would overload a task. They are found from sketches, without a shuffle
+    of the rows, so keys a little below ``share`` may be listed too.
+    """
+    log = read(spark, data_dir, "order_change_log")
+    events = read(spark, data_dir, "bronze_webhooks")
     # The margin is wider than the sketch's error, so no key of that share is missed.
     threshold = 0.75 * share
     return stacked(

@@ -1,7 +1,9 @@
-"""Building, updating and repairing the Silver and rejected tables."""
+"""Building, updating and repairing the Silver and rejected tables.
+
+The queries that write both tables return the rows of both, told apart by ``layer``.
+"""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,15 @@ from changeflow.jobs import silver as loads
 from changeflow.operators.changes import LOG_POSITION, upserts
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.quality import Cleanser, Rule, newest_versions, rejected_rows, valid_rows
+from changeflow.operators.skew import join_per_key
 from changeflow.operators.stacking import stacked
 from changeflow.orders import CLEANSER
 from changeflow.plans.quality import RUN_TIME, validate_orders
 from changeflow.plans.replay import instalments
-from changeflow.runtime.parallel import in_parallel
-from changeflow.schemas import LONG, ORDER_CHANGE, REJECTED_ORDER, SILVER_ORDER, TEXT, schema_of
-from changeflow.sources.datasets import read, read_stream
+from changeflow.plans.stored import silver_and_rejected, working_copy
+from changeflow.runtime.sizes import Sized
+from changeflow.schemas import LONG, ORDER_CHANGE, TEXT, schema_of
+from changeflow.sources.datasets import read, read_stream, stream_topic
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow, catch_up
@@ -33,17 +37,31 @@ LINE_ITEM_RULES = (
     Rule("Unknown order", "o_orderkey IS NULL"),
     Rule("Shipped before ordered", "l_shipdate < o_orderdate"),
 )
+LINE_ITEM_CLEANSER = Cleanser(
+    schema_of(),
+    keys=("l_orderkey", "l_linenumber"),
+    version=("l_shipdate", "l_quantity", "l_extendedprice"),
+    rules=LINE_ITEM_RULES,
+)
 
 
 def silver_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cleanse the streamed change log batch by batch into new Silver and rejected tables."""
+    """Cleanse the streamed change log batch by batch into new Silver and rejected tables.
+
+    Within a batch, a delete removes its order, and of the upserts after it the newest is judged.
+    If valid it replaces the order in Silver. If not, it is appended to the rejected table and
+    Silver keeps what it had. Each row names the ``seq`` and ``batch_id`` that it came from.
+    """
     job = _traceable_job(Workspace.at(spark, output))
     job.drain(read_stream(spark, data_dir, "order_change_log"))
     return _both(job.silver, job.rejected, "seq", "batch_id").drop("ingested_at")
 
 
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stop the Silver stream halfway through the batches and resume it; nothing is lost."""
+    """Stop the Silver stream halfway through the batches and resume it from its checkpoint.
+
+    It ends with the same tables as :func:`silver_stream`.
+    """
     workspace = Workspace.at(spark, output)
     inbox, job = workspace.table("inbox", ORDER_CHANGE), _traceable_job(workspace)
     log = read(spark, data_dir, "order_change_log")
@@ -54,9 +72,14 @@ def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def medallion_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole orders flow, from the messages through Bronze to Silver and rejected."""
+    """Run the whole orders flow, from the messages through Bronze to Silver and rejected.
+
+    The Bronze stream stores the changes that it applies, and the Silver stream follows those with
+    a checkpoint of its own, judging each order's last change of every week. Returns the rows of
+    all three tables. Bronze keeps times as they came, so its time is in ``updated_at_text``.
+    """
     flow = OrderFlow(Workspace.at(spark, output))
-    catch_up(flow, read_stream(spark, data_dir, "order_messages"))
+    catch_up(flow, stream_topic(spark, data_dir, "order_messages"))
     return stacked(
         bronze=flow.tables.bronze.read().withColumnRenamed("updated_at", "updated_at_text"),
         silver=flow.tables.silver.read(),
@@ -64,21 +87,17 @@ def medallion_flow(spark: SparkSession, data_dir: str, output: str | None = None
     ).select("layer", *orders.COLUMNS, "updated_at_text", "reject_reason")
 
 
-class _UnwritableTable(Table):
-    """A table whose storage has just gone down."""
-
-    OUTAGE = "recovery drill: the table cannot be written"
-
-    def merge(self, *args, **kwargs) -> int:
-        raise OSError(self.OUTAGE)
-
-
 def silver_crash_recovery(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A recovery drill: fail between the last batch's two writes, restart, and lose nothing."""
+    """Rehearse the worst crash of the Silver job, the one between its two writes.
+
+    The change log is streamed into the existing tables. In the last batch the rejections are
+    written, and then Silver's storage fails. The restarted job gets that batch again, skips the
+    write that is done and makes the other, so the tables end as if nothing had happened.
+    """
     workspace = Workspace.at(spark, output)
-    silver, rejected = (table.widened(seq=LONG) for table in _stored_layers(workspace, data_dir))
+    silver, rejected = (t.widened(seq=LONG) for t in silver_and_rejected(workspace, data_dir))
     inbox, checkpoint = workspace.table("inbox", ORDER_CHANGE), workspace.checkpoint("silver")
     log = read(spark, data_dir, "order_change_log")
     is_last = F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]
@@ -98,23 +117,28 @@ def silver_crash_recovery(
 def silver_batch(
     spark: SparkSession, data_dir: str, output: str | None = None, ingested_at: datetime = RUN_TIME
 ) -> DataFrame:
-    """Cleanse the whole change log as a single batch into the existing tables."""
-    silver, rejected = _stored_layers(Workspace.at(spark, output), data_dir)
+    """Cleanse the whole change log as a single batch into the existing tables.
+
+    This is the quickest way through a long backlog, as only each order's newest version is judged.
+    """
+    silver, rejected = silver_and_rejected(Workspace.at(spark, output), data_dir)
     batch = read(spark, data_dir, "order_change_log").withColumn("batch_id", F.lit(0))
-    judged = newest_versions(batch, CLEANSER, LOG_POSITION)
-    stamped = judged.withColumn("ingested_at", instant(ingested_at))
-    loads.load_batches(silver, rejected, stamped, LOG_POSITION, _tag("log", ingested_at))
+    judged = _stamped(newest_versions(batch, CLEANSER, LOG_POSITION), ingested_at)
+    loads.load_batches(silver, rejected, judged, LOG_POSITION, _tag("log", ingested_at))
     return _both(silver, rejected)
 
 
 def silver_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, ingested_at: datetime = RUN_TIME
 ) -> DataFrame:
-    """Cleanse all of Bronze as one batch into the existing tables. A rerun adds nothing."""
-    silver, rejected = _stored_layers(Workspace.at(spark, output), data_dir)
-    judged = orders.newest_orders(read(spark, data_dir, "bronze_orders"))
-    stamped = judged.withColumn("ingested_at", instant(ingested_at))
-    loads.load_rows(silver, rejected, stamped, _tag("backfill", ingested_at))
+    """Cleanse all of Bronze as one batch into the existing tables, after Silver has fallen behind.
+
+    Each order's newest row is judged. Valid rows are merged into Silver, the others are appended
+    to the rejected table, and all other rows stay. A rerun for the same time adds nothing.
+    """
+    silver, rejected = silver_and_rejected(Workspace.at(spark, output), data_dir)
+    judged = _stamped(orders.newest_orders(read(spark, data_dir, "bronze_orders")), ingested_at)
+    loads.load_rows(silver, rejected, judged, _tag("backfill", ingested_at))
     return _both(silver, rejected)
 
 
@@ -122,10 +146,10 @@ def silver_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, ingested_at: datetime = RUN_TIME
 ) -> DataFrame:
     """Merge each order's last valid upsert into Silver, whatever version Silver has."""
-    silver = _stored_silver(Workspace.at(spark, output), data_dir)
+    silver = working_copy(Workspace.at(spark, output), data_dir, "silver_orders")
     rows = CLEANSER.standardize(upserts(read(spark, data_dir, "order_change_log")))
     last = greatest_per_group(valid_rows(CLEANSER.judge(rows)), orders.KEYS, LOG_POSITION)
-    silver.merge(last.withColumn("ingested_at", instant(ingested_at)), _tag("log", ingested_at))
+    silver.merge(_stamped(last, ingested_at), _tag("log", ingested_at))
     return silver.read()
 
 
@@ -133,33 +157,44 @@ def rejected_append(
     spark: SparkSession, data_dir: str, output: str | None = None, ingested_at: datetime = RUN_TIME
 ) -> DataFrame:
     """Add every invalid upsert of the change log to the rejected table, keeping its past."""
-    rejected = _stored_rejected(Workspace.at(spark, output), data_dir)
+    rejected = working_copy(Workspace.at(spark, output), data_dir, "rejected_orders")
     invalid = rejected_rows(validate_orders(spark, data_dir))
-    rejected.append(invalid.withColumn("ingested_at", instant(ingested_at)), _tag("log", ingested_at))
+    rejected.append(_stamped(invalid, ingested_at), _tag("log", ingested_at))
     return rejected.read()
 
 
 def silver_guarded_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge valid changes into Silver so that an older version never replaces a newer one."""
-    silver = _stored_silver(Workspace.at(spark, output), data_dir)
+    """Merge valid changes into Silver so that an older version never replaces a newer one.
+
+    This makes it safe to load changes that are resent or late. Returns Silver with an ``action``
+    that is not stored: ``inserted``, ``updated``, ``stale`` (the change was older) or ``kept``.
+    """
+    silver = working_copy(Workspace.at(spark, output), data_dir, "silver_orders")
     rows = upserts(read(spark, data_dir, "order_change_log"))
     merged = loads.guarded_upsert(silver, rows, CLEANSER, LOG_POSITION, F.current_timestamp())
     return merged.drop("ingested_at")
 
 
 def delete_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Remove from Silver the orders whose last change is a delete."""
-    silver = _stored_silver(Workspace.at(spark, output), data_dir)
+    """Remove from Silver the orders whose last change is a delete, and return the rest.
+
+    The deleted ids are joined, never collected, so there may be any number of them.
+    """
+    silver = working_copy(Workspace.at(spark, output), data_dir, "silver_orders")
     loads.remove_deleted(silver, read(spark, data_dir, "order_change_log"))
     return silver.read()
 
 
 def rejected_reprocess(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Admit the rejected orders whose status was only miscased or padded, unless Silver is newer."""
+    """Admit the rejected orders whose status was only miscased or padded.
+
+    Each order's last rejection is repaired and judged again. It enters Silver unless Silver was
+    written since. Returns Silver with an ``action``: ``inserted``, ``updated`` or ``kept``.
+    """
     merged = loads.readmit(
-        _stored_silver(Workspace.at(spark, output), data_dir),
+        working_copy(Workspace.at(spark, output), data_dir, "silver_orders"),
         read(spark, data_dir, "rejected_orders"),
         CLEANSER,
         repairs={"status": as_code(F.col("status"))},
@@ -170,23 +205,28 @@ def rejected_reprocess(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def custom_rules_cleanse(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cleanser: Cleanser = LINE_ITEM_CLEANSER,
 ) -> DataFrame:
-    """Cleanse line items with the same job as orders, under their own key, version and rules."""
-    workspace = Workspace.at(spark, output)
-    items = read(spark, data_dir, "lineitem")
-    order_dates = read(spark, data_dir, "orders").select("o_orderkey", "o_orderdate")
-    cleanser = Cleanser(
-        items.schema, ("l_orderkey", "l_linenumber"), version=("l_shipdate",), rules=LINE_ITEM_RULES
-    )
+    """Cleanse line items with the same job as orders, under their own key, version and rules.
+
+    Rules may also test ``o_orderkey`` and ``o_orderdate`` of the item's order. The rows are stored
+    whole in ``valid_line_items`` and ``rejected_line_items``. Returns the main columns of both.
+    """
+    workspace, items = Workspace.at(spark, output), read(spark, data_dir, "lineitem")
     valid = workspace.table("valid_line_items", items.schema, cleanser.keys)
     rejected = workspace.table("rejected_line_items", schema_of(items.schema, reject_reason=TEXT))
-
-    newest = cleanser.deduplicate(items, tie_breakers=("l_quantity", "l_extendedprice"))
-    dated = newest.join(order_dates, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    placed = read(spark, data_dir, "orders").selectExpr(
+        "o_orderkey AS l_orderkey", "o_orderkey", "o_orderdate"
+    )
+    newest = cleanser.deduplicate(cleanser.standardize(items))
+    dated = join_per_key(newest, Sized.of(placed), ["l_orderkey"], sized_by=items)
     loads.load_rows(valid, rejected, cleanser.judge(dated), "line-items")
     return stacked(valid=valid.read(), rejected=rejected.read()).select(
-        *cleanser.keys,
+        "l_orderkey",
+        "l_linenumber",
         "l_quantity",
         "l_extendedprice",
         F.to_date("l_shipdate").alias("ship_day"),
@@ -194,35 +234,34 @@ def custom_rules_cleanse(
     )
 
 
+class _UnwritableTable(Table):
+    """A table whose storage has just gone down."""
+
+    OUTAGE = "recovery drill: the table cannot be written"
+
+    def merge(self, *args, **kwargs) -> int:
+        raise OSError(self.OUTAGE)
+
+
 def _traceable_job(workspace: Workspace) -> SilverJob:
     """A Silver job whose tables also tell the log row behind each of their rows."""
-    origin = {"seq": LONG, "batch_id": LONG}
+    tables = orders.OrderTables.within(workspace)
     return SilverJob(
-        workspace.table("silver_orders", schema_of(SILVER_ORDER, **origin), orders.KEYS),
-        workspace.table("rejected_orders", schema_of(REJECTED_ORDER, **origin)),
+        tables.silver.widened(seq=LONG, batch_id=LONG),
+        tables.rejected.widened(seq=LONG, batch_id=LONG),
         workspace.checkpoint("silver"),
     )
 
 
-def _stored_silver(workspace: Workspace, data_dir: str) -> Table:
-    rows = read(workspace.spark, data_dir, "silver_orders")
-    return workspace.seeded("silver_orders", rows, orders.KEYS)
-
-
-def _stored_rejected(workspace: Workspace, data_dir: str) -> Table:
-    return workspace.seeded("rejected_orders", read(workspace.spark, data_dir, "rejected_orders"))
-
-
-def _stored_layers(workspace: Workspace, data_dir: str) -> list[Table]:
-    stores = (partial(store, workspace, data_dir) for store in (_stored_silver, _stored_rejected))
-    return in_parallel(workspace.spark, *stores)
-
-
 def _both(silver: Table, rejected: Table, *origin: str) -> DataFrame:
     return stacked(silver=silver.read(), rejected=rejected.read()).select(
         "layer", *origin, *orders.COLUMNS, "reject_reason", "ingested_at"
     )
 
 
+def _stamped(rows: DataFrame, ingested_at: datetime) -> DataFrame:
+    return rows.withColumn("ingested_at", instant(ingested_at))
+
+
 def _tag(load: str, ingested_at: datetime) -> str:
     return f"{load}-{int(ingested_at.timestamp())}"

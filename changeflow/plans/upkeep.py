@@ -1,5 +1,6 @@
 """Inspecting and maintaining tables."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow import orders
-from changeflow.functions.numbers import total
+from changeflow.functions.numbers import or_zero, total
 from changeflow.functions.times import utc_day
 from changeflow.jobs import maintenance
 from changeflow.jobs.verification import layer_health
@@ -19,18 +20,22 @@ from changeflow.operators.stacking import stacked
 from changeflow.orders import CLUSTER_COLUMNS
 from changeflow.plans.quality import RUN_TIME
 from changeflow.plans.replay import instalments
+from changeflow.plans.stored import ORDER_TABLE_KEYS, working_copy
 from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 from changeflow.schemas import ORDER_CHANGE, schema_of
-from changeflow.sources.datasets import read
+from changeflow.sources.datasets import read, size_bytes
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob
 from changeflow.streaming.silver import SilverJob
 
+_FEWEST_PARTS = 4
+_SMALL_PART_BYTES = TARGET_FILE_BYTES // 8
+
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the stored Bronze, Silver and rejected tables."""
+    """List every row of the stored Bronze, Silver and rejected tables, with its ``layer``."""
     layers = _layers(spark, data_dir)
     layers["bronze"] = layers["bronze"].withColumnRenamed("updated_at", "updated_at_text")
     return stacked(**layers).select(
@@ -39,47 +44,56 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check Bronze, Silver and the rejected table for missing and repeated ids and invalid rows."""
+    """Check what Bronze, Silver and the rejected table hold, without changing them.
+
+    Gives one row per table: its rows, missing and repeated ids, rows that fail a rule, and newest
+    update. A sound Silver table has none of the three flaws.
+    """
     return layer_health(**_layers(spark, data_dir))
 
 
 def maintain_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Compact and cluster the three order tables, and report on their files and history."""
+    """Run the scheduled upkeep of the three order tables: compact, cluster, expire and report.
+
+    Gives one row per table with its rows and files as read back after the rewrite and, from the
+    inventories, its latest version and the files whose retention has run out by ``now``. A second
+    run rewrites nothing.
+    """
     layouts = _stored_order_tables(Workspace.at(spark, output), data_dir)
     reports = maintenance.maintain_all(layouts)
-    expired, commits = retention_sweep(spark, data_dir, output, now), read(spark, data_dir, "table_commits")
 
-    def summary(name: str, table: Table, report: maintenance.UpkeepReport | None) -> DataFrame:
+    def contents(table: Table, column: str, report: maintenance.UpkeepReport) -> DataFrame:
         return table.read().agg(
-            F.lit(CLUSTER_COLUMNS[name]).alias("cluster_column"),
+            F.lit(column).alias("cluster_column"),
             F.count("*").alias("row_count"),
-            F.count_distinct(CLUSTER_COLUMNS[name]).alias("distinct_values"),
-            F.lit(report.files_before if report else 0).cast("bigint").alias("files_before"),
-            F.lit(report.files_after if report else 0).cast("bigint").alias("files_after"),
+            F.count_distinct(column).alias("distinct_values"),
+            F.lit(report.files_before).cast("bigint").alias("files_before"),
+            F.lit(report.files_after).cast("bigint").alias("files_after"),
         )
 
-    summaries = {
-        name: summary(name, table, report)
-        for name, (table, _), report in zip(CLUSTER_COLUMNS, layouts, reports)
+    maintained = {
+        name: contents(*layout, report)
+        for name, layout, report in zip(CLUSTER_COLUMNS, layouts, reports)
     }
-    inventoried = (
-        expired.unionByName(commits, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            F.count("file_path").alias("expired_files"),
-            F.sum("size_bytes").alias("expired_bytes"),
-            F.max("commit_version").alias("latest_version"),
-        )
+    inventoried = inventory.upkeep_totals(
+        inventory.expired_files(read(spark, data_dir, "table_files"), now),
+        read(spark, data_dir, "table_commits"),
     )
     return (
-        stacked("table_name", **summaries)
+        stacked("table_name", **maintained)
         .join(inventoried, "table_name", "left")
-        .fillna(0, ["expired_files", "expired_bytes"])
         .select(
-            *("table_name", "cluster_column", "row_count", "distinct_values"),
-            *("expired_files", "expired_bytes", "latest_version", "files_before", "files_after"),
+            "table_name",
+            "cluster_column",
+            "row_count",
+            "distinct_values",
+            or_zero("expired_files").alias("expired_files"),
+            or_zero("expired_bytes").alias("expired_bytes"),
+            "latest_version",
+            "files_before",
+            "files_after",
         )
     )
 
@@ -135,21 +149,27 @@ def compact_files(
     output: str | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite each day of the webhook events, stored as many small files, as a few large ones."""
+    """Rewrite each day of the webhook events, stored as many small files, as a few large ones.
+
+    A day gets as many files as its bytes call for at ``target_bytes`` each. Gives one row per day
+    with its files before and after, and with totals of the compacted rows to check them by.
+    """
     day = "received_day"
-    rows = read(spark, data_dir, "bronze_webhooks").withColumn(day, utc_day("received_at"))
+    deliveries = _in_small_parts(spark, data_dir, "bronze_webhooks")
+    rows = deliveries.withColumn(day, utc_day("received_at"))
     workspace = Workspace.at(spark, output)
     events = workspace.table("bronze_webhooks", schema_of(rows.schema), partition_by=[day])
-    events.append(_as_streamed(rows), "events")
+    events.append(rows, "events")
     before = events.files(events.segments())
     maintenance.compact_partitions(events, target_bytes)
-    contents = events.read().groupBy(day).agg(
+    compacted, after = events.read(), events.files(events.segments())
+    contents = compacted.groupBy(day).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("distinct_events"),
         total(F.octet_length("property_value")).alias("value_bytes"),
     )
-    was_there = F.col("when") == "before"
-    files = stacked("when", before=before, after=events.files(events.segments())).groupBy(day).agg(
+    listings, was_there = stacked("when", before=before, after=after), F.col("when") == "before"
+    files = listings.groupBy(day).agg(
         F.count_if(was_there).alias("files_before"),
         F.sum(F.when(was_there, F.col("size_bytes"))).alias("bytes_before"),
         F.count_if(~was_there).alias("files_after"),
@@ -158,25 +178,53 @@ def compact_files(
 
 
 def cluster_by_column(
-    spark: SparkSession, data_dir: str, output: str | None = None, files: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files: int = 16,
+    table_name: str = "bronze_orders",
+    column: str = "id",
 ) -> DataFrame:
-    """Rewrite Bronze so that nearby ids share a file, and describe the files written."""
-    rows = read(spark, data_dir, "bronze_orders")
-    bronze = Workspace.at(spark, output).seeded("bronze_orders", rows, orders.KEYS)
-    maintenance.cluster_table(bronze, "id", files)
-    # This window runs over one row per file.
-    file_no = F.row_number().over(Window.orderBy("min_id")) - 1
-    return file_statistics(bronze.read_with_files(), ["id"]).select(
-        file_no.alias("file_no"),
-        "min_id",
-        "max_id",
-        F.col("num_records").alias("row_count"),
-        F.col("nulls_id").alias("null_ids"),
+    """Rewrite a table so that nearby values of a column share a file, and lookups skip the rest.
+
+    No two files share a value, and all nulls lie in one. Gives one row per file, as read back:
+    its range of values, its rows and its nulls.
+    """
+    table = working_copy(Workspace.at(spark, output), data_dir, table_name)
+    maintenance.cluster_table(table, column, files)
+    return _numbered_files(table, [column]).select(
+        "file_no",
+        f"min_{column}",
+        f"max_{column}",
+        "row_count",
+        F.col(f"nulls_{column}").alias(f"null_{column}s"),
     )
 
 
+def zorder_by_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files: int = 16,
+    table_name: str = "silver_orders",
+    columns: Sequence[str] = ("id", "amount"),
+) -> DataFrame:
+    """Rewrite a table so that a filter on any of several columns can skip most files.
+
+    Sorting by one column leaves each file with the whole range of the others. Gives one row per
+    file, as read back, with its rows and its range in each column.
+    """
+    table = working_copy(Workspace.at(spark, output), data_dir, table_name)
+    maintenance.z_order_table(table, columns, files)
+    ranges = [f"{end}_{column}" for column in columns for end in ("min", "max")]
+    return _numbered_files(table, columns).select("file_no", "row_count", *ranges)
+
+
 def file_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the change log as one file per day, and give each file's column statistics."""
+    """Archive the change log as one file per day, and collect each file's column statistics.
+
+    These tell a reader which files it can skip. They are taken from the written files.
+    """
     day = "captured_day"
     rows = read(spark, data_dir, "order_change_log").withColumn(day, utc_day("captured_at"))
     workspace = Workspace.at(spark, output)
@@ -186,25 +234,36 @@ def file_stats(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def table_history(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The last writes to each table."""
+    """Show the last ``count`` writes to each table, with ``recency`` 1 for the newest."""
     return inventory.recent_commits(read(spark, data_dir, "table_commits"), count)
 
 
 def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each table's files and bytes through its versions."""
+    """Trace each table's files and bytes through its versions.
+
+    Shows small files piling up between compactions, and what each compaction wins back.
+    """
     commits, files = read(spark, data_dir, "table_commits"), read(spark, data_dir, "table_files")
     return inventory.growth(commits, files)
 
 
 def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per table and day how many unchanged rows the merges and deletes had to rewrite."""
+    """Show per table and day how many unchanged rows the merges and deletes had to rewrite.
+
+    A high ``copied_per_change`` means that changes are scattered over many files, and that the
+    table is due for clustering.
+    """
     return inventory.write_amplification(read(spark, data_dir, "table_commits"))
 
 
 def retention_sweep(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store the list of files that have been out of use for over 168 hours. Deletes nothing."""
+    """List the files that have been out of use for over 168 hours by ``now``. Deletes nothing.
+
+    A file is either ``superseded`` by a commit or an ``orphan`` that no commit added. A live file
+    is never listed, however old. Stores ``removable_files`` and returns it.
+    """
     expired = inventory.expired_files(read(spark, data_dir, "table_files"), now)
     return Workspace.at(spark, output).publish("removable_files", expired)
 
@@ -212,17 +271,28 @@ def retention_sweep(
 def compaction_plan(
     spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Choose which small files to rewrite together, keeping neighbouring ids in one file."""
+    """Choose which small files to rewrite together, keeping neighbouring ids in one file.
+
+    Gives each small live file with its group of about ``target_bytes``. A file that would be alone
+    in its group is left out.
+    """
     return inventory.compaction_groups(read(spark, data_dir, "table_files"), target_bytes)
 
 
 def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much each table's files overlap in id range, to tell when clustering is due."""
+    """Measure how much each table's files overlap in id range, to tell when clustering is due.
+
+    Gives each live file with the number and size of the other files that a lookup in its range may
+    have to open too.
+    """
     return inventory.overlaps(read(spark, data_dir, "table_files"))
 
 
 def merge_file_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the Bronze files and bytes that each pending batch would touch and could skip."""
+    """Estimate the Bronze files and bytes that each pending batch would touch and could skip.
+
+    A batch touches a file if one of its ids lies in the file's range, or if the file has no range.
+    """
     log = read(spark, data_dir, "order_change_log")
     keys = log.select("batch_id", F.when(is_change(), F.col("id")).alias("id"))
     files = read(spark, data_dir, "table_files").where(F.col("table_name") == "bronze_orders")
@@ -233,17 +303,29 @@ def _layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name.removesuffix("_orders"): read(spark, data_dir, name) for name in CLUSTER_COLUMNS}
 
 
-def _as_streamed(rows: DataFrame) -> DataFrame:
-    """Spread rows over a file per shuffle partition, as a stream's writes leave them."""
-    return rows.repartition(max(2, SHUFFLE_PARTITIONS.of(rows.sparkSession)))
+def _numbered_files(table: Table, columns: Sequence[str]) -> DataFrame:
+    """The statistics of a table's files, numbered by their lowest values."""
+    # This window runs over one row per file.
+    in_order = Window.orderBy(*(f"min_{column}" for column in columns), "file_path")
+    return (
+        file_statistics(table.read_with_files(), columns)
+        .withColumn("file_no", F.row_number().over(in_order) - 1)
+        .withColumnRenamed("num_records", "row_count")
+    )
+
+
+def _in_small_parts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, divided so that writing it leaves small files, as a stream would."""
+    parts = size_bytes(spark, data_dir, name) // _SMALL_PART_BYTES
+    return read(spark, data_dir, name).repartition(_FEWEST_PARTS + parts)
 
 
 def _stored_order_tables(workspace: Workspace, data_dir: str) -> list[tuple[Table, str]]:
-    """Working copies of the three order tables, each with its cluster column."""
+    """Working copies of the three order tables in small files, each with its cluster column."""
 
     def store(name: str) -> Table:
-        keys = () if name == "rejected_orders" else orders.KEYS
-        return workspace.seeded(name, _as_streamed(read(workspace.spark, data_dir, name)), keys)
+        rows = _in_small_parts(workspace.spark, data_dir, name)
+        return workspace.seeded(name, rows, ORDER_TABLE_KEYS[name])
 
     tables = in_parallel(workspace.spark, *(partial(store, name) for name in CLUSTER_COLUMNS))
     return list(zip(tables, CLUSTER_COLUMNS.values()))

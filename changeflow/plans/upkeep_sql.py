@@ -28,7 +28,8 @@ def _health(layer: str, rows: str) -> str:
             count(DISTINCT id) FILTER (copies > 1) AS repeated_ids,
             count({REASON}) AS invalid_rows, max(updated_at) AS newest_update
         FROM (
-            SELECT * REPLACE (trim(status, ' ') AS status), count(*) OVER (PARTITION BY id) AS copies
+            SELECT * REPLACE (trim(status, ' ') AS status),
+                count(*) OVER (PARTITION BY id) AS copies
             FROM {rows}
         )"""
 
@@ -42,8 +43,8 @@ VERIFY_TABLES = " UNION ALL ".join(
 )
 
 _COLUMN_STATISTICS = ", ".join(
-    f"min({name}) AS min_{name}, max({name}) AS max_{name}, count(*) - count({name}) AS nulls_{name}"
-    for name in ORDER.split(", ")
+    f"min({c}) AS min_{c}, max({c}) AS max_{c}, count(*) - count({c}) AS nulls_{c}"
+    for c in ORDER.split(", ")
 )
 
 FILE_STATS = f"""
@@ -80,7 +81,8 @@ SELECT table_name, committed_at::DATE AS commit_day, count(*) AS commits,
     median(execution_ms) AS median_ms, max(execution_ms) AS max_ms
 FROM (
     SELECT *, coalesce(rows_copied, 0) AS copied,
-        coalesce(rows_inserted, 0) + coalesce(rows_updated, 0) + coalesce(rows_deleted, 0) AS changed
+        coalesce(rows_inserted, 0) + coalesce(rows_updated, 0) + coalesce(rows_deleted, 0)
+            AS changed
     FROM table_commits WHERE operation IN ('MERGE', 'DELETE')
 )
 GROUP BY ALL

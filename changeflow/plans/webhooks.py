@@ -8,7 +8,7 @@ from changeflow.functions.times import instant
 from changeflow.jobs import webhooks as loads
 from changeflow.operators import webhooks
 from changeflow.operators.envelope import MESSAGE_ID
-from changeflow.sources.datasets import read, read_stream
+from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import EventDeduplicator
 from changeflow.streaming.flows import WebhookFlow, catch_up
@@ -17,29 +17,36 @@ PROCESSED_AT = datetime(2025, 3, 31, tzinfo=UTC)
 
 
 def webhook_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the archived requests into their events."""
-    return webhooks.split_requests(read(spark, data_dir, "webhook_messages"))
+    """Split the archived webhook requests into one typed row per event.
+
+    A body is an array of event objects or a single one. Any other body gives no rows.
+    """
+    return webhooks.split_requests(read_topic(spark, data_dir, "webhook_messages"))
 
 
 def webhook_project(
     spark: SparkSession, data_dir: str, processed_at: datetime = PROCESSED_AT
 ) -> DataFrame:
-    """The raw events under Silver's column names, with the time of processing."""
+    """Rename the raw events' columns as Silver has them, and add the time of processing."""
     events = webhooks.project_events(read(spark, data_dir, "bronze_webhooks"))
     return events.withColumn("processed_at", instant(processed_at))
 
 
 def webhook_fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The projected events, with ``N/A`` for a missing property name or value."""
+    """Show the projected events with ``N/A`` for a missing property name or value."""
     return webhooks.fill_defaults(webhook_project(spark, data_dir))
 
 
 def webhook_bronze_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the requests into a new table of raw events, retries included."""
+    """Stream the webhook requests into a new table of raw events.
+
+    Each request is split into its events, which get the request's time as ``received_at``. The
+    table records what was delivered, so retries stay. Stores ``bronze_webhooks`` and returns it.
+    """
     flow = WebhookFlow(Workspace.at(spark, output))
-    flow.start_bronze(read_stream(spark, data_dir, "webhook_messages"), None).awaitTermination()
+    flow.start_bronze(stream_topic(spark, data_dir, "webhook_messages"), None).awaitTermination()
     return flow.raw.read()
 
 
@@ -48,7 +55,7 @@ def webhook_bronze_append(
 ) -> DataFrame:
     """Stream the requests onto the end of the existing table of raw events."""
     flow = _flow_with_history(Workspace.at(spark, output), data_dir)
-    flow.start_bronze(read_stream(spark, data_dir, "webhook_messages"), None).awaitTermination()
+    flow.start_bronze(stream_topic(spark, data_dir, "webhook_messages"), None).awaitTermination()
     return flow.raw.read()
 
 
@@ -58,7 +65,11 @@ def webhook_silver_append(
     output: str | None = None,
     processed_at: datetime = PROCESSED_AT,
 ) -> DataFrame:
-    """Load the raw events into a new Silver table, then run the load again to no effect."""
+    """Load the raw events into a new Silver table, then run the load again to no effect.
+
+    A load is known by the files that it reads, so a scheduler may repeat it safely. Stores
+    ``silver_webhooks``, which has one row per raw row, and returns it.
+    """
     silver = WebhookFlow(Workspace.at(spark, output)).silver
     for _ in range(2):
         deliveries = read(spark, data_dir, "bronze_webhooks")
@@ -67,18 +78,26 @@ def webhook_silver_append(
 
 
 def webhook_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extend the raw events from the stream, and let Silver follow: old rows, then new ones."""
+    """Run the whole webhook flow, from the requests through the raw table to Silver.
+
+    Silver follows the raw table with a checkpoint of its own. It first takes the rows that are
+    there, and on resuming those that the requests have added. Returns Silver.
+    """
     flow = _flow_with_history(Workspace.at(spark, output), data_dir)
     flow.start_silver(None).awaitTermination()
-    catch_up(flow, read_stream(spark, data_dir, "webhook_messages"))
+    catch_up(flow, stream_topic(spark, data_dir, "webhook_messages"))
     return flow.silver.read().drop("processed_at")
 
 
 def webhook_dead_letters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Quarantine the requests that give no events, or events without their identifying fields."""
-    letters = webhooks.dead_letters(read(spark, data_dir, "webhook_messages"))
+    """Set aside the requests that give no events, or events without their identifying fields.
+
+    They are stored whole in ``webhook_quarantine``. Returns each one's position, time and
+    ``reason``, and how many of its events are incomplete.
+    """
+    letters = webhooks.dead_letters(read_topic(spark, data_dir, "webhook_messages"))
     stored = Workspace.at(spark, output).publish("webhook_quarantine", letters)
     return stored.select(*MESSAGE_ID, "msg_timestamp", "reason", "event_count", "incomplete_count")
 
@@ -86,7 +105,11 @@ def webhook_dead_letters(
 def webhook_incremental_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add to the raw table only the delivered events that it lacks, and return those."""
+    """Add to the raw table only the delivered events that it lacks, and return those.
+
+    Senders reuse event ids, so an event is known by all its fields but the attempt number. Of
+    several deliveries the first is added, and a rerun adds nothing.
+    """
     raw = _flow_with_history(Workspace.at(spark, output), data_dir).raw
     return loads.load_new_events(raw, webhook_explode(spark, data_dir))
 
@@ -94,14 +117,22 @@ def webhook_incremental_load(
 def stream_webhook_dedup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pass each streamed event on once, however often and however late it is redelivered."""
+    """Pass each streamed event on once, however often and however late it is redelivered.
+
+    The stored ``unique_events`` are themselves the memory of what was seen, so no watermark limits
+    it. Deliveries without an event id go to ``unidentified_events``. Returns the events.
+    """
     job = EventDeduplicator(Workspace.at(spark, output))
     job.drain(read_stream(spark, data_dir, "bronze_webhooks"))
-    return job.events.read().select(*webhooks.EVENT_IDENTITY)
+    return job.report()
 
 
 def webhook_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per account and day how often events were redelivered and how late they came."""
+    """Report per account and day how often events were redelivered and how late they came.
+
+    An event counts on the day it first arrived, and its delay runs from when it occurred until
+    then.
+    """
     return webhooks.delivery_report(read(spark, data_dir, "bronze_webhooks"))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,11 @@ T = TypeVar("T")
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run all actions in the caller's job group, and return their results in order."""
+    """Run all actions in the caller's job group, and return their results in order.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [action.result() for action in running]

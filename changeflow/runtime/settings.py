@@ -1,5 +1,7 @@
 """The session settings that the library reads. They steer plans and never change a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,4 +23,22 @@ class Setting:
 MAX_BROADCAST_BYTES = Setting("spark.changeflow.maxBroadcastBytes", 32 * 1024 * 1024)
 # The fewest rows of a hot key that are worth a task of their own.
 MIN_SLICE_ROWS = Setting("spark.changeflow.minSliceRows", 25_000)
+# How much of an archive one micro-batch reads, so that a long catch-up commits as it goes.
+MAX_BATCH_BYTES = Setting("spark.changeflow.maxBatchBytes", 256 * 1024**3)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

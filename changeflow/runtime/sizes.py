@@ -3,7 +3,7 @@
 Spark's own estimates go by compressed file sizes, and are mere guesses after an aggregation.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ class Sized:
         """Whether every executor can hold a copy."""
         return self.size_bytes <= MAX_BROADCAST_BYTES.of(self.rows.sparkSession)
 
+    def renamed(self, *names: str) -> "Sized":
+        """The same rows under other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast only if they fit."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows

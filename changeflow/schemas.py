@@ -55,6 +55,18 @@ SOURCE_ORDER = schema_of(ORDER, amount=MONEY)
 SILVER_ORDER = schema_of(ORDER, ingested_at=TIME)
 REJECTED_ORDER = schema_of(ORDER, reject_reason=TEXT, ingested_at=TIME)
 ORDER_CHANGE = schema_of(schema_of(seq=LONG, batch_id=LONG, op=TEXT), RAW_ORDER, captured_at=TIME)
+ORDER_VERSION = schema_of(
+    id=LONG,
+    version_no=LONG,
+    customer_name=TEXT,
+    amount=DOUBLE,
+    status=TEXT,
+    from_seq=LONG,
+    valid_from=TIME,
+    to_seq=LONG,
+    valid_to=TIME,
+    closed_by=TEXT,
+)
 
 WEBHOOK_EVENT = schema_of(
     event_id=LONG,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow import schemas
 from changeflow.runtime.folders import Folder
+from changeflow.runtime.settings import MAX_BATCH_BYTES
 from changeflow.sources.messages import spread_for_parsing
 
 SCHEMAS = {
@@ -27,19 +28,30 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream an input table from its start."""
+    """Stream an input table from its start, in micro-batches of bounded size.
+
+    A table that numbers its own batches is not cut by size, as each of them must arrive whole.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if "batch_id" not in SCHEMAS[name].names:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
     # The file source refuses a path to a single file, but takes a pattern that matches one.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an archive of messages that are about to be parsed."""
-    return spread_for_parsing(read(spark, data_dir, name), _place(spark, data_dir, name))
+    return spread_for_parsing(read(spark, data_dir, name), size_bytes(spark, data_dir, name))
 
 
 def stream_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream an archive of messages that are about to be parsed."""
-    return spread_for_parsing(read_stream(spark, data_dir, name), _place(spark, data_dir, name))
+    return spread_for_parsing(read_stream(spark, data_dir, name), size_bytes(spark, data_dir, name))
+
+
+def size_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of an input table's files."""
+    return _place(spark, data_dir, name).size_bytes()
 
 
 def _place(spark: SparkSession, data_dir: str, name: str) -> Folder:

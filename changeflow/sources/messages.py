@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow import schemas
-from changeflow.runtime.folders import Folder
 
 # Spark gives a scan task no less than this, but a small part of it is already a second of parsing.
 SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
@@ -55,11 +54,11 @@ def folder_stream(
     return reader.parquet(folder)
 
 
-def spread_for_parsing(messages: DataFrame, archive: Folder) -> DataFrame:
-    """Share out an archive whose scan would leave most cores idle. A larger one is not shuffled."""
-    cores, size = archive.spark.sparkContext.defaultParallelism, archive.size_bytes()
-    tasks = min(cores, size // BYTES_PER_PARSING_TASK)
-    if tasks < 2 or size // SMALLEST_SCAN_BYTES >= cores // 2:
+def spread_for_parsing(messages: DataFrame, archive_bytes: int) -> DataFrame:
+    """Share out an archive whose scan would leave cores idle. A larger one is not shuffled."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, archive_bytes // BYTES_PER_PARSING_TASK)
+    if tasks < 2 or archive_bytes // SMALLEST_SCAN_BYTES >= cores // 2:
         return messages
     return messages.repartition(tasks, "msg_partition", "msg_offset")
 

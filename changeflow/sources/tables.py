@@ -4,19 +4,17 @@ Spark cannot update Parquet in place, and rewriting a large table for every smal
 far more than the batch. So each write goes to a new subfolder, a *segment*, which one rename makes
 visible. A merge stores only its own rows and deleted keys, and reading lays them over the older
 rows with an anti join until a compaction folds them in. Nothing is ever overwritten, so a failed
-write leaves no trace and readers are not disturbed.
+write changes nothing and readers are not disturbed.
 
 A table takes one writer at a time; compaction may run beside it. Like Spark's streaming
 checkpoints, it needs a file system that renames atomically.
 """
 
-import hashlib
-import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,45 +23,18 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 from changeflow.operators.keyed import delete_keys, latest_per_key
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.sizes import Sized, size_figures
-from changeflow.schemas import BOOLEAN, TEXT, schema_of
+from changeflow.schemas import BOOLEAN, LONG, TEXT, fields_of, schema_of
+from changeflow.sources.segments import SEGMENT_COLUMN, Operation, Segment, in_use, path_safe
+
+Transform = Callable[[DataFrame], DataFrame]
 
-_SEGMENT = "segment"
 _DELETED = "_deleted"
 _STAGING = "_staging"
-_PLAIN_TAG = re.compile(r"[a-z0-9_.-]{1,80}")
 
-# The segments written by this process. No other folder is ever removed.
+# The segments written by this process. No other segment is ever removed.
 _written_here: set[str] = set()
 
 
-@dataclass(frozen=True, order=True)
-class Segment:
-    """One write. It stands for the table's versions from ``first_version`` to ``version``."""
-
-    written_ms: int
-    version: int
-    first_version: int
-    operation: str
-    tag: str
-
-    @classmethod
-    def from_name(cls, name: str) -> "Segment":
-        """Read a segment's folder name."""
-        version, first, written_ms, operation, tag = name.partition("=")[2].split("-", 4)
-        return cls(int(written_ms), int(version), int(first), operation, tag)
-
-    @property
-    def name(self) -> str:
-        """The folder name. Names sort by version."""
-        versions = f"{self.version:010d}-{self.first_version}"
-        return f"{_SEGMENT}={versions}-{self.written_ms}-{self.operation}-{self.tag}"
-
-    @property
-    def written_at(self) -> datetime:
-        """When the segment became visible."""
-        return datetime.fromtimestamp(self.written_ms / 1000, UTC)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema, which is append-only unless it has ``keys``.
@@ -72,8 +43,9 @@ class Table:
     those columns wins instead, whenever it was written, and deleted keys are remembered so that
     a late, older row cannot bring them back.
 
-    A write may carry a ``tag``. Repeating it under the same tag does nothing, which makes reruns
-    and replayed micro-batches safe. Writes return the number of rows that they stored.
+    A write may carry a ``tag``. Repeating it under the same tag does nothing for as long as its
+    segment is kept, which makes reruns and replayed micro-batches safe. Writes return the number
+    of rows that they stored.
     """
 
     spark: SparkSession
@@ -93,27 +65,29 @@ class Table:
         columns = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields]
         return self.spark.range(1, numPartitions=1).select(*columns)
 
+    # Versions and files
+
     def history(self) -> list[Segment]:
         """All writes that are still kept, newest first."""
-        names = [name for name in self._root.names() if name.startswith(f"{_SEGMENT}=")]
+        names = [name for name in self._root.names() if name.startswith(f"{SEGMENT_COLUMN}=")]
         segments = sorted(map(Segment.from_name, names), reverse=True)
-        versions = [segment.version for segment in segments if segment.operation != "OPTIMIZE"]
+        versions = [s.version for s in segments if s.operation != Operation.OPTIMIZE]
         if len(set(versions)) < len(versions):
             raise RuntimeError(f"two writers wrote the same version of {self.path}")
         return segments
 
     def exists(self) -> bool:
         """Whether the table was ever given rows."""
-        return any(segment.operation != "DELETE" for segment in self.history())
+        return any(segment.operation != Operation.DELETE for segment in self.history())
 
     def has_write(self, tag: str | None) -> bool:
         """Whether a write with this tag is done. A write without a tag never is."""
-        return tag is not None and _spelled_for_path(tag) in {s.tag for s in self.history()}
+        return tag is not None and bool(self._tagged(tag))
 
     def segments(self, version: int | None = None) -> list[Segment]:
         """The segments that make up the table, or an earlier version of it, oldest first."""
         history = self.history()
-        chosen = _cover([s for s in history if version is None or s.version <= version])
+        chosen = in_use(s for s in history if version is None or s.version <= version)
         if history and (not chosen or chosen[0].first_version > 0):
             raise RuntimeError(f"files of this version of {self.path} have been removed")
         return chosen
@@ -128,13 +102,16 @@ class Table:
 
     def files(self, segments: list[Segment]) -> DataFrame:
         """The segments' data files: ``file_path``, ``size_bytes`` and the partition columns."""
-        listing = self.spark.read.format("binaryFile").option("basePath", self.path)
-        return listing.load(self._paths(segments)).select(
-            F.col("path").alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            *(F.col(name).cast(self.schema[name].dataType) for name in self.partition_by),
+        partitions = fields_of(self.schema, self.partition_by)
+        reader = self.spark.read.format("binaryFile").option("basePath", self.path)
+        return (
+            reader.load(self._paths(segments))
+            .withColumnsRenamed({"path": "file_path", "length": "size_bytes"})
+            .to(schema_of(partitions, file_path=TEXT, size_bytes=LONG))
         )
 
+    # Reading
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or at an earlier version. Later writes do not affect the result."""
         return self._visible(self._resolve(self.segments(version)))
@@ -145,11 +122,20 @@ class Table:
         path = F.col("_metadata.file_path") if segments else F.lit(None).cast("string")
         return self._scan(segments).select(*self.schema.names, path.alias("file_path"))
 
+    def written(self, tag: str) -> DataFrame:
+        """The rows that the write with this tag stored; none if there was no such write.
+
+        A job can go on from these rows instead of computing or caching them, and finds them
+        unchanged when it is run again after a failure.
+        """
+        return self._visible(self._scan(self._tagged(tag)))
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match a row of ``wanted``, which should be cached or stored.
 
         In a keyed table its columns must be key columns. The ranges of its whole numbers are pushed
-        down to the scan, which skips most of a clustered table.
+        down to the scan, which skips the files of a clustered table that lie outside them. If
+        ``wanted`` is measured to be small it is broadcast, and the table is not shuffled.
         """
         segments, names = self.segments(), wanted.columns
         if not segments:
@@ -175,17 +161,26 @@ class Table:
         reader = self.spark.readStream.schema(self._stored_schema)
         if self.partition_by:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(f"{self.path}/{_SEGMENT}=*-APPEND-*").select(*self.schema.names)
+        appends = f"{self.path}/{SEGMENT_COLUMN}=*-{Operation.APPEND}-*"
+        return reader.parquet(appends).select(*self.schema.names)
+
+    # Writing
+
+    def create(self, rows: DataFrame) -> None:
+        """Give a table that does not exist yet its first rows, even if there are none."""
+        # Followers get only appended rows, and only an overwrite can make an empty table.
+        if self.keys or not self.append(rows):
+            self.overwrite(rows)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows to an append-only table."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; merge into it")
-        return self._write(self._conform(rows), "APPEND", tag)
+        return self._write(self._conform(rows), Operation.APPEND, tag)
 
     def overwrite(self, rows: DataFrame, tag: str | None = None) -> int:
         """Make these rows the table's whole content, as a new version."""
-        return self._write(self._conform(rows), "WRITE", tag)
+        return self._write(self._conform(rows), Operation.WRITE, tag)
 
     def merge(self, rows: DataFrame, tag: str | None = None, deleted: Column | None = None) -> int:
         """Upsert one row per key and delete the keys for which ``deleted`` holds, as one change.
@@ -194,25 +189,24 @@ class Table:
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; append to it")
-        return self._write(self._conform(rows, deleted), "MERGE", tag)
+        return self._write(self._conform(rows, deleted), Operation.MERGE, tag)
 
     def delete(self, keys: DataFrame, tag: str | None = None) -> int:
         """Delete these keys, each given once."""
         return self.merge(keys.to(self.schema), tag, deleted=F.lit(True))
 
-    def compact(
-        self, segments: list[Segment], arrange: Callable[[DataFrame], DataFrame], tag: str
-    ) -> None:
+    # Upkeep
+
+    def compact(self, segments: list[Segment], arrange: Transform, tag: str) -> None:
         """Rewrite consecutive segments as one with the same rows, laid out by ``arrange``."""
         if not segments:
             return
         self._check_declared(segments)
         rows = self._resolve(segments)
         if segments[0].first_version == 0 and not self.order:
-            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
+            rows = _without_deletes(rows)
         columns = [*self.schema.names, _DELETED] if self.keys else self.schema.names
-        staged = self._stage(arrange(rows).select(*columns))
-        self._publish(staged, "OPTIMIZE", tag, segments[0].first_version, segments[-1].version)
+        self._publish(self._stage(arrange(rows).select(columns)), Operation.OPTIMIZE, tag, segments)
 
     def expire(self, cutoff: datetime) -> list[str]:
         """Clear the folders that have been out of use since before ``cutoff``.
@@ -222,7 +216,7 @@ class Table:
         """
         history = self.history()
         old = [segment for segment in history if segment.written_at < cutoff]
-        unused = self._paths(sorted(set(old) - set(_cover(old)) - set(_cover(history))))
+        unused = self._paths(sorted(set(old) - set(in_use(old)) - set(in_use(history))))
         foreign = [path for path in unused if path not in _written_here]
         for path in _written_here.intersection(unused):
             Folder(self.spark, path).remove()
@@ -240,7 +234,11 @@ class Table:
 
     @property
     def _stored_schema(self) -> StructType:
-        return schema_of(self.schema, **{_DELETED: BOOLEAN, _SEGMENT: TEXT})
+        return schema_of(self.schema, **{_DELETED: BOOLEAN, SEGMENT_COLUMN: TEXT})
+
+    def _tagged(self, tag: str) -> list[Segment]:
+        spelling = path_safe(tag)
+        return [segment for segment in self.history() if segment.tag == spelling]
 
     def _paths(self, segments: list[Segment]) -> list[str]:
         return [self.folder(segment).path for segment in segments]
@@ -251,9 +249,7 @@ class Table:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         return reader.parquet(*self._paths(segments))
 
-    def _resolve(
-        self, segments: list[Segment], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def _resolve(self, segments: list[Segment], narrow: Transform = lambda rows: rows) -> DataFrame:
         """The net rows of the segments, with a marker row for each deleted key."""
         if not self.keys or len(segments) < 2:
             return narrow(self._scan(segments))
@@ -262,18 +258,16 @@ class Table:
         if self.order:
             changes = changes.unionByName(base.join(changes, list(self.keys), "left_semi"))
         if self.order or len(segments) > 2:
-            changes = latest_per_key(changes, self.keys, [*self.order, _SEGMENT])
+            changes = latest_per_key(changes, self.keys, [*self.order, SEGMENT_COLUMN])
         return untouched.unionByName(changes)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        if self.keys:
-            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
-        return rows.select(*self.schema.names)
+        return (_without_deletes(rows) if self.keys else rows).select(*self.schema.names)
 
     def _conform(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         given = rows.schema
         columns = [
-            F.col(field.name)
+            field.name
             if given[field.name].dataType == field.dataType
             else F.col(field.name).cast(field.dataType)
             for field in self.schema
@@ -287,7 +281,7 @@ class Table:
         if undeclared := sorted(set(stored) - set(self._stored_schema.names)):
             raise ValueError(f"{self.path} has columns that its schema lacks: {undeclared}")
 
-    def _write(self, rows: DataFrame, operation: str, tag: str | None) -> int:
+    def _write(self, rows: DataFrame, operation: Operation, tag: str | None) -> int:
         if self.has_write(tag):
             return 0
         tally = Observation()
@@ -295,14 +289,13 @@ class Table:
         counted = rows.observe(tally, F.count("*").alias("rows"), deletes.alias("deletes"))
         staged = self._stage(counted)
         written = tally.get
-        if operation == "MERGE" and written["deletes"] == written["rows"]:
-            operation = "DELETE"
-        is_void = written["rows"] == 0 and operation != "WRITE"
-        if is_void or (operation == "DELETE" and not self.order and not self.exists()):
+        if operation == Operation.MERGE and written["deletes"] == written["rows"]:
+            operation = Operation.DELETE
+        is_void = written["rows"] == 0 and operation != Operation.WRITE
+        if is_void or (operation == Operation.DELETE and not self.order and not self.exists()):
             staged.remove()
             return 0
-        version = max((segment.version for segment in self.history()), default=-1) + 1
-        self._publish(staged, operation, tag, 0 if operation == "WRITE" else version, version)
+        self._publish(staged, operation, tag or uuid.uuid4().hex)
         return written["rows"]
 
     def _stage(self, rows: DataFrame) -> Folder:
@@ -311,25 +304,21 @@ class Table:
         return staged
 
     def _publish(
-        self, staged: Folder, operation: str, tag: str | None, first_version: int, version: int
+        self, staged: Folder, operation: Operation, tag: str, replaced: Sequence[Segment] = ()
     ) -> None:
-        after_newest = [segment.written_ms + 1 for segment in self.history()[:1]]
-        written_ms = max([time.time_ns() // 1_000_000, *after_newest])
-        tag = _spelled_for_path(tag or uuid.uuid4().hex)
-        segment = Segment(written_ms, version, first_version, operation, tag)
-        staged.rename_to(self.folder(segment))
-        _written_here.add(self.folder(segment).path)
-
-
-def _spelled_for_path(tag: str) -> str:
-    """The tag itself if it is safe in a folder name, otherwise its digest."""
-    return tag if _PLAIN_TAG.fullmatch(tag) else hashlib.sha256(tag.encode()).hexdigest()
-
-
-def _cover(segments: list[Segment]) -> list[Segment]:
-    """Going back from the newest version, the widest segments that join up; oldest first."""
-    chosen: list[Segment] = []
-    for segment in sorted(segments, key=lambda s: (-s.version, s.first_version, -s.written_ms)):
-        if not chosen or segment.version == chosen[-1].first_version - 1:
-            chosen.append(segment)
-    return chosen[::-1]
+        """Make staged files the next version or, in a compaction, stand in for ``replaced``."""
+        history = self.history()
+        if replaced:
+            first_version, version = replaced[0].first_version, replaced[-1].version
+        else:
+            version = max((segment.version for segment in history), default=-1) + 1
+            first_version = 0 if operation == Operation.WRITE else version
+        # Times must rise even if the clock of this machine lags behind that of the last writer.
+        written_ms = max(time.time_ns() // 1_000_000, history[0].written_ms + 1 if history else 0)
+        place = self.folder(Segment(written_ms, version, first_version, operation, path_safe(tag)))
+        staged.rename_to(place)
+        _written_here.add(place.path)
+
+
+def _without_deletes(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_DELETED} IS NOT TRUE")

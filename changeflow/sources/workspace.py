@@ -1,5 +1,6 @@
 """A folder that holds the tables and stream positions of related jobs."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,6 +11,8 @@ from changeflow.runtime.scratch import fresh_folder
 from changeflow.schemas import schema_of
 from changeflow.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -25,7 +28,10 @@ class Workspace:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Workspace":
         """The workspace at ``root`` or, without one, a new one in the cluster's shared folder."""
-        return cls(spark, root or fresh_folder(spark, "run").path)
+        if not root:
+            root = fresh_folder(spark, "run").path
+            logger.info("storing tables in %s", root)
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         """The full path of an entry."""
@@ -50,7 +56,7 @@ class Workspace:
         """The table of this name, which starts with these rows unless it exists already."""
         table = self.table(name, schema_of(rows.schema), keys)
         if not table.exists():
-            (table.overwrite if keys else table.append)(rows)
+            table.create(rows)
         return table
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,11 @@ from changeflow.streaming.job import MicroBatch, StreamJob
 
 
 class BronzeJob(StreamJob):
-    """Merges a stream of change rows into a table, and lists them in ``change_log`` if given."""
+    """Merges a stream of change rows into a table, creating it from the first upserts.
+
+    The job never reads the table, so a batch costs the same however large the table has grown.
+    With a ``change_log``, the applied changes are also appended there for other jobs to follow.
+    """
 
     def __init__(
         self,
@@ -36,9 +40,12 @@ class BronzeJob(StreamJob):
         self.position = position
 
     def process(self, batch: MicroBatch) -> None:
+        if self.change_log is None:
+            apply_batch(self.bronze, batch.rows, self.position, batch.tag)
+            return
         with cached(batch.rows) as changes:
             counts = apply_batch(self.bronze, changes, self.position, batch.tag)
-            if self.change_log and (counts is None or counts.upserts or counts.deletes):
+            if counts is None or counts.upserts or counts.deletes:
                 self.change_log.append(applicable(changes, self.bronze.keys), batch.tag)
 
 

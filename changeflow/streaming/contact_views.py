@@ -19,13 +19,14 @@ from changeflow.operators import contacts
 from changeflow.operators.contacts import EVENT_ORDER, PROPERTY_KEYS, has_type, placeable
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.timeline import Timeline, min_after
+from changeflow.operators.webhooks import EVENT_IDENTITY
 from changeflow.runtime.scratch import cached
-from changeflow.schemas import BOOLEAN, LONG, TEXT, WEBHOOK_DELIVERY, schema_of
+from changeflow.schemas import BOOLEAN, LONG, TEXT, WEBHOOK_DELIVERY, fields_of, schema_of
 from changeflow.sources.workspace import Workspace
-from changeflow.streaming.job import MicroBatch, StreamJob
+from changeflow.streaming.job import MicroBatch, View
 
 
-class EventDeduplicator(StreamJob):
+class EventDeduplicator(View):
     """Passes each event on once, and sets aside the deliveries that have no event id."""
 
     def __init__(self, workspace: Workspace):
@@ -35,11 +36,16 @@ class EventDeduplicator(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as deliveries:
-            self.quarantine.append(deliveries.where(F.isnull("event_id")).hint("rebalance"), batch.tag)
+            unidentified = deliveries.where(F.isnull("event_id"))
+            self.quarantine.append(unidentified.hint("rebalance"), batch.tag)
             self.events.append(new_events(self.events, deliveries), batch.tag)
 
+    def report(self) -> DataFrame:
+        """Each event so far, without the details of its delivery."""
+        return self.events.read().select(*EVENT_IDENTITY)
+
 
-class ContactProperties(StreamJob):
+class ContactProperties(View):
     """The latest value of every contact property that has outlived its contact's last deletion."""
 
     def __init__(self, workspace: Workspace):
@@ -72,19 +78,25 @@ class ContactProperties(StreamJob):
         with cached(latest):
             self.deletions.merge(contacts.deletion_times(latest), batch.tag)
             touched = latest.select("object_id")
-            contenders = contacts.property_changes(latest).unionByName(self.properties.lookup(touched))
+            held = self.properties.lookup(touched)
+            contenders = contacts.property_changes(latest).unionByName(held)
             winners = greatest_per_group(contenders, PROPERTY_KEYS, EVENT_ORDER).join(
                 self.deletions.lookup(touched), "object_id", "left"
             )
             wiped = ~contacts.outlives_deletion(F.col("occurred_at"))
             self.properties.merge(winners, batch.tag, deleted=wiped)
 
+    def report(self) -> DataFrame:
+        """One row per contact and property."""
+        return self.properties.read()
+
 
-class EditSessions(StreamJob):
+class EditSessions(View):
     """Each contact's events, grouped into sessions that end after ``max_gap`` of quiet.
 
     New events are joined up with the stored sessions, not with the events behind them, so a
-    session that never ends costs no more to extend than any other.
+    session that never ends costs no more to extend than any other. A session keeps the names of
+    the properties edited in it, which are at most the fields that a contact has.
     """
 
     _EDIT = ("object_id", "occurred_at", "event_id")
@@ -101,7 +113,7 @@ class EditSessions(StreamJob):
             ),
             ["object_id", "first_occurred_at"],
         )
-        self.counted = workspace.table("counted_edits", schema_of(**dict.fromkeys(self._EDIT, LONG)))
+        self.counted = workspace.table("counted_edits", fields_of(WEBHOOK_DELIVERY, self._EDIT))
         checkpoint = workspace.checkpoint("edit_sessions")
         super().__init__("sessions", checkpoint, self.sessions, self.counted)
         self.gap_ms = milliseconds(max_gap)
@@ -143,7 +155,9 @@ class EditSessions(StreamJob):
 
         Even the busiest contact has at most two rows per slot here.
         """
-        first, last, is_stored = F.col("first_occurred_at"), F.col("last_occurred_at"), F.isnull("slot")
+        first, last = F.col("first_occurred_at"), F.col("last_occurred_at")
+        is_stored = F.isnull("slot")
+        names = F.array_distinct(F.flatten(F.collect_set("property_names")))
         in_order = Window.partitionBy("object_id").orderBy(first)
         reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = (F.try_subtract(first, reach) <= self.gap_ms).eqNullSafe(True)
@@ -155,7 +169,7 @@ class EditSessions(StreamJob):
             .agg(
                 F.max(last).alias("last_occurred_at"),
                 F.sum("event_count").alias("event_count"),
-                F.array_distinct(F.flatten(F.collect_set("property_names"))).alias("property_names"),
+                names.alias("property_names"),
                 F.collect_set(F.when(is_stored, first).otherwise(F.col("start"))).alias("starts"),
                 F.bool_and(is_stored).alias("unchanged"),
             )
@@ -167,7 +181,7 @@ class EditSessions(StreamJob):
         )
 
 
-class CreationFollowups(StreamJob):
+class CreationFollowups(View):
     """Each contact creation, with the first email address set ``within`` a time after it."""
 
     def __init__(self, workspace: Workspace, within: timedelta = timedelta(hours=1)):
@@ -209,6 +223,10 @@ class CreationFollowups(StreamJob):
             self.followups.merge(affected, batch.tag)
             self.moments.append(arrived.hint("rebalance"), batch.tag)
 
+    def report(self) -> DataFrame:
+        """Every creation so far, with or without an address."""
+        return self.followups.read()
+
     def _pair(self, moments: DataFrame) -> DataFrame:
         """Give each creation the next email of its contact, if that came soon enough."""
         time = F.col("occurred_at")

@@ -1,28 +1,22 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.jobs.maintenance import tidy
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import short_lived
+from changeflow.runtime.settings import overridden
+from changeflow.sources.segments import Operation
 from changeflow.sources.tables import Table
 
 DEFAULT_TRIGGER = "10 seconds"
 
-# Keep stream state off the heap, unless the session has chosen a state store itself.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -45,10 +39,13 @@ class StreamJob(ABC):
     """A stream that writes each micro-batch to stored tables, exactly once.
 
     Every write carries the batch's tag, so a replay skips the writes that were done. A job with
-    several tables writes the state that it computes from last, so that a replay sees the same.
+    several tables must compute the same for the remaining writes: it either writes the state that
+    it computes from last, or goes on from the rows that an earlier write stored.
     """
 
     output_mode = "append"
+    # Spark settings in which this stream differs from its session.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, name: str, checkpoint: str, *tables: Table):
         self.name = name
@@ -86,7 +83,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": trigger} if trigger else {"availableNow": True}))
         )
-        with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+        # A query keeps a copy of the settings that it was started with.
+        with overridden(stream.sparkSession, self.settings):
             return writer.start()
 
     def drain(self, stream: DataFrame, observer: Observer = nullcontext) -> None:
@@ -96,8 +94,8 @@ class StreamJob(ABC):
     def following(self, source: Table) -> DataFrame:
         """Stream an append-only table, making sure that a new follower can still get all of it."""
         history = source.history()
-        appended = {segment.version for segment in history if segment.operation == "APPEND"}
-        versions = 1 + max((segment.version for segment in history), default=-1)
+        appended = {write.version for write in history if write.operation == Operation.APPEND}
+        versions = 1 + max((write.version for write in history), default=-1)
         if self._is_new() and len(appended) < versions:
             raise ValueError(f"{source.path} was rewritten and cannot be followed from its start")
         return source.follow()
@@ -114,6 +112,14 @@ class StreamJob(ABC):
                 )
 
 
+class View(StreamJob):
+    """A stream that keeps the answer to one question up to date."""
+
+    @abstractmethod
+    def report(self) -> DataFrame:
+        """The answer as of the last micro-batch."""
+
+
 class AppendJob(StreamJob):
     """Appends a stream to a table."""
 
@@ -123,16 +129,3 @@ class AppendJob(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         self.table.append(batch.rows, batch.tag)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's settings as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,42 +1,50 @@
 """Views of the orders that follow the change log.
 
-An order's change of highest ``seq`` decides, whenever it arrives. Each micro-batch is first
-reduced to one change per order and then meets the stored state of those orders only.
+Each micro-batch meets the stored state of the orders that it changes, and of no others.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from changeflow import orders
-from changeflow.functions.numbers import finite, or_zero
-from changeflow.functions.times import elapsed
+from changeflow.functions.numbers import finite, or_zero, total
+from changeflow.functions.times import elapsed, microseconds
 from changeflow.operators.changes import LOG_POSITION, is_upsert, keyed_changes, net_changes
+from changeflow.operators.history import extend_history
 from changeflow.operators.keyed import greatest_per_group
-from changeflow.runtime.scratch import cached
-from changeflow.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, schema_of
+from changeflow.runtime.parallel import in_parallel
+from changeflow.runtime.scratch import materialize
+from changeflow.schemas import BOOLEAN, DOUBLE, LONG, ORDER_VERSION, TEXT, TIME, schema_of
 from changeflow.sources.workspace import Workspace
-from changeflow.streaming.job import MicroBatch, StreamJob
+from changeflow.streaming.job import MicroBatch, View
 
 # Amounts are added as decimals, so that taking one back leaves no rounding error behind. The rare
 # amount that is too large for that is added as a double.
+_EXACT_AMOUNT = DecimalType(25, 12)
 _SUMS = schema_of(order_count=LONG, exact_amount=DecimalType(38, 12), huge_amount=DOUBLE)
 
 
-class StatusTotals(StreamJob):
-    """Order counts and amounts per status. A change takes back what its order added before."""
+class StatusTotals(View):
+    """Order counts and amounts per status. A change takes back what its order added before.
+
+    An order's change of highest ``seq`` decides, whenever it arrives.
+    """
 
     # An order without an id can never change again; it goes by the seq of its only change.
     _SUBJECT = ("number", "has_id")
 
     def __init__(self, workspace: Workspace):
         self.totals = workspace.table("status_totals", schema_of(schema_of(status=TEXT), _SUMS))
+        # What each order adds to the totals. The status is null once the order is deleted.
         self.contributions = workspace.table(
             "status_contributions",
-            schema_of(self.totals.schema, number=LONG, has_id=BOOLEAN, seq=LONG),
+            schema_of(number=LONG, has_id=BOOLEAN, seq=LONG, status=TEXT, amount=DOUBLE),
             self._SUBJECT,
+            order=LOG_POSITION,
         )
         checkpoint = workspace.checkpoint("status_totals")
         super().__init__("totals", checkpoint, self.totals, self.contributions)
@@ -45,35 +53,27 @@ class StatusTotals(StreamJob):
         """Start from the rows of a raw table. Later calls do nothing."""
         if self.totals.exists():
             return
-        rows = raw_orders.select(F.col("id").alias("number"), *_contribution(F.lit(True)))
-        per_order = _summed(rows, "number", "status")
-        self.contributions.overwrite(per_order.withColumns({"has_id": F.lit(True), "seq": F.lit(None)}))
-        self.totals.overwrite(_summed(self.contributions.read(), "status"))
+        rows = raw_orders.withColumn("seq", F.lit(None).cast("bigint"))
+        self.contributions.overwrite(_contributions(rows, orders.status_group()))
+        self.totals.overwrite(_sums(self.contributions.read(), sign=1))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("id", "seq", "op", "status", "amount")
 
     def process(self, batch: MicroBatch) -> None:
-        offers = net_changes(batch.rows, orders.KEYS, LOG_POSITION).select(
-            F.coalesce("id", "seq").alias("number"),
-            F.isnotnull("id").alias("has_id"),
-            "seq",
-            *_contribution(is_upsert()),
+        net = net_changes(batch.rows, orders.KEYS, LOG_POSITION)
+        offered = materialize(_contributions(net, F.when(is_upsert(), orders.status_group())))
+        before = self.contributions.lookup(offered.select(*self._SUBJECT))
+        after = greatest_per_group(offered.unionByName(before), self._SUBJECT, LOG_POSITION)
+        totals = (
+            self.totals.read()
+            .unionByName(_sums(after, sign=1))
+            .unionByName(_sums(before, sign=-1))
+            .groupBy("status")
+            .agg(*(total(name).alias(name) for name in _SUMS.names))
         )
-        sign, seq = F.col("sign"), F.col("seq")
-        # An order has one offer here, and at most one stored row per status.
-        same_order = Window.partitionBy(*self._SUBJECT)
-        offered, stored = (F.max(F.when(sign == side, seq)).over(same_order) for side in (1, -1))
-        with cached(offers):
-            held = self.contributions.lookup(offers.select(*self._SUBJECT))
-            moves = (
-                offers.withColumn("sign", F.lit(1))
-                .unionByName(held.withColumn("sign", F.lit(-1)))
-                .withColumn("accepted", stored.isNull() | (offered > stored))
-                .where("accepted")
-            )
-            with cached(moves):
-                steps = moves.select("status", *map(_signed, _SUMS.names))
-                totals = _summed(self.totals.read().unionByName(steps), "status")
-                self.totals.overwrite(totals.where(F.col("order_count") > 0), batch.tag)
-                self.contributions.merge(moves.where(sign > 0).hint("rebalance"), batch.tag)
+        self.totals.overwrite(totals.where(F.col("order_count") > 0), batch.tag)
+        self.contributions.merge(offered, batch.tag)
 
     def report(self) -> DataFrame:
         """The current totals."""
@@ -81,8 +81,11 @@ class StatusTotals(StreamJob):
         return self.totals.read().select("status", "order_count", amount.alias("total_amount"))
 
 
-class StuckOrders(StreamJob):
-    """The open orders that have had no change for ``max_idle``, by the log's own clock."""
+class StuckOrders(View):
+    """The open orders that have had no change for ``max_idle``, by the log's own clock.
+
+    An order's change of highest ``seq`` decides, whenever it arrives.
+    """
 
     def __init__(self, workspace: Workspace, max_idle: timedelta = timedelta(hours=72)):
         # The status is null once an order is no longer open.
@@ -99,20 +102,21 @@ class StuckOrders(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         is_open = is_upsert() & F.col("status").isin(*orders.OPEN_STATUSES)
-        with cached(batch.rows) as rows:
-            newest = rows.agg(F.max(F.unix_micros("captured_at"))).first()[0]
-            if newest is None:
-                return
-            changes = keyed_changes(rows, orders.KEYS)
-            latest = greatest_per_group(changes, orders.KEYS, LOG_POSITION).select(
-                "id",
-                F.col("seq").alias("last_seq"),
-                F.when(is_open, F.col("status")).alias("status"),
-                F.col("captured_at").alias("last_changed_at"),
-            )
-            with cached(latest):
-                self.last_changes.merge(latest.hint("rebalance"), batch.tag)
-                self._advance(self.last_changes.lookup(latest.select("id")), newest, batch.tag)
+        changes = keyed_changes(batch.rows, orders.KEYS)
+        latest = greatest_per_group(changes, orders.KEYS, LOG_POSITION).select(
+            "id",
+            F.col("seq").alias("last_seq"),
+            F.when(is_open, F.col("status")).alias("status"),
+            F.col("captured_at").alias("last_changed_at"),
+        )
+        (newest,), _ = in_parallel(
+            self.clock.spark,
+            batch.rows.agg(F.max(F.unix_micros("captured_at"))).first,
+            partial(self.last_changes.merge, latest, batch.tag),
+        )
+        if newest is not None:
+            changed_ids = self.last_changes.written(batch.tag).select("id")
+            self._advance(self.last_changes.lookup(changed_ids), newest, batch.tag)
 
     def report(self) -> DataFrame:
         """The current list, with each order's ``idle_hours``."""
@@ -120,42 +124,72 @@ class StuckOrders(StreamJob):
         idle_hours = elapsed(F.col("last_changed_at"), now, timedelta(hours=1))
         return self.stuck.read().withColumn("idle_hours", idle_hours)
 
-    def _advance(self, touched: DataFrame, newest: int, tag: str) -> None:
+    def _advance(self, changed: DataFrame, newest: int, tag: str) -> None:
         """Review the orders that just changed and those that the moving deadline has passed."""
         before = self._clock()
         now = newest if before is None else max(before, newest)
-        reviewed = touched
+        reviewed = changed
         if before is not None and now > before:
             overtaken = self._is_stuck(now) & (F.col("last_changed_at") >= self._deadline(before))
-            reviewed = touched.unionByName(self.last_changes.read().where(overtaken)).distinct()
-        self.stuck.merge(reviewed, tag, deleted=~self._is_stuck(now))
+            reviewed = changed.unionByName(self.last_changes.read().where(overtaken)).distinct()
+        released = reviewed.where(~self._is_stuck(now)).join(self.stuck.read(), "id", "left_semi")
+        revised = reviewed.where(self._is_stuck(now)).unionByName(released)
+        self.stuck.merge(revised, tag, deleted=~self._is_stuck(now))
         self.clock.overwrite(self.clock.row(now), tag)
 
     def _clock(self) -> int | None:
         return self.clock.read().first()[0] if self.clock.exists() else None
 
     def _deadline(self, clock: int) -> Column:
-        return F.timestamp_micros(F.lit(clock - self.max_idle // timedelta(microseconds=1)))
+        return F.timestamp_micros(F.lit(clock - microseconds(self.max_idle)))
 
     def _is_stuck(self, clock: int) -> Column:
         return F.isnotnull("status") & (F.col("last_changed_at") < self._deadline(clock))
 
 
-def _contribution(counts: Column) -> list[Column]:
-    """What a row adds to the totals of its status; nothing unless it ``counts``."""
-    amount = F.when(counts, finite(F.col("amount")))
-    exact = amount.try_cast(DecimalType(25, 12))
-    return [
-        orders.status_group().alias("status"),
-        counts.cast("bigint").alias("order_count"),
-        or_zero(exact).alias("exact_amount"),
-        or_zero(F.when(exact.isNull(), amount)).alias("huge_amount"),
-    ]
+class OrderHistory(View):
+    """Every version of each order with the interval in which it held, extended batch by batch.
 
+    The log must arrive in the order of ``seq``, and the copies of a row must arrive together.
+    """
 
-def _signed(name: str) -> Column:
-    return F.when(F.col("sign") > 0, F.col(name)).otherwise(-F.col(name)).alias(name)
+    def __init__(self, workspace: Workspace):
+        self.versions = workspace.table("order_versions", ORDER_VERSION, ["id", "version_no"])
+        super().__init__("history", workspace.checkpoint("order_history"), self.versions)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return keyed_changes(stream, orders.KEYS).drop("batch_id", "updated_at")
 
+    def process(self, batch: MicroBatch) -> None:
+        changes = materialize(batch.rows)
+        known = self.versions.lookup(changes.select("id").distinct())
+        self.versions.merge(extend_history(known, changes, orders.KEYS, orders.VALUES), batch.tag)
 
-def _summed(rows: DataFrame, *group: str) -> DataFrame:
-    return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in _SUMS.names))
+    def report(self) -> DataFrame:
+        """All versions so far."""
+        return self.versions.read()
+
+
+def _contributions(rows: DataFrame, status: Column) -> DataFrame:
+    return rows.select(
+        F.coalesce("id", "seq").alias("number"),
+        F.isnotnull("id").alias("has_id"),
+        "seq",
+        status.alias("status"),
+        or_zero(finite(F.col("amount"))).alias("amount"),
+    )
+
+
+def _sums(contributions: DataFrame, sign: int) -> DataFrame:
+    """What these contributions add to each status or, with a ``sign`` of -1, take from it."""
+    amount = sign * F.col("amount")
+    fits = F.abs(amount) < 10.0 ** (_EXACT_AMOUNT.precision - _EXACT_AMOUNT.scale)
+    return (
+        contributions.where(F.isnotnull("status"))
+        .groupBy("status")
+        .agg(
+            (sign * F.count("*")).alias("order_count"),
+            total(F.when(fits, amount).cast(_EXACT_AMOUNT)).alias("exact_amount"),
+            total(F.when(~fits, amount)).alias("huge_amount"),
+        )
+    )

@@ -9,7 +9,6 @@ from changeflow import orders
 from changeflow.jobs.silver import load_batches
 from changeflow.operators.changes import LOG_POSITION, is_upsert
 from changeflow.operators.quality import Cleanser, newest_versions
-from changeflow.runtime.scratch import cached
 from changeflow.sources.tables import Table
 from changeflow.streaming.job import MicroBatch, StreamJob
 
@@ -22,6 +21,7 @@ class SilverJob(StreamJob):
     Batches are told by the rows' ``batch_id``, and must arrive whole and in rising order. The
     result is then the same however many of them a trigger picks up. Without that column, each
     micro-batch is a batch. ``reduce`` chooses among a key's rows within a batch.
+    Without ``propagate_deletes``, Silver keeps the rows that the source has deleted.
     """
 
     def __init__(
@@ -45,11 +45,11 @@ class SilverJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         changes = stream if self.propagate_deletes else stream.where(is_upsert())
         # On a stream this is the micro-batch's recorded time, which a replay gets again.
-        return self.cleanser.standardize(changes).withColumn("ingested_at", F.current_timestamp())
+        return changes.withColumn("ingested_at", F.current_timestamp())
 
     def process(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as changes:
-            if "batch_id" not in changes.columns:
-                changes = changes.withColumn("batch_id", F.lit(batch.number))
-            judged = self.reduce(changes, self.cleanser, self.position)
-            load_batches(self.silver, self.rejected, judged, self.position, batch.tag)
+        changes = batch.rows
+        if "batch_id" not in changes.columns:
+            changes = changes.withColumn("batch_id", F.lit(batch.number))
+        judged = self.reduce(changes, self.cleanser, self.position)
+        load_batches(self.silver, self.rejected, judged, self.position, batch.tag)

@@ -1,16 +1,16 @@
 """Streams that watch the change feed itself: its volume, its quality and its lateness.
 
-They count a late row in the period it belongs to, however late it is, so they set no watermark
-unless asked to.
+They count a late row in the period it belongs to, however late it is, so they set no watermark.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow import orders
-from changeflow.functions.times import milliseconds
+from changeflow.functions.times import microseconds
 from changeflow.operators.changes import (
     CREATE,
     DELETE,
@@ -22,17 +22,21 @@ from changeflow.operators.changes import (
 )
 from changeflow.operators.envelope import open_envelopes
 from changeflow.operators.quality import Cleanser
-from changeflow.runtime.scratch import cached
-from changeflow.runtime.sizes import Sized
+from changeflow.operators.skew import join_per_key
+from changeflow.runtime.parallel import in_parallel
+from changeflow.runtime.scratch import store
+from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 from changeflow.schemas import BOOLEAN, DOUBLE, LONG, ORDER_CHANGE, TIME, schema_of
 from changeflow.sources.workspace import Workspace
-from changeflow.streaming.job import MicroBatch, StreamJob
+from changeflow.streaming.job import MicroBatch, View
 
 
-class ChangeRate(StreamJob):
-    """Hourly counts of change messages by kind. Its state is one row per hour."""
+class ChangeRate(View):
+    """Hourly counts of change messages by kind. Its stream state is one row per hour."""
 
     output_mode = "update"
+    # Each partition of the state writes files on every trigger, and these few rows need few.
+    settings = {SHUFFLE_PARTITIONS.key: "2"}
     _COUNTED_OPS = {
         "creates": CREATE,
         "updates": UPDATE,
@@ -60,21 +64,25 @@ class ChangeRate(StreamJob):
         )
 
     def process(self, batch: MicroBatch) -> None:
-        # Spark commits the state only if the batch is computed, even where a replay skips the write.
-        with cached(batch.rows) as hours:
-            if hours.count():
-                self.hours.merge(hours.hint("rebalance"), batch.tag)
+        if self.hours.has_write(batch.tag):
+            # A replay has nothing to write, but Spark commits state only for a computed batch.
+            batch.rows.count()
+        else:
+            self.hours.merge(batch.rows, batch.tag)
+
+    def report(self) -> DataFrame:
+        """The counts of every hour that had a message."""
+        return self.hours.read()
 
 
-class RejectAlerts(StreamJob):
+class RejectAlerts(View):
     """The share of invalid upserts in sliding periods, with an alert where it is too high.
 
-    Stream state remembers each log row so that a repeat counts once. ``forget_after`` bounds that
-    state with a watermark, at the price of dropping rows that come later still.
+    So that a repeated log row counts once, each row's verdict is kept in a table. Unlike stream
+    state, that needs no watermark to stay cheap: a batch looks up its own range of ``seq``, and
+    the scan skips all older files.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         workspace: Workspace,
@@ -83,60 +91,58 @@ class RejectAlerts(StreamJob):
         min_checked: int = 20,
         max_invalid_share: float = 0.25,
         cleanser: Cleanser = orders.CLEANSER,
-        forget_after: timedelta | None = None,
     ):
+        self.verdicts = workspace.table(
+            "checked_changes", schema_of(seq=LONG, captured_at=TIME, is_invalid=BOOLEAN)
+        )
         columns = schema_of(
             window_start=TIME, checked=LONG, invalid=LONG, invalid_share=DOUBLE, alert=BOOLEAN
         )
         self.periods = workspace.table("reject_alerts", columns, ["window_start"])
-        super().__init__("alerts", workspace.checkpoint("reject_alerts"), self.periods)
+        checkpoint = workspace.checkpoint("reject_alerts")
+        super().__init__("alerts", checkpoint, self.verdicts, self.periods)
         self.period = period
         self.slide = slide
         self.min_checked = min_checked
         self.max_invalid_share = max_invalid_share
         self.cleanser = cleanser
-        self.forget_after = forget_after
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        verdicts = self.cleanser.standardize(stream.where(is_upsert())).select(
-            "seq",
-            "captured_at",
-            self.cleanser.reject_reason().isNotNull().alias("is_invalid"),
-            F.current_timestamp().alias("batch_time"),
-        )
-        if self.forget_after is not None:
-            verdicts = verdicts.withWatermark("captured_at", _interval(self.forget_after))
-        # Unlike dropDuplicates, an aggregation folds a flood of copies before the shuffle.
-        # A row is new as long as it has been seen in one micro-batch only.
-        return verdicts.groupBy("seq", "captured_at", "is_invalid").agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        )
+        is_invalid = F.isnotnull(self.cleanser.reject_reason())
+        upserts = self.cleanser.standardize(stream.where(is_upsert()))
+        return upserts.select("seq", "captured_at", is_invalid.alias("is_invalid"))
 
     def process(self, batch: MicroBatch) -> None:
+        counted_before = self.verdicts.lookup(batch.rows.select("seq"))
+        self.verdicts.append(batch.rows.distinct().join(counted_before, "seq", "anti"), batch.tag)
+
         window = F.window("captured_at", _interval(self.period), _interval(self.slide))
         additions = (
-            batch.rows.where("is_new")
+            self.verdicts.written(batch.tag)
             .groupBy(window["start"].alias("window_start"))
             .agg(F.count("*").alias("checked"), F.count_if("is_invalid").alias("invalid"))
         )
+        so_far = self.periods.lookup(additions.select("window_start")).select(*additions.columns)
         checked, invalid = F.sum("checked"), F.sum("invalid")
         alert = (checked >= self.min_checked) & (invalid > self.max_invalid_share * checked)
-        with cached(additions):
-            so_far = self.periods.lookup(additions.select("window_start"))
-            updated = (
-                additions.unionByName(so_far.select(*additions.columns))
-                .groupBy("window_start")
-                .agg(
-                    checked.alias("checked"),
-                    invalid.alias("invalid"),
-                    (invalid / checked).alias("invalid_share"),
-                    alert.alias("alert"),
-                )
+        updated = (
+            additions.unionByName(so_far)
+            .groupBy("window_start")
+            .agg(
+                checked.alias("checked"),
+                invalid.alias("invalid"),
+                (invalid / checked).alias("invalid_share"),
+                alert.alias("alert"),
             )
-            self.periods.merge(updated, batch.tag)
+        )
+        self.periods.merge(updated, batch.tag)
+
+    def report(self) -> DataFrame:
+        """Every period that had an upsert."""
+        return self.periods.read()
 
 
-class LateQuarantine(StreamJob):
+class LateQuarantine(View):
     """Diverts the log rows that lie too far behind all earlier batches to a table of their own.
 
     A watermark would drop such rows unseen, and would move with the triggers instead of with
@@ -162,22 +168,31 @@ class LateQuarantine(StreamJob):
         self.allowed_lateness = allowed_lateness
 
     def process(self, batch: MicroBatch) -> None:
+        cutoffs = store(self._cutoffs(batch.rows))
         is_late = (F.col("captured_at") < F.col("cutoff")).eqNullSafe(True)
-        with cached(batch.rows.distinct()) as rows, cached(self._cutoffs(rows)) as cutoffs:
-            judged = rows.join(Sized.of(cutoffs).for_join(), "batch_id")
-            self.on_time.append(judged.where(~is_late).hint("rebalance"), batch.tag)
-            self.late.append(judged.where(is_late).hint("rebalance"), batch.tag)
-            entries = judged.groupBy("batch_id", "cutoff").agg(
+        judged = join_per_key(batch.rows, cutoffs, ["batch_id"])
+        in_parallel(
+            self.ledger.spark,
+            partial(self.on_time.append, judged.where(~is_late).distinct(), batch.tag),
+            partial(self.late.append, judged.where(is_late).distinct(), batch.tag),
+        )
+        stored = self.on_time.written(batch.tag).unionByName(self.late.written(batch.tag))
+        entries = (
+            join_per_key(stored, cutoffs, ["batch_id"])
+            .groupBy("batch_id", "cutoff")
+            .agg(
                 F.count_if(~is_late).alias("on_time_rows"),
                 F.count_if(is_late).alias("late_rows"),
                 F.min(F.when(is_late, F.col("captured_at"))).alias("oldest_late"),
                 F.max("captured_at").alias("newest"),
             )
-            self.ledger.append(entries, batch.tag)
+        )
+        self.ledger.append(entries, batch.tag)
 
     def report(self) -> DataFrame:
         """Each batch's cutoff, and how many of its rows met it."""
-        return self.ledger.read().groupBy("batch_id").agg(
+        entries = self.ledger.read()
+        return entries.groupBy("batch_id").agg(
             F.max("cutoff").alias("cutoff"),
             F.sum("on_time_rows").alias("on_time_rows"),
             F.sum("late_rows").alias("late_rows"),
@@ -185,17 +200,20 @@ class LateQuarantine(StreamJob):
         )
 
     def _cutoffs(self, rows: DataFrame) -> DataFrame:
-        arriving = rows.select("batch_id", F.col("captured_at").alias("newest"), F.lit(True).alias("due"))
-        past = self.ledger.read().select("batch_id", "newest", F.lit(False).alias("due"))
-        batches = arriving.unionByName(past).groupBy("batch_id").agg(
-            F.max("newest").alias("newest"), F.max("due").alias("due")
+        """The ``cutoff`` for each ``batch_id`` among the rows."""
+        arriving = rows.selectExpr("batch_id", "captured_at AS newest", "true AS due")
+        past = self.ledger.read().selectExpr("batch_id", "newest", "false AS due")
+        batches = (
+            arriving.unionByName(past)
+            .groupBy("batch_id")
+            .agg(F.max("newest").alias("newest"), F.bool_or("due").alias("due"))
         )
         # This window runs over one row per batch.
         earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         progress = F.unix_micros(F.max("newest").over(earlier))
-        cutoff = F.timestamp_micros(progress - self.allowed_lateness // timedelta(microseconds=1))
+        cutoff = F.timestamp_micros(progress - microseconds(self.allowed_lateness))
         return batches.withColumn("cutoff", cutoff).where("due").select("batch_id", "cutoff")
 
 
 def _interval(duration: timedelta) -> str:
-    return f"{milliseconds(duration)} milliseconds"
+    return f"{microseconds(duration)} microseconds"

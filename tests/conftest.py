@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from changeflow.runtime.settings import MIN_SLICE_ROWS
+from changeflow.runtime.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, overridden
 from changeflow.sources.workspace import Workspace
 from tests.odd_tables import OddTables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -55,5 +54,5 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.fixture
 def small_slices(spark):
     """Treat keys as hot even in tiny inputs, so that slicing and salting take place."""
-    with settings(spark, {MIN_SLICE_ROWS.key: "1"}):
+    with overridden(spark, {MIN_SLICE_ROWS.key: "1", MAX_BROADCAST_BYTES.key: "0"}):
         yield

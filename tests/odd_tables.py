@@ -19,6 +19,7 @@ from changeflow.sources.datasets import SCHEMAS
 from tests.support import arrow_table, at, message
 
 NAMES = [None, "", "  ", "Ada Lo", " Ada Lo ", "ada lo", "Ada Lo\t", " Bo", "Zoë É", "😀", "ﬁ"]
+NAMES += ["Zoe\u0308  E\u0301"]
 FINITE_AMOUNTS = [None, 0.0, -0.0, -5.5, 0.01, 19.99, 19.99, 250.0, 250.0]
 AMOUNTS = [*FINITE_AMOUNTS, float("nan"), float("inf"), float("-inf")]
 STATUSES = [*orders.STATUSES * 3, None, "", " NEW ", "new", "\tpending ", "OTHER", "ＮＥＷ"]
@@ -67,7 +68,8 @@ class OddTables(random.Random):
         """Write all tables, or just their schemas."""
         tables = {name: arrow_table(SCHEMAS[name], getattr(self, name)()) for name in SCHEMAS}
         tables["lineitem"] = pa.table(list(zip(*self.lineitem())), schema=LINE_ITEM)
-        tables["orders"] = pa.table([range(25), [self.day() for _ in range(25)]], schema=PLACED_ORDER)
+        order_days = [self.day() for _ in range(25)]
+        tables["orders"] = pa.table([range(25), order_days], schema=PLACED_ORDER)
         for name, table in tables.items():
             pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")
         return folder
@@ -108,7 +110,8 @@ class OddTables(random.Random):
 
         def loosen(value):
             wrong = self.choice([True, 1.5, 2**63, "x-1", [1], {"a": 1}])
-            return self.choices([value, None if value is None else str(value), wrong], [24, 3, 1])[0]
+            quoted = None if value is None else str(value)
+            return self.choices([value, quoted, wrong], [24, 3, 1])[0]
 
         return {name: loosen(value) for name, value in fields.items() if self.random() < 0.95}
 
@@ -127,7 +130,11 @@ class OddTables(random.Random):
             fields = {"op": op, "ts_ms": self.choices(times, [9, 1, 1, 1])[0]}
             return {"before": self.image(), "after": self.image()} | fields
 
-        return self.topic(self.with_repeats([self.body({"payload": payload()}) for _ in range(700)]))
+        bodies = [self.body({"payload": payload()}) for _ in range(700)]
+        bodies += [self.body(payload()) for _ in range(60)]
+        records = self.topic(self.with_repeats(bodies))
+        keys = (self.body({"id": self.key()}) for _ in records)
+        return [r | {"msg_key": key and key.encode()} for r, key in zip(records, keys)]
 
     def order_change_log(self) -> list:
         rows = [
@@ -136,7 +143,8 @@ class OddTables(random.Random):
             for seq in self.sample(range(-50, 9000), 1500)
         ]
         resubmitted = [
-            (9000 + n, 3, "c", 1000 + n, "Ada Lo", 19.99, "NEW", None, self.time()) for n in range(150)
+            (9000 + n, 3, "c", 1000 + n, "Ada Lo", 19.99, "NEW", None, self.time())
+            for n in range(150)
         ]
         idle_batch = [(9999, 5, "t", 1, None, None, None, None, at(days=28))]
         return self.with_repeats(rows + resubmitted + idle_batch)
@@ -169,7 +177,8 @@ class OddTables(random.Random):
     def events(self, count: int) -> list[tuple]:
         """The first events are the same on every call, as retries would be."""
         draw = OddTables(0)
-        kinds = [*["contact.propertyChange"] * 16, *["contact.creation"] * 4, "contact.deletion", None]
+        kinds = [*["contact.propertyChange"] * 16, *["contact.creation"] * 4]
+        kinds += ["contact.deletion", None]
 
         def one() -> tuple:
             name = draw.choice([*PROPERTY_VALUES, "email", "email", "firstname", "lastname"])
@@ -178,7 +187,8 @@ class OddTables(random.Random):
             return (
                 *(draw.key(300), 5, draw.choice([1, 1, 1, 2, None]), draw.choice([9, None])),
                 *(draw.choices([time, None], [20, 1])[0], draw.choice(kinds)),
-                *(self.choice([0, 1, None]), draw.key(50), name, draw.choice(PROPERTY_VALUES[name])),
+                *(self.choice([0, 1, None]), draw.key(50)),
+                *(name, draw.choice(PROPERTY_VALUES[name])),
                 *("FORM", draw.choice(["user:1", None])),
             )
 
@@ -196,8 +206,9 @@ class OddTables(random.Random):
         return self.topic([self.body(content) for content in contents])
 
     def table_commits(self) -> list:
+        operations = ["WRITE", "MERGE", "MERGE", "DELETE", "merge"]
         return [
-            (table, version, self.time(), self.choice(["WRITE", "MERGE", "MERGE", "DELETE", "merge"]))
+            (table, version, self.time(), self.choice(operations))
             + tuple(self.choice([None, 0, 0, 3, 40, 1001]) for _ in range(5))
             for table, commits in (("bronze_orders", 250), ("silver_orders", 2), ("Other", 40))
             for version in self.sample(range(300), commits)

@@ -3,7 +3,6 @@
 import importlib
 import json
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -25,22 +24,6 @@ SQL_CHECKS = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def at(**offset) -> datetime:
     """A time this long after ``START``."""
     return START + timedelta(**offset)
@@ -119,14 +102,14 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     values = [map(_in_utc, table[name].to_pylist()) for name in columns or table.column_names]
     return sorted(zip(*values), key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Compare columns and rows, in any order of rows. Doubles may differ by summation order."""
-    actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
@@ -139,6 +122,14 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    if isinstance(result, pa.Table):
+        return result
+    # Arrow refuses a null struct whose fields are declared not to be null.
+    nullable = [result[field.name].cast(field.dataType) for field in result.schema.toNullable()]
+    return result.select(nullable).toArrow()
+
+
 def _in_utc(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 
 from changeflow import cli, orders
+from changeflow.cli import common
 from changeflow.plans.catalog import QUERIES
 from changeflow.streaming.flows import WebhookFlow
 from tests.support import SQL_CHECKS, assert_same_rows, run_sql
@@ -15,7 +16,7 @@ from tests.support import SQL_CHECKS, assert_same_rows, run_sql
 
 @pytest.fixture
 def run(spark, workspace, monkeypatch):
-    monkeypatch.setattr(cli, "open_session", lambda name: spark)
+    monkeypatch.setattr(common, "open_session", lambda name: spark)
     return lambda *words: cli.main([*map(str, words), "--workspace", workspace.root])
 
 
@@ -68,8 +69,8 @@ def test_both_streams_run_until_one_is_stopped(spark, run, folder, workspace):
 
 
 def test_silver_reads_a_change_log_into_a_chosen_place(run, folder, workspace, tmp_path):
-    place = str(tmp_path / "clean")
-    run("silver", "--change-log", folder("order_change_log"), "--once", "--path", "silver_orders", place)
+    log, place = folder("order_change_log"), str(tmp_path / "clean")
+    run("silver", "--change-log", log, "--once", "--path", "silver_orders", place)
     usual = orders.OrderTables.within(workspace).silver
     assert replace(usual, path=place).exists() and not usual.exists()
 
@@ -88,6 +89,44 @@ def test_the_same_events_are_loaded_once_whenever_the_load_runs(run, workspace,
     assert_same_rows(WebhookFlow(workspace).silver.read(), expected)
 
 
+def test_existing_orders_are_imported_cleansed_and_exported(spark, run, odd_dir, tmp_path, capsys):
+    run("import-table", "bronze_orders", odd_dir / "bronze_orders.parquet")
+    run("import-table", "rejected_orders", odd_dir / "rejected_orders.parquet")
+    run("backfill", "--run-time", "2025-03-03")
+    run("backfill")
+    run("history", "rejected_orders")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "0"]
+
+    run("export-table", "rejected_orders", tmp_path / "now")
+    run("export-table", "rejected_orders", tmp_path / "before", "--version", 0, "--format", "orc")
+    now = f"SELECT * EXCLUDE layer FROM ({SQL_CHECKS['silver_backfill']}) WHERE layer = 'rejected'"
+    assert_same_rows(spark.read.parquet(str(tmp_path / "now")), run_sql(odd_dir, now))
+    before = run_sql(odd_dir, "FROM rejected_orders")
+    assert_same_rows(spark.read.orc(str(tmp_path / "before")), before)
+
+
+def test_an_import_neither_replaces_a_table_nor_drops_columns(run, odd_dir):
+    with pytest.raises(SystemExit, match="no columns ingested_at"):
+        run("import-table", "bronze_orders", odd_dir / "silver_orders.parquet")
+    run("import-table", "silver_orders", odd_dir / "silver_orders.parquet")
+    with pytest.raises(SystemExit, match="already"):
+        run("import-table", "silver_orders", odd_dir / "silver_orders.parquet")
+
+
+@pytest.mark.parametrize(
+    ("view", "source", "column"),
+    [
+        ("change-rate", "order_messages", "tombstones"),
+        ("stuck-orders", "order_change_log", "idle_hours"),
+        ("edit-sessions", "webhook_messages", "event_count"),
+    ],
+)
+def test_a_view_is_caught_up_and_shown(run, folder, capsys, view, source, column):
+    run("watch", view, "--source", folder(source), "--once")
+    shown = capsys.readouterr().out
+    assert column in shown and "only showing top 20 rows" in shown
+
+
 def test_a_query_is_saved_but_never_over_existing_files(spark, run, odd_dir, tmp_path):
     arguments = ["query", "retention_sweep", "--data", odd_dir, "--save", tmp_path / "result"]
     run(*arguments)

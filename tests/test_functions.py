@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions import json_text, numbers, text, times
+from changeflow.runtime.settings import overridden
 from changeflow.schemas import DOUBLE, INT, LONG, MONEY, TEXT, schema_of
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -21,7 +22,7 @@ def check(request, spark):
         results = rows_of(inputs.select("number", function(F.col("value")).alias("result")))
         assert dict(zip(cases, (result for _, result in results))) == cases
 
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with overridden(spark, {"spark.sql.ansi.enabled": request.param}):
         yield run
 
 
@@ -40,7 +41,8 @@ def test_instants_are_utc_unless_they_have_an_offset(check):
         "2025-03-08T21:30-05",
     ]
     cases = dict.fromkeys(spellings, utc(2025, 3, 9, 2, 30))
-    cases |= {"2025-03-09": utc(2025, 3, 9), "2025-03-09T00:00:00.25Z": utc(2025, 3, 9, 0, 0, 0, 250_000)}
+    cases |= {"2025-03-09": utc(2025, 3, 9)}
+    cases |= {"2025-03-09T00:00:00.25Z": utc(2025, 3, 9, 0, 0, 0, 250_000)}
     check(times.parse_instant, cases)
 
 
@@ -72,8 +74,9 @@ def test_only_plain_numerals_in_range_are_numbers(check):
     not_integers = dict.fromkeys([str(2**63), "1.0", "1e3", " 7", "7\n", "", "٧"])
     check(lambda value: numbers.parse_number(value, LONG), integers | not_integers)
     check(lambda value: numbers.parse_number(value, INT), {str(2**31): None})
+    doubles = {"-1.5E2": -150.0, "3": 3.0}
     not_doubles = dict.fromkeys(["NaN", "Infinity", "12d", "0x1p3", "Opg="])
-    check(lambda value: numbers.parse_number(value, DOUBLE), {"-1.5E2": -150.0, "3": 3.0} | not_doubles)
+    check(lambda value: numbers.parse_number(value, DOUBLE), doubles | not_doubles)
 
 
 def test_floor_division_is_exact_for_large_and_negative_numbers(check):

@@ -12,7 +12,9 @@ from changeflow.operators import skew, timeline
 from changeflow.operators.components import connected_components
 from changeflow.operators.medians import median_by
 from changeflow.operators.timeline import Timeline
-from tests.support import assert_same_rows, frame, rows_of, settings
+from changeflow.runtime.scratch import store
+from changeflow.runtime.settings import MAX_BROADCAST_BYTES, overridden
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("small_slices")
 
@@ -36,12 +38,13 @@ def skewed(spark):
 def plain_shuffles(spark):
     """Keep Spark from merging or broadcasting small data, so that task sizes show the spread."""
     values = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, values | {"spark.sql.shuffle.partitions": "32"}):
+    with overridden(spark, values | {"spark.sql.shuffle.partitions": "32"}):
         yield
 
 
 def largest_task_share(rows) -> float:
-    tasks = [task for task, _ in rows_of(rows.select(F.spark_partition_id(), F.hash(*rows.columns)))]
+    placed = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns).alias("row"))
+    tasks = [task for task, _ in rows_of(placed)]
     return tasks.count(statistics.mode(tasks)) / len(tasks)
 
 
@@ -88,13 +91,30 @@ def test_timeline_spreads_a_hot_key_over_tasks(skewed, plain_shuffles):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, how):
     sizes = skewed.groupBy("key").count().where(~(F.col("key") % 2).eqNullSafe(0))
-    assert_same_rows(skew.join_per_key(skewed, sizes, ["key"], how), skewed.join(sizes, "key", how))
+    salted = skew.join_per_key(skewed, store(sizes), ["key"], how)
+    assert_same_rows(salted, skewed.join(sizes, "key", how))
 
 
 def test_salted_join_spreads_hot_and_null_keys_over_tasks(skewed, plain_shuffles):
     sizes = skewed.groupBy("key").count()
     assert largest_task_share(skewed.join(sizes, "key", "left")) > 0.33
-    assert largest_task_share(skew.join_per_key(skewed, sizes, ["key"])) < 0.15
+    assert largest_task_share(skew.join_per_key(skewed, store(sizes), ["key"])) < 0.15
+
+
+def test_a_join_side_is_broadcast_only_up_to_the_limit(spark, skewed, plain_shuffles):
+    sizes = store(skewed.groupBy("key").count())
+    for limit, is_broadcast in ((sizes.size_bytes, True), (sizes.size_bytes - 1, False)):
+        with overridden(spark, {MAX_BROADCAST_BYTES.key: str(limit)}):
+            plan = final_plan(skew.join_per_key(skewed, sizes, ["key"]))
+        assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+def test_a_flood_of_copies_is_folded_before_the_window(spark, plain_shuffles):
+    number = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    rows = spark.range(ROWS, numPartitions=8).select((number % 2).alias("key"), number.alias("seq"))
+    measured = Timeline.with_copies(rows, ["key"], ["seq"]).measure(prior=timeline.previous("seq"))
+    assert rows_of(measured.rows, "seq") == rows_of(rows.distinct(), "seq")
+    assert largest_task_share(measured.rows) < 0.15
 
 
 def test_medians_are_exact(skewed):
@@ -120,4 +140,5 @@ def test_components_of_chains_hubs_and_loops(spark, finish_below):
 
     noise = [(1, 1), (2, None), edges[0][::-1], edges[0]]
     found = connected_components(frame(spark, "a bigint, b bigint", edges + noise), finish_below)
-    assert rows_of(found) == sorted((node, min(group), len(group)) for node, group in groups.items())
+    expected = [(node, min(group), len(group)) for node, group in groups.items()]
+    assert rows_of(found) == sorted(expected)

@@ -9,7 +9,7 @@ from changeflow import orders, schemas
 from changeflow.operators.changes import LOG_POSITION, apply_changes
 from changeflow.operators.reconcile import snapshot_diff
 from changeflow.plans.catalog import QUERIES
-from changeflow.schemas import LONG, TEXT, schema_of
+from changeflow.schemas import LONG, schema_of
 from changeflow.sources.datasets import read
 from tests.support import assert_same_rows, rows_of
 
@@ -93,7 +93,8 @@ def test_quarantined_messages_are_kept_whole(run, given, workspace, name, topic,
 
 def test_the_compacted_log_replays_to_the_same_table(run, given, workspace):
     run("change_log_compaction")
-    logs = workspace.table("order_change_log", schemas.ORDER_CHANGE).read(), given("order_change_log")
+    compacted = workspace.table("order_change_log", schemas.ORDER_CHANGE).read()
+    logs = compacted, given("order_change_log")
     assert logs[0].count() < logs[1].count()
     bronze = given("bronze_orders")
     assert_same_rows(*(apply_changes(bronze, log, orders.KEYS, LOG_POSITION) for log in logs))
@@ -101,13 +102,12 @@ def test_the_compacted_log_replays_to_the_same_table(run, given, workspace):
 
 def test_the_undo_batch_restores_the_earlier_orders(run, given, workspace):
     run("bronze_rollback")
-    undo = workspace.table("undo_batch", schema_of(schemas.RAW_ORDER, batch_id=LONG, op=TEXT)).read()
+    undo = workspace.table("undo_batch", schemas.ORDER_CHANGE).read()
     log, position = given("order_change_log").dropna(subset=["id"]), ["batch_id", "seq"]
     start = orders.CLEANSER.deduplicate(given("bronze_orders"), orders.TIE_BREAKERS)
     earlier = log.where(F.col("batch_id") < log.agg(F.max("batch_id")).first()[0])
-    latest = apply_changes(start, log, orders.KEYS, position)
     assert_same_rows(
-        apply_changes(latest, undo, orders.KEYS, ["batch_id"]),
+        apply_changes(start, log.unionByName(undo), orders.KEYS, position),
         apply_changes(start, earlier, orders.KEYS, position),
     )
 

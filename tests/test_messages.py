@@ -44,7 +44,8 @@ def test_dead_letters_get_the_first_reason_that_fits(spark):
 
 def test_drift_takes_the_last_of_a_repeated_name(spark):
     after = '{"id": "1", "id": 1, "amount": "2", "tags": {"a": 1, "a": 2}, "q\\"": "{"}'
-    drift = envelopes.schema_drift(messages(spark, f'{{"payload": {{"after": {after}}}}}'), RAW_ORDER)
+    topic = messages(spark, f'{{"payload": {{"after": {after}}}}}')
+    drift = envelopes.schema_drift(topic, RAW_ORDER)
     assert rows_of(drift, "field_name", "json_type", "messages", "is_expected") == [
         ("amount", "string", 1, False),
         ("id", "number", 1, True),
@@ -70,8 +71,8 @@ def test_only_bodies_made_of_objects_give_events(spark):
         '{"eventId": 6}, {"eventId": 7}',
         '[{"eventId": 8}, {"eventId"',
     )
-    events = webhooks.split_requests(topic)
-    assert rows_of(events, "event_id", "attempt_number") == [(None, None), (1, None), (2, None), (3, 1)]
+    events = rows_of(webhooks.split_requests(topic), "event_id", "attempt_number")
+    assert events == [(None, None), (1, None), (2, None), (3, 1)]
 
 
 def test_a_topic_is_read_from_its_earliest_offset():

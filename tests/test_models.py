@@ -79,7 +79,8 @@ def test_slipped_decimal_points_are_flagged(spark, data_root):
 def test_exactly_the_highest_two_percent_are_flagged(spark, awkward_dir, small_slices):
     scored = models.amount_anomaly_model(spark, str(awkward_dir)).toArrow()
     expected = f"""
-        SELECT seq, id, amount FROM {KEYED_CHANGES} WHERE op = 'c' AND amount > 0 AND isfinite(amount)"""
+        SELECT seq, id, amount FROM {KEYED_CHANGES}
+        WHERE op = 'c' AND amount > 0 AND isfinite(amount)"""
     assert_same_rows(scored.select(["seq", "id", "amount"]), run_sql(awkward_dir, expected))
     ranked = sorted(scored.to_pylist(), key=lambda row: (-row["anomaly_score"], row["seq"]))
     assert all(math.isfinite(row["anomaly_score"]) for row in ranked)
@@ -94,7 +95,8 @@ def test_a_saved_amount_model_judges_by_customer(spark, workspace):
     ]
     AmountAnomalyModel(workspace).fit(frame(spark, RAW_ORDER, past))
     new = frame(spark, RAW_ORDER, [order(1, "Large", 500.0), order(2, " Small ", 500.0)])
-    (_, usual), (_, slipped) = rows_of(AmountAnomalyModel(workspace).score(new), "id", "anomaly_score")
+    scored = AmountAnomalyModel(workspace).score(new)
+    (_, usual), (_, slipped) = rows_of(scored, "id", "anomaly_score")
     assert usual < 1 and slipped > 10
 
 
@@ -114,6 +116,8 @@ def test_the_forecast_beats_a_constant(spark, data_root):
 def test_the_forecast_does_not_look_ahead(spark, awkward_dir):
     log, start = read(spark, str(awkward_dir), "order_change_log"), at(days=21)
     past = log.where(F.col("captured_at") < instant(start))
-    forecasts = [rows_of(forecast_hours(rows, start), "hour_start", "forecast") for rows in (log, past)]
+    forecasts = [
+        rows_of(forecast_hours(rows, start), "hour_start", "forecast") for rows in (log, past)
+    ]
     assert forecasts[0] == forecasts[1] and len(forecasts[0]) == 168
     assert all(0 <= forecast < math.inf for _, forecast in forecasts[0])

@@ -4,9 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from changeflow.runtime.settings import MIN_SLICE_ROWS
 from changeflow.plans.catalog import QUERIES
-from tests.support import SQL_CHECKS, assert_same_rows, run_sql, settings
+from changeflow.runtime.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, overridden
+from tests.support import SQL_CHECKS, assert_same_rows, run_sql
 
 
 class MatchesSql:
@@ -21,8 +21,9 @@ class MatchesSql:
         def run(name):
             return QUERIES[name](spark, str(data_dir)).toArrow()
 
-        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
-        with settings(spark, cls.session_settings), ThreadPoolExecutor(4) as pool:
+        tests = [item for item in request.session.items if item.cls is cls]
+        selected = [test.callspec.params["name"] for test in tests]
+        with overridden(spark, cls.session_settings), ThreadPoolExecutor(4) as pool:
             return {name: pool.submit(run, name) for name in selected}
 
     @pytest.mark.parametrize("name", SQL_CHECKS)
@@ -40,9 +41,13 @@ class TestSampleTables(MatchesSql):
 
 
 class TestOddTables(MatchesSql):
-    """With the plans that large tables get: hot keys split, and no broadcast unless asked for."""
+    """With the plans that large tables get: hot keys are split, and joins are shuffled."""
 
-    session_settings = {MIN_SLICE_ROWS.key: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session_settings = {
+        MIN_SLICE_ROWS.key: "1",
+        MAX_BROADCAST_BYTES.key: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
 
     @pytest.fixture(scope="class")
     @classmethod

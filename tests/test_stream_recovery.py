@@ -88,8 +88,10 @@ def test_bronze(workspace, deliver, check):
 
 def test_silver(workspace, deliver, check):
     tables = orders.OrderTables.within(workspace)
-    silver, rejected = (t.widened(seq=LONG, batch_id=LONG) for t in (tables.silver, tables.rejected))
-    deliver("order_change_log", by_batch, SilverJob(silver, rejected, workspace.checkpoint("s")).drain)
+    silver = tables.silver.widened(seq=LONG, batch_id=LONG)
+    rejected = tables.rejected.widened(seq=LONG, batch_id=LONG)
+    job = SilverJob(silver, rejected, workspace.checkpoint("silver"))
+    deliver("order_change_log", by_batch, job.drain)
     both = stacked(silver=silver.read(), rejected=rejected.read())
     check(both, "silver_stream")
     stamps = both.groupBy("batch_id").agg(F.count_distinct("ingested_at").alias("stamps"))
@@ -170,6 +172,12 @@ def test_stuck_orders(workspace, deliver, check, cut):
     check(job.report(), "stream_stuck_orders")
 
 
+def test_order_history(workspace, deliver, check):
+    job = order_views.OrderHistory(workspace)
+    deliver("order_change_log", lambda rows: instalments(rows, F.col("seq"), 3), job.drain)
+    check(job.report(), "order_history_scd2")
+
+
 def test_event_deduplication(spark, workspace, odd_dir, deliver, check):
     job = contact_views.EventDeduplicator(workspace)
     deliver("bronze_webhooks", at_random, job.drain)

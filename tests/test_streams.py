@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -54,7 +55,8 @@ def test_orders_are_split_into_valid_and_rejected(workspace, arriving, caplog):
         order(22),
     ]
     later = [envelope("u", after=order(20, status=status)) for status in ("PENDING", "COMPLETED")]
-    values = [*(envelope("c", after=row) for row in created), *later, envelope("d", order(22)), None]
+    later += [envelope("d", order(22)), None]
+    values = [envelope("c", after=row) for row in created] + later
     flow = OrderFlow(workspace)
     with caplog.at_level(logging.INFO, "changeflow"):
         catch_up(flow, topic(arriving, *values))
@@ -165,26 +167,28 @@ def test_the_clock_alone_makes_an_order_stuck(workspace, arriving):
     assert rows_of(job.report()) == []
 
 
-def test_alerts_can_forget_old_rows(workspace, arriving):
+def test_alerts_count_a_late_row_but_not_a_late_repeat(workspace, arriving):
     hour = timedelta(hours=1)
-    job = RejectAlerts(workspace, period=hour, slide=hour, min_checked=1, forget_after=hour)
+    job = RejectAlerts(workspace, period=hour, slide=hour, min_checked=1)
     first = change(1, "c", None)
     job.drain(arriving(first, change(2, "c", 2, captured_at=at(days=1))))
     job.drain(arriving(first, change(3, "c", 3)))
-    expected = [(at(), 1, True), (at(days=1), 1, False)]
-    assert rows_of(job.periods.read(), "window_start", "checked", "alert") == expected
+    expected = [(at(), 2, 1, True), (at(days=1), 1, 0, False)]
+    assert rows_of(job.report(), "window_start", "checked", "invalid", "alert") == expected
 
 
 def test_a_late_event_unites_two_sessions(workspace, arriving):
     job = EditSessions(workspace, max_gap=timedelta(milliseconds=10))
-    job.drain(arriving(event(1, 0, "email"), event(1, 20, "phone"), schema=schemas.WEBHOOK_DELIVERY))
+    deliver = partial(arriving, schema=schemas.WEBHOOK_DELIVERY)
+    job.drain(deliver(event(1, 0, "email"), event(1, 20, "phone")))
     assert rows_of(job.report()) == [(1, 0, 0, 1, 1), (1, 20, 20, 1, 1)]
-    job.drain(arriving(event(1, 10, "email"), event(1, 0, "notes"), schema=schemas.WEBHOOK_DELIVERY))
+    job.drain(deliver(event(1, 10, "email"), event(1, 0, "notes")))
     assert rows_of(job.report()) == [(1, 0, 20, 3, 3)]
 
 
 def test_freshness_accounts_for_every_message(spark, odd_dir):
-    triggers = monitors.stream_freshness_monitor(spark, str(odd_dir)).orderBy("committed_at").collect()
+    report = monitors.stream_freshness_monitor(spark, str(odd_dir))
+    triggers = report.orderBy("committed_at").collect()
     waiting = {"bronze": read(spark, str(odd_dir), "order_messages").count(), "silver": 0}
     for trigger in triggers:
         waiting[trigger.stage] -= trigger.input_rows

@@ -4,6 +4,7 @@ import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.jobs import maintenance
 from changeflow.jobs.bronze import apply_batch
 from changeflow.runtime import scratch
+from changeflow.runtime.parallel import in_parallel
 from changeflow.schemas import LONG, TEXT, schema_of
 from changeflow.sources.workspace import Workspace
 from tests.support import final_plan, frame, rows_of
@@ -60,6 +62,14 @@ def test_a_tagged_write_is_done_once(journal):
     assert rows_of(journal.read()) == [(1, 1)]
 
 
+def test_the_rows_of_a_write_are_found_by_its_tag(journal):
+    journal.append(journal.row(1, 1), "first")
+    journal.append(journal.row(2, 2), "second")
+    maintenance.optimize(journal, "id")
+    assert rows_of(journal.written("first")) == [(1, 1)]
+    assert rows_of(journal.written("third")) == []
+
+
 def test_an_empty_write_makes_no_version(spark, journal):
     assert journal.append(frame(spark, ITEM, [])) == 0
     assert journal.history() == []
@@ -191,6 +201,18 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert stored.inputFiles() and all(shared in path for path in stored.inputFiles())
 
 
+def test_short_lived_working_files_are_removed_and_others_stay(spark):
+    def folder_of(rows) -> Path:
+        return Path(urlsplit(rows.inputFiles()[0]).path).parent
+
+    lasting = folder_of(scratch.materialize(spark.range(3)))
+    with scratch.short_lived():
+        (stored,) = in_parallel(spark, lambda: scratch.materialize(spark.range(3)))
+        passing = folder_of(stored)
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):

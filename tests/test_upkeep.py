@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def test_maintenance_keeps_rows_and_reports_on_each_table(spark, odd_dir, worksp
         expired = f"FROM ({SQL_CHECKS['retention_sweep']}) WHERE table_name = '{name}'"
         expected = f"""SELECT '{name}', '{column}', count(*), count(DISTINCT {column}),
             (SELECT count(*) {expired}), (SELECT coalesce(sum(size_bytes), 0)::BIGINT {expired}),
-            (SELECT max(commit_version) FROM table_commits WHERE table_name = '{name}') FROM {name}"""
+            (SELECT max(commit_version) FROM table_commits WHERE table_name = '{name}')
+            FROM {name}"""
         assert [row[:7]] == rows_of(run_sql(odd_dir, expected))
         assert row.files_before > row.files_after == 1
         assert stored(workspace, name).history()[0].operation == "OPTIMIZE"
@@ -68,12 +70,34 @@ def test_clustered_files_have_separate_and_even_ranges(spark, odd_dir, workspace
     ranged = [file for file in report if file.min_id is not None]
     assert all(a.max_id < b.min_id for a, b in pairwise(ranged))
     for file in ranged:
-        within = [n for key, n in ids.items() if key is not None and file.min_id <= key <= file.max_id]
+        within = [ids[key] for key in ids.keys() - {None} if file.min_id <= key <= file.max_id]
         assert file.row_count - file.null_ids == sum(within)
         assert file.row_count <= 2 * ids.total() / files + max(ids.values())
     assert_same_rows(stored(workspace, "bronze_orders").read(), original)
 
 
+def test_a_z_order_narrows_the_files_in_every_column(spark, workspace):
+    number = F.col("id")
+    skewed = F.exp(F.pmod(F.hash(number), F.lit(1000)) / 50).alias("amount")
+    table = workspace.seeded("points", spark.range(20_000).select(number, skewed))
+    maintenance.z_order_table(table, ["id", "amount"], files=16)
+    files = file_statistics(table.read_with_files(), ["id", "amount"]).collect()
+    assert len(files) == 16 and sum(file.num_records for file in files) == 20_000
+    # A sort by either column would leave each file with the whole range of the other.
+    assert mean(file.max_id - file.min_id for file in files) < 0.6 * 20_000
+    assert mean(math.log(file.max_amount / file.min_amount) for file in files) < 0.6 * 20
+
+
+def test_a_z_order_keeps_rows_with_nulls_and_nan(spark, odd_dir, workspace, small_slices):
+    columns = ("id", "amount", "updated_at")
+    report = upkeep.zorder_by_columns(
+        spark, str(odd_dir), workspace.root, 4, "rejected_orders", columns
+    )
+    original = read(spark, str(odd_dir), "rejected_orders")
+    assert sum(file.row_count for file in report.collect()) == original.count()
+    assert_same_rows(stored(workspace, "rejected_orders").read(), original)
+
+
 @pytest.mark.parametrize("target_bytes", [1, 20_000, 2**27])
 def test_each_day_is_compacted_to_the_target_size(spark, odd_dir, workspace, target_bytes):
     report = upkeep.compact_files(spark, str(odd_dir), workspace.root, target_bytes)
@@ -88,18 +112,22 @@ def test_each_day_is_compacted_to_the_target_size(spark, odd_dir, workspace, tar
         assert day.files_after == allowed or day.row_count < 50
     schema = schema_of(WEBHOOK_DELIVERY, received_day=DATE)
     table = workspace.table("bronze_webhooks", schema, partition_by=["received_day"])
-    assert_same_rows(table.read().drop("received_day"), read(spark, str(odd_dir), "bronze_webhooks"))
+    original = read(spark, str(odd_dir), "bronze_webhooks")
+    assert_same_rows(table.read().drop("received_day"), original)
 
 
 def test_upkeep_of_empty_tables(spark, empty_dir):
     assert rows_of(upkeep.maintain_tables(spark, str(empty_dir)), "row_count") == [(0,)] * 3
     assert upkeep.compact_files(spark, str(empty_dir)).isEmpty()
     assert upkeep.cluster_by_column(spark, str(empty_dir)).isEmpty()
+    assert upkeep.zorder_by_columns(spark, str(empty_dir)).isEmpty()
 
 
 def test_upkeep_beside_running_streams_loses_nothing(spark, odd_dir, workspace, caplog):
     often = timedelta(milliseconds=50)
-    readings = upkeep.maintenance_during_ingest(spark, str(odd_dir), workspace.root, maintain_every=often)
+    readings = upkeep.maintenance_during_ingest(
+        spark, str(odd_dir), workspace.root, maintain_every=often
+    )
     bronze, silver, rejected = (stored(workspace, name) for name in orders.CLUSTER_COLUMNS)
     assert "upkeep failed" not in caplog.text
     for table in (bronze, silver, rejected):
