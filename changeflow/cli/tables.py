@@ -7,7 +7,6 @@ from changeflow.cli.common import (
     Options,
     Parser,
     add_command,
-    session_of,
     show,
     utc_time,
     workspace_of,
@@ -17,10 +16,9 @@ from changeflow.functions.times import instant
 from changeflow.jobs import maintenance
 from changeflow.jobs.silver import load_rows
 from changeflow.jobs.verification import layer_health
-from changeflow.jobs.webhooks import load_id, load_silver
+from changeflow.jobs.webhooks import load_silver
 from changeflow.operators.inventory import RETENTION, TARGET_FILE_BYTES
 from changeflow.orders import OrderTables
-from changeflow.schemas import WEBHOOK_DELIVERY
 from changeflow.sources.tables import Table
 from changeflow.streaming.flows import WebhookFlow
 
@@ -49,9 +47,8 @@ def backfill(options: Options) -> None:
 
 def webhook_load(options: Options) -> None:
     """Append files of raw events to the Silver events, once for the same files."""
-    deliveries = session_of(options).read.schema(WEBHOOK_DELIVERY).parquet(options.events)
     silver = WebhookFlow(workspace_of(options)).silver
-    load_silver(silver, deliveries, instant(options.run_time), load_id(deliveries))
+    load_silver(silver, options.events, instant(options.run_time))
 
 
 def maintain(options: Options) -> None:

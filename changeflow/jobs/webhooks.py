@@ -1,6 +1,5 @@
 """Loading and cleaning the tables of webhook events."""
 
-import hashlib
 import logging
 import uuid
 
@@ -9,23 +8,22 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.contacts import erase_deleted
 from changeflow.operators.webhooks import first_deliveries, silver_events, unseen_events
+from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import cached
 from changeflow.runtime.sizes import Sized
+from changeflow.schemas import WEBHOOK_DELIVERY
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
-def load_id(deliveries: DataFrame) -> str:
-    """A tag that is the same whenever the same files are loaded."""
-    files = sorted(deliveries.inputFiles())
-    if not files:
-        raise ValueError("rows that come from no files need a tag of their own")
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+def load_silver(silver: Table, files: str, processed_at: Column) -> int:
+    """Append the deliveries in a Parquet file or folder in Silver's form, and count them.
 
-
-def load_silver(silver: Table, deliveries: DataFrame, processed_at: Column, tag: str) -> int:
-    """Append deliveries in Silver's form, once per ``tag``. Returns the number of rows added."""
+    A load is known by the place, number and size of its files, so running it again adds nothing.
+    """
+    deliveries = silver.spark.read.schema(WEBHOOK_DELIVERY).parquet(files)
+    tag = Folder(silver.spark, files).fingerprint()
     added = silver.append(silver_events(deliveries, processed_at), tag)
     logger.info("%s: %d events added", silver.path, added)
     return added
@@ -36,7 +34,7 @@ def new_events(events: Table, deliveries: DataFrame) -> DataFrame:
 
     Only stored rows with a delivered event id are compared in full.
     """
-    delivered_ids = deliveries.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    delivered_ids = deliveries.select("event_id").where(F.isnotnull("event_id"))
     return unseen_events(first_deliveries(deliveries), events.lookup(delivered_ids))
 
 

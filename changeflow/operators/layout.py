@@ -74,9 +74,9 @@ def pack_partitions(
 
 
 def file_statistics(
-    rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame, columns: Sequence[str], per: Sequence[str] = ("file_path",)
 ) -> DataFrame:
-    """For each ``file_path`` of the rows: its row count, and each column's range and nulls."""
+    """For each file, or group of files: its row count, and each column's range and nulls."""
     figures = [
         figure.alias(f"{prefix}_{name}")
         for name in columns
@@ -86,4 +86,4 @@ def file_statistics(
             ("nulls", F.count_if(F.isnull(name))),
         )
     ]
-    return rows.groupBy("file_path", *partition_by).agg(F.count("*").alias("num_records"), *figures)
+    return rows.groupBy(*per).agg(F.count("*").alias("num_records"), *figures)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.times import utc_day
 from changeflow.operators.changes import CREATE, DELETE, UPDATE, has_op, keyed_changes
+from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 
 # 2**15 registers: a standard error of 0.6% from at most 32 KB per day.
 DISTINCT_SKETCH_BITS = 15
@@ -61,13 +62,24 @@ def capture_lag(changes: DataFrame) -> DataFrame:
 
 
 def frequent_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
-    """The keys whose estimated share of the rows with a key is at least ``min_share``."""
+    """The keys whose estimated share of the rows with a key is at least ``min_share``.
+
+    The sketches of the scan tasks are merged in two steps, so that no task has to merge them all.
+    """
     most = int(1 / min_share) + 1
-    summary = rows.where(F.col(key).isNotNull()).agg(
-        F.call_function(
-            "approx_top_k", F.col(key), F.lit(most), F.lit(max(most, FREQUENT_KEYS_TRACKED))
-        ).alias("top"),
-        F.count("*").alias("total_rows"),
+    tracked = max(most, FREQUENT_KEYS_TRACKED)
+    summary = (
+        rows.select(F.col(key).alias("key"))
+        .where(F.isnotnull("key"))
+        .groupBy(F.spark_partition_id() % SHUFFLE_PARTITIONS.of(rows.sparkSession))
+        .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS part"), F.count("*").alias("rows"))
+        # Without a grouping, no rows would still give one group, and Spark cannot merge nothing.
+        .groupBy(F.lit(key))
+        .agg(
+            F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most})"))
     )
     return (
         summary.select(F.inline("top"), "total_rows")

@@ -111,8 +111,9 @@ class Timeline:
     def _cut(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: "_Cuts | None"
     ) -> "Timeline":
-        slice_no, is_hot = (cuts.slice_no(), cuts.is_hot) if cuts else (F.lit(0), None)
-        return cls(rows.withColumn(_SLICE, slice_no), tuple(keys), tuple(order), is_hot)
+        if cuts is None:
+            return cls(rows.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), None)
+        return cls(cuts.numbered(rows), tuple(keys), tuple(order), cuts.is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -191,15 +192,21 @@ class _Cuts:
         ends = F.from_json(F.lit(as_json), found.schema["ends"].dataType)
         return cls(position, ends, len(hashes), is_hot, has_flood=distinct_ends < len(hashes))
 
-    def slice_no(self) -> Column:
-        """For a row of a hot key, how many cuts lie at or before it, by binary search."""
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Give each row its slice: for a hot key the number of cuts up to the row, otherwise 0."""
+        position = F.col("_position")
         strides = [2**bit for bit in reversed(range(self.count.bit_length()))]
 
         def advance(found: Column, stride: Column) -> Column:
-            passed = F.get(self.ends, found + stride - 1) <= self.position
-            return F.when(passed, found + stride).otherwise(found)
-
-        return F.when(self.is_hot, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+            is_passed = F.get(self.ends, found + stride - 1) <= position
+            return F.when(is_passed, found + stride).otherwise(found)
+
+        binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
+        return (
+            rows.withColumn("_position", F.when(self.is_hot, self.position))
+            .withColumn(_SLICE, F.when(position.isNull(), 0).otherwise(binary_search))
+            .drop("_position")
+        )
 
 
 def _window(keys: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:

@@ -99,7 +99,8 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 def unseen_events(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
     """The deliveries of events that ``seen`` does not hold."""
     identity = F.struct(*EVENT_IDENTITY)
-    return deliveries.join(seen.select(identity.alias("_seen")), identity == F.col("_seen"), "anti")
+    known = seen.select(*EVENT_IDENTITY).distinct().select(identity.alias("_known"))
+    return deliveries.join(known, identity == F.col("_known"), "anti")
 
 
 def delivery_report(deliveries: DataFrame) -> DataFrame:
@@ -125,7 +126,8 @@ def delivery_report(deliveries: DataFrame) -> DataFrame:
         F.max("attempt").alias("max_attempt"),
         F.max("delay_ms").alias("max_delay_ms"),
     )
-    return summary.join(median_by(events, group, "delay_ms", "median_delay_ms"), group).select(
+    medians = median_by(events, group, "delay_ms", "median_delay_ms")
+    return summary.join(medians, group, "left").select(
         *summary.columns[:-1], "median_delay_ms", "max_delay_ms"
     )
 

@@ -44,7 +44,7 @@ CLEANSER = Cleanser(
 CLUSTER_COLUMNS = {"bronze_orders": "id", "silver_orders": "id", "rejected_orders": "ingested_at"}
 
 _POSITIONED_ORDER = schema_of(schemas.RAW_ORDER, msg_partition=INT, msg_offset=LONG)
-_PARSED_CHANGE = schema_of(_POSITIONED_ORDER, op=TEXT, msg_timestamp=TIME, ts_ms=LONG)
+_PARSED_CHANGE = schema_of(_POSITIONED_ORDER, op=TEXT, msg_timestamp=TIME, ts_ms=LONG, read_at=TIME)
 
 
 @dataclass(frozen=True)

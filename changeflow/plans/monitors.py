@@ -112,4 +112,4 @@ def stream_freshness_monitor(
     finally:
         bronze.stop()
         silver.stop()
-    return monitor.report(messages)
+    return monitor.report(read(spark, data_dir, "order_messages"))

@@ -25,6 +25,7 @@ from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 from changeflow.schemas import ORDER_CHANGE, schema_of
 from changeflow.sources.datasets import read, size_bytes
+from changeflow.sources.segments import Operation
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob
@@ -107,9 +108,9 @@ def maintenance_during_ingest(
 ) -> DataFrame:
     """Maintain the order tables on a schedule while both streams write them and a reader reads.
 
-    Gives what the reader sees of each table at the start and after each delivery of changes. All
-    readings are evaluated at the end, after the rewrites, so they also show that a reader keeps
-    the version that it opened.
+    Gives what the reader sees of each table at the start and after each delivery of changes, and
+    how many ``rewrites`` the table has had by then. All readings are evaluated at the end, so they
+    also show that a reader keeps the version that it opened.
     """
     workspace = Workspace.at(spark, output)
     layouts = _stored_order_tables(workspace, data_dir)
@@ -120,10 +121,13 @@ def maintenance_during_ingest(
         SilverJob(silver, rejected, workspace.checkpoint("silver")),
     )
 
+    def opened(table: Table) -> DataFrame:
+        rewrites = sum(write.operation == Operation.OPTIMIZE for write in table.history())
+        return table.read().select("id", F.lit(rewrites).alias("rewrites"))
+
     def reading(deliveries: int) -> DataFrame:
-        layers = {"bronze": bronze, "silver": silver, "rejected": rejected}
-        ids = stacked(**{name: table.read().select("id") for name, table in layers.items()})
-        return ids.withColumn("deliveries", F.lit(deliveries))
+        layers = stacked(bronze=opened(bronze), silver=opened(silver), rejected=opened(rejected))
+        return layers.withColumn("deliveries", F.lit(deliveries))
 
     readings = reading(0)
     log = read(spark, data_dir, "order_change_log")
@@ -139,7 +143,9 @@ def maintenance_during_ingest(
         for query in queries:
             query.stop()
     return readings.groupBy("deliveries", "layer").agg(
-        F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.max("rewrites").alias("rewrites"),
     )
 
 
@@ -220,17 +226,23 @@ def zorder_by_columns(
     return _numbered_files(table, columns).select("file_no", "row_count", *ranges)
 
 
-def file_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def file_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_file_bytes: int = 8 * 1024**3
+) -> DataFrame:
     """Archive the change log as one file per day, and collect each file's column statistics.
 
-    These tell a reader which files it can skip. They are taken from the written files.
+    These tell a reader which files it can skip, and are taken from the written files. Only a log so
+    large that a day might exceed ``max_file_bytes`` has its days written in several parts, which
+    are then reported as one.
     """
     day = "captured_day"
     rows = read(spark, data_dir, "order_change_log").withColumn(day, utc_day("captured_at"))
     workspace = Workspace.at(spark, output)
     archive = workspace.table("order_change_log", schema_of(rows.schema), partition_by=[day])
-    archive.overwrite(rows.repartition(SHUFFLE_PARTITIONS.of(spark), day))
-    return file_statistics(archive.read_with_files(), orders.COLUMNS, [day]).drop("file_path")
+    parts = 1 + size_bytes(spark, data_dir, "order_change_log") // max_file_bytes
+    part = F.spark_partition_id() % parts
+    archive.overwrite(rows.repartition(max(parts, SHUFFLE_PARTITIONS.of(spark)), day, part))
+    return file_statistics(archive.read(), orders.COLUMNS, per=[day])
 
 
 def table_history(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from changeflow.functions.times import instant
 from changeflow.jobs import webhooks as loads
 from changeflow.operators import webhooks
 from changeflow.operators.envelope import MESSAGE_ID
-from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
+from changeflow.sources.datasets import path_of, read, read_stream, read_topic, stream_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import EventDeduplicator
 from changeflow.streaming.flows import WebhookFlow, catch_up
@@ -72,8 +72,7 @@ def webhook_silver_append(
     """
     silver = WebhookFlow(Workspace.at(spark, output)).silver
     for _ in range(2):
-        deliveries = read(spark, data_dir, "bronze_webhooks")
-        loads.load_silver(silver, deliveries, instant(processed_at), loads.load_id(deliveries))
+        loads.load_silver(silver, path_of(data_dir, "bronze_webhooks"), instant(processed_at))
     return silver.read()
 
 

@@ -39,6 +39,13 @@ class Folder:
         file_system, location = self._resolve()
         return file_system.getContentSummary(location).getLength()
 
+    def fingerprint(self) -> str:
+        """The full path, with the number and total size of the files beneath."""
+        file_system, location = self._resolve()
+        summary = file_system.getContentSummary(location)
+        full_path = file_system.makeQualified(location).toString()
+        return f"{full_path} {summary.getFileCount()} {summary.getLength()}"
+
     def rename_to(self, target: "Folder") -> None:
         """Move the folder to a path that is still free."""
         file_system, location = self._resolve()

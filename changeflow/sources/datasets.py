@@ -21,10 +21,15 @@ SCHEMAS = {
 }
 
 
+def path_of(data_dir: str, name: str) -> str:
+    """Where an input table is."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(_place(spark, data_dir, name).path)
+    return reader.parquet(path_of(data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,8 +56,4 @@ def stream_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def size_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """The size of an input table's files."""
-    return _place(spark, data_dir, name).size_bytes()
-
-
-def _place(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, f"{data_dir}/{name}.parquet")
+    return Folder(spark, path_of(data_dir, name)).size_bytes()

@@ -1,6 +1,6 @@
 """Message streams from a Kafka topic or from a folder of archived records."""
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +68,20 @@ def kafka_options(
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for a ``kafka://brokers/topic`` address.
 
+    Further options, such as those for authentication, may follow as ``?name=value&name=value``.
     With ``tasks``, busy topic partitions are read by several tasks each.
     """
     address = urlsplit(source)
     topic = address.path.strip("/")
     if not address.netloc or not topic:
-        raise ValueError(f"expected kafka://host:port/topic, got {source!r}")
+        raise ValueError(f"expected kafka://host:port/topic, got {source.partition('?')[0]!r}")
     options = {
         "kafka.bootstrap.servers": address.netloc,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": records_per_batch,
         "minPartitions": tasks,
+        **dict(parse_qsl(address.query)),
     }
     return {name: str(value) for name, value in options.items() if value}
 

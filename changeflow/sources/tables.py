@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from changeflow.operators.keyed import delete_keys, latest_per_key
+from changeflow.operators.skew import join_per_key
 from changeflow.runtime.folders import Folder
+from changeflow.runtime.scratch import store
 from changeflow.runtime.sizes import Sized, size_figures
 from changeflow.schemas import BOOLEAN, LONG, TEXT, fields_of, schema_of
 from changeflow.sources.segments import SEGMENT_COLUMN, Operation, Segment, in_use, path_safe
@@ -98,7 +100,7 @@ class Table:
 
     def file_count(self) -> int:
         """The number of data files in use."""
-        return len(self._scan(self.segments()).inputFiles())
+        return self.files(self.segments()).count()
 
     def files(self, segments: list[Segment]) -> DataFrame:
         """The segments' data files: ``file_path``, ``size_bytes`` and the partition columns."""
@@ -131,7 +133,7 @@ class Table:
         return self._visible(self._scan(self._tagged(tag)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of ``wanted``, which should be cached or stored.
+        """The rows that match a row of ``wanted``, which is read more than once.
 
         In a keyed table its columns must be key columns. The ranges of its whole numbers are pushed
         down to the scan, which skips the files of a clustered table that lie outside them. If
@@ -144,12 +146,14 @@ class Table:
         row_count, size_bytes, *ranges = wanted.agg(
             *size_figures(wanted.schema), *(F.array(F.min(name), F.max(name)) for name in ranged)
         ).first()
-        probe = Sized(wanted, row_count, size_bytes).for_join()
+        probe = Sized(wanted, row_count, size_bytes)
+        if not probe.fits_broadcast:
+            probe = store(wanted.distinct())
 
         def matching(rows: DataFrame) -> DataFrame:
             for name, (low, high) in zip(ranged, ranges):
                 rows = rows.where(F.col(name).between(low, high))
-            return rows.join(probe, names, "left_semi")
+            return join_per_key(rows, probe, names, "left_semi")
 
         return self._visible(self._resolve(segments, matching))
 
@@ -168,9 +172,8 @@ class Table:
 
     def create(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first rows, even if there are none."""
-        # Followers get only appended rows, and only an overwrite can make an empty table.
-        if self.keys or not self.append(rows):
-            self.overwrite(rows)
+        operation = Operation.WRITE if self.keys else Operation.APPEND
+        self._publish(self._stage(self._conform(rows)), operation, "created")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows to an append-only table."""

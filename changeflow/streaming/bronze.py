@@ -13,7 +13,8 @@ from changeflow.operators.changes import (
     net_changes,
     with_change_type,
 )
-from changeflow.runtime.scratch import cached
+from changeflow.operators.keyed import latest_per_key
+from changeflow.runtime.scratch import cached, materialize
 from changeflow.schemas import LONG, TEXT, schema_of
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
@@ -72,11 +73,12 @@ class ChangeFeedJob(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         keys = self.bronze.keys
         values = [name for name in self.bronze.schema.names if name not in keys]
-        with cached(net_changes(batch.rows, keys, LOG_POSITION, per=["batch_id"])) as net:
-            effects = (
-                with_change_type(net, self.bronze.lookup(net.select(*keys)), keys)
-                .where(F.col("change_type").isNotNull())
-                .withColumns({name: F.when(is_upsert(), F.col(name)) for name in values})
-            )
-            self.feed.append(effects.hint("rebalance"), batch.tag)
-            apply_batch(self.bronze, net, ["batch_id", *LOG_POSITION], batch.tag)
+        net = materialize(net_changes(batch.rows, keys, LOG_POSITION, per=["batch_id"]))
+        effects = (
+            with_change_type(net, self.bronze.lookup(net.select(*keys)), keys)
+            .where(F.col("change_type").isNotNull())
+            .withColumns({name: F.when(is_upsert(), F.col(name)) for name in values})
+        )
+        self.feed.append(effects, batch.tag)
+        last = latest_per_key(self.feed.written(batch.tag), keys, ["batch_id"])
+        self.bronze.merge(last, batch.tag, deleted=F.col("change_type") == "delete")

@@ -43,7 +43,8 @@ class OrderFlow:
     ) -> StreamingQuery:
         """Start or resume the first stream."""
         changes = parse_changes(messages, schemas.RAW_ORDER)
-        return self.bronze_job.start(changes, trigger, self.observer)
+        stamped = changes.withColumn("read_at", F.current_timestamp())
+        return self.bronze_job.start(stamped, trigger, self.observer)
 
     def start_silver(self, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start or resume the second stream. A backlog is judged one week at a time."""

@@ -27,11 +27,18 @@ _TRIGGER = schema_of(
     min_delay_ms=LONG,
     median_delay_ms=LONG,
     max_delay_ms=LONG,
+    median_capture_ms=LONG,
+    max_flow_ms=LONG,
 )
 
 
 class FreshnessMonitor:
-    """Records each trigger of an ``OrderFlow`` that is given :meth:`observe` as its observer."""
+    """Records each trigger of an ``OrderFlow`` that is given :meth:`observe` as its observer.
+
+    A change's *delay* runs from its time at the source to the commit of the trigger. Two parts of
+    it are recorded too, to show where time is lost: *capture*, until the change was sent to the
+    topic, and *flow*, from when Bronze read it. For the rest it waited in the topic.
+    """
 
     def __init__(self, workspace: Workspace):
         self.logs = {
@@ -44,20 +51,31 @@ class FreshnessMonitor:
         started_at = datetime.now(UTC)
         applied = is_applicable(orders.KEYS)
         changed_ms = F.when(applied & ~has_op(SNAPSHOT_READ), F.col("ts_ms"))
+        capture_ms = F.try_subtract(F.unix_millis("msg_timestamp"), changed_ms)
         with cached(batch.rows) as changes:
-            input_rows, applied_rows, *change_times = changes.agg(
-                F.count("*"),
-                F.count_if(applied),
-                F.max(changed_ms),
-                F.percentile_approx(changed_ms, 0.5),
-                F.min(changed_ms),
+            seen = changes.agg(
+                F.count("*").alias("input_rows"),
+                F.count_if(applied).alias("applied_rows"),
+                F.max(changed_ms).alias("newest"),
+                F.percentile_approx(changed_ms, 0.5).alias("median"),
+                F.min(changed_ms).alias("oldest"),
+                F.percentile_approx(capture_ms, 0.5).alias("capture_ms"),
+                F.min(F.unix_millis("read_at")).alias("first_read"),
             ).first()
             yield
         committed_at = instant(datetime.now(UTC))
-        delays = [F.try_subtract(F.unix_millis(committed_at), F.lit(ms)) for ms in change_times]
+
+        def since(epoch_ms: int | None) -> Column:
+            return F.try_subtract(F.unix_millis(committed_at), F.lit(epoch_ms))
+
         log = self.logs[batch.job_name]
-        trigger = (batch.job_name, batch.number, instant(started_at), committed_at)
-        log.append(log.row(*trigger, input_rows, applied_rows, *delays), batch.tag)
+        entry = log.row(
+            *(batch.job_name, batch.number, instant(started_at), committed_at),
+            *(seen.input_rows, seen.applied_rows),
+            *(since(seen.newest), since(seen.median), since(seen.oldest)),
+            *(seen.capture_ms, since(seen.first_read)),
+        )
+        log.append(entry, batch.tag)
         tidy(log)
 
     def report(self, messages: DataFrame) -> DataFrame:

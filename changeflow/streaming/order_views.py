@@ -162,7 +162,7 @@ class OrderHistory(View):
 
     def process(self, batch: MicroBatch) -> None:
         changes = materialize(batch.rows)
-        known = self.versions.lookup(changes.select("id").distinct())
+        known = self.versions.lookup(changes.select("id"))
         self.versions.merge(extend_history(known, changes, orders.KEYS, orders.VALUES), batch.tag)
 
     def report(self) -> DataFrame:

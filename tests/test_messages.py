@@ -86,6 +86,11 @@ def test_a_topic_is_read_from_its_earliest_offset():
         kafka_options("kafka://a.test:9092")
 
 
+def test_further_topic_options_are_passed_on():
+    options = kafka_options("kafka://a.test/orders?startingOffsets=latest&kafka.client.rack=b")
+    assert (options["startingOffsets"], options["kafka.client.rack"]) == ("latest", "b")
+
+
 def test_kafka_records_take_the_message_schema(spark):
     columns = """key binary, value binary, topic string, partition int, offset bigint,
         timestamp timestamp, timestampType int"""

@@ -197,5 +197,7 @@ def test_freshness_accounts_for_every_message(spark, odd_dir):
         assert trigger.backlog_rows == waiting[trigger.stage]
         assert trigger.started_at < trigger.committed_at and trigger.rows_per_second > 0
         assert 0 < trigger.min_delay_ms <= trigger.median_delay_ms <= trigger.max_delay_ms
+        spent = trigger.committed_at - trigger.started_at
+        assert spent <= timedelta(milliseconds=trigger.max_flow_ms) < timedelta(hours=1)
     assert waiting == {"bronze": 0, "silver": 0}
     assert sum(trigger.stage == "bronze" for trigger in triggers) > 1

@@ -126,6 +126,14 @@ def test_lookup_pushes_the_key_range_to_the_scan(spark, items):
     assert "GreaterThanOrEqual(id,41), LessThanOrEqual(id,43)" in final_plan(found)
 
 
+def test_a_lookup_too_large_to_broadcast_finds_each_row_once(spark, journal, small_slices):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50)
+    rows = spark.range(3000, numPartitions=4).select(key.alias("id"), F.col("id").alias("seq"))
+    journal.append(rows)
+    odd_keyed = rows.where(F.col("id") % 2 == 1)
+    assert rows_of(journal.lookup(odd_keyed.select("id"))) == rows_of(odd_keyed)
+
+
 def test_tidying_leaves_a_large_base_alone_and_keeps_its_deletes(spark, items):
     items.overwrite(spark.range(50_000).withColumn("seq", F.xxhash64("id")))
     base = items.segments()[0]

@@ -116,6 +116,17 @@ def test_each_day_is_compacted_to_the_target_size(spark, odd_dir, workspace, tar
     assert_same_rows(table.read().drop("received_day"), original)
 
 
+def test_days_written_in_parts_have_the_same_statistics(spark, odd_dir, workspace, tmp_path):
+    log = read(spark, str(odd_dir), "order_change_log")
+    log.repartition(3).write.parquet(str(tmp_path / "order_change_log.parquet"))
+    statistics = upkeep.file_stats(spark, str(tmp_path), workspace.root, max_file_bytes=20_000)
+    assert len(statistics.inputFiles()) > statistics.count()
+    assert_same_rows(statistics, run_sql(odd_dir, SQL_CHECKS["file_stats"]))
+
+    whole_days = upkeep.file_stats(spark, str(tmp_path))
+    assert len(whole_days.inputFiles()) == whole_days.count()
+
+
 def test_upkeep_of_empty_tables(spark, empty_dir):
     assert rows_of(upkeep.maintain_tables(spark, str(empty_dir)), "row_count") == [(0,)] * 3
     assert upkeep.compact_files(spark, str(empty_dir)).isEmpty()
@@ -138,7 +149,7 @@ def test_upkeep_beside_running_streams_loses_nothing(spark, odd_dir, workspace,
     cleansed = stacked(silver=silver.read(), rejected=rejected.read())
     assert_same_rows(cleansed.select(*undisturbed.column_names), undisturbed)
 
-    seen = {(number, layer): rows for number, layer, rows, _ in rows_of(readings)}
+    seen = {(number, layer): rows for number, layer, rows, *_ in rows_of(readings)}
     for layer, table in (("bronze", bronze), ("silver", silver), ("rejected", rejected)):
         assert seen[0, layer] == read(spark, str(odd_dir), f"{layer}_orders").count()
         assert seen[2, layer] == table.read().count()
