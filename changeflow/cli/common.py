@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +56,11 @@ def show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def hours(text: str) -> timedelta:
+    """Read a number of hours."""
+    return timedelta(hours=float(text))
+
+
 def utc_time(text: str) -> datetime:
     """Read an ISO-8601 time, which is UTC unless it has an offset."""
     moment = datetime.fromisoformat(text)

@@ -1,12 +1,13 @@
 """The commands that load, maintain and inspect stored tables."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from changeflow import orders
 from changeflow.cli.common import (
     Options,
     Parser,
     add_command,
+    hours,
     show,
     utc_time,
     workspace_of,
@@ -17,8 +18,9 @@ from changeflow.jobs import maintenance
 from changeflow.jobs.silver import load_rows
 from changeflow.jobs.verification import layer_health
 from changeflow.jobs.webhooks import load_silver
-from changeflow.operators.inventory import RETENTION, TARGET_FILE_BYTES
+from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.orders import OrderTables
+from changeflow.runtime.settings import RETENTION_HOURS
 from changeflow.sources.tables import Table
 from changeflow.streaming.flows import WebhookFlow
 
@@ -56,7 +58,7 @@ def maintain(options: Options) -> None:
     reports = maintenance.maintain_all(
         OrderTables.within(workspace_of(options)).layouts(),
         target_bytes=options.target_bytes,
-        retention=timedelta(hours=options.retention_hours),
+        retention=options.retention_hours,
     )
     for report in filter(None, reports):
         for path in report.left_to_remove:
@@ -108,9 +110,8 @@ def register(commands) -> None:
     )
     command.add_argument(
         "--retention-hours",
-        type=float,
-        default=RETENTION / timedelta(hours=1),
-        help="how long replaced files stay readable; default: %(default)s",
+        type=hours,
+        help=f"how long replaced files stay readable; default: {RETENTION_HOURS.default}",
     )
     add_command(commands, verify, workspace_options)
     command = add_command(commands, history, workspace_options, _table_option)

@@ -46,7 +46,8 @@ def apply_batch(
     if bronze.has_write(tag):
         logger.info("%s: applied before, skipped", label)
         return None
-    if changes.where(is_change()).isEmpty():
+    # Unlike isEmpty, which starts a task for every partition, this stops at the first change.
+    if changes.where(is_change()).select("op").first() is None:
         counts = BatchCounts(upserts=0, deletes=0, ignored=changes.count())
     else:
         tally = Observation()

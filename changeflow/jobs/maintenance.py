@@ -17,9 +17,10 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from changeflow.operators.inventory import RETENTION, TARGET_FILE_BYTES
+from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.operators.layout import cluster, pack_partitions, z_order
 from changeflow.runtime.parallel import in_parallel
+from changeflow.runtime.settings import RETENTION_HOURS
 from changeflow.sources.segments import Segment
 from changeflow.sources.tables import Table
 
@@ -94,14 +95,24 @@ def tidy(table: Table, max_segments: int = MAX_SEGMENTS) -> None:
         return cluster(rows, table.keys[0], files, split_hot_values=True)
 
     table.compact(segments[start:], arrange, "folded")
-    table.expire(datetime.now(UTC) - RETENTION)
+    expire(table)
+
+
+def expire(table: Table, retention: timedelta | None = None) -> list[str]:
+    """Clear the folders that have been out of use for ``retention``, by default the session's.
+
+    Returns those that other runs wrote, which this library never removes.
+    """
+    if retention is None:
+        retention = timedelta(hours=RETENTION_HOURS.of(table.spark))
+    return table.expire(datetime.now(UTC) - retention)
 
 
 def maintain(
     table: Table,
     column: str,
     target_bytes: int = TARGET_FILE_BYTES,
-    retention: timedelta = RETENTION,
+    retention: timedelta | None = None,
 ) -> UpkeepReport | None:
     """Optimize a table, expire its unused files and report. A missing table is skipped."""
     if not table.exists():
@@ -109,7 +120,7 @@ def maintain(
         return None
     files_before = table.file_count()
     optimize(table, column, target_bytes)
-    left_to_remove = table.expire(datetime.now(UTC) - retention)
+    left_to_remove = expire(table, retention)
     report = UpkeepReport(files_before, table.file_count(), left_to_remove, table.history()[:3])
     logger.info("%s: %d files, now %d", table.path, report.files_before, report.files_after)
     for write in report.recent_history:

@@ -9,6 +9,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs a micro-batch more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A follower lists a table's segments on every trigger, by default with one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

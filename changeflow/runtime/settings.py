@@ -1,4 +1,4 @@
-"""The session settings that the library reads. They steer plans and never change a result."""
+"""The session settings that the library reads. None of them changes a result."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +25,8 @@ MAX_BROADCAST_BYTES = Setting("spark.changeflow.maxBroadcastBytes", 32 * 1024 *
 MIN_SLICE_ROWS = Setting("spark.changeflow.minSliceRows", 25_000)
 # How much of an archive one micro-batch reads, so that a long catch-up commits as it goes.
 MAX_BATCH_BYTES = Setting("spark.changeflow.maxBatchBytes", 256 * 1024**3)
+# How long the files that a compaction or overwrite replaced stay readable.
+RETENTION_HOURS = Setting("spark.changeflow.retentionHours", 168)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 

@@ -173,7 +173,7 @@ class Table:
     def create(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first rows, even if there are none."""
         operation = Operation.WRITE if self.keys else Operation.APPEND
-        self._publish(self._stage(self._conform(rows)), operation, "created")
+        self._publish(self._stage(self._conform(rows)), operation, uuid.uuid4().hex)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows to an append-only table."""
@@ -241,7 +241,8 @@ class Table:
 
     def _tagged(self, tag: str) -> list[Segment]:
         spelling = path_safe(tag)
-        return [segment for segment in self.history() if segment.tag == spelling]
+        writes = (segment for segment in self.history() if segment.operation != Operation.OPTIMIZE)
+        return [segment for segment in writes if segment.tag == spelling]
 
     def _paths(self, segments: list[Segment]) -> list[str]:
         return [self.folder(segment).path for segment in segments]

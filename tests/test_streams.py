@@ -10,6 +10,8 @@ import pytest
 from changeflow import orders, schemas
 from changeflow.jobs import maintenance
 from changeflow.plans import monitors
+from changeflow.plans.catalog import QUERIES
+from changeflow.runtime.settings import MAX_BATCH_BYTES, overridden
 from changeflow.sources.datasets import read
 from changeflow.streaming.contact_views import EditSessions
 from changeflow.streaming.flows import OrderFlow, catch_up
@@ -17,7 +19,19 @@ from changeflow.streaming.job import AppendJob
 from changeflow.streaming.order_views import StatusTotals, StuckOrders
 from changeflow.streaming.silver import SilverJob
 from changeflow.streaming.traffic import RejectAlerts
-from tests.support import at, change, envelope, event, frame, message, order, rows_of
+from tests.support import (
+    SQL_CHECKS,
+    assert_same_rows,
+    at,
+    change,
+    envelope,
+    event,
+    frame,
+    message,
+    order,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -98,6 +112,16 @@ def test_a_run_without_new_messages_writes_nothing(workspace, arriving):
     assert [table.history() for table in vars(flow.tables).values()] == histories
 
 
+@pytest.mark.parametrize("name", ["bronze_stream", "medallion_flow"])
+def test_a_large_archive_is_streamed_in_several_batches(spark, odd_dir, workspace, tmp_path, name):
+    archive = read(spark, str(odd_dir), "order_messages")
+    archive.repartition(3).write.parquet(str(tmp_path / "order_messages.parquet"))
+    with overridden(spark, {MAX_BATCH_BYTES.key: "1"}):
+        result = QUERIES[name](spark, str(tmp_path), workspace.root)
+    assert len(orders.OrderTables.within(workspace).bronze.history()) == 3
+    assert_same_rows(result, run_sql(odd_dir, SQL_CHECKS[name]))
+
+
 def test_a_new_checkpoint_is_refused_for_tables_that_have_batches(workspace, arriving, silver_job):
     stream = arriving(change(1, "c", 1))
     silver_job.drain(stream)
