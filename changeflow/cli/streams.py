@@ -19,8 +19,8 @@ from changeflow.cli.common import (
 )
 from changeflow.jobs import maintenance
 from changeflow.operators.webhooks import split_requests
-from changeflow.orders import OrderTables
 from changeflow.schemas import ORDER_CHANGE
+from changeflow.sources.layers import OrderTables
 from changeflow.sources.messages import folder_stream, message_stream, read_messages
 from changeflow.streaming import contact_views, order_views, traffic
 from changeflow.streaming.flows import OrderFlow, WebhookFlow
@@ -47,6 +47,7 @@ def _change_log(options: Options) -> DataFrame:
 # Each view's job, and what it takes its source to hold.
 VIEWS = {
     "change-rate": (traffic.ChangeRate, _messages),
+    "dead-letters": (traffic.DeadLetters, _messages),
     "reject-alerts": (traffic.RejectAlerts, _change_log),
     "late-quarantine": (traffic.LateQuarantine, _change_log),
     "status-totals": (order_views.StatusTotals, _change_log),
@@ -103,8 +104,8 @@ def webhooks(options: Options) -> None:
 def watch(options: Options) -> None:
     """Keep a view of the feeds up to date, and show it when the stream ends.
 
-    change-rate reads change messages. The other views of orders read a folder of change log rows,
-    and the views of contacts read webhook requests.
+    change-rate and dead-letters read change messages. The other views of orders read a folder of
+    change log rows, and the views of contacts read webhook requests.
     """
     make_view, read_source = VIEWS[options.view]
     view = make_view(workspace_of(options))

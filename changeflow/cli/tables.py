@@ -19,17 +19,16 @@ from changeflow.jobs.silver import load_rows
 from changeflow.jobs.verification import layer_health
 from changeflow.jobs.webhooks import load_silver
 from changeflow.operators.inventory import TARGET_FILE_BYTES
-from changeflow.orders import OrderTables
 from changeflow.runtime.settings import RETENTION_HOURS
+from changeflow.sources.layers import OrderTables, WebhookTables
 from changeflow.sources.tables import Table
-from changeflow.streaming.flows import WebhookFlow
 
 TABLES = {
     "bronze_orders": lambda workspace: OrderTables.within(workspace).bronze,
     "silver_orders": lambda workspace: OrderTables.within(workspace).silver,
     "rejected_orders": lambda workspace: OrderTables.within(workspace).rejected,
-    "bronze_webhooks": lambda workspace: WebhookFlow(workspace).raw,
-    "silver_webhooks": lambda workspace: WebhookFlow(workspace).silver,
+    "bronze_webhooks": lambda workspace: WebhookTables.within(workspace).raw,
+    "silver_webhooks": lambda workspace: WebhookTables.within(workspace).silver,
 }
 
 
@@ -39,9 +38,7 @@ def backfill(options: Options) -> None:
     Stop the Silver stream first, as a table takes one writer at a time.
     """
     tables = OrderTables.within(workspace_of(options))
-    if not tables.bronze.exists():
-        raise SystemExit(f"there is no table at {tables.bronze.path}")
-    version = tables.bronze.segments()[-1].version
+    version = _existing(tables.bronze).segments()[-1].version
     judged = orders.newest_orders(tables.bronze.read(version))
     stamped = judged.withColumn("ingested_at", instant(options.run_time))
     load_rows(tables.silver, tables.rejected, stamped, f"backfill-of-version-{version}")
@@ -49,20 +46,20 @@ def backfill(options: Options) -> None:
 
 def webhook_load(options: Options) -> None:
     """Append files of raw events to the Silver events, once for the same files."""
-    silver = WebhookFlow(workspace_of(options)).silver
+    silver = WebhookTables.within(workspace_of(options)).silver
     load_silver(silver, options.events, instant(options.run_time))
 
 
 def maintain(options: Options) -> None:
-    """Compact and cluster the order tables, and print the expired folders that may be removed."""
-    reports = maintenance.maintain_all(
-        OrderTables.within(workspace_of(options)).layouts(),
-        target_bytes=options.target_bytes,
-        retention=options.retention_hours,
-    )
-    for report in filter(None, reports):
-        for path in report.left_to_remove:
-            print(path)
+    """Compact and cluster the order tables, and print the expired folders of all tables.
+
+    They are no longer in use and may be removed.
+    """
+    workspace, retention = workspace_of(options), options.retention_hours
+    layouts = OrderTables.within(workspace).layouts()
+    maintenance.maintain_all(layouts, target_bytes=options.target_bytes, retention=retention)
+    for path in maintenance.expire_all(workspace, retention):
+        print(path)
 
 
 def verify(options: Options) -> None:
@@ -77,7 +74,7 @@ def verify(options: Options) -> None:
 
 def history(options: Options) -> None:
     """List the latest writes to a table."""
-    for write in _table(options).history()[: options.count]:
+    for write in _existing(_table(options)).history()[: options.count]:
         time = write.written_at.isoformat(timespec="seconds")
         print(f"{write.version:>8}  {time}  {write.operation:8}  {write.tag}")
 
@@ -95,7 +92,8 @@ def import_table(options: Options) -> None:
 
 def export_table(options: Options) -> None:
     """Write the rows of a table, now or at an earlier version, to a new folder for other tools."""
-    _table(options).read(options.version).write.format(options.format).save(options.files)
+    rows = _existing(_table(options)).read(options.version)
+    rows.write.format(options.format).save(options.files)
 
 
 def register(commands) -> None:
@@ -139,3 +137,9 @@ def _file_options(command: Parser) -> None:
 
 def _table(options: Options) -> Table:
     return TABLES[options.table](workspace_of(options))
+
+
+def _existing(table: Table) -> Table:
+    if not table.exists():
+        raise SystemExit(f"there is no table at {table.path}")
+    return table

@@ -21,8 +21,10 @@ from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.operators.layout import cluster, pack_partitions, z_order
 from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.settings import RETENTION_HOURS
+from changeflow.schemas import schema_of
 from changeflow.sources.segments import Segment
 from changeflow.sources.tables import Table
+from changeflow.sources.workspace import Workspace
 
 MAX_SEGMENTS = 16
 
@@ -108,6 +110,12 @@ def expire(table: Table, retention: timedelta | None = None) -> list[str]:
     return table.expire(datetime.now(UTC) - retention)
 
 
+def expire_all(workspace: Workspace, retention: timedelta | None = None) -> list[str]:
+    """Do the same as :func:`expire` for every table of a workspace."""
+    tables = (workspace.table(name, schema_of()) for name in workspace.table_names())
+    return [path for table in tables for path in expire(table, retention)]
+
+
 def maintain(
     table: Table,
     column: str,

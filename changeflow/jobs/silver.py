@@ -49,7 +49,7 @@ def load_batches(
         elif counts and silver.exists():
             silver.delete(effects, tag)
     for batch in counts:
-        logger.info("%s, batch %d: %d valid, %d rejected", tag or silver.path, *batch)
+        logger.info("%s, batch_id %d: %d valid, %d rejected", tag or silver.path, *batch)
     return counts
 
 

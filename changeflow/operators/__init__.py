@@ -1 +1,15 @@
-"""DataFrame transformations, shared by the batch jobs and the streams."""
+"""Transformations of DataFrames, shared by batch jobs and streams. None writes to a table.
+
+Building blocks, for any rows:
+    ``keyed``, ``skew``, ``timeline``, ``medians``, ``components``, ``stacking``
+Change capture:
+    ``envelope``, ``changes``, ``history``, ``audits``, ``reconcile``
+Data quality:
+    ``quality``, ``profiles``, ``drift``, ``spellings``, ``rejections``
+Reports on orders and traffic:
+    ``lifecycle``, ``revenue``, ``sketches``
+Webhooks and contacts:
+    ``webhooks``, ``contacts``, ``identity``
+Files:
+    ``layout``, ``inventory``
+"""

@@ -1,17 +1,11 @@
-"""What is particular to orders: their key, statuses, quality rules and tables."""
-
-from dataclasses import dataclass
+"""What is particular to orders: their key, statuses and quality rules."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow import schemas
 from changeflow.functions.times import utc_text
-from changeflow.operators.changes import MESSAGE_POSITION
 from changeflow.operators.quality import Cleanser, Rule
-from changeflow.schemas import INT, LONG, TEXT, TIME, schema_of
-from changeflow.sources.tables import Table
-from changeflow.sources.workspace import Workspace
 
 KEYS = ("id",)
 COLUMNS = tuple(schemas.RAW_ORDER.names)
@@ -40,41 +34,6 @@ CLEANSER = Cleanser(
     schemas.ORDER, KEYS, version=("updated_at",), rules=RULES, trimmed=("customer_name", "status")
 )
 
-# Merges look rows up by id, while rejections are mostly read by time.
-CLUSTER_COLUMNS = {"bronze_orders": "id", "silver_orders": "id", "rejected_orders": "ingested_at"}
-
-_POSITIONED_ORDER = schema_of(schemas.RAW_ORDER, msg_partition=INT, msg_offset=LONG)
-_PARSED_CHANGE = schema_of(_POSITIONED_ORDER, op=TEXT, msg_timestamp=TIME, ts_ms=LONG, read_at=TIME)
-
-
-@dataclass(frozen=True)
-class OrderTables:
-    """The stored tables of the orders flow.
-
-    ``bronze`` is the uncleansed current state, with the position of the message behind each row.
-    ``changes`` lists what Bronze took in, for jobs that follow it. ``silver`` holds the valid
-    orders and ``rejected`` every rejection there ever was.
-    """
-
-    bronze: Table
-    changes: Table
-    silver: Table
-    rejected: Table
-
-    @classmethod
-    def within(cls, workspace: Workspace) -> "OrderTables":
-        """The tables at their usual places in a workspace."""
-        return cls(
-            bronze=workspace.table("bronze_orders", _POSITIONED_ORDER, KEYS, MESSAGE_POSITION),
-            changes=workspace.table("bronze_changes", _PARSED_CHANGE),
-            silver=workspace.table("silver_orders", schemas.SILVER_ORDER, KEYS),
-            rejected=workspace.table("rejected_orders", schemas.REJECTED_ORDER),
-        )
-
-    def layouts(self) -> list[tuple[Table, str]]:
-        """Bronze, Silver and the rejected table, each with its cluster column."""
-        return list(zip((self.bronze, self.silver, self.rejected), CLUSTER_COLUMNS.values()))
-
 
 def status_group() -> Column:
     """The row's trimmed status if it is an allowed one, otherwise ``OTHER``."""

@@ -11,11 +11,11 @@ from changeflow.jobs import bronze as loads
 from changeflow.operators import changes
 from changeflow.operators.changes import LOG_POSITION, MESSAGE_POSITION
 from changeflow.operators.envelope import MESSAGE_ID, dead_letters, parse_changes, rewrapped
-from changeflow.orders import OrderTables
 from changeflow.plans.replay import instalments
 from changeflow.plans.stored import working_copy
 from changeflow.schemas import BOOLEAN, INT, LONG, MESSAGE, ORDER_CHANGE, RAW_ORDER, TEXT, schema_of
 from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
+from changeflow.sources.layers import OrderTables
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob, ChangeFeedJob
 from changeflow.streaming.job import AppendJob

@@ -12,7 +12,7 @@ from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow
 from changeflow.streaming.freshness import FreshnessMonitor
 from changeflow.streaming.order_views import StatusTotals, StuckOrders
-from changeflow.streaming.traffic import ChangeRate, LateQuarantine, RejectAlerts
+from changeflow.streaming.traffic import ChangeRate, DeadLetters, LateQuarantine, RejectAlerts
 
 
 def stream_change_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,6 +25,16 @@ def stream_change_rate(spark: SparkSession, data_dir: str, output: str | None =
     return job.report()
 
 
+def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine unusable change messages as they arrive, before the broker expires them.
+
+    Stores them whole in ``order_dead_letters``, and gives their number and time span per reason.
+    """
+    job = DeadLetters(Workspace.at(spark, output))
+    job.drain(stream_topic(spark, data_dir, "order_messages"))
+    return job.report()
+
+
 def stream_reject_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from changeflow.plans.common_sql import (
     judged,
     last_changes,
 )
+from changeflow.plans.messages_sql import CDC_DEAD_LETTERS
 
 STREAM_CHANGE_RATE = f"""
 SELECT date_trunc('hour', msg_timestamp) AS window_start,
@@ -21,6 +22,12 @@ SELECT date_trunc('hour', msg_timestamp) AS window_start,
 FROM {PARSED_MESSAGES} GROUP BY ALL
 """
 
+STREAM_DEAD_LETTERS = f"""
+SELECT reason, count(*) AS messages, min(msg_timestamp) AS first_seen,
+    max(msg_timestamp) AS last_seen
+FROM ({CDC_DEAD_LETTERS}) WHERE reason <> 'tombstone' GROUP BY ALL
+"""
+
 STREAM_REJECT_ALERTS = f"""
 WITH periods AS (
     SELECT reject_reason,

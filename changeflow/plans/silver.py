@@ -25,6 +25,7 @@ from changeflow.plans.stored import silver_and_rejected, working_copy
 from changeflow.runtime.sizes import Sized
 from changeflow.schemas import LONG, ORDER_CHANGE, TEXT, schema_of
 from changeflow.sources.datasets import read, read_stream, stream_topic
+from changeflow.sources.layers import OrderTables
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow, catch_up
@@ -245,7 +246,7 @@ class _UnwritableTable(Table):
 
 def _traceable_job(workspace: Workspace) -> SilverJob:
     """A Silver job whose tables also tell the log row behind each of their rows."""
-    tables = orders.OrderTables.within(workspace)
+    tables = OrderTables.within(workspace)
     return SilverJob(
         tables.silver.widened(seq=LONG, batch_id=LONG),
         tables.rejected.widened(seq=LONG, batch_id=LONG),

@@ -17,7 +17,6 @@ from changeflow.operators.changes import LOG_POSITION, is_change
 from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.operators.layout import file_statistics
 from changeflow.operators.stacking import stacked
-from changeflow.orders import CLUSTER_COLUMNS
 from changeflow.plans.quality import RUN_TIME
 from changeflow.plans.replay import instalments
 from changeflow.plans.stored import ORDER_TABLE_KEYS, working_copy
@@ -25,6 +24,7 @@ from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 from changeflow.schemas import ORDER_CHANGE, schema_of
 from changeflow.sources.datasets import read, size_bytes
+from changeflow.sources.layers import CLUSTER_COLUMNS
 from changeflow.sources.segments import Operation
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
@@ -32,7 +32,7 @@ from changeflow.streaming.bronze import BronzeJob
 from changeflow.streaming.silver import SilverJob
 
 _FEWEST_PARTS = 4
-_SMALL_PART_BYTES = TARGET_FILE_BYTES // 8
+_SMALL_BYTES = TARGET_FILE_BYTES // 8
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +328,7 @@ def _numbered_files(table: Table, columns: Sequence[str]) -> DataFrame:
 
 def _in_small_parts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, divided so that writing it leaves small files, as a stream would."""
-    parts = size_bytes(spark, data_dir, name) // _SMALL_PART_BYTES
+    parts = min(size_bytes(spark, data_dir, name) // _SMALL_BYTES, SHUFFLE_PARTITIONS.of(spark))
     return read(spark, data_dir, name).repartition(_FEWEST_PARTS + parts)
 
 

@@ -9,6 +9,7 @@ from changeflow.jobs import webhooks as loads
 from changeflow.operators import webhooks
 from changeflow.operators.envelope import MESSAGE_ID
 from changeflow.sources.datasets import path_of, read, read_stream, read_topic, stream_topic
+from changeflow.sources.layers import WebhookTables
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import EventDeduplicator
 from changeflow.streaming.flows import WebhookFlow, catch_up
@@ -47,7 +48,7 @@ def webhook_bronze_stream(
     """
     flow = WebhookFlow(Workspace.at(spark, output))
     flow.start_bronze(stream_topic(spark, data_dir, "webhook_messages"), None).awaitTermination()
-    return flow.raw.read()
+    return flow.tables.raw.read()
 
 
 def webhook_bronze_append(
@@ -56,7 +57,7 @@ def webhook_bronze_append(
     """Stream the requests onto the end of the existing table of raw events."""
     flow = _flow_with_history(Workspace.at(spark, output), data_dir)
     flow.start_bronze(stream_topic(spark, data_dir, "webhook_messages"), None).awaitTermination()
-    return flow.raw.read()
+    return flow.tables.raw.read()
 
 
 def webhook_silver_append(
@@ -70,7 +71,7 @@ def webhook_silver_append(
     A load is known by the files that it reads, so a scheduler may repeat it safely. Stores
     ``silver_webhooks``, which has one row per raw row, and returns it.
     """
-    silver = WebhookFlow(Workspace.at(spark, output)).silver
+    silver = WebhookTables.within(Workspace.at(spark, output)).silver
     for _ in range(2):
         loads.load_silver(silver, path_of(data_dir, "bronze_webhooks"), instant(processed_at))
     return silver.read()
@@ -85,7 +86,7 @@ def webhook_flow(spark: SparkSession, data_dir: str, output: str | None = None)
     flow = _flow_with_history(Workspace.at(spark, output), data_dir)
     flow.start_silver(None).awaitTermination()
     catch_up(flow, stream_topic(spark, data_dir, "webhook_messages"))
-    return flow.silver.read().drop("processed_at")
+    return flow.tables.silver.read().drop("processed_at")
 
 
 def webhook_dead_letters(
@@ -109,7 +110,7 @@ def webhook_incremental_load(
     Senders reuse event ids, so an event is known by all its fields but the attempt number. Of
     several deliveries the first is added, and a rerun adds nothing.
     """
-    raw = _flow_with_history(Workspace.at(spark, output), data_dir).raw
+    raw = _flow_with_history(Workspace.at(spark, output), data_dir).tables.raw
     return loads.load_new_events(raw, webhook_explode(spark, data_dir))
 
 
@@ -137,5 +138,5 @@ def webhook_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flow_with_history(workspace: Workspace, data_dir: str) -> WebhookFlow:
     flow = WebhookFlow(workspace)
-    flow.raw.append(read(workspace.spark, data_dir, "bronze_webhooks"), "history")
+    flow.tables.raw.append(read(workspace.spark, data_dir, "bronze_webhooks"), "history")
     return flow

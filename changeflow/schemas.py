@@ -39,6 +39,7 @@ def fields_of(schema: StructType, names: Iterable[str]) -> StructType:
     return schema_of(**{name: schema[name].dataType for name in names})
 
 
+# A record of a topic. Partition and offset identify it.
 MESSAGE = schema_of(
     msg_offset=LONG,
     msg_partition=INT,
@@ -49,11 +50,17 @@ MESSAGE = schema_of(
     timestamp_type=INT,
 )
 
+# An order as the change feed sends it, as cleansing types it, and as the source database has it.
 RAW_ORDER = schema_of(id=LONG, customer_name=TEXT, amount=DOUBLE, status=TEXT, updated_at=TEXT)
 ORDER = schema_of(RAW_ORDER, updated_at=TIME)
 SOURCE_ORDER = schema_of(ORDER, amount=MONEY)
+
+BRONZE_ORDER = schema_of(RAW_ORDER, msg_partition=INT, msg_offset=LONG)
+BRONZE_CHANGE = schema_of(BRONZE_ORDER, op=TEXT, msg_timestamp=TIME, ts_ms=LONG, read_at=TIME)
 SILVER_ORDER = schema_of(ORDER, ingested_at=TIME)
 REJECTED_ORDER = schema_of(ORDER, reject_reason=TEXT, ingested_at=TIME)
+
+# A row of the change log. Rows with the same seq are copies of one change.
 ORDER_CHANGE = schema_of(schema_of(seq=LONG, batch_id=LONG, op=TEXT), RAW_ORDER, captured_at=TIME)
 ORDER_VERSION = schema_of(
     id=LONG,
@@ -68,6 +75,7 @@ ORDER_VERSION = schema_of(
     closed_by=TEXT,
 )
 
+# A contact event. object_id is the contact, portal_id its account, and occurred_at is in epoch ms.
 WEBHOOK_EVENT = schema_of(
     event_id=LONG,
     subscription_id=LONG,
@@ -93,6 +101,7 @@ SILVER_EVENT = schema_of(
     processed_at=TIME,
 )
 
+# Inventories of the writes to lakehouse tables, and of their data files.
 TABLE_COMMIT = schema_of(
     table_name=TEXT,
     commit_version=LONG,

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import fresh_folder
 from changeflow.schemas import schema_of
 from changeflow.sources.tables import Table
@@ -48,6 +49,11 @@ class Workspace:
         """The table of this name, which need not exist yet."""
         return Table(self.spark, self.path(name), schema, keys, order, partition_by)
 
+    def table_names(self) -> list[str]:
+        """The names of the tables that have been written to."""
+        names = sorted({*Folder(self.spark, self.root).names(), *self.elsewhere})
+        return [name for name in names if self.table(name, schema_of()).history()]
+
     def checkpoint(self, name: str) -> str:
         """Where the stream of this name keeps its position."""
         return self.path(f"checkpoints/{name}")

@@ -16,7 +16,7 @@ from changeflow.operators.changes import MESSAGE_POSITION
 from changeflow.operators.envelope import parse_changes
 from changeflow.operators.quality import last_versions
 from changeflow.operators.webhooks import silver_events, split_requests
-from changeflow.orders import OrderTables
+from changeflow.sources.layers import OrderTables, WebhookTables
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob
 from changeflow.streaming.job import DEFAULT_TRIGGER, AppendJob, Observer
@@ -57,10 +57,9 @@ class WebhookFlow:
     """Webhook requests to a raw events table, and that table to Silver. Nothing is dropped."""
 
     def __init__(self, workspace: Workspace):
-        self.raw = workspace.table("bronze_webhooks", schemas.WEBHOOK_DELIVERY)
-        self.silver = workspace.table("silver_webhooks", schemas.SILVER_EVENT)
-        self.bronze_job = AppendJob("bronze", self.raw, workspace.checkpoint("webhook_bronze"))
-        self.silver_job = AppendJob("silver", self.silver, workspace.checkpoint("webhook_silver"))
+        self.tables = tables = WebhookTables.within(workspace)
+        self.bronze_job = AppendJob("bronze", tables.raw, workspace.checkpoint("webhook_bronze"))
+        self.silver_job = AppendJob("silver", tables.silver, workspace.checkpoint("webhook_silver"))
 
     def start_bronze(
         self, messages: DataFrame, trigger: str | None = DEFAULT_TRIGGER
@@ -70,7 +69,7 @@ class WebhookFlow:
 
     def start_silver(self, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start or resume the second stream."""
-        deliveries = self.silver_job.following(self.raw)
+        deliveries = self.silver_job.following(self.tables.raw)
         return self.silver_job.start(silver_events(deliveries, F.current_timestamp()), trigger)
 
 

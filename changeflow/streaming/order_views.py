@@ -150,7 +150,7 @@ class StuckOrders(View):
 class OrderHistory(View):
     """Every version of each order with the interval in which it held, extended batch by batch.
 
-    The log must arrive in the order of ``seq``, and the copies of a row must arrive together.
+    The log must arrive in the order of ``seq``, but any part of it may come again.
     """
 
     def __init__(self, workspace: Workspace):

@@ -20,13 +20,23 @@ from changeflow.operators.changes import (
     is_change,
     is_upsert,
 )
-from changeflow.operators.envelope import open_envelopes
+from changeflow.operators.envelope import dead_letters, open_envelopes
 from changeflow.operators.quality import Cleanser
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.scratch import store
 from changeflow.runtime.settings import SHUFFLE_PARTITIONS
-from changeflow.schemas import BOOLEAN, DOUBLE, LONG, ORDER_CHANGE, TIME, schema_of
+from changeflow.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    LONG,
+    MESSAGE,
+    ORDER_CHANGE,
+    RAW_ORDER,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, View
 
@@ -75,6 +85,32 @@ class ChangeRate(View):
         return self.hours.read()
 
 
+class DeadLetters(View):
+    """Keeps the messages that the Bronze stream passes over, whole, for repair and replay.
+
+    Tombstones are left out, as they hold nothing to repair.
+    """
+
+    def __init__(self, workspace: Workspace):
+        self.quarantine = workspace.table("order_dead_letters", schema_of(MESSAGE, reason=TEXT))
+        super().__init__("letters", workspace.checkpoint("dead_letters"), self.quarantine)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return dead_letters(stream.where(F.isnotnull("msg_value")), RAW_ORDER, orders.KEYS)
+
+    def process(self, batch: MicroBatch) -> None:
+        self.quarantine.append(batch.rows.hint("rebalance"), batch.tag)
+
+    def report(self) -> DataFrame:
+        """For each reason, the number of messages kept and the times of the first and the last."""
+        letters = self.quarantine.read()
+        return letters.groupBy("reason").agg(
+            F.count("*").alias("messages"),
+            F.min("msg_timestamp").alias("first_seen"),
+            F.max("msg_timestamp").alias("last_seen"),
+        )
+
+
 class RejectAlerts(View):
     """The share of invalid upserts in sliding periods, with an alert where it is too high.
 

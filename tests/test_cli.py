@@ -4,13 +4,15 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from changeflow import cli, orders
 from changeflow.cli import common
 from changeflow.plans.catalog import QUERIES
-from changeflow.streaming.flows import WebhookFlow
+from changeflow.sources.layers import OrderTables, WebhookTables
+from changeflow.sources.workspace import Workspace
 from tests.support import SQL_CHECKS, assert_same_rows, run_sql
 
 
@@ -40,7 +42,7 @@ def test_streams_trigger_every_ten_seconds_by_default():
 def test_orders_are_loaded_maintained_and_verified(run, folder, workspace, odd_dir, capsys, caplog):
     source = folder("order_messages")
     run("bronze", "--source", source, "--once", "--monitor")
-    tables = orders.OrderTables.within(workspace)
+    tables = OrderTables.within(workspace)
     assert not tables.silver.exists()
     run("silver", "--once", "--monitor")
     run("maintain")
@@ -55,7 +57,7 @@ def test_orders_are_loaded_maintained_and_verified(run, folder, workspace, odd_d
 
 
 def test_both_streams_run_until_one_is_stopped(spark, run, folder, workspace):
-    silver = orders.OrderTables.within(workspace).silver
+    silver = OrderTables.within(workspace).silver
     arguments = ["orders", "--source", folder("order_messages"), "--trigger", "50 milliseconds"]
     with ThreadPoolExecutor(1) as pool:
         command = pool.submit(run, *arguments)
@@ -71,14 +73,14 @@ def test_both_streams_run_until_one_is_stopped(spark, run, folder, workspace):
 def test_silver_reads_a_change_log_into_a_chosen_place(run, folder, workspace, tmp_path):
     log, place = folder("order_change_log"), str(tmp_path / "clean")
     run("silver", "--change-log", log, "--once", "--path", "silver_orders", place)
-    usual = orders.OrderTables.within(workspace).silver
+    usual = OrderTables.within(workspace).silver
     assert replace(usual, path=place).exists() and not usual.exists()
 
 
 def test_webhooks_reach_silver(run, folder, workspace, odd_dir):
     run("webhooks", "--source", folder("webhook_messages"), "--once")
     events = run_sql(odd_dir, SQL_CHECKS["webhook_explode"]).num_rows
-    assert WebhookFlow(workspace).silver.read().count() == events
+    assert WebhookTables.within(workspace).silver.read().count() == events
 
 
 def test_the_same_events_are_loaded_once_whenever_the_load_runs(run, workspace, odd_dir):
@@ -86,7 +88,7 @@ def test_the_same_events_are_loaded_once_whenever_the_load_runs(run, workspace,
     run("webhook-load", "--events", events, "--run-time", "2025-03-31")
     run("webhook-load", "--events", events)
     expected = run_sql(odd_dir, SQL_CHECKS["webhook_silver_append"])
-    assert_same_rows(WebhookFlow(workspace).silver.read(), expected)
+    assert_same_rows(WebhookTables.within(workspace).silver.read(), expected)
 
 
 def test_existing_orders_are_imported_cleansed_and_exported(spark, run, odd_dir, tmp_path, capsys):
@@ -113,6 +115,24 @@ def test_an_import_neither_replaces_a_table_nor_drops_columns(run, odd_dir):
         run("import-table", "silver_orders", odd_dir / "silver_orders.parquet")
 
 
+def test_a_missing_table_is_not_exported_as_an_empty_one(run, tmp_path):
+    with pytest.raises(SystemExit, match="there is no table"):
+        run("export-table", "silver_orders", tmp_path / "export")
+    assert not (tmp_path / "export").exists()
+
+
+def test_upkeep_lists_the_expired_folders_of_any_table(spark, run, workspace, tmp_path, capsys):
+    earlier_run = Workspace(spark, str(tmp_path / "earlier"))
+    for _ in range(2):
+        earlier_run.publish("report", spark.range(1))
+    shutil.copytree(earlier_run.root, workspace.root)
+    run("maintain")
+    assert capsys.readouterr().out == ""
+    run("maintain", "--retention-hours", 0)
+    (expired,) = capsys.readouterr().out.splitlines()
+    assert "/report/segment=0000000000-" in expired and Path(expired).exists()
+
+
 @pytest.mark.parametrize(
     ("view", "source", "column"),
     [

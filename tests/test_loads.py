@@ -11,6 +11,7 @@ from changeflow.operators.reconcile import snapshot_diff
 from changeflow.plans.catalog import QUERIES
 from changeflow.schemas import LONG, schema_of
 from changeflow.sources.datasets import read
+from changeflow.sources.layers import OrderTables
 from tests.support import assert_same_rows, rows_of
 
 
@@ -66,7 +67,7 @@ def test_removed_rows_are_reported_once(run, given, caplog):
 @pytest.mark.parametrize("name", ["silver_guarded_upsert", "rejected_reprocess"])
 def test_only_admitted_rows_get_a_new_stamp(run, given, workspace, name):
     admitted = run(name).where(F.col("action").isin("inserted", "updated"))
-    stored = orders.OrderTables.within(workspace).silver.read()
+    stored = OrderTables.within(workspace).silver.read()
     restamped = stored.join(given("silver_orders"), ["id", "ingested_at"], "left_anti")
     assert rows_of(restamped, "id") == rows_of(admitted, "id") != []
 

@@ -4,6 +4,8 @@ Each test delivers an awkward table in instalments. Every write of every micro-b
 one crash, after which the stream is started anew from its checkpoint.
 """
 
+from itertools import accumulate
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from changeflow.operators.webhooks import split_requests
 from changeflow.plans.replay import instalments
 from changeflow.schemas import LONG, RAW_ORDER
 from changeflow.sources.datasets import read
+from changeflow.sources.layers import OrderTables
 from changeflow.sources.tables import Table
 from changeflow.streaming import contact_views, order_views, traffic
 from changeflow.streaming.bronze import BronzeJob, ChangeFeedJob
@@ -81,13 +84,13 @@ def check(odd_dir):
 
 
 def test_bronze(workspace, deliver, check):
-    job = BronzeJob(orders.OrderTables.within(workspace).bronze, workspace.checkpoint("bronze"))
+    job = BronzeJob(OrderTables.within(workspace).bronze, workspace.checkpoint("bronze"))
     deliver("order_messages", at_random, lambda stream: job.drain(parse_changes(stream, RAW_ORDER)))
     check(job.bronze.read(), "bronze_stream")
 
 
 def test_silver(workspace, deliver, check):
-    tables = orders.OrderTables.within(workspace)
+    tables = OrderTables.within(workspace)
     silver = tables.silver.widened(seq=LONG, batch_id=LONG)
     rejected = tables.rejected.widened(seq=LONG, batch_id=LONG)
     job = SilverJob(silver, rejected, workspace.checkpoint("silver"))
@@ -127,10 +130,10 @@ def test_change_feed(spark, workspace, odd_dir, deliver, check):
 
 def test_webhook_flow(spark, workspace, odd_dir, deliver, check):
     flow = WebhookFlow(workspace)
-    flow.raw.append(read(spark, str(odd_dir), "bronze_webhooks"))
+    flow.tables.raw.append(read(spark, str(odd_dir), "bronze_webhooks"))
     deliver("webhook_messages", at_random, lambda stream: catch_up(flow, stream))
-    check(flow.silver.read(), "webhook_flow")
-    assert flow.silver.read().where(F.isnull("processed_at")).isEmpty()
+    check(flow.tables.silver.read(), "webhook_flow")
+    assert flow.tables.silver.read().where(F.isnull("processed_at")).isEmpty()
 
 
 def test_change_rate(workspace, deliver, check):
@@ -139,6 +142,12 @@ def test_change_rate(workspace, deliver, check):
     check(job.hours.read(), "stream_change_rate")
 
 
+def test_dead_letters(workspace, deliver, check):
+    job = traffic.DeadLetters(workspace)
+    deliver("order_messages", at_random, job.drain)
+    check(job.report(), "stream_dead_letters")
+
+
 def test_reject_alerts(workspace, deliver, check):
     job = traffic.RejectAlerts(workspace)
     deliver("order_change_log", at_random, job.drain)
@@ -173,8 +182,11 @@ def test_stuck_orders(workspace, deliver, check, cut):
 
 
 def test_order_history(workspace, deliver, check):
+    def in_order_with_replays(rows):
+        return accumulate(instalments(rows, F.col("seq"), 3), lambda sent, new: sent.union(new))
+
     job = order_views.OrderHistory(workspace)
-    deliver("order_change_log", lambda rows: instalments(rows, F.col("seq"), 3), job.drain)
+    deliver("order_change_log", in_order_with_replays, job.drain)
     check(job.report(), "order_history_scd2")
 
 

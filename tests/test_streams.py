@@ -13,6 +13,7 @@ from changeflow.plans import monitors
 from changeflow.plans.catalog import QUERIES
 from changeflow.runtime.settings import MAX_BATCH_BYTES, overridden
 from changeflow.sources.datasets import read
+from changeflow.sources.layers import OrderTables
 from changeflow.streaming.contact_views import EditSessions
 from changeflow.streaming.flows import OrderFlow, catch_up
 from changeflow.streaming.job import AppendJob
@@ -48,7 +49,7 @@ def arriving(spark, workspace):
 
 @pytest.fixture
 def silver_job(workspace):
-    tables = orders.OrderTables.within(workspace)
+    tables = OrderTables.within(workspace)
     return SilverJob(tables.silver, tables.rejected, workspace.checkpoint("silver"))
 
 
@@ -118,7 +119,7 @@ def test_a_large_archive_is_streamed_in_several_batches(spark, odd_dir, workspac
     archive.repartition(3).write.parquet(str(tmp_path / "order_messages.parquet"))
     with overridden(spark, {MAX_BATCH_BYTES.key: "1"}):
         result = QUERIES[name](spark, str(tmp_path), workspace.root)
-    assert len(orders.OrderTables.within(workspace).bronze.history()) == 3
+    assert len(OrderTables.within(workspace).bronze.history()) == 3
     assert_same_rows(result, run_sql(odd_dir, SQL_CHECKS[name]))
 
 
@@ -144,7 +145,7 @@ def test_without_batch_ids_each_trigger_is_a_batch(arriving, silver_job):
 
 
 def test_silver_can_keep_deleted_orders(workspace, arriving):
-    tables = orders.OrderTables.within(workspace)
+    tables = OrderTables.within(workspace)
     checkpoint = workspace.checkpoint("silver")
     job = SilverJob(tables.silver, tables.rejected, checkpoint, propagate_deletes=False)
     job.drain(arriving(change(1, "c", 1), change(2, "d", 1, batch_id=1)))

@@ -17,6 +17,7 @@ from changeflow.operators.stacking import stacked
 from changeflow.plans import upkeep
 from changeflow.schemas import DATE, RAW_ORDER, WEBHOOK_DELIVERY, schema_of
 from changeflow.sources.datasets import SCHEMAS, read
+from changeflow.sources.layers import CLUSTER_COLUMNS
 from tests.support import SQL_CHECKS, assert_same_rows, rows_of, run_sql
 
 
@@ -27,7 +28,7 @@ def stored(workspace, name):
 def test_maintenance_keeps_rows_and_reports_on_each_table(spark, odd_dir, workspace):
     report = upkeep.maintain_tables(spark, str(odd_dir), workspace.root)
     for row in report.collect():
-        name, column = row.table_name, orders.CLUSTER_COLUMNS[row.table_name]
+        name, column = row.table_name, CLUSTER_COLUMNS[row.table_name]
         expired = f"FROM ({SQL_CHECKS['retention_sweep']}) WHERE table_name = '{name}'"
         expected = f"""SELECT '{name}', '{column}', count(*), count(DISTINCT {column}),
             (SELECT count(*) {expired}), (SELECT coalesce(sum(size_bytes), 0)::BIGINT {expired}),
@@ -40,7 +41,7 @@ def test_maintenance_keeps_rows_and_reports_on_each_table(spark, odd_dir, worksp
 
     again = upkeep.maintain_tables(spark, str(odd_dir), workspace.root)
     assert_same_rows(again.drop("files_before"), report.drop("files_before"))
-    assert [len(stored(workspace, name).history()) for name in orders.CLUSTER_COLUMNS] == [2, 2, 2]
+    assert [len(stored(workspace, name).history()) for name in CLUSTER_COLUMNS] == [2, 2, 2]
 
 
 def test_a_missing_table_is_skipped(workspace, caplog):
@@ -139,7 +140,7 @@ def test_upkeep_beside_running_streams_loses_nothing(spark, odd_dir, workspace,
     readings = upkeep.maintenance_during_ingest(
         spark, str(odd_dir), workspace.root, maintain_every=often
     )
-    bronze, silver, rejected = (stored(workspace, name) for name in orders.CLUSTER_COLUMNS)
+    bronze, silver, rejected = (stored(workspace, name) for name in CLUSTER_COLUMNS)
     assert "upkeep failed" not in caplog.text
     for table in (bronze, silver, rejected):
         operations = [write.operation for write in table.history()]
