@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from changeflow.functions.nulls import all_present
 from changeflow.operators.changes import LOG_POSITION, is_delete, keyed_changes
-from changeflow.operators.keyed import all_present, greatest_per_group
+from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.quality import Cleanser, rejected_rows, valid_rows, verdict_counts
 from changeflow.runtime.scratch import cached, materialize
 from changeflow.sources.tables import Table

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +51,11 @@ def load_new_events(events: Table, deliveries: DataFrame) -> DataFrame:
 def erase_contacts(events: Table, deletions: Sized) -> list[str]:
     """Rewrite the table without the values of deleted contacts, keeping every row.
 
-    The earlier versions of the table hold those values until they expire. Their folders are
-    returned, for an owner who must see them gone sooner.
+    The earlier versions still hold those values, so they expire at once. Returns their folders
+    where another run wrote them, for the owner of the storage to remove.
     """
     events.overwrite(erase_deleted(events.read(), deletions))
-    earlier = [events.folder(segment).path for segment in events.history()[1:]]
-    logger.info("%s: erased; %d earlier folders still hold the values", events.path, len(earlier))
-    return earlier
+    left_to_remove = events.expire(events.history()[0].written_at + timedelta(milliseconds=1))
+    for path in left_to_remove:
+        logger.warning("%s may still hold erased values", path)
+    return left_to_remove

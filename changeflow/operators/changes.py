@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.keyed import all_present, delete_keys, greatest_per_group, with_presence
+from changeflow.functions.nulls import all_present
+from changeflow.operators.keyed import delete_keys, greatest_per_group, with_presence
 
 CREATE, UPDATE, SNAPSHOT_READ, DELETE = "c", "u", "r", "d"
 LOG_POSITION = ("seq",)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.nulls import all_present
 from changeflow.functions.numbers import or_zero
 from changeflow.functions.text import folded, non_empty
-from changeflow.operators.keyed import all_present, greatest_per_group
+from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.skew import join_per_key
 from changeflow.operators.timeline import Timeline, following, previous
 from changeflow.runtime.scratch import materialize, store

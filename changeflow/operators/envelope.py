@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, MapType, NumericType, StructType
 
 from changeflow.functions import json_text
+from changeflow.functions.nulls import all_present
 from changeflow.functions.numbers import parse_base64_decimal, parse_number
 from changeflow.operators.changes import UPDATE, has_op, is_change, is_delete, is_upsert
-from changeflow.operators.keyed import all_present
 from changeflow.schemas import LONG, TEXT, fields_of, schema_of
 
 MESSAGE_ID = ("msg_partition", "msg_offset")

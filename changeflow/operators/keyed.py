@@ -4,17 +4,13 @@ A row with a null in a key column has no identity. It matches nothing and is nev
 another row.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def all_present(columns: Sequence[str]) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
+from changeflow.functions.nulls import all_present
+from changeflow.operators.skew import hot_key_test, salted_join
 
 
 def greatest_per_group(
@@ -38,13 +34,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def delete_keys(target: DataFrame, deleted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target without the rows whose key is in ``deleted``."""
-    return target.join(deleted.select(*keys), list(keys), "left_anti").select(*target.columns)
-
-
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace all target rows of each source key, nulls included, and insert the new keys."""
-    return delete_keys(target, source, keys).unionByName(source.select(*target.columns))
+    """The target without the rows whose key is in ``deleted``, which has each key once."""
+    kept = salted_join(target, deleted.select(*keys), keys, "anti", hot_key_test(target, keys))
+    return kept.select(*target.columns)
 
 
 def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -54,7 +46,10 @@ def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name:
 
 
 def upsert_with_action(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of :func:`upsert`, with an ``action``: ``inserted``, ``updated`` or ``kept``."""
+    """Replace all target rows of each source key, nulls included, and insert the new keys.
+
+    Each resulting row has an ``action``: ``inserted``, ``updated`` or ``kept``.
+    """
     incoming = with_presence(source, target, keys, "_matched").withColumn(
         "action", F.when(F.col("_matched"), "updated").otherwise("inserted")
     )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
+from changeflow.functions.nulls import all_present
 from changeflow.functions.numbers import total
-from changeflow.operators.keyed import all_present
 from changeflow.operators.quality import Cleanser
 
 

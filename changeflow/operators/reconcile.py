@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.hashes import row_hash
+from changeflow.functions.nulls import all_present
 from changeflow.functions.numbers import floor_div, or_zero
 from changeflow.functions.text import differing_fields
 from changeflow.operators.changes import CREATE, DELETE, UPDATE
-from changeflow.operators.keyed import all_present
 from changeflow.operators.quality import Cleanser
 from changeflow.operators.stacking import stacked
 

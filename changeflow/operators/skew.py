@@ -3,6 +3,9 @@
 Sorted rows are thought of as cut into even *slices*, a few per shuffle partition. A key is *hot*
 if it fills a whole slice. Slices are found from a sample, which steers where rows are processed
 and never which rows.
+
+Adaptive execution cannot be relied on for this. It leaves a skewed join whole when an aggregation
+or window follows on the same keys, and it goes by compressed bytes, in which copies hardly show.
 """
 
 from collections import Counter
@@ -11,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.nulls import all_present
 from changeflow.runtime.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 from changeflow.runtime.sizes import Sized
 
@@ -70,18 +74,24 @@ def join_per_key(
     """Join many rows to one row per key. ``how`` is ``inner`` or one of the left joins.
 
     If ``per_key`` was measured to be small, it is broadcast and ``rows`` are not shuffled at all.
-    Otherwise the hot keys are salted, since adaptive execution leaves a skewed join whole when an
-    aggregation or window follows on the same keys. Hot keys are found by sampling ``rows`` or,
-    where those are costly to compute, ``sized_by``.
+    Otherwise the hot keys are salted. They are found by sampling ``rows`` or, where those are
+    costly to compute, ``sized_by``.
     """
     if per_key.fits_broadcast:
         return rows.join(per_key.for_join(), list(keys), how)
     is_hot = hot_key_test(rows if sized_by is None else sized_by, keys)
+    return salted_join(rows, per_key.rows, keys, how, is_hot)
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    """Join with the hot keys of ``rows`` spread over tasks, and their few ``other`` rows copied."""
     if is_hot is None:
-        return rows.join(per_key.rows, list(keys), how)
+        return rows.join(other, list(keys), how)
     salts = slice_count(rows)
     # The partition number also spreads identical rows, and stays the same when a task is retried.
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = per_key.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    copies = other.where(all_present(keys)).withColumn(_SALT, every_salt)
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructField, StructType
 
 from changeflow import schemas
 from changeflow.functions import json_text
+from changeflow.functions.nulls import all_present
 from changeflow.functions.numbers import or_zero
 from changeflow.functions.times import utc_day
-from changeflow.operators.keyed import all_present, least_per_group
+from changeflow.operators.keyed import least_per_group
 from changeflow.operators.medians import median_by
 from changeflow.runtime.scratch import materialize
 

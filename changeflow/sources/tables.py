@@ -15,15 +15,17 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from changeflow.operators.keyed import delete_keys, latest_per_key
-from changeflow.operators.skew import join_per_key
+from changeflow.operators.keyed import latest_per_key
+from changeflow.operators.skew import hot_key_test, join_per_key, salted_join
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import store
+from changeflow.runtime.settings import MAX_BROADCAST_BYTES
 from changeflow.runtime.sizes import Sized, size_figures
 from changeflow.schemas import BOOLEAN, LONG, TEXT, fields_of, schema_of
 from changeflow.sources.segments import SEGMENT_COLUMN, Operation, Segment, in_use, path_safe
@@ -32,6 +34,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _DELETED = "_deleted"
 _STAGING = "_staging"
+_USUAL_COMPRESSION = 4
 
 # The segments written by this process. No other segment is ever removed.
 _written_here: set[str] = set()
@@ -258,13 +261,23 @@ class Table:
         if not self.keys or len(segments) < 2:
             return narrow(self._scan(segments))
         base, changes = narrow(self._scan(segments[:1])), narrow(self._scan(segments[1:]))
-        untouched = delete_keys(base, changes, self.keys)
+        changed_keys, is_hot = changes.select(*self.keys), self._hot_in_base(segments)
+        untouched = salted_join(base, changed_keys, self.keys, "anti", is_hot)
         if self.order:
-            changes = changes.unionByName(base.join(changes, list(self.keys), "left_semi"))
+            contested = salted_join(base, changed_keys, self.keys, "semi", is_hot)
+            changes = changes.unionByName(contested)
         if self.order or len(segments) > 2:
             changes = latest_per_key(changes, self.keys, [*self.order, SEGMENT_COLUMN])
         return untouched.unionByName(changes)
 
+    def _hot_in_base(self, segments: list[Segment]) -> Column | None:
+        """The oldest segment's hot keys, if the later ones are so large that it gets shuffled."""
+        base, *later = map(self.folder, segments)
+        unpacked_bytes = _USUAL_COMPRESSION * sum(folder.size_bytes() for folder in later)
+        if unpacked_bytes <= MAX_BROADCAST_BYTES.of(self.spark):
+            return None
+        return _hot_key_test(base, tuple(self.keys))
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return (_without_deletes(rows) if self.keys else rows).select(*self.schema.names)
 
@@ -324,5 +337,11 @@ class Table:
         _written_here.add(place.path)
 
 
+@lru_cache(maxsize=64)
+def _hot_key_test(segment: Folder, keys: tuple[str, ...]) -> Column | None:
+    """A segment never changes, so a process samples it only once."""
+    return hot_key_test(segment.spark.read.parquet(segment.path), keys)
+
+
 def _without_deletes(rows: DataFrame) -> DataFrame:
     return rows.where(f"{_DELETED} IS NOT TRUE")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import skew, timeline
 from changeflow.operators.components import connected_components
+from changeflow.operators.keyed import delete_keys
 from changeflow.operators.medians import median_by
 from changeflow.operators.timeline import Timeline
 from changeflow.runtime.scratch import store
@@ -117,6 +118,20 @@ def test_a_flood_of_copies_is_folded_before_the_window(spark, plain_shuffles):
     assert largest_task_share(measured.rows) < 0.15
 
 
+@pytest.mark.parametrize("order", [[], ["minor"]], ids=["last written", "ordered"])
+def test_a_merge_spreads_hot_and_null_keys_over_tasks(skewed, workspace, plain_shuffles, order):
+    table = workspace.table("merged", skewed.schema, ["key"], order)
+    table.create(skewed)
+    update = store(table.row(12, "new", ROWS, 0)).rows
+    table.merge(update)
+    expected = skewed.where(~F.col("key").eqNullSafe(12))
+    assert_same_rows(table.read(), expected.union(update))
+    assert_same_rows(delete_keys(skewed, update, ["key"]), expected)
+    assert largest_task_share(skewed.join(update, "key", "anti")) > 0.33
+    assert largest_task_share(table.read()) < 0.15
+    assert largest_task_share(delete_keys(skewed, update, ["key"])) < 0.15
+
+
 def test_medians_are_exact(skewed):
     groups = defaultdict(list)
     for key, value in rows_of(skewed.dropna(subset=["value"]), "key", "value"):

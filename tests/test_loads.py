@@ -92,6 +92,15 @@ def test_quarantined_messages_are_kept_whole(run, given, workspace, name, topic,
     assert_same_rows(workspace.table(table, schemas.MESSAGE).read(), originals)
 
 
+def test_erased_values_are_in_no_file_any_more(spark, run, workspace):
+    kept = run("contact_erasure")
+    reader = spark.read.option("recursiveFileLookup", True)
+    stored = reader.parquet(workspace.path("bronze_webhooks"))
+    assert stored.columns == schemas.WEBHOOK_DELIVERY.names
+    assert kept.where("erased").count() > 0
+    assert rows_of(stored, "property_value") == rows_of(kept, "property_value")
+
+
 def test_the_compacted_log_replays_to_the_same_table(run, given, workspace):
     run("change_log_compaction")
     compacted = workspace.table("order_change_log", schemas.ORDER_CHANGE).read()
