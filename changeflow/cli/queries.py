@@ -1,18 +1,22 @@
 """The commands that list and run the ready-made queries."""
 
 import inspect
-from functools import partial
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
-from changeflow.cli.common import Options, add_command, session_of, show
+import pandas as pd
+
+from changeflow.cli.common import Options, add_command, session_of, show, utc_time
 from changeflow.plans.catalog import QUERIES
 
 
 def query(options: Options) -> None:
     """Run a ready-made query over a folder of input tables."""
     run = QUERIES[options.name]
+    arguments = _arguments(run, options.set)
     if "output" in inspect.signature(run).parameters:
-        run = partial(run, output=options.workspace)
-    result = run(session_of(options), options.data)
+        arguments["output"] = options.workspace
+    result = run(session_of(options), options.data, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -21,11 +25,14 @@ def query(options: Options) -> None:
 
 def queries(options: Options) -> None:
     """List the ready-made queries, or describe one."""
-    if options.name:
-        print(inspect.getdoc(QUERIES[options.name]))
+    if options.name is None:
+        for name, function in QUERIES.items():
+            print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
         return
-    for name, function in QUERIES.items():
-        print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
+    print(inspect.getdoc(QUERIES[options.name]))
+    for name, default in _defaults(QUERIES[options.name]).items():
+        values = default if isinstance(default, tuple) else [default]
+        print(f"  {name}: {','.join(map(str, values))}")
 
 
 def register(commands) -> None:
@@ -35,4 +42,48 @@ def register(commands) -> None:
     command.add_argument("--data", required=True, help="folder of the input tables")
     command.add_argument("--workspace", help="folder for the tables that the query stores")
     command.add_argument("--save", help="new folder for the whole result, instead of showing it")
+    command.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="a number, a text, an ISO-8601 time, a duration like 90min, or a list with commas",
+    )
     add_command(commands, queries).add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
+
+
+def _defaults(run: Callable) -> dict[str, object]:
+    """The parameters of a query that may be set, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(run).parameters.items()
+        if name not in ("spark", "data_dir", "output")
+    }
+
+
+def _arguments(run: Callable, given: Sequence[tuple[str, str]]) -> dict[str, object]:
+    defaults, arguments = _defaults(run), {}
+    for name, text in given:
+        if name not in defaults:
+            raise SystemExit(f"{run.__name__} has no parameter {name}; it has {list(defaults)}")
+        try:
+            arguments[name] = _read_like(defaults[name], text)
+        except (TypeError, ValueError) as error:
+            raise SystemExit(f"cannot set {name} to {text!r}: {error}") from error
+    return arguments
+
+
+def _read_like(default: object, text: str) -> object:
+    """Read a value of the same type as ``default``."""
+    match default:
+        case tuple():
+            return tuple(_read_like(default[0], part) for part in text.split(","))
+        case datetime():
+            return utc_time(text)
+        case timedelta():
+            if text.isdigit():
+                raise ValueError("a duration needs a unit")
+            return pd.Timedelta(text).to_pytimedelta()
+        case _:
+            return type(default)(text)

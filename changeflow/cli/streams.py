@@ -1,7 +1,7 @@
 """The commands that run streams."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from datetime import timedelta
 from functools import partial
 
@@ -25,7 +25,7 @@ from changeflow.sources.messages import folder_stream, message_stream, read_mess
 from changeflow.streaming import contact_views, order_views, traffic
 from changeflow.streaming.flows import OrderFlow, WebhookFlow
 from changeflow.streaming.freshness import FreshnessMonitor
-from changeflow.streaming.job import DEFAULT_TRIGGER
+from changeflow.streaming.job import DEFAULT_TRIGGER, running
 from changeflow.streaming.silver import SilverJob
 
 # Starts a stream on a trigger interval or, given none, until it has caught up.
@@ -163,13 +163,10 @@ def _run(options: Options, *starters: Starter) -> None:
         return
     manager = session_of(options).streams
     manager.resetTerminated()
-    running = []
-    try:
-        running.extend(start(options.trigger) for start in starters)
+    with ExitStack() as streams:
+        for start in starters:
+            streams.enter_context(running(start(options.trigger)))
         manager.awaitAnyTermination()
-    finally:
-        for stream in running:
-            stream.stop()
 
 
 def _order_flow(options: Options) -> OrderFlow:

@@ -1,5 +1,7 @@
 """Estimates from small, mergeable summaries. Only the summaries are shuffled."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ def daily_key_sketches(log: DataFrame, key: str) -> DataFrame:
     )
 
 
+def distinct_between(sketches: DataFrame, first_day: date, last_day: date) -> int:
+    """Estimate from daily sketches how many different keys changed on these days and between."""
+    days = sketches.where(F.col("captured_day").between(first_day, last_day))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
+
+
 def trailing_distinct(sketches: DataFrame, days: int) -> DataFrame:
     """For each sketched day, the keys of that day and of the period of ``days`` that it ends."""
     ends_period = F.col("days_ahead") == 0

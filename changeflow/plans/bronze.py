@@ -18,7 +18,7 @@ from changeflow.sources.datasets import read, read_stream, read_topic, stream_to
 from changeflow.sources.layers import OrderTables
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob, ChangeFeedJob
-from changeflow.streaming.job import AppendJob
+from changeflow.streaming.job import AppendJob, running
 
 DUMPED_AT = datetime(2025, 3, 22, tzinfo=UTC)
 
@@ -47,14 +47,11 @@ def stream_trigger(
     workspace = Workspace.at(spark, output)
     inbox, bronze = workspace.table("inbox", MESSAGE), OrderTables.within(workspace).bronze
     job = BronzeJob(bronze, workspace.checkpoint("bronze"))
-    query = job.start(parse_changes(inbox.follow(), RAW_ORDER), trigger)
-    try:
-        messages = read_topic(spark, data_dir, "order_messages")
+    messages = read_topic(spark, data_dir, "order_messages")
+    with running(job.start(parse_changes(inbox.follow(), RAW_ORDER), trigger)) as stream:
         for number, arrivals in enumerate(instalments(messages, utc_week("msg_timestamp"), 2)):
             inbox.append(arrivals, f"delivery-{number}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
+            stream.processAllAvailable()
     return bronze.read().select(*orders.COLUMNS)
 
 

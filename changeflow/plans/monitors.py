@@ -11,6 +11,7 @@ from changeflow.sources.datasets import read, read_stream, read_topic, stream_to
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow
 from changeflow.streaming.freshness import FreshnessMonitor
+from changeflow.streaming.job import running
 from changeflow.streaming.order_views import StatusTotals, StuckOrders
 from changeflow.streaming.traffic import ChangeRate, DeadLetters, LateQuarantine, RejectAlerts
 
@@ -36,15 +37,21 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_reject_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period: timedelta = timedelta(hours=2),
+    slide: timedelta = timedelta(minutes=30),
+    min_checked: int = 20,
+    max_invalid_share: float = 0.25,
 ) -> DataFrame:
     """Watch the share of invalid rows over sliding periods, and raise an alert when it spikes.
 
-    By default a period lasts two hours and one starts every half hour. It is on ``alert`` if it has
-    at least 20 rows and over a quarter are invalid; ``thresholds`` are those of
-    :class:`RejectAlerts`. Stores ``reject_alerts`` and returns it.
+    A new period starts every ``slide``. It is on ``alert`` if it has at least ``min_checked``
+    upserts and more than ``max_invalid_share`` of them fail a rule. Stores ``reject_alerts`` and
+    returns it.
     """
-    job = RejectAlerts(Workspace.at(spark, output), **thresholds)
+    job = RejectAlerts(Workspace.at(spark, output), period, slide, min_checked, max_invalid_share)
     job.drain(read_stream(spark, data_dir, "order_change_log"))
     return job.report()
 
@@ -113,13 +120,12 @@ def stream_freshness_monitor(
     flow = OrderFlow(workspace, monitor.observe)
     messages = read_topic(spark, data_dir, "order_messages")
     replay = instalments(messages, utc_week("msg_timestamp"), deliveries)
-    bronze, silver = flow.start_bronze(inbox.follow(), trigger), flow.start_silver(trigger)
-    try:
+    with (
+        running(flow.start_bronze(inbox.follow(), trigger)) as bronze,
+        running(flow.start_silver(trigger)) as silver,
+    ):
         for number, arrivals in enumerate(replay):
             inbox.append(arrivals, f"delivery-{number}")
             bronze.processAllAvailable()
         silver.processAllAvailable()
-    finally:
-        bronze.stop()
-        silver.stop()
     return monitor.report(read(spark, data_dir, "order_messages"))

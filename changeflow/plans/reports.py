@@ -58,8 +58,8 @@ def approx_active_orders(
 ) -> DataFrame:
     """Estimate how many different orders changed on each day and in the week that it ends.
 
-    Stores one HyperLogLog sketch per day in ``daily_order_sketches``. Any period can be estimated
-    from those without reading the log again.
+    Stores one HyperLogLog sketch per day in ``daily_order_sketches``. From those,
+    ``sketches.distinct_between`` estimates any other period without reading the log again.
     """
     daily = sketches.daily_key_sketches(read(spark, data_dir, "order_change_log"), "id")
     stored = Workspace.at(spark, output).publish("daily_order_sketches", daily)

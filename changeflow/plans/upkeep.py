@@ -29,6 +29,7 @@ from changeflow.sources.segments import Operation
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob
+from changeflow.streaming.job import running
 from changeflow.streaming.silver import SilverJob
 
 _FEWEST_PARTS = 4
@@ -116,10 +117,8 @@ def maintenance_during_ingest(
     layouts = _stored_order_tables(workspace, data_dir)
     (bronze, _), (silver, _), (rejected, _) = layouts
     inbox = workspace.table("inbox", ORDER_CHANGE)
-    jobs = (
-        BronzeJob(bronze, workspace.checkpoint("bronze"), position=LOG_POSITION),
-        SilverJob(silver, rejected, workspace.checkpoint("silver")),
-    )
+    bronze_job = BronzeJob(bronze, workspace.checkpoint("bronze"), position=LOG_POSITION)
+    silver_job = SilverJob(silver, rejected, workspace.checkpoint("silver"))
 
     def opened(table: Table) -> DataFrame:
         rewrites = sum(write.operation == Operation.OPTIMIZE for write in table.history())
@@ -131,17 +130,16 @@ def maintenance_during_ingest(
 
     readings = reading(0)
     log = read(spark, data_dir, "order_change_log")
-    queries = [job.start(inbox.follow(), trigger) for job in jobs]
-    try:
-        with maintenance.maintained(layouts, maintain_every):
-            for number, batches in enumerate(instalments(log, F.col("batch_id"), 2), start=1):
-                inbox.append(batches, f"delivery-{number}")
-                for query in queries:
-                    query.processAllAvailable()
-                readings = readings.unionByName(reading(number))
-    finally:
-        for query in queries:
-            query.stop()
+    with (
+        running(bronze_job.start(inbox.follow(), trigger)) as bronze_stream,
+        running(silver_job.start(inbox.follow(), trigger)) as silver_stream,
+        maintenance.maintained(layouts, maintain_every),
+    ):
+        for number, batches in enumerate(instalments(log, F.col("batch_id"), 2), start=1):
+            inbox.append(batches, f"delivery-{number}")
+            bronze_stream.processAllAvailable()
+            silver_stream.processAllAvailable()
+            readings = readings.unionByName(reading(number))
     return readings.groupBy("deliveries", "layer").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("distinct_ids"),

@@ -9,10 +9,15 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from changeflow.runtime.folders import Folder
+from changeflow.runtime.settings import overridden
 from changeflow.runtime.sizes import Sized, size_figures
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a cached shuffle keeps all its partitions, and even a tiny batch costs that many
+# tasks and files.
+_COALESCE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # The working folders that the innermost ``short_lived`` block has written.
 _block_folders: ContextVar[list[Folder] | None] = ContextVar("block_folders", default=None)
 
@@ -79,7 +84,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with overridden(rows.sparkSession, _COALESCE_WHEN_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -48,7 +48,8 @@ def folder_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a folder, oldest first."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file that arrives with a time a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -1,8 +1,8 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -129,3 +129,12 @@ class AppendJob(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         self.table.append(batch.rows, batch.tag)
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Let a started stream run for the length of a block."""
+    try:
+        yield query
+    finally:
+        query.stop()

@@ -1,9 +1,11 @@
 """The command line."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from changeflow.cli import common
 from changeflow.plans.catalog import QUERIES
 from changeflow.sources.layers import OrderTables, WebhookTables
 from changeflow.sources.workspace import Workspace
-from tests.support import SQL_CHECKS, assert_same_rows, run_sql
+from tests.support import SQL_CHECKS, assert_same_rows, at, run_sql
 
 
 @pytest.fixture
@@ -83,6 +85,16 @@ def test_webhooks_reach_silver(run, folder, workspace, odd_dir):
     assert WebhookTables.within(workspace).silver.read().count() == events
 
 
+def test_a_file_that_arrives_with_an_old_time_is_still_read(run, folder, workspace, odd_dir):
+    source = folder("webhook_messages")
+    run("webhook-bronze", "--source", source, "--once")
+    restored = shutil.copy(odd_dir / "webhook_messages.parquet", source / "restored.parquet")
+    os.utime(restored, (at().timestamp(),) * 2)
+    run("webhook-bronze", "--source", source, "--once")
+    events = run_sql(odd_dir, SQL_CHECKS["webhook_explode"]).num_rows
+    assert WebhookTables.within(workspace).raw.read().count() == 2 * events
+
+
 def test_the_same_events_are_loaded_once_whenever_the_load_runs(run, workspace, odd_dir):
     events = odd_dir / "bronze_webhooks.parquet"
     run("webhook-load", "--events", events, "--run-time", "2025-03-31")
@@ -156,6 +168,27 @@ def test_a_query_is_saved_but_never_over_existing_files(spark, run, odd_dir, tmp
         run(*arguments)
 
 
+@pytest.mark.parametrize(
+    ("name", "parameter", "text", "value"),
+    [
+        ("table_history", "count", "1", 1),
+        ("duplicate_orders", "max_gap", "90min", timedelta(minutes=90)),
+        ("orders_as_of", "moments", "2025-03-04,2025-03-05T01:00+01:00", (at(days=1), at(days=2))),
+    ],
+)
+def test_query_parameters_can_be_set(spark, run, odd_dir, tmp_path, name, parameter, text, value):
+    run("query", name, "--data", odd_dir, "--set", parameter, text, "--save", tmp_path / "result")
+    saved = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(saved, QUERIES[name](spark, str(odd_dir), **{parameter: value}))
+    assert saved.count() != QUERIES[name](spark, str(odd_dir)).count()
+
+
+@pytest.mark.parametrize(("parameter", "text"), [("gap", "1min"), ("max_gap", "10")])
+def test_a_wrong_parameter_is_refused(run, odd_dir, parameter, text):
+    with pytest.raises(SystemExit, match="max_gap"):
+        run("query", "duplicate_orders", "--data", odd_dir, "--set", parameter, text)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

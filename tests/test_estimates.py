@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from changeflow.operators import rejections, sketches
 from changeflow.operators.stacking import stacked
 from changeflow.plans import reports
 from changeflow.plans.common_sql import CHANGE, PARSED_MESSAGES
-from changeflow.schemas import REJECTED_ORDER
+from changeflow.schemas import BINARY, DATE, REJECTED_ORDER, schema_of
 from changeflow.sources.datasets import read
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
@@ -34,6 +35,17 @@ def test_active_orders_are_within_five_percent(spark, data_dir):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
+def test_any_period_is_estimated_from_the_stored_sketches(spark, odd_dir, workspace):
+    reports.approx_active_orders(spark, str(odd_dir), workspace.root)
+    stored = workspace.table("daily_order_sketches", schema_of(captured_day=DATE, sketch=BINARY))
+    exact = f"""SELECT count(DISTINCT id) FROM order_change_log
+        WHERE {CHANGE} AND captured_at::DATE BETWEEN '2025-03-07' AND '2025-03-22'"""
+    ((truth,),) = rows_of(run_sql(odd_dir, exact))
+    estimate = sketches.distinct_between(stored.read(), date(2025, 3, 7), date(2025, 3, 22))
+    assert estimate == pytest.approx(truth, rel=0.05)
+    assert sketches.distinct_between(stored.read(), date(2024, 1, 1), date(2024, 1, 2)) == 0
+
+
 def test_lag_percentiles_are_near_their_ranks(spark, data_dir):
     exact = f"""
         SELECT msg_timestamp::DATE, list_sort(list(epoch_us(msg_timestamp) // 1000 - ts_ms))

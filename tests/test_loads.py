@@ -9,6 +9,7 @@ from changeflow import orders, schemas
 from changeflow.operators.changes import LOG_POSITION, apply_changes
 from changeflow.operators.reconcile import snapshot_diff
 from changeflow.plans.catalog import QUERIES
+from changeflow.runtime.settings import SHUFFLE_PARTITIONS, overridden
 from changeflow.schemas import LONG, schema_of
 from changeflow.sources.datasets import read
 from changeflow.sources.layers import OrderTables
@@ -40,6 +41,12 @@ def test_a_rerun_gives_the_same_tables(run, name):
     assert_same_rows(run(name).toArrow(), run(name))
 
 
+def test_a_small_load_makes_few_files_even_with_many_shuffle_partitions(spark, run, workspace):
+    with overridden(spark, {SHUFFLE_PARTITIONS.key: "200"}):
+        run("silver_backfill")
+    assert OrderTables.within(workspace).silver.file_count() <= 3
+
+
 def test_a_merged_dump_is_stored_without_its_actions(run, workspace):
     first = run("merge_upsert").drop("action")
     assert_same_rows(workspace.table("bronze_orders", schemas.RAW_ORDER, orders.KEYS).read(), first)
