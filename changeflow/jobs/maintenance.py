@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 
 MAX_SEGMENTS = 16
+SETTLED_BYTES = 32 * TARGET_FILE_BYTES
 
 logger = logging.getLogger(__name__)
 
@@ -77,13 +79,20 @@ def compact_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> N
     table.compact(segments, arrange, f"packed-{target_bytes}")
 
 
-def tidy(table: Table, max_segments: int = MAX_SEGMENTS) -> None:
+def tidy(
+    table: Table, max_segments: int = MAX_SEGMENTS, settled_bytes: int = SETTLED_BYTES
+) -> None:
     """Fold a table's newest segments into one if it has too many. Streams do so between batches.
 
     An older segment joins in only if it is no larger than all newer ones together. So a row is
-    rewritten a logarithmic number of times, and small batches never rewrite a large table.
+    rewritten a logarithmic number of times, and small batches never rewrite a large table. An
+    append-only table has no replaced rows to shed, so its segments stay once they reach
+    ``settled_bytes``.
     """
     segments = table.segments()
+    if not table.keys and len(segments) > max_segments:
+        small = takewhile(lambda s: table.folder(s).size_bytes() < settled_bytes, segments[::-1])
+        segments = list(small)[::-1]
     if len(segments) <= max_segments:
         return
     sizes = _sizes(table, segments)

@@ -11,6 +11,8 @@ from changeflow import schemas
 # Spark gives a scan task no less than this, but a small part of it is already a second of parsing.
 SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
 BYTES_PER_PARSING_TASK = 256 * 1024
+# All messages of a hot key lie in one topic partition, which would otherwise be one task.
+RECORDS_PER_TASK = 100_000
 
 # Our message columns, and what Spark's Kafka source calls them.
 _KAFKA_COLUMNS = {
@@ -32,7 +34,7 @@ def message_stream(spark: SparkSession, source: str, batch_limit: int | None = N
     """
     if not _is_topic(source):
         return folder_stream(spark, source, schemas.MESSAGE, batch_limit)
-    options = kafka_options(source, batch_limit, spark.sparkContext.defaultParallelism)
+    options = kafka_options(source, batch_limit, RECORDS_PER_TASK)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -40,7 +42,7 @@ def read_messages(spark: SparkSession, source: str) -> DataFrame:
     """All messages that a topic or folder holds now."""
     if not _is_topic(source):
         return spark.read.schema(schemas.MESSAGE).parquet(source)
-    options = kafka_options(source, tasks=spark.sparkContext.defaultParallelism)
+    options = kafka_options(source, records_per_task=RECORDS_PER_TASK)
     return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
 
@@ -65,12 +67,12 @@ def spread_for_parsing(messages: DataFrame, archive_bytes: int) -> DataFrame:
 
 
 def kafka_options(
-    source: str, records_per_batch: int | None = None, tasks: int | None = None
+    source: str, records_per_batch: int | None = None, records_per_task: int | None = None
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for a ``kafka://brokers/topic`` address.
 
     Further options, such as those for authentication, may follow as ``?name=value&name=value``.
-    With ``tasks``, busy topic partitions are read by several tasks each.
+    With ``records_per_task``, busy topic partitions are read by several tasks each.
     """
     address = urlsplit(source)
     topic = address.path.strip("/")
@@ -81,7 +83,7 @@ def kafka_options(
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": records_per_batch,
-        "minPartitions": tasks,
+        "maxRecordsPerPartition": records_per_task,
         **dict(parse_qsl(address.query)),
     }
     return {name: str(value) for name, value in options.items() if value}

@@ -144,6 +144,17 @@ def test_tidying_leaves_a_large_base_alone_and_keeps_its_deletes(spark, items):
     assert items.read().count() == 49_997
 
 
+def test_tidying_never_rewrites_large_appends(spark, journal):
+    for _ in range(3):
+        journal.append(spark.range(5000).withColumn("seq", F.xxhash64("id")))
+    large = journal.segments()
+    for key in range(3):
+        journal.append(journal.row(key, key))
+    maintenance.tidy(journal, max_segments=2, settled_bytes=20_000)
+    assert journal.segments()[:-1] == large
+    assert journal.read().count() == 15_003
+
+
 def test_expiry_spares_live_and_recently_replaced_files(items):
     items.overwrite(items.row(1, 1))
     first = Path(items.folder(items.segments()[0]).path)
