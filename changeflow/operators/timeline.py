@@ -124,10 +124,6 @@ class Timeline:
         """Keep some rows. Later measures see only those."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_columns(self, **columns: Column) -> "Timeline":
-        """Add columns that each row can compute by itself."""
-        return replace(self, _rows=self._rows.withColumns(columns))
-
     def measure(self, **measures: Measure) -> "Timeline":
         """Add one column per measure."""
         sliced = [*self.keys, _SLICE]

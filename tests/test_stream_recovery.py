@@ -1,9 +1,11 @@
 """Streams give the same tables however their input is cut, and wherever they fail.
 
 Each test delivers an awkward table in instalments. Every write of every micro-batch is followed by
-one crash, after which the stream is started anew from its checkpoint.
+one crash, after which the stream is started anew from its checkpoint. Each test runs a second time
+with its tables folded after every batch, so that compactions take part as they would in a long run.
 """
 
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow import orders
 from changeflow.functions.times import utc_week
+from changeflow.jobs.maintenance import MAX_SEGMENTS, tidy
 from changeflow.operators.envelope import parse_changes
 from changeflow.operators.stacking import stacked
 from changeflow.operators.webhooks import split_requests
@@ -40,9 +43,10 @@ def by_batch(rows):
     return instalments(rows, F.col("batch_id"), 3)
 
 
-@pytest.fixture
-def deliver(spark, workspace, odd_dir, monkeypatch):
+@pytest.fixture(params=[MAX_SEGMENTS, 1], ids=["unfolded", "folded"])
+def deliver(request, spark, workspace, odd_dir, monkeypatch):
     """Feed an input table to ``run``, a function that catches a job up with a stream."""
+    monkeypatch.setattr("changeflow.streaming.job.tidy", partial(tidy, max_segments=request.param))
     publish = Table._publish
 
     def publish_and_crash(table, *arguments):
