@@ -1,13 +1,12 @@
 """Connected components by random contraction.
 
-In each pass every node joins whichever of itself and its neighbours has the lowest hash, and the
-edges are redrawn between the groups. A pass removes a constant share of the nodes and never adds
-edges, so chains of any length and hubs of any size take a logarithmic number of passes. See
-Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass every node steps to its neighbour of lowest hash, and from there once more if that
+leads lower still. Nodes that end in the same place become one, and the edges are redrawn between
+the groups. A pass collapses any hub, more than halves a chain and never adds edges, so the number
+of passes is logarithmic. See Bögeholz, Brand and Todor, "In-database connected component analysis"
+(2020).
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +14,8 @@ from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import store
 from changeflow.runtime.sizes import Sized
 
-# 4 MB of edges. Below this, more passes cost more in scheduling than the work that is left.
-FINISH_BELOW_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each linked ``node`` of the bigint edges ``(a, b)``: its ``component`` and its ``size``.
 
     A component is named after its lowest node. Every pass is stored in the shared folder, so a
@@ -27,11 +23,11 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
     """
     remaining = _simplified(edges)
     contractions: list[Sized] = []
-    while remaining.row_count > finish_below:
+    while remaining.row_count or not contractions:
         contractions.append(store(_choose_parents(remaining.rows, seed=len(contractions))))
         remaining = _simplified(_redrawn(remaining.rows, contractions[-1]))
 
-    roots = store(_finish(remaining.rows))
+    roots = contractions.pop().renamed("node", "root")
     for parents in reversed(contractions):
         known = join_per_key(parents.rows, roots.renamed("parent", "root"), ["parent"])
         # A group that had no edges left is a whole component.
@@ -50,12 +46,16 @@ def _simplified(edges: DataFrame) -> Sized:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-    lower = F.least(ticket("a"), ticket("b")).alias("ticket")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
-    return offers.groupBy("node").agg(F.min_by("ticket.holder", "ticket.draw").alias("parent"))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    steps = store(
+        both_ways.groupBy("node").agg(F.min_by("neighbour", draw("neighbour")).alias("first"))
+    )
+    walks = join_per_key(steps.rows, steps.renamed("first", "second"), ["first"], "inner")
+    lower = F.when(draw("second") < draw("first"), F.col("second")).otherwise(F.col("first"))
+    return walks.select("node", lower.alias("parent"))
 
 
 def _redrawn(edges: DataFrame, parents: Sized) -> DataFrame:
@@ -64,23 +64,3 @@ def _redrawn(edges: DataFrame, parents: Sized) -> DataFrame:
         of_end = parents.renamed(end, f"parent_{end}")
         joined = join_per_key(joined, of_end, [end], "inner", sized_by=edges)
     return joined.select(F.col("parent_a").alias("a"), F.col("parent_b").alias("b"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The ``root`` of each ``node`` of a graph that was counted and found to be small."""
-
-    # Defined here so that it travels with the task; executors need not have this package.
-    def find_roots(batches):
-        ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, index = np.unique(np.concatenate(ends), return_inverse=True)
-        index = index.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while (root[index[:, 0]] != root[index[:, 1]]).any():
-            np.minimum.at(root, root[index].max(axis=1), root[index].min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(find_roots, "node bigint, root bigint")

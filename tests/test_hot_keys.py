@@ -140,8 +140,7 @@ def test_medians_are_exact(skewed):
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
 
 
-@pytest.mark.parametrize("finish_below", [0, 60, 10_000])
-def test_components_of_chains_hubs_and_loops(spark, finish_below):
+def test_components_of_chains_hubs_and_loops(spark):
     draw = random.Random(5)
     nodes = draw.sample(range(-(2**40), 2**40), 900)
     chain, star, others = nodes[:200], nodes[200:600], nodes[600:]
@@ -154,6 +153,6 @@ def test_components_of_chains_hubs_and_loops(spark, finish_below):
         groups |= dict.fromkeys(united, united)
 
     noise = [(1, 1), (2, None), edges[0][::-1], edges[0]]
-    found = connected_components(frame(spark, "a bigint, b bigint", edges + noise), finish_below)
+    found = connected_components(frame(spark, "a bigint, b bigint", edges + noise))
     expected = [(node, min(group), len(group)) for node, group in groups.items()]
     assert rows_of(found) == sorted(expected)
