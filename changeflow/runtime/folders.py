@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,12 @@ class Folder:
         full_path = file_system.makeQualified(location).toString()
         return f"{full_path} {summary.getFileCount()} {summary.getLength()}"
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at this path, which must still be free."""
+        file_system, location = self._resolve()
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(content)
+
     def rename_to(self, target: "Folder") -> None:
         """Move the folder to a path that is still free."""
         file_system, location = self._resolve()
