@@ -23,7 +23,7 @@ EMBEDDED_TOKENS = 16_384
 
 _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 _TOKENS_AT_ONCE = 1024
-_EMBEDDING_RATE = 40
+_EMBEDDING_RATE = 60
 # With hidden values between -1 and 1, this keeps every exponential within single precision.
 _OUTPUT_LIMIT = 1.25
 
@@ -68,10 +68,9 @@ class MaskedModel:
         """Change the weights in place, predicting each of the words once."""
         weights, embeddings = self.weights, self.weights["embedding"].ravel()
         # A batch sums many gradients for a common token, which therefore takes shorter steps.
-        shares = np.full(EMBEDDED_TOKENS + 1, 0.1)
-        shares[1 : len(self.vocabulary.shares[:EMBEDDED_TOKENS])] = self.vocabulary.shares[
-            1:EMBEDDED_TOKENS
-        ]
+        shares = self.vocabulary.shares
+        shares = np.bincount(_embedded(np.arange(len(shares))), shares, EMBEDDED_TOKENS + 1)
+        shares[EMBEDDED_TOKENS] = len(words.offsets) / (1 + len(words.hashes))
         paces = (-_EMBEDDING_RATE * rate / (1 + _TOKENS_AT_ONCE * shares)).astype(np.float32)
         for _, tokens, neighbours in self._batches(words):
             run = self._forward(tokens, neighbours)
@@ -95,7 +94,7 @@ class MaskedModel:
         tokens = self.vocabulary.tokens(words)
         places = np.arange(len(tokens)) + REACH * (words.owners + 1)
         padded = np.full(len(tokens) + REACH * len(words.offsets), EMBEDDED_TOKENS, np.int32)
-        padded[places] = np.where(tokens < EMBEDDED_TOKENS, tokens, UNKNOWN)
+        padded[places] = _embedded(tokens)
         batch_count = -(-len(tokens) // _TOKENS_AT_ONCE)
         for batch in range(batch_count):
             positions = slice(batch, None, batch_count)
@@ -112,3 +111,7 @@ class MaskedModel:
         choices = np.column_stack([rows, self.vocabulary.column[tokens]]).ravel()
         truth = np.arange(len(odds)) * GRID + choices
         return _Forward(joined, hidden, odds, odds @ np.ones(GRID, np.float32), truth)
+
+
+def _embedded(tokens: np.ndarray) -> np.ndarray:
+    return np.where(tokens < EMBEDDED_TOKENS, tokens, UNKNOWN)

@@ -22,8 +22,10 @@ INPUT_SIZE = 2 * WIDTH
 
 _BLAME_ROUNDS = 8
 # Imagined clean documents with each feature, so that a few coincidences prove nothing.
-_DOUBT = 3.0
-_START_SPREAD = 0.02
+_DOUBT = 2.5
+# Full blame is enough to open a gate, while the other coordinates start almost silent.
+_BLAME_SCALE = 5.0
+_START_SPREAD = 0.03
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Embeddings:
         counts, blame = _blame(sample, toxic, slots // 2, features)
         kept = np.union1d(np.argsort(-counts)[:size], np.argsort(-blame)[:size])
         table = random.normal(0, _START_SPREAD, (len(kept), WIDTH)).astype(np.float32)
-        table[:, 0] = blame[kept]
+        table[:, 0] = _BLAME_SCALE * blame[kept]
         return cls(pd.Index(distinct[kept]), table)
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:

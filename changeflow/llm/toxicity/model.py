@@ -15,17 +15,22 @@ from changeflow.llm.common.words import CodedTexts, Words
 from changeflow.llm.toxicity.inputs import INPUT_SIZE, WIDTH, Embeddings
 from changeflow.llm.toxicity.network import Pass, initial_weights, sigmoid
 
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
+WINDOW_WORDS = 128
+WINDOW_STRIDE = 96
 EMBEDDED_FEATURES = 2048
 
-_WINDOWS_AT_ONCE = 512
-_STEPS = 250
+_WINDOWS_AT_ONCE = 256
+_STEPS = 200
 _TEXTS_PER_LABEL_AND_STEP = 32
-_CHALLENGERS = 3
+_CHALLENGERS = 1
 _RATE = 0.02
 # Embeddings are many and each is seen rarely, so they would overfit at the full rate.
 _EMBEDDING_RATE = 0.0005
+# In training, each window's inputs are weakened at random and noise is added. New texts show their
+# signs less clearly than the sample does, and faint differences should not be learned by heart.
+_WEAKEST_INPUT = 0.65
+_INPUT_NOISE = 0.25
+_WRONG_LABELS = 0.02
 
 
 @dataclass(frozen=True)
@@ -88,17 +93,23 @@ class ToxicityModel:
             logits = self._run(sample, windows.take(rivals.ravel()))[0].logits
             worst[texts] = np.choose(logits.reshape(rivals.shape).argmax(axis=0), rivals)
 
-            run, found = self._run(sample, windows.take(worst[texts]), learn=True)
-            gradients, of_inputs = run.gradients(sigmoid(run.logits) - toxic[texts])
+            run, found = self._run(sample, windows.take(worst[texts]), random)
+            gradients, of_inputs = run.gradients(_loss_gradient(run.logits, toxic[texts]))
             of_table = self.embeddings.gradient(*found, of_inputs.mT)
             network.step(gradients, _RATE * (1 - step / _STEPS))
             inputs.step({"table": of_table}, _EMBEDDING_RATE * (1 - step / _STEPS))
 
-    def _run(self, sample: CodedTexts, windows: Windows, learn: bool = False) -> tuple[Pass, tuple]:
+    def _run(
+        self, sample: CodedTexts, windows: Windows, noise: np.random.Generator | None = None
+    ) -> tuple[Pass, tuple]:
+        """A pass over windows of the sample, and their features. With noise, it is one to learn by."""
         positions, present = _laid_out(windows)
         found = self.embeddings.look_up(sample.vocabulary.pick(sample.codes[positions.ravel()]))
         vectors = self.embeddings.vectors(*found, positions.size).reshape(*positions.shape, -1)
-        return Pass(self.weights, vectors.mT, present, learn), found
+        if noise:
+            vectors *= noise.uniform(_WEAKEST_INPUT, 1, (len(windows.starts), 1))
+            vectors += noise.normal(0, _INPUT_NOISE, vectors.shape)
+        return Pass(self.weights, vectors.mT, present, learn=bool(noise)), found
 
 
 def worst_windows(windows: Windows, scores: np.ndarray, text_count: int) -> np.ndarray:
@@ -110,6 +121,13 @@ def worst_windows(windows: Windows, scores: np.ndarray, text_count: int) -> np.n
     return worst
 
 
+def _loss_gradient(logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Of the cross-entropy, allowing that some labels are wrong, so that none is fitted at all cost."""
+    chance = sigmoid(logits)
+    labelled = _WRONG_LABELS + (1 - 2 * _WRONG_LABELS) * chance
+    return (labelled - toxic) * chance * (1 - chance) / (labelled * (1 - labelled))
+
+
 def _laid_out(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """The word position at each ``[step, window]``, and whether the window reaches that far."""
     steps = np.arange(WINDOW_WORDS)[:, None]
