@@ -20,8 +20,9 @@ from changeflow.cli.common import (
 from changeflow.jobs import maintenance
 from changeflow.operators.webhooks import split_requests
 from changeflow.schemas import ORDER_CHANGE
+from changeflow.sources.files import folder_stream
 from changeflow.sources.layers import OrderTables
-from changeflow.sources.messages import folder_stream, message_stream, read_messages
+from changeflow.sources.messages import message_stream, read_messages
 from changeflow.streaming import contact_views, order_views, traffic
 from changeflow.streaming.flows import OrderFlow, WebhookFlow
 from changeflow.streaming.freshness import FreshnessMonitor
@@ -40,8 +41,9 @@ def _events(options: Options) -> DataFrame:
     return split_requests(_messages(options))
 
 
-def _change_log(options: Options) -> DataFrame:
-    return folder_stream(session_of(options), options.source, ORDER_CHANGE, options.batch_limit)
+def _change_log(options: Options, uncut: bool = False) -> DataFrame:
+    spark = session_of(options)
+    return folder_stream(spark, options.source, ORDER_CHANGE, options.batch_limit, uncut)
 
 
 # Each view's job, and what it takes its source to hold.
@@ -49,7 +51,7 @@ VIEWS = {
     "change-rate": (traffic.ChangeRate, _messages),
     "dead-letters": (traffic.DeadLetters, _messages),
     "reject-alerts": (traffic.RejectAlerts, _change_log),
-    "late-quarantine": (traffic.LateQuarantine, _change_log),
+    "late-quarantine": (traffic.LateQuarantine, partial(_change_log, uncut=True)),
     "status-totals": (order_views.StatusTotals, _change_log),
     "stuck-orders": (order_views.StuckOrders, _change_log),
     "order-history": (order_views.OrderHistory, _change_log),
@@ -72,7 +74,7 @@ def silver(options: Options) -> None:
     start = flow.start_silver
     if options.change_log:
         checkpoint = workspace_of(options).checkpoint("silver_log")
-        log = folder_stream(session_of(options), options.change_log, ORDER_CHANGE)
+        log = folder_stream(session_of(options), options.change_log, ORDER_CHANGE, uncut=True)
         start = partial(SilverJob(flow.tables.silver, flow.tables.rejected, checkpoint).start, log)
     with _upkeep(options):
         _run(options, start)

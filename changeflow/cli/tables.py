@@ -21,6 +21,7 @@ from changeflow.jobs.webhooks import load_silver
 from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.runtime.settings import RETENTION_HOURS
 from changeflow.sources.layers import OrderTables, WebhookTables
+from changeflow.sources.plain import PlainCopy
 from changeflow.sources.tables import Table
 
 TABLES = {
@@ -62,6 +63,18 @@ def maintain(options: Options) -> None:
         print(path)
 
 
+def vacuum(options: Options) -> None:
+    """Fold a table's expired states into one, and print the folders that no state needs now."""
+    report = maintenance.vacuum(_table(options), options.retention_hours, options.run_time)
+    for path in report.left_to_remove if report else ():
+        print(path)
+
+
+def publish(options: Options) -> None:
+    """Bring a plain Parquet copy of a table up to date, in a folder whose path stays the same."""
+    PlainCopy(_existing(_table(options)), options.folder).refresh()
+
+
 def verify(options: Options) -> None:
     """Show some rows of each order table, and check what the tables hold."""
     tables = OrderTables.within(workspace_of(options))
@@ -111,6 +124,12 @@ def register(commands) -> None:
         type=hours,
         help=f"how long replaced files stay readable; default: {RETENTION_HOURS.default}",
     )
+    command = add_command(commands, vacuum, workspace_options, _table_option, _run_time_option)
+    usual = str(RETENTION_HOURS.default)
+    command.add_argument("--retention-hours", type=hours, default=usual, help=f"default: {usual}")
+    command = add_command(commands, publish, workspace_options, _table_option)
+    command.add_argument("folder", help="where other tools read the table")
+
     add_command(commands, verify, workspace_options)
     command = add_command(commands, history, workspace_options, _table_option)
     command.add_argument("--count", type=int, default=3, help="default: %(default)s")

@@ -1,18 +1,20 @@
 """Strict JSON reading with ``from_json``.
 
 Two habits of ``from_json`` would let damaged messages through. It stops after the first value,
-so it accepts trailing junk; the text is therefore parsed inside a frame whose last field is only
-reached if the text is whole. And a quoted number spoils a numeric field, so leaves are read as
-text and converted one by one.
+so it accepts trailing junk. The text is therefore parsed as the first element of an array whose
+second is a seal, which no sender can forge and which is only found there if the text is one whole
+value. And a quoted number spoils a numeric field, so leaves are read as text and converted one by
+one.
 """
 
+import json
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     NumericType,
     StringType,
@@ -29,6 +31,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_fault",
 }
+_SECRET = f"_{secrets.token_hex(8)}"
 
 
 def utf8_text(data: Column) -> Column:
@@ -116,23 +119,33 @@ def json_type(leaf: Column) -> Column:
 
 
 def _parse_one(text: Column, data_type: DataType) -> Column:
-    """An array of just the text's value; null unless all of it was read without a fault."""
-    frame = (
-        StructType()
-        .add("_values", ArrayType(data_type))
-        .add("_whole", BooleanType())
-        .add("_fault", StringType())
-    )
+    """An array that starts with the text's value; null unless it was all read without fault."""
+    frame = StructType().add(_SECRET, ArrayType(data_type)).add("_fault", StringType())
+    seal, path = _seal(data_type)
 
     def settle(parsed: Column) -> Column:
-        values = parsed["_values"]
-        sound = parsed["_whole"] & F.isnull(parsed["_fault"]) & (F.array_size(values) == 1)
-        return F.when(sound, values)
+        values = found = parsed[_SECRET]
+        for step in (1, *path):
+            found = F.get(found, step) if isinstance(step, int) else found[step]
+        return F.when((found == _SECRET) & F.isnull(parsed["_fault"]), values)
 
-    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_whole":true}'))
+    framed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{json.dumps(seal)}]}}"))
     return _bind(F.from_json(framed, frame, _STRICT), settle)
 
 
+def _seal(data_type: DataType) -> tuple[object, tuple[str | int, ...]]:
+    """A value of this type with the secret in its first leaf, and the way to that leaf."""
+    if isinstance(data_type, StringType):
+        return _SECRET, ()
+    if isinstance(data_type, ArrayType):
+        inner, path = _seal(data_type.elementType)
+        return [inner], (0, *path)
+    is_struct = isinstance(data_type, StructType)
+    first = data_type[0] if is_struct else StructField("key", data_type.valueType)
+    inner, path = _seal(first.dataType)
+    return {first.name: inner}, (first.name, *path)
+
+
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -1,8 +1,9 @@
 """Loading a raw current-state table. Nothing is trimmed or validated here."""
 
 import logging
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import total
 from changeflow.functions.times import instant
+from changeflow.jobs.loads import load_once
 from changeflow.operators.changes import (
     LOG_POSITION,
     MESSAGE_POSITION,
+    batch_sizes,
     drop_non_events,
     is_change,
     is_delete,
@@ -20,6 +23,7 @@ from changeflow.operators.changes import (
 )
 from changeflow.operators.envelope import parse_changes
 from changeflow.operators.keyed import upsert_with_action
+from changeflow.runtime.scratch import materialize, short_lived
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -70,11 +74,41 @@ def load_messages(bronze: Table, messages: DataFrame, tag: str | None = None) ->
     return apply_batch(bronze, parse_changes(messages, bronze.schema), MESSAGE_POSITION, tag)
 
 
+def load_log(bronze: Table, log: DataFrame) -> None:
+    """Apply, as one batch, the rows of a change log that no earlier call has applied."""
+
+    def load(changes: DataFrame, tag: str) -> None:
+        apply_batch(bronze, changes, LOG_POSITION, tag)
+
+    load_once(bronze, "log", log, LOG_POSITION, load)
+
+
+def replay_batches(bronze: Table, states: Table, log: DataFrame) -> None:
+    """Apply each batch that ``states`` lacks as a version of its own, dated by the log's clock.
+
+    ``states`` gets each ``batch_id``, the ``version`` that it left, and as ``committed_at`` the
+    latest ``captured_at`` up to then.
+    """
+    newest = F.max(F.unix_micros("committed_at"))
+    last_batch, clock = states.read().agg(F.max("batch_id"), newest).first()
+    if last_batch is not None:
+        log = log.where(F.col("batch_id") > last_batch)
+    with short_lived():
+        by_batch = materialize(log, partition_by=["batch_id"])
+        for batch_id, _, captured in batch_sizes(by_batch, F.max(F.unix_micros("captured_at"))):
+            clock = captured if clock is None else max(clock, captured)
+            dated = replace(bronze, commit_ms=clock // 1000)
+            rows = by_batch.where(F.col("batch_id") == batch_id)
+            apply_batch(dated, rows, LOG_POSITION, f"log-batch-{batch_id}")
+            version = bronze.next_version() - 1
+            states.append(states.row(batch_id, version, F.timestamp_micros(F.lit(clock))))
+
+
 def merge_dump(bronze: Table, dump: DataFrame) -> DataFrame:
     """Upsert a dump of the source, deleting nothing. Gives the new rows with their ``action``."""
-    before = bronze.read()
-    bronze.merge(dump)
-    return upsert_with_action(before, dump, bronze.keys)
+    before, tag = bronze.read(), uuid.uuid4().hex
+    bronze.merge(dump, tag)
+    return upsert_with_action(before, bronze.written(tag), bronze.keys)
 
 
 def rebuild_from_dump(bronze: Table, dump: DataFrame, log: DataFrame, dumped_at: datetime) -> None:

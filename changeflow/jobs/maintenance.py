@@ -18,17 +18,19 @@ from itertools import takewhile
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from changeflow.functions.numbers import total
 from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.operators.layout import cluster, pack_partitions, z_order
 from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.settings import RETENTION_HOURS
-from changeflow.schemas import schema_of
-from changeflow.sources.segments import Segment
+from changeflow.schemas import TEXT, schema_of
+from changeflow.sources.segments import Segment, path_safe
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 
 MAX_SEGMENTS = 16
 SETTLED_BYTES = 32 * TARGET_FILE_BYTES
+REWRITE_SHARE = 0.2
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +48,16 @@ class UpkeepReport:
     recent_history: list[Segment]
 
 
+@dataclass(frozen=True)
+class VacuumReport:
+    """A table's data bytes around a vacuum, the folders removed, and those of other runs."""
+
+    bytes_before: int
+    bytes_after: int
+    removed: list[str]
+    left_to_remove: list[str]
+
+
 def cluster_table(table: Table, column: str, files: int) -> None:
     """Rewrite the table as at most this many files, of which no two share a ``column`` value."""
     table.compact(table.segments(), lambda rows: cluster(rows, column, files), f"by-{column}")
@@ -60,13 +72,18 @@ def z_order_table(table: Table, columns: Sequence[str], files: int) -> None:
 def optimize(table: Table, column: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the table as files of about the target size, in the order of ``column``.
 
-    A table that has not changed since it was last given this layout is left alone.
+    What has this layout already is left alone until the later writes amount to ``REWRITE_SHARE`` of
+    it; only those are rewritten. So frequent upkeep costs about what was written in between.
     """
-    segments, layout = table.segments(), f"by-{column}-{target_bytes}"
-    if [segment.tag for segment in segments] != [layout]:
-        files = math.ceil(sum(_sizes(table, segments)) / target_bytes)
-        arrange = partial(cluster, column=column, files=files, split_hot_values=True)
-        table.compact(segments, arrange, layout)
+    segments, layout = table.segments(), path_safe(f"by-{column}-{target_bytes}")
+    sizes, start = _sizes(table, segments), 0
+    for segment, size in zip(segments, sizes):
+        if segment.tag != layout or sum(sizes[start + 1 :]) >= REWRITE_SHARE * size:
+            break
+        start += 1
+    files = math.ceil(sum(sizes[start:]) / target_bytes)
+    arrange = partial(cluster, column=column, files=files, split_hot_values=True)
+    table.compact(segments[start:], arrange, layout)
 
 
 def compact_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -120,9 +137,43 @@ def expire(table: Table, retention: timedelta | None = None) -> list[str]:
 
 
 def expire_all(workspace: Workspace, retention: timedelta | None = None) -> list[str]:
-    """Do the same as :func:`expire` for every table of a workspace."""
+    """Do the same as :func:`expire` for every table of a workspace.
+
+    What is left is also stored in the table ``expired_folders``, for the owner of the storage.
+    """
     tables = (workspace.table(name, schema_of()) for name in workspace.table_names())
-    return [path for table in tables for path in expire(table, retention)]
+    left = [path for table in tables for path in expire(table, retention)]
+    listing = workspace.table("expired_folders", schema_of(path=TEXT))
+    if left or listing.exists():
+        listing.overwrite(workspace.spark.createDataFrame(list(zip(left)), listing.schema))
+    return left
+
+
+def vacuum(table: Table, retention: timedelta, now: datetime) -> VacuumReport | None:
+    """Delete the files that no state of the table has needed for ``retention`` by ``now``.
+
+    The state that was current at the cut-off is first rewritten as one segment, so later ones stay
+    readable wherever this stops. What is due follows from the folder names alone. A missing table
+    is skipped.
+    """
+    if not table.exists():
+        logger.info("%s: no such table yet, skipped", table.path)
+        return None
+    bytes_before = _data_bytes(table)
+    past = [write.version for write in table.history() if write.written_at < now - retention]
+    unused = []
+    if past:
+        oldest = max(past)
+        if len(needed := table.segments(oldest)) > 1:
+            table.compact(needed, lambda rows: rows.hint("rebalance"), "vacuumed")
+        # A rewrite that reaches past the cut-off may still rest on older segments.
+        spanning = (s.version for s in table.history() if s.first_version <= oldest <= s.version)
+        needed = {segment for version in spanning for segment in table.segments(version)}
+        unused = [s for s in table.history() if s.version <= oldest and s not in needed]
+    left = table.discard(unused)
+    removed = sorted({table.folder(segment).path for segment in unused} - set(left))
+    logger.info("%s: %d folders removed, %d left to remove", table.path, len(removed), len(left))
+    return VacuumReport(bytes_before, _data_bytes(table), removed, left)
 
 
 def maintain(
@@ -176,5 +227,9 @@ def maintained(layouts: list[tuple[Table, str]], every: timedelta, **settings) -
             finished.set()
 
 
+def _data_bytes(table: Table) -> int:
+    return table.files(table.history()).agg(total("size_bytes")).first()[0]
+
+
 def _sizes(table: Table, segments: list[Segment]) -> list[int]:
     return [table.folder(segment).size_bytes() for segment in segments]

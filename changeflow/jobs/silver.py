@@ -2,15 +2,21 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from changeflow import orders
 from changeflow.functions.nulls import all_present
+from changeflow.functions.times import instant
 from changeflow.operators.changes import LOG_POSITION, is_delete, keyed_changes
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.quality import Cleanser, rejected_rows, valid_rows, verdict_counts
+from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.scratch import cached, materialize
+from changeflow.sources.segments import Operation
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -21,12 +27,31 @@ def load_rows(
 ) -> tuple[int, int]:
     """Merge the valid rows, one per key, and append the others. Returns how many of each."""
     with cached(judged) as rows:
-        rejected_count = rejected.append(rejected_rows(rows).hint("rebalance"), tag)
-        valid_count = silver.merge(valid_rows(rows), tag)
+        return write_rows(silver, rejected, rows, tag)
+
+
+def write_rows(
+    silver: Table, rejected: Table, rows: DataFrame, tag: str | None = None
+) -> tuple[int, int]:
+    """Do the same as :func:`load_rows` for rows that are cached or stored already."""
+    rejected_count, valid_count = in_parallel(
+        silver.spark,
+        partial(rejected.append, rejected_rows(rows).hint("rebalance"), tag),
+        partial(silver.merge, valid_rows(rows), tag),
+    )
     logger.info("%s: %d valid, %d rejected", tag or silver.path, valid_count, rejected_count)
     return valid_count, rejected_count
 
 
+def load_imported(bronze: Table, silver: Table, rejected: Table) -> None:
+    """Cleanse the Bronze orders that no message wrote, and which are therefore in no change log."""
+    if all(write.operation in (Operation.MERGE, Operation.DELETE) for write in bronze.segments()):
+        return
+    judged = orders.newest_orders(bronze.read().where(F.isnull("msg_offset")))
+    stamps = {"ingested_at": instant(datetime.now(UTC)), "batch_id": F.lit(None)}
+    load_rows(silver, rejected, judged.withColumns(stamps), "imported-rows")
+
+
 def load_batches(
     silver: Table,
     rejected: Table,
@@ -37,7 +62,7 @@ def load_batches(
     """Apply reduced batches in the order of their ``batch_id``, and report each one's counts.
 
     A rejection leaves Silver alone, so a key's last valid upsert or delete is its final state.
-    A backlog of many batches therefore takes the same two writes as a single one. The writes
+    A range of many batches therefore takes the same two writes as a single one. The writes
     cannot commit together, but each is done once per ``tag``.
     """
     with cached(judged_changes) as changes:

@@ -7,27 +7,34 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.jobs.loads import load_new_files
 from changeflow.operators.contacts import erase_deleted
 from changeflow.operators.webhooks import first_deliveries, silver_events, unseen_events
-from changeflow.runtime.folders import Folder
-from changeflow.runtime.scratch import cached
+from changeflow.runtime.scratch import cached, store
 from changeflow.runtime.sizes import Sized
-from changeflow.schemas import WEBHOOK_DELIVERY
+from changeflow.schemas import TEXT, WEBHOOK_DELIVERY, schema_of
+from changeflow.sources.layers import WebhookTables
 from changeflow.sources.tables import Table
+from changeflow.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 
-def load_silver(silver: Table, files: str, processed_at: Column) -> int:
-    """Append the deliveries in a Parquet file or folder in Silver's form, and count them.
+class IncompleteErasure(RuntimeError):
+    """The table is clean, but files that another run wrote still hold erased values."""
 
-    A load is known by the place, number and size of its files, so running it again adds nothing.
+
+def load_silver(silver: Table, files: str, processed_at: Column) -> None:
+    """Append the deliveries in a Parquet file or folder in Silver's form, each file once.
+
+    A file is known by its path, size and time, so one that was written anew is loaded anew.
     """
-    deliveries = silver.spark.read.schema(WEBHOOK_DELIVERY).parquet(files)
-    tag = Folder(silver.spark, files).fingerprint()
-    added = silver.append(silver_events(deliveries, processed_at), tag)
-    logger.info("%s: %d events added", silver.path, added)
-    return added
+
+    def append(deliveries: DataFrame, tag: str) -> None:
+        added = silver.append(silver_events(deliveries, processed_at), tag)
+        logger.info("%s: %d events added", silver.path, added)
+
+    load_new_files(silver, files, WEBHOOK_DELIVERY, append)
 
 
 def new_events(events: Table, deliveries: DataFrame) -> DataFrame:
@@ -39,23 +46,42 @@ def new_events(events: Table, deliveries: DataFrame) -> DataFrame:
     return unseen_events(first_deliveries(deliveries), events.lookup(delivered_ids))
 
 
-def load_new_events(events: Table, deliveries: DataFrame) -> DataFrame:
-    """Append the events that the table lacks, and return them. A rerun finds none."""
-    tag = uuid.uuid4().hex
-    with cached(deliveries):
-        added = events.append(new_events(events, deliveries), tag)
+def load_new_events(tables: WebhookTables, deliveries: DataFrame) -> DataFrame:
+    """Append the events that the raw table lacks, and return them. A rerun finds none."""
+    events, tag = tables.raw, uuid.uuid4().hex
+    with cached(without_erased(deliveries, tables.erasures)) as blanked:
+        added = events.append(new_events(events, blanked), tag)
     logger.info("%s: %d events added", events.path, added)
     return events.written(tag)
 
 
-def erase_contacts(events: Table, deletions: Sized) -> list[str]:
-    """Rewrite the table without the values of deleted contacts, keeping every row.
+def without_erased(deliveries: DataFrame, erasures: Table) -> DataFrame:
+    """The deliveries as they would be stored had they come before the erasures so far."""
+    if not erasures.exists():
+        return deliveries
+    return erase_deleted(deliveries, store(erasures.read())).drop("erased")
 
-    The earlier versions still hold those values, so they expire at once. Returns their folders
-    where another run wrote them, for the owner of the storage to remove.
+
+def erase_contacts(workspace: Workspace, deletions: DataFrame) -> Sized:
+    """Rewrite the raw table without the values of deleted contacts, and return all deletions.
+
+    The earlier versions still hold those values, so they expire at once. Files of another run are
+    not this library's to remove. If any of them holds such a value, they are listed in the table
+    ``unerased_files`` and the erasure fails, until their owner has removed them.
     """
-    events.overwrite(erase_deleted(events.read(), deletions))
-    left_to_remove = events.expire(events.history()[0].written_at + timedelta(milliseconds=1))
-    for path in left_to_remove:
-        logger.warning("%s may still hold erased values", path)
-    return left_to_remove
+    tables = WebhookTables.within(workspace)
+    events = tables.raw
+    tables.erasures.merge(deletions)
+    known = store(tables.erasures.read())
+    events.overwrite(erase_deleted(events.read(), known))
+    left = events.expire(events.history()[0].written_at + timedelta(milliseconds=1))
+
+    unerased = workspace.table("unerased_files", schema_of(file_path=TEXT))
+    if left or unerased.exists():
+        reader = workspace.spark.read.schema(events.schema).option("recursiveFileLookup", True)
+        values = reader.parquet(*left).where(F.isnotnull("property_value"))
+        located = values.withColumn("file_path", F.col("_metadata.file_path"))
+        files = erase_deleted(located, known).where("erased").select("file_path").distinct()
+        if count := unerased.overwrite(files):
+            raise IncompleteErasure(f"{count} files must still be removed; see {unerased.path}")
+    return known

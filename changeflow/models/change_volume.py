@@ -13,31 +13,22 @@ from changeflow.runtime.scratch import materialize
 HOURS_PER_WEEK = 168
 
 
-def forecast_hours(
-    log: DataFrame, start: datetime, hours: int = HOURS_PER_WEEK, history_weeks: int = 8
-) -> DataFrame:
+def forecast_hours(log: DataFrame, start: datetime, hours: int = HOURS_PER_WEEK) -> DataFrame:
     """The ``forecast`` and the ``actual`` count of each hour from ``start`` on.
 
     An hour's forecast is the usual count of that time of day on working days or on weekends,
     scaled by how busy its weekday is. Bursts in the history are trimmed first, as a bulk edit
-    does not repeat a week later. Only hours before ``start`` are learned from.
+    does not repeat a week later. All hours before ``start`` are learned from, and no others.
     """
     first_hour = -(-int(start.timestamp()) // SECONDS_PER_HOUR)
-    since, until = first_hour - history_weeks * HOURS_PER_WEEK, first_hour + hours
-    hour, captured_at = F.col("hour"), F.col("captured_at")
-    changes = (
-        log.where(has_op(CREATE, UPDATE, DELETE))
-        .where((captured_at >= _start_of(since)) & (captured_at < _start_of(until)))
-        .select(epoch_hour("captured_at").alias("hour"), "seq")
-    )
-    calendar = log.sparkSession.range(since, until, 1, 1).toDF("hour")
+    until, hour = first_hour + hours, F.col("hour")
+    changes = log.where(has_op(CREATE, UPDATE, DELETE) & (F.col("captured_at") < _start_of(until)))
     # From here on there is one row per hour.
-    counts = materialize(
-        changes.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("hour")
-        .agg(F.count_distinct("seq").alias("actual"))
-    )
-    first_seen = counts.where(F.col("actual") > 0).agg(F.min("hour")).scalar()
+    hourly = changes.groupBy(epoch_hour("captured_at").alias("hour"))
+    busy = materialize(hourly.agg(F.count_distinct("seq").alias("actual")))
+    first_seen = busy.agg(F.least(F.min("hour"), F.lit(first_hour))).first()[0]
+    calendar = log.sparkSession.range(first_seen, until).toDF("hour")
+    counts = calendar.join(busy, "hour", "left").fillna(0, ["actual"])
     weekday = F.weekday(F.date_from_unix_date(floor_div(hour, 24).cast("int")))
     hours_alike = Window.partitionBy(F.pmod(hour, F.lit(24)), weekday >= 5)
     same_weekday = Window.partitionBy(weekday)
@@ -47,7 +38,7 @@ def forecast_hours(
     )
     ceiling = 1.5 * F.median(seen).over(hours_alike) + 5
     return (
-        counts.withColumn("seen", F.when(hour.between(first_seen, first_hour - 1), F.col("actual")))
+        counts.withColumn("seen", F.when(hour < first_hour, F.col("actual")))
         .withColumn("trimmed", F.when(seen.isNotNull(), F.least(seen, ceiling)))
         .withColumn("usual", F.avg(trimmed).over(hours_alike))
         .withColumn("forecast", or_zero(usual * F.coalesce(weekday_scale, F.lit(1))))

@@ -4,9 +4,9 @@ Throughout, ``position`` names the columns that give the order of a log. Rows wi
 position are copies of one change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.nulls import all_present
@@ -16,6 +16,8 @@ CREATE, UPDATE, SNAPSHOT_READ, DELETE = "c", "u", "r", "d"
 LOG_POSITION = ("seq",)
 MESSAGE_POSITION = ("msg_offset", "msg_partition")
 
+_BATCHES_PER_PAGE = 100_000
+
 
 def has_op(*ops: str) -> Column:
     """Whether the row's op is exactly one of these; null if it has none."""
@@ -125,6 +127,17 @@ def op_counts(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return changes.groupBy(*per).agg(*(count.alias(name) for name, count in _op_counts().items()))
 
 
+def batch_sizes(rows: DataFrame, *figures: Column) -> Iterator[Row]:
+    """Each ``batch_id`` in rising order with its rows and other figures, fetched page by page."""
+    sizes = pending = rows.groupBy("batch_id").agg(F.count("*"), *figures)
+    while True:
+        page = pending.orderBy("batch_id").take(_BATCHES_PER_PAGE)
+        yield from page
+        if len(page) < _BATCHES_PER_PAGE:
+            return
+        pending = sizes.where(F.col("batch_id") > page[-1].batch_id)
+
+
 def with_change_type(net: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Say what each batch's net changes do when the batches are applied to the target in turn.
 

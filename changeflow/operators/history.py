@@ -62,18 +62,13 @@ def extend_history(
     """The versions that later changes add to a history, and the open ones that they may close.
 
     A key's open version is put in front of its changes as the upsert that once opened it, so the
-    work depends on the new changes and not on the length of the history. Changes that lie within
-    the history already are taken for repeats.
+    work depends on the new changes and not on the length of the history. Each must be later than
+    all changes of its key that the history was made from.
     """
     last = materialize(greatest_per_group(history, keys, ["version_no"]))
     is_open = F.isnull("closed_by")
-    progress = Sized.of(
-        last.select(
-            *keys,
-            F.coalesce("to_seq", "from_seq").alias("_last_seq"),
-            (F.col("version_no") - is_open.cast("int")).alias("_closed"),
-        )
-    )
+    closed = F.col("version_no") - is_open.cast("int")
+    progress = Sized.of(last.select(*keys, closed.alias("_closed")))
     openers = last.where(is_open).select(
         *keys,
         F.col("from_seq").alias("seq"),
@@ -81,8 +76,7 @@ def extend_history(
         F.col("valid_from").alias("captured_at"),
         *tracked,
     )
-    news = join_per_key(log, progress, keys).where("_last_seq IS NULL OR seq > _last_seq")
-    versions = version_history(news.select(*openers.columns).unionByName(openers), keys, tracked)
+    versions = version_history(log.select(*openers.columns).unionByName(openers), keys, tracked)
     return (
         join_per_key(versions, progress, keys, sized_by=log)
         .withColumn("version_no", F.col("version_no") + or_zero("_closed"))

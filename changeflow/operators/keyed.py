@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.nulls import all_present
-from changeflow.operators.skew import hot_key_test, salted_join
+from changeflow.operators.skew import hot_key_test, join_per_key, salted_join
+from changeflow.runtime.sizes import Sized
 
 
 def greatest_per_group(
@@ -48,13 +49,16 @@ def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name:
 def upsert_with_action(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all target rows of each source key, nulls included, and insert the new keys.
 
-    Each resulting row has an ``action``: ``inserted``, ``updated`` or ``kept``.
+    Each resulting row has an ``action``: ``inserted``, ``updated`` or ``kept``. ``source`` should
+    be stored. If its keys are few, the target is neither sampled nor shuffled.
     """
-    incoming = with_presence(source, target, keys, "_matched").withColumn(
+    source_keys = Sized.of(source.select(*keys))
+    matched = join_per_key(target.select(*keys), source_keys, keys, "left_semi")
+    incoming = with_presence(source, matched, keys, "_matched").withColumn(
         "action", F.when(F.col("_matched"), "updated").otherwise("inserted")
     )
-    kept = delete_keys(target, source, keys).withColumn("action", F.lit("kept"))
-    return kept.unionByName(incoming.select(*kept.columns))
+    kept = join_per_key(target, source_keys, keys, "left_anti").withColumn("action", F.lit("kept"))
+    return kept.unionByName(incoming.select(*kept.columns)).select(*target.columns, "action")
 
 
 def _first_per_group(

@@ -4,29 +4,49 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import finite, or_zero, total
-from changeflow.operators.skew import hot_key_test
-from changeflow.runtime.scratch import store
+from changeflow.functions.search import count_leading
+from changeflow.runtime.scratch import materialize, store
 
 # A Z-order tells this many places apart within the rows of one file.
 _CELLS_PER_FILE = 64
+_SAMPLES_PER_FILE = 200
+_MAX_SAMPLES = 4_000_000
 
 
 def cluster(rows: DataFrame, column: str, files: int, split_hot_values: bool = False) -> DataFrame:
     """Sort rows into at most ``files`` partitions with separate ranges of ``column``.
 
     All rows of a value lie in one partition. With ``split_hot_values``, a value too common for
-    that fills several consecutive partitions instead.
+    that gets several consecutive partitions, which hold nothing else.
     """
-    is_hot = hot_key_test(rows, [column]) if split_hot_values and files > 1 else None
-    if is_hot is None:
+    if not split_hot_values or files < 2:
         return rows.repartitionByRange(files, column).sortWithinPartitions(column)
-    spread = rows.withColumn("_spread", F.when(is_hot, F.spark_partition_id()))
-    ranged = spread.repartitionByRange(files, column, "_spread")
-    return ranged.sortWithinPartitions(column).drop("_spread")
+    # In a struct, null is a value like any other.
+    value = F.struct(column)
+    bounds = materialize(_quantiles(rows, value, files)).scalar()
+    placed = rows.withColumn("_bounds", bounds)
+    below = count_leading(F.col("_bounds"), files, lambda bound: bound < value)
+    enclosed = count_leading(F.col("_bounds"), files, lambda bound: bound <= value) - below - 1
+    own = F.when(enclosed > 0, 1 + F.spark_partition_id() % enclosed).otherwise(0)
+    dealt = placed.select(*rows.columns, (below + own).alias("_file"))
+    return dealt.repartitionById(files, "_file").sortWithinPartitions(column).drop("_file")
+
+
+def _quantiles(rows: DataFrame, value: Column, parts: int) -> DataFrame:
+    """A single array of the ``parts - 1`` values that divide a bounded sample evenly."""
+    wanted = min(_SAMPLES_PER_FILE * parts, _MAX_SAMPLES)
+    sample = rows.select(value.alias("value")).sample(min(1.0, wanted / (1 + rows.count())), seed=1)
+    drawn = sample.agg(F.sort_array(F.collect_list("value")).alias("drawn"))
+
+    def at_end_of(part: Column) -> Column:
+        return F.get("drawn", (part / parts * F.size("drawn")).cast("int"))
+
+    ends = F.transform(F.sequence(F.lit(1), F.lit(parts - 1)), at_end_of)
+    return drawn.select(ends.alias("ends"))
 
 
 def z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:

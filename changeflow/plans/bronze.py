@@ -1,6 +1,7 @@
 """Building and updating Bronze, the uncleansed current state of the orders."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from changeflow import orders
 from changeflow.functions.times import instant, utc_week
 from changeflow.jobs import bronze as loads
+from changeflow.jobs.loads import load_once
 from changeflow.operators import changes
 from changeflow.operators.changes import LOG_POSITION, MESSAGE_POSITION
 from changeflow.operators.envelope import MESSAGE_ID, dead_letters, parse_changes, rewrapped
-from changeflow.plans.replay import instalments
+from changeflow.plans.replay import deliver, instalments
 from changeflow.plans.stored import working_copy
+from changeflow.runtime.scratch import materialize
 from changeflow.schemas import BOOLEAN, INT, LONG, MESSAGE, ORDER_CHANGE, RAW_ORDER, TEXT, schema_of
-from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
+from changeflow.sources.datasets import read, read_topic, stream_batches, stream_topic
 from changeflow.sources.layers import OrderTables
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob, ChangeFeedJob
@@ -48,9 +51,10 @@ def stream_trigger(
     inbox, bronze = workspace.table("inbox", MESSAGE), OrderTables.within(workspace).bronze
     job = BronzeJob(bronze, workspace.checkpoint("bronze"))
     messages = read_topic(spark, data_dir, "order_messages")
-    with running(job.start(parse_changes(inbox.follow(), RAW_ORDER), trigger)) as stream:
-        for number, arrivals in enumerate(instalments(messages, utc_week("msg_timestamp"), 2)):
-            inbox.append(arrivals, f"delivery-{number}")
+    arriving = parse_changes(inbox.follow(whole_appends=False), RAW_ORDER)
+    with running(job.start(arriving, trigger)) as stream:
+        for arrivals in instalments(messages, utc_week("msg_timestamp"), 2):
+            deliver(inbox, arrivals, MESSAGE_ID)
             stream.processAllAvailable()
     return bronze.read().select(*orders.COLUMNS)
 
@@ -72,9 +76,10 @@ def bronze_stream_resume(
     columns = schema_of(schema_of(msg_partition=INT, msg_offset=LONG, run_no=INT), RAW_ORDER)
     bronze = workspace.table("bronze_orders", columns, orders.KEYS, ["run_no", *MESSAGE_POSITION])
     for run_no, arrivals in enumerate(_messages_around(spark, data_dir, stopped_at), start=1):
-        inbox.append(arrivals, f"delivery-{run_no}")
-        stream = parse_changes(inbox.follow(), RAW_ORDER).withColumn("run_no", F.lit(run_no))
-        BronzeJob(bronze, workspace.checkpoint("bronze")).drain(stream)
+        deliver(inbox, arrivals, MESSAGE_ID)
+        arriving = parse_changes(inbox.follow(whole_appends=False), RAW_ORDER)
+        job = BronzeJob(bronze, workspace.checkpoint("bronze"))
+        job.drain(arriving.withColumn("run_no", F.lit(run_no)))
     return bronze.read().select(*MESSAGE_ID, "run_no", *orders.COLUMNS)
 
 
@@ -94,8 +99,9 @@ def bronze_schema_evolution(
     earlier, later = _messages_around(spark, data_dir, widened_at)
     narrow = Workspace.at(spark, output).table("bronze_orders", RAW_ORDER, orders.KEYS)
     wide = narrow.widened(**dict.fromkeys(new_columns, TEXT))
-    loads.load_messages(narrow, earlier, "load-1")
-    loads.load_messages(wide, later, "load-2")
+    for table, messages in ((narrow, earlier), (wide, later)):
+        name = f"{len(table.schema)}_columns"
+        load_once(table, name, messages, MESSAGE_ID, partial(loads.load_messages, table))
     return wide.read()
 
 
@@ -109,9 +115,13 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None =
     bronze = OrderTables.within(Workspace.at(spark, output)).bronze.widened(replayed=BOOLEAN)
     messages = read_topic(spark, data_dir, "order_messages")
     repaired = rewrapped(dead_letters(messages, RAW_ORDER, orders.KEYS))
-    for tag, batch, replayed in (("messages", messages, False), ("repairs", repaired, True)):
+
+    def load(batch: DataFrame, tag: str, replayed: bool) -> None:
         parsed = parse_changes(batch, RAW_ORDER).withColumn("replayed", F.lit(replayed))
         loads.apply_batch(bronze, parsed, MESSAGE_POSITION, tag)
+
+    load_once(bronze, "messages", messages, MESSAGE_ID, partial(load, replayed=False))
+    load_once(bronze, "repairs", materialize(repaired), MESSAGE_ID, partial(load, replayed=True))
     return bronze.read().select(*orders.COLUMNS, "replayed")
 
 
@@ -125,7 +135,7 @@ def bronze_change_feed(spark: SparkSession, data_dir: str, output: str | None =
     workspace = Workspace.at(spark, output)
     job = ChangeFeedJob(workspace, working_copy(workspace, data_dir, "bronze_orders"))
     job.open_feed()
-    job.drain(read_stream(spark, data_dir, "order_change_log"))
+    job.drain(stream_batches(spark, data_dir))
     received = workspace.table("follower", job.feed.schema)
     follower = AppendJob("follower", received, workspace.checkpoint("follower"))
     follower.drain(follower.following(job.feed))
@@ -133,20 +143,19 @@ def bronze_change_feed(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def table_stream_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream a stored table: first the rows that it has, and after a restart only the new ones.
+    """Stream Bronze: first the rows that it has, and after a restart only what changed since.
 
-    The table is an append-only archive of order rows, which starts as Bronze and then takes the
-    upserts of the change log. Returns what its follower got, with the ``run_no`` that got it.
+    Between the follower's two runs, Bronze takes the change log. Returns what the follower got,
+    with each row's ``change_type`` and the ``run_no`` that got it.
     """
     workspace = Workspace.at(spark, output)
-    source = workspace.table("order_archive", RAW_ORDER)
-    received = workspace.table("follower", schema_of(RAW_ORDER, run_no=INT))
+    writer = ChangeFeedJob(workspace, working_copy(workspace, data_dir, "bronze_orders"))
+    received = workspace.table("follower", schema_of(RAW_ORDER, change_type=TEXT, run_no=INT))
     follower = AppendJob("follower", received, workspace.checkpoint("follower"))
-    existing = read(spark, data_dir, "bronze_orders")
-    added = changes.upserts(read(spark, data_dir, "order_change_log"))
-    for run_no, rows in enumerate((existing, added), start=1):
-        source.append(rows, f"load-{run_no}")
-        follower.drain(follower.following(source).withColumn("run_no", F.lit(run_no)))
+    take_log = partial(writer.drain, stream_batches(spark, data_dir))
+    for run_no, write in enumerate((writer.open_feed, take_log), start=1):
+        write()
+        follower.drain(follower.following(writer.feed).withColumn("run_no", F.lit(run_no)))
     return received.read()
 
 
@@ -154,17 +163,18 @@ def cdc_apply_batch(spark: SparkSession, data_dir: str, output: str | None = Non
     """Apply the whole change log to the existing Bronze table as one batch.
 
     An order's change of highest ``seq`` replaces or removes all its rows, and the other orders
-    stay as they are. Upserts and deletes appear together or not at all. Returns the new table.
+    stay as they are. Upserts and deletes appear together or not at all. A later run into the same
+    ``output`` applies the log rows that are new by then. Returns the new table.
     """
     bronze = working_copy(Workspace.at(spark, output), data_dir, "bronze_orders")
-    loads.apply_batch(bronze, read(spark, data_dir, "order_change_log"), LOG_POSITION, "change-log")
+    loads.load_log(bronze, read(spark, data_dir, "order_change_log"))
     return bronze.read()
 
 
 def table_bootstrap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create a missing Bronze table from the change log. Deletes of unseen orders do nothing."""
     bronze = Workspace.at(spark, output).table("bronze_orders", RAW_ORDER, orders.KEYS)
-    loads.apply_batch(bronze, read(spark, data_dir, "order_change_log"), LOG_POSITION, "change-log")
+    loads.load_log(bronze, read(spark, data_dir, "order_change_log"))
     return bronze.read()
 
 
@@ -180,8 +190,8 @@ def skip_empty_batch(spark: SparkSession, data_dir: str, output: str | None = No
     job = BronzeJob(bronze, workspace.checkpoint("bronze"), position=LOG_POSITION)
     log, is_change = read(spark, data_dir, "order_change_log"), changes.is_change().eqNullSafe(True)
 
-    def deliver(name: str, rows: DataFrame) -> DataFrame:
-        delivered = inbox.append(rows, name)
+    def stream(name: str, rows: DataFrame) -> DataFrame:
+        delivered = deliver(inbox, rows, LOG_POSITION)
         job.drain(inbox.follow())
         return bronze.read().agg(
             F.lit(name).alias("delivery"),
@@ -190,8 +200,8 @@ def skip_empty_batch(spark: SparkSession, data_dir: str, output: str | None = No
             F.count("*").alias("table_rows"),
         )
 
-    after_ignored = deliver("ignored", log.where(~is_change))
-    return after_ignored.unionByName(deliver("changes", log.where(is_change)))
+    after_ignored = stream("ignored", log.where(~is_change))
+    return after_ignored.unionByName(stream("changes", log.where(is_change)))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

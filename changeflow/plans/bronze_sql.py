@@ -67,8 +67,7 @@ SELECT batch_id, 'delete', id, NULL, NULL, NULL, NULL FROM {_BATCH_EFFECTS} WHER
 """
 
 TABLE_STREAM_SOURCE = f"""
-SELECT {ORDER}, 1 AS run_no FROM bronze_orders
-UNION ALL SELECT {ORDER}, 2 FROM order_change_log WHERE {UPSERT}
+SELECT {ORDER}, change_type, if(batch_id IS NULL, 1, 2) AS run_no FROM ({BRONZE_CHANGE_FEED})
 """
 
 CDC_APPLY_BATCH = f"SELECT * FROM {bronze_after(LOG)}"

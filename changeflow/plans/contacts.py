@@ -1,13 +1,13 @@
 """Contacts: their state, history, identity and activity."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.jobs.webhooks import erase_contacts
-from changeflow.operators import contacts, identity
+from changeflow.operators import contacts, funnel, identity
 from changeflow.operators.webhooks import split_requests
-from changeflow.runtime.scratch import store
 from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.contact_views import ContactProperties, CreationFollowups, EditSessions
@@ -34,17 +34,32 @@ def contact_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.property_history(read(spark, data_dir, "bronze_webhooks"))
 
 
+def contact_lifecycle_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    stages: Sequence[str] = funnel.STAGES,
+) -> DataFrame:
+    """Show how many of each week's new contacts reach each lifecycle stage, and how fast.
+
+    ``median_hours`` runs from creation to the first change to that stage or a later one. Falling
+    back or being deleted undoes nothing. Stores ``contact_funnel`` and returns it.
+    """
+    report = funnel.lifecycle_funnel(read(spark, data_dir, "bronze_webhooks"), stages)
+    return Workspace.at(spark, output).publish("contact_funnel", report)
+
+
 def contact_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Erase the personal values of deleted contacts from the stored events, keeping the rows.
 
     Deletions still waiting in the topic count too. What a contact was given after its deletion
     stays. Rewrites ``bronze_webhooks`` and returns its main columns, marking the ``erased`` rows.
     """
-    stored = read(spark, data_dir, "bronze_webhooks")
     arriving = split_requests(read_topic(spark, data_dir, "webhook_messages"))
-    deletions = store(contacts.deletion_times(stored.unionByName(arriving)))
-    events = Workspace.at(spark, output).seeded("bronze_webhooks", stored)
-    erase_contacts(events, deletions)
+    workspace = Workspace.at(spark, output)
+    events = workspace.seeded("bronze_webhooks", read(spark, data_dir, "bronze_webhooks"))
+    announced = contacts.deletion_times(events.read().unionByName(arriving))
+    deletions = erase_contacts(workspace, announced)
     return contacts.erase_deleted(events.read(), deletions).select(
         *("event_id", "object_id", "occurred_at", "subscription_type"),
         *("property_name", "property_value", "received_at", "erased"),

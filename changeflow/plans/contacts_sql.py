@@ -160,3 +160,26 @@ FROM creations c LEFT JOIN emails e
 QUALIFY 1 = row_number() OVER (
     PARTITION BY c.object_id, created_at ORDER BY occurred_at, property_value)
 """
+
+CONTACT_LIFECYCLE_FUNNEL = """
+WITH stages(stage_no, stage) AS (
+    VALUES (1, 'lead'), (2, 'qualified'), (3, 'opportunity'), (4, 'customer')
+), events AS (
+    SELECT * FROM bronze_webhooks
+    WHERE object_id IS NOT NULL AND occurred_at >= 0 AND occurred_at < epoch_ms(DATE '10000-01-01')
+), created AS (
+    SELECT object_id, min(occurred_at) AS created_at FROM events
+    WHERE subscription_type = 'contact.creation' GROUP BY ALL
+), waits AS (
+    SELECT c.*, s.*, (
+        SELECT min(occurred_at) FROM events e JOIN stages later ON later.stage = e.property_value
+        WHERE e.object_id = c.object_id AND e.occurred_at >= c.created_at
+            AND subscription_type = 'contact.propertyChange' AND property_name = 'lifecyclestage'
+            AND later.stage_no >= s.stage_no
+    ) - created_at AS wait_ms
+    FROM created c, stages s
+)
+SELECT date_trunc('week', epoch_ms(created_at))::DATE AS cohort_week, stage_no, stage,
+    count(*) AS contacts, count(wait_ms) AS reached, median(wait_ms / 3600000) AS median_hours
+FROM waits GROUP BY ALL
+"""

@@ -4,14 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.functions.times import utc_week
-from changeflow.plans.replay import instalments
-from changeflow.schemas import MESSAGE
-from changeflow.sources.datasets import read, read_stream, read_topic, stream_topic
+from changeflow.sources.datasets import read, read_stream, stream_batches, stream_topic
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.flows import OrderFlow
 from changeflow.streaming.freshness import FreshnessMonitor
-from changeflow.streaming.job import running
+from changeflow.streaming.job import DEFAULT_TRIGGER, running
 from changeflow.streaming.order_views import StatusTotals, StuckOrders
 from changeflow.streaming.traffic import ChangeRate, DeadLetters, LateQuarantine, RejectAlerts
 
@@ -68,7 +65,7 @@ def stream_late_quarantine(
     earlier batches. Stores every row in either ``on_time_changes`` or ``late_changes``.
     """
     job = LateQuarantine(Workspace.at(spark, output), allowed_lateness)
-    job.drain(read_stream(spark, data_dir, "order_change_log"))
+    job.drain(stream_batches(spark, data_dir))
     return job.report()
 
 
@@ -103,29 +100,21 @@ def stream_stuck_orders(
 
 
 def stream_freshness_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    deliveries: int = 3,
-    trigger: str = "100 milliseconds",
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = DEFAULT_TRIGGER
 ) -> DataFrame:
     """Measure backlog, throughput and delay for each trigger of the Bronze and Silver streams.
 
-    The archived messages are replayed while both streams run. A replay has no reason to wait, so
-    its trigger is shorter than the 10 seconds of the live jobs. Delays run from the source change
-    to the actual commit, and so include the age of the archive.
+    Both streams run on the messages until they have caught up. A delay is the time that a change
+    took to be captured, plus the time from its arrival in the flow to the commit.
     """
     workspace = Workspace.at(spark, output)
-    inbox, monitor = workspace.table("inbox", MESSAGE), FreshnessMonitor(workspace)
+    monitor = FreshnessMonitor(workspace)
     flow = OrderFlow(workspace, monitor.observe)
-    messages = read_topic(spark, data_dir, "order_messages")
-    replay = instalments(messages, utc_week("msg_timestamp"), deliveries)
+    messages = stream_topic(spark, data_dir, "order_messages")
     with (
-        running(flow.start_bronze(inbox.follow(), trigger)) as bronze,
+        running(flow.start_bronze(messages, trigger)) as bronze,
         running(flow.start_silver(trigger)) as silver,
     ):
-        for number, arrivals in enumerate(replay):
-            inbox.append(arrivals, f"delivery-{number}")
-            bronze.processAllAvailable()
+        bronze.processAllAvailable()
         silver.processAllAvailable()
     return monitor.report(read(spark, data_dir, "order_messages"))

@@ -1,10 +1,13 @@
 """Replaying an archived feed in instalments, the way it once arrived."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.sources.tables import Table
+
 
 def instalments(rows: DataFrame, progress: Column, count: int) -> list[DataFrame]:
     """Divide all rows into ``count`` equal spans of ``progress``, a whole number; oldest first."""
@@ -13,3 +16,10 @@ def instalments(rows: DataFrame, progress: Column, count: int) -> list[DataFrame
         return [rows] * count
     edges = [low + (high - low + 1) * step // count for step in range(count + 1)]
     return [rows.where(progress.between(start, end - 1)) for start, end in pairwise(edges)]
+
+
+def deliver(inbox: Table, rows: DataFrame, position: Sequence[str]) -> int:
+    """Append the rows whose position the inbox lacks, and count them."""
+    if inbox.exists():
+        rows = rows.join(inbox.read(), list(position), "left_anti")
+    return inbox.append(rows)

@@ -4,15 +4,18 @@ The queries that write both tables return the rows of both, told apart by ``laye
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import orders
+from changeflow.functions.hashes import row_hash
 from changeflow.functions.text import as_code
 from changeflow.functions.times import instant
 from changeflow.jobs import silver as loads
+from changeflow.jobs.loads import load_once
 from changeflow.operators.changes import LOG_POSITION, upserts
 from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.quality import Cleanser, Rule, newest_versions, rejected_rows, valid_rows
@@ -20,16 +23,18 @@ from changeflow.operators.skew import join_per_key
 from changeflow.operators.stacking import stacked
 from changeflow.orders import CLEANSER
 from changeflow.plans.quality import RUN_TIME, validate_orders
-from changeflow.plans.replay import instalments
+from changeflow.plans.replay import deliver, instalments
 from changeflow.plans.stored import silver_and_rejected, working_copy
+from changeflow.runtime.scratch import cached
 from changeflow.runtime.sizes import Sized
 from changeflow.schemas import LONG, ORDER_CHANGE, TEXT, schema_of
-from changeflow.sources.datasets import read, read_stream, stream_topic
+from changeflow.sources.datasets import read, stream_batches, stream_topic
 from changeflow.sources.layers import OrderTables
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
+from changeflow.streaming.bronze import ChangeFeedJob
 from changeflow.streaming.flows import OrderFlow, catch_up
-from changeflow.streaming.silver import SilverJob
+from changeflow.streaming.silver import FeedSilverJob, SilverJob
 
 LINE_ITEM_RULES = (
     Rule("Missing key", "l_orderkey IS NULL OR l_linenumber IS NULL"),
@@ -54,7 +59,7 @@ def silver_stream(spark: SparkSession, data_dir: str, output: str | None = None)
     Silver keeps what it had. Each row names the ``seq`` and ``batch_id`` that it came from.
     """
     job = _traceable_job(Workspace.at(spark, output))
-    job.drain(read_stream(spark, data_dir, "order_change_log"))
+    job.drain(stream_batches(spark, data_dir))
     return _both(job.silver, job.rejected, "seq", "batch_id").drop("ingested_at")
 
 
@@ -66,8 +71,8 @@ def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     workspace = Workspace.at(spark, output)
     inbox, job = workspace.table("inbox", ORDER_CHANGE), _traceable_job(workspace)
     log = read(spark, data_dir, "order_change_log")
-    for number, batches in enumerate(instalments(log, F.col("batch_id"), 2)):
-        inbox.append(batches, f"delivery-{number}")
+    for batches in instalments(log, F.col("batch_id"), 2):
+        deliver(inbox, batches, LOG_POSITION)
         job.drain(inbox.follow())
     return _both(job.silver, job.rejected, "seq", "batch_id").drop("ingested_at")
 
@@ -79,15 +84,35 @@ def medallion_flow(spark: SparkSession, data_dir: str, output: str | None = None
     a checkpoint of its own, judging each order's last change of every week. Returns the rows of
     all three tables. Bronze keeps times as they came, so its time is in ``updated_at_text``.
     """
-    flow = OrderFlow(Workspace.at(spark, output))
+    flow = OrderFlow(Workspace.at(spark, output), weekly=True)
     catch_up(flow, stream_topic(spark, data_dir, "order_messages"))
     return stacked(
         bronze=flow.tables.bronze.read().withColumnRenamed("updated_at", "updated_at_text"),
         silver=flow.tables.silver.read(),
-        rejected=flow.tables.rejected.read(),
+        rejected=flow.silver_job.rejected.read(),
     ).select("layer", *orders.COLUMNS, "updated_at_text", "reject_reason")
 
 
+def silver_follow_bronze(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Start Silver on a Bronze table that holds rows already, with no backfill of its own.
+
+    One stream brings Silver those rows and then what each batch of the change log did to Bronze.
+    ``batch_id`` names the batch behind a row, and is null for the rows that were there before.
+    """
+    workspace = Workspace.at(spark, output)
+    writer = ChangeFeedJob(workspace, working_copy(workspace, data_dir, "bronze_orders"))
+    writer.open_feed()
+    writer.drain(stream_batches(spark, data_dir))
+    tables = OrderTables.within(workspace)
+    silver, rejected = (t.widened(source_batch=LONG) for t in (tables.silver, tables.rejected))
+    job = FeedSilverJob(silver, rejected, workspace.checkpoint("silver"))
+    job.drain(job.following(writer.feed))
+    both = _both(silver, rejected, "source_batch").drop("ingested_at")
+    return both.withColumnRenamed("source_batch", "batch_id")
+
+
 def silver_crash_recovery(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -103,9 +128,9 @@ def silver_crash_recovery(
     log = read(spark, data_dir, "order_change_log")
     is_last = F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]
 
-    inbox.append(log.where(~is_last), "earlier-batches")
+    deliver(inbox, log.where(~is_last), LOG_POSITION)
     SilverJob(silver, rejected, checkpoint).drain(inbox.follow())
-    inbox.append(log.where(is_last), "last-batch")
+    deliver(inbox, log.where(is_last), LOG_POSITION)
     try:
         SilverJob(_UnwritableTable(**vars(silver)), rejected, checkpoint).drain(inbox.follow())
     except StreamingQueryException as failure:
@@ -123,9 +148,13 @@ def silver_batch(
     This is the quickest way through a long backlog, as only each order's newest version is judged.
     """
     silver, rejected = silver_and_rejected(Workspace.at(spark, output), data_dir)
-    batch = read(spark, data_dir, "order_change_log").withColumn("batch_id", F.lit(0))
-    judged = _stamped(newest_versions(batch, CLEANSER, LOG_POSITION), ingested_at)
-    loads.load_batches(silver, rejected, judged, LOG_POSITION, _tag("log", ingested_at))
+    log = read(spark, data_dir, "order_change_log").withColumn("batch_id", F.lit(0))
+
+    def load(batch: DataFrame, tag: str) -> None:
+        judged = _stamped(newest_versions(batch, CLEANSER, LOG_POSITION), ingested_at)
+        loads.load_batches(silver, rejected, judged, LOG_POSITION, tag)
+
+    load_once(silver, "log", log, LOG_POSITION, load)
     return _both(silver, rejected)
 
 
@@ -135,11 +164,14 @@ def silver_backfill(
     """Cleanse all of Bronze as one batch into the existing tables, after Silver has fallen behind.
 
     Each order's newest row is judged. Valid rows are merged into Silver, the others are appended
-    to the rejected table, and all other rows stay. A rerun for the same time adds nothing.
+    to the rejected table, and all other rows stay. A rerun for the same time takes only the rows
+    that Bronze has gained.
     """
     silver, rejected = silver_and_rejected(Workspace.at(spark, output), data_dir)
     judged = _stamped(orders.newest_orders(read(spark, data_dir, "bronze_orders")), ingested_at)
-    loads.load_rows(silver, rejected, judged, _tag("backfill", ingested_at))
+    digests = {f"digest_{seed}": row_hash(judged.columns, seed) for seed in range(2)}
+    with cached(judged.withColumns(digests)) as rows:
+        load_once(silver, "rows", rows, list(digests), partial(loads.write_rows, silver, rejected))
     return _both(silver, rejected)
 
 
@@ -150,7 +182,7 @@ def silver_upsert(
     silver = working_copy(Workspace.at(spark, output), data_dir, "silver_orders")
     rows = CLEANSER.standardize(upserts(read(spark, data_dir, "order_change_log")))
     last = greatest_per_group(valid_rows(CLEANSER.judge(rows)), orders.KEYS, LOG_POSITION)
-    silver.merge(_stamped(last, ingested_at), _tag("log", ingested_at))
+    silver.merge(_stamped(last, ingested_at))
     return silver.read()
 
 
@@ -160,7 +192,7 @@ def rejected_append(
     """Add every invalid upsert of the change log to the rejected table, keeping its past."""
     rejected = working_copy(Workspace.at(spark, output), data_dir, "rejected_orders")
     invalid = rejected_rows(validate_orders(spark, data_dir))
-    rejected.append(_stamped(invalid, ingested_at), _tag("log", ingested_at))
+    load_once(rejected, "invalid", _stamped(invalid, ingested_at), LOG_POSITION, rejected.append)
     return rejected.read()
 
 
@@ -213,8 +245,8 @@ def custom_rules_cleanse(
 ) -> DataFrame:
     """Cleanse line items with the same job as orders, under their own key, version and rules.
 
-    Rules may also test ``o_orderkey`` and ``o_orderdate`` of the item's order. The rows are stored
-    whole in ``valid_line_items`` and ``rejected_line_items``. Returns the main columns of both.
+    Rules may also test ``o_orderkey`` and ``o_orderdate`` of the item's order. Each run stores the
+    rows anew in ``valid_line_items`` and ``rejected_line_items``. Returns the main columns of both.
     """
     workspace, items = Workspace.at(spark, output), read(spark, data_dir, "lineitem")
     valid = workspace.table("valid_line_items", items.schema, cleanser.keys)
@@ -224,7 +256,9 @@ def custom_rules_cleanse(
     )
     newest = cleanser.deduplicate(cleanser.standardize(items))
     dated = join_per_key(newest, Sized.of(placed), ["l_orderkey"], sized_by=items)
-    loads.load_rows(valid, rejected, cleanser.judge(dated), "line-items")
+    with cached(cleanser.judge(dated)) as judged:
+        valid.overwrite(valid_rows(judged))
+        rejected.overwrite(rejected_rows(judged))
     return stacked(valid=valid.read(), rejected=rejected.read()).select(
         "l_orderkey",
         "l_linenumber",
@@ -262,7 +296,3 @@ def _both(silver: Table, rejected: Table, *origin: str) -> DataFrame:
 
 def _stamped(rows: DataFrame, ingested_at: datetime) -> DataFrame:
     return rows.withColumn("ingested_at", instant(ingested_at))
-
-
-def _tag(load: str, ingested_at: datetime) -> str:
-    return f"{load}-{int(ingested_at.timestamp())}"

@@ -1,5 +1,6 @@
 """DuckDB checks of the Silver queries."""
 
+from changeflow.plans.bronze_sql import BRONZE_CHANGE_FEED
 from changeflow.plans.common_sql import (
     BRONZE_FROM_MESSAGES,
     LATEST_MESSAGE,
@@ -45,6 +46,20 @@ UNION ALL SELECT 'rejected', seq, batch_id, {ORDER}, reject_reason FROM rejectio
 
 STREAM_RESUME = SILVER_STREAM
 
+SILVER_FOLLOW_BRONZE = f"""
+WITH received AS (
+    SELECT * FROM {judged(f"({BRONZE_CHANGE_FEED})")} WHERE batch_id IS NOT NULL
+    UNION ALL BY NAME SELECT *, 'snapshot' AS change_type FROM {NEWEST_BRONZE}
+)
+SELECT 'rejected' AS layer, batch_id, {ORDER}, reject_reason
+FROM received WHERE change_type <> 'delete' AND reject_reason IS NOT NULL
+UNION ALL
+SELECT 'silver', batch_id, {ORDER}, NULL
+FROM received WHERE change_type = 'delete' OR reject_reason IS NULL
+QUALIFY change_type <> 'delete'
+    AND row_number() OVER (PARTITION BY id ORDER BY {greatest_first("batch_id")}) = 1
+"""
+
 SILVER_CRASH_RECOVERY = f"""
 {_cleansed(LOG)}
 SELECT 'silver' AS layer, seq, {ORDER}, reject_reason FROM admitted

@@ -1,16 +1,19 @@
 """Inspecting and maintaining tables."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
-from functools import partial
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow import orders
 from changeflow.functions.numbers import or_zero, total
-from changeflow.functions.times import utc_day
+from changeflow.functions.times import instant, utc_day
 from changeflow.jobs import maintenance
+from changeflow.jobs.bronze import replay_batches
+from changeflow.jobs.loads import load_new_files
 from changeflow.jobs.verification import layer_health
 from changeflow.operators import inventory
 from changeflow.operators.changes import LOG_POSITION, is_change
@@ -18,18 +21,28 @@ from changeflow.operators.inventory import TARGET_FILE_BYTES
 from changeflow.operators.layout import file_statistics
 from changeflow.operators.stacking import stacked
 from changeflow.plans.quality import RUN_TIME
-from changeflow.plans.replay import instalments
+from changeflow.plans.replay import deliver, instalments
 from changeflow.plans.stored import ORDER_TABLE_KEYS, working_copy
 from changeflow.runtime.parallel import in_parallel
 from changeflow.runtime.settings import SHUFFLE_PARTITIONS
-from changeflow.schemas import ORDER_CHANGE, schema_of
-from changeflow.sources.datasets import read, size_bytes
+from changeflow.schemas import (
+    DATE,
+    LONG,
+    ORDER_CHANGE,
+    RAW_ORDER,
+    TIME,
+    WEBHOOK_DELIVERY,
+    schema_of,
+)
+from changeflow.sources.datasets import path_of, read, size_bytes, stream_batches
 from changeflow.sources.layers import CLUSTER_COLUMNS
+from changeflow.sources.plain import PlainCopy
 from changeflow.sources.segments import Operation
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob
 from changeflow.streaming.job import running
+from changeflow.streaming.publishing import PublishingJob
 from changeflow.streaming.silver import SilverJob
 
 _FEWEST_PARTS = 4
@@ -61,10 +74,12 @@ def maintain_tables(
 
     Gives one row per table with its rows and files as read back after the rewrite and, from the
     inventories, its latest version and the files whose retention has run out by ``now``. A second
-    run rewrites nothing.
+    run rewrites nothing. Expired folders that another run wrote are listed in ``expired_folders``.
     """
-    layouts = _stored_order_tables(Workspace.at(spark, output), data_dir)
+    workspace = Workspace.at(spark, output)
+    layouts = _stored_order_tables(workspace, data_dir)
     reports = maintenance.maintain_all(layouts)
+    maintenance.expire_all(workspace)
 
     def contents(table: Table, column: str, report: maintenance.UpkeepReport) -> DataFrame:
         return table.read().agg(
@@ -136,7 +151,7 @@ def maintenance_during_ingest(
         maintenance.maintained(layouts, maintain_every),
     ):
         for number, batches in enumerate(instalments(log, F.col("batch_id"), 2), start=1):
-            inbox.append(batches, f"delivery-{number}")
+            deliver(inbox, batches, LOG_POSITION)
             bronze_stream.processAllAvailable()
             silver_stream.processAllAvailable()
             readings = readings.unionByName(reading(number))
@@ -147,6 +162,66 @@ def maintenance_during_ingest(
     )
 
 
+def vacuum_stored_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    now: datetime = datetime(2025, 3, 31, tzinfo=UTC),
+    retention: timedelta = timedelta(hours=168),
+) -> DataFrame:
+    """Build Bronze batch by batch, then free the space that no state of the last week needs.
+
+    Gives one row per batch: when its state was committed, whether it has ``expired`` and, if not,
+    its rows as read back afterwards. Every row has the table's bytes before and after.
+    """
+    workspace = Workspace.at(spark, output)
+    bronze = workspace.table("bronze_orders", RAW_ORDER, orders.KEYS)
+    states = workspace.table("states", schema_of(batch_id=LONG, version=LONG, committed_at=TIME))
+    if not bronze.exists():
+        replace(bronze, commit_ms=0).create(read(spark, data_dir, "bronze_orders"))
+    replay_batches(bronze, states, read(spark, data_dir, "order_change_log"))
+    report = maintenance.vacuum(bronze, retention, now)
+
+    # The last state from before the cut-off was still the current one then.
+    committed = states.read()
+    past = committed.where(F.col("committed_at") < instant(now - retention))
+    at_cutoff = past.agg(F.max("batch_id"), or_zero(F.max("version"))).first()
+    expired = (F.col("batch_id") < F.lit(at_cutoff[0])).eqNullSafe(True)
+    readings = (
+        bronze.read(version).agg(
+            F.lit(version).alias("read_version"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
+        )
+        for version in range(at_cutoff[1], bronze.next_version())
+    )
+    is_its_reading = ~expired & (F.col("version") == F.col("read_version"))
+    return committed.join(reduce(lambda a, b: a.union(b), readings), is_its_reading, "left").select(
+        *("batch_id", "committed_at", expired.alias("expired"), "row_count", "distinct_ids"),
+        F.lit(report.bytes_before).cast("bigint").alias("bytes_before"),
+        F.lit(report.bytes_after).cast("bigint").alias("bytes_after"),
+    )
+
+
+def publish_plain_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, published: str | None = None
+) -> DataFrame:
+    """Keep Bronze, Silver and the rejected table readable by any tool while the log streams in.
+
+    After every batch, the folders ``bronze``, ``silver`` and ``rejected`` under ``published`` hold
+    exactly the current rows as plain Parquet. Gives what a plain read of each found each time.
+    """
+    workspace = Workspace.at(spark, output)
+    root = published or workspace.path("published")
+    copies = {
+        layer: PlainCopy(working_copy(workspace, data_dir, f"{layer}_orders"), f"{root}/{layer}")
+        for layer in ("bronze", "silver", "rejected")
+    }
+    job = PublishingJob(workspace, copies)
+    job.drain(stream_batches(spark, data_dir))
+    return job.report()
+
+
 def compact_files(
     spark: SparkSession,
     data_dir: str,
@@ -158,12 +233,15 @@ def compact_files(
     A day gets as many files as its bytes call for at ``target_bytes`` each. Gives one row per day
     with its files before and after, and with totals of the compacted rows to check them by.
     """
-    day = "received_day"
-    deliveries = _in_small_parts(spark, data_dir, "bronze_webhooks")
-    rows = deliveries.withColumn(day, utc_day("received_at"))
-    workspace = Workspace.at(spark, output)
-    events = workspace.table("bronze_webhooks", schema_of(rows.schema), partition_by=[day])
-    events.append(rows, "events")
+    name, day = "bronze_webhooks", "received_day"
+    columns = schema_of(WEBHOOK_DELIVERY, received_day=DATE)
+    events = Workspace.at(spark, output).table(name, columns, partition_by=[day])
+
+    def append(deliveries: DataFrame, tag: str) -> None:
+        parts = deliveries.repartition(_small_part_count(spark, data_dir, name))
+        events.append(parts.withColumn(day, utc_day("received_at")), tag)
+
+    load_new_files(events, path_of(data_dir, name), WEBHOOK_DELIVERY, append)
     before = events.files(events.segments())
     maintenance.compact_partitions(events, target_bytes)
     compacted, after = events.read(), events.files(events.segments())
@@ -225,22 +303,21 @@ def zorder_by_columns(
 
 
 def file_stats(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_file_bytes: int = 8 * 1024**3
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_day: int = 1
 ) -> DataFrame:
     """Archive the change log as one file per day, and collect each file's column statistics.
 
-    These tell a reader which files it can skip, and are taken from the written files. Only a log so
-    large that a day might exceed ``max_file_bytes`` has its days written in several parts, which
-    are then reported as one.
+    These tell a reader which files it can skip, and are taken from the written files. A file is
+    written by one task, so raise ``files_per_day`` for large days; each file then has its row.
     """
     day = "captured_day"
     rows = read(spark, data_dir, "order_change_log").withColumn(day, utc_day("captured_at"))
     workspace = Workspace.at(spark, output)
     archive = workspace.table("order_change_log", schema_of(rows.schema), partition_by=[day])
-    parts = 1 + size_bytes(spark, data_dir, "order_change_log") // max_file_bytes
-    part = F.spark_partition_id() % parts
-    archive.overwrite(rows.repartition(max(parts, SHUFFLE_PARTITIONS.of(spark)), day, part))
-    return file_statistics(archive.read(), orders.COLUMNS, per=[day])
+    tasks = max(files_per_day, SHUFFLE_PARTITIONS.of(spark))
+    archive.overwrite(rows.repartition(tasks, day, F.pmod(F.hash("seq"), F.lit(files_per_day))))
+    files = file_statistics(archive.read_with_files(), orders.COLUMNS, per=[day, "file_path"])
+    return files.drop("file_path")
 
 
 def table_history(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
@@ -324,17 +401,18 @@ def _numbered_files(table: Table, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_small_parts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, divided so that writing it leaves small files, as a stream would."""
+def _small_part_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """In how many parts an input table leaves small files, as a stream would."""
     parts = min(size_bytes(spark, data_dir, name) // _SMALL_BYTES, SHUFFLE_PARTITIONS.of(spark))
-    return read(spark, data_dir, name).repartition(_FEWEST_PARTS + parts)
+    return _FEWEST_PARTS + parts
 
 
 def _stored_order_tables(workspace: Workspace, data_dir: str) -> list[tuple[Table, str]]:
     """Working copies of the three order tables in small files, each with its cluster column."""
 
     def store(name: str) -> Table:
-        rows = _in_small_parts(workspace.spark, data_dir, name)
+        spark = workspace.spark
+        rows = read(spark, data_dir, name).repartition(_small_part_count(spark, data_dir, name))
         return workspace.seeded(name, rows, ORDER_TABLE_KEYS[name])
 
     tables = in_parallel(workspace.spark, *(partial(store, name) for name in CLUSTER_COLUMNS))

@@ -2,11 +2,15 @@
 
 from changeflow.plans.common_sql import (
     KEYED_CHANGES,
+    LOG,
     ORDER,
     REASON,
     REJECTED,
     RUN_TIME,
     SILVER,
+    UPSERT,
+    batch_winners,
+    last_changes,
     standardized,
 )
 
@@ -142,3 +146,70 @@ SELECT batch_id, (SELECT count(*) FROM batch_ids k WHERE k.batch_id = c.batch_id
     (SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM files) - bytes_touched AS bytes_skipped
 FROM counted c
 """
+
+_BATCHES = "(SELECT DISTINCT batch_id FROM order_change_log)"
+
+
+def _states(start: str, added: str, removals: str) -> str:
+    """A table's rows after each batch_id: those that came by then and were not removed since."""
+    return f"""(
+        WITH removals AS MATERIALIZED {removals}
+        SELECT b.batch_id, {ORDER} FROM {_BATCHES} b, (
+            SELECT NULL::BIGINT AS came, {ORDER} FROM {start}
+            UNION ALL SELECT batch_id, {ORDER} FROM {added}
+        ) r
+        WHERE (came > b.batch_id) IS NOT TRUE AND NOT EXISTS (
+            SELECT 1 FROM removals x
+            WHERE x.id = r.id AND x.batch_id <= b.batch_id AND (x.batch_id <= came) IS NOT TRUE)
+    )"""
+
+
+_BRONZE_STATES = _states(
+    "bronze_orders",
+    f"{last_changes(LOG, 'seq DESC', per='batch_id, id')} WHERE {UPSERT}",
+    KEYED_CHANGES,
+)
+_VALID = f"{batch_winners(LOG)} WHERE reject_reason IS NULL"
+_SILVER_STATES = _states(
+    SILVER,
+    _VALID,
+    f"(SELECT batch_id, id FROM {_VALID} UNION SELECT batch_id, id FROM {LOG} WHERE op = 'd')",
+)
+_REJECTED_STATES = _states(
+    REJECTED, f"{batch_winners(LOG)} WHERE reject_reason IS NOT NULL", f"(FROM {LOG} WHERE false)"
+)
+
+
+def _readings(layer: str, states: str) -> str:
+    return f"""
+        SELECT batch_id, '{layer}' AS layer, count(held) AS row_count,
+            count(held) - count(id) AS null_ids, count(DISTINCT id) AS distinct_ids,
+            count({REASON}) FILTER (held) AS invalid_rows, max(updated_at) AS newest_update,
+            coalesce(sum(amount) FILTER (isfinite(amount)), 0) AS total_amount
+        FROM {_BATCHES} LEFT JOIN (
+            SELECT * REPLACE (trim(status, ' ') AS status), true AS held FROM {states}
+        ) USING (batch_id)
+        GROUP BY batch_id"""
+
+
+PUBLISH_PLAIN_TABLES = " UNION ALL ".join(
+    [
+        _readings("bronze", standardized(_BRONZE_STATES)),
+        _readings("silver", _SILVER_STATES),
+        _readings("rejected", _REJECTED_STATES),
+    ]
+)
+
+STATES_AFTER_VACUUM = f"""
+WITH commits AS (
+    SELECT batch_id, max(max(captured_at)) OVER (ORDER BY batch_id) AS committed_at
+    FROM {LOG} GROUP BY batch_id
+), aged AS (
+    SELECT *, (lead(committed_at) OVER (ORDER BY batch_id) < '2025-03-24') IS TRUE AS expired
+    FROM commits
+)
+SELECT a.*, if(expired, NULL, count(s.batch_id)) AS row_count,
+    if(expired, NULL, count(DISTINCT id)) AS distinct_ids
+FROM aged a LEFT JOIN {_BRONZE_STATES} s ON s.batch_id = a.batch_id
+GROUP BY a.batch_id, committed_at, expired
+"""

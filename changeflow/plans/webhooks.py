@@ -68,7 +68,7 @@ def webhook_silver_append(
 ) -> DataFrame:
     """Load the raw events into a new Silver table, then run the load again to no effect.
 
-    A load is known by the files that it reads, so a scheduler may repeat it safely. Stores
+    Each file is loaded once, so a scheduler may repeat the load as files arrive. Stores
     ``silver_webhooks``, which has one row per raw row, and returns it.
     """
     silver = WebhookTables.within(Workspace.at(spark, output)).silver
@@ -110,8 +110,8 @@ def webhook_incremental_load(
     Senders reuse event ids, so an event is known by all its fields but the attempt number. Of
     several deliveries the first is added, and a rerun adds nothing.
     """
-    raw = _flow_with_history(Workspace.at(spark, output), data_dir).tables.raw
-    return loads.load_new_events(raw, webhook_explode(spark, data_dir))
+    tables = _flow_with_history(Workspace.at(spark, output), data_dir).tables
+    return loads.load_new_events(tables, webhook_explode(spark, data_dir))
 
 
 def stream_webhook_dedup(
@@ -137,6 +137,5 @@ def webhook_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flow_with_history(workspace: Workspace, data_dir: str) -> WebhookFlow:
-    flow = WebhookFlow(workspace)
-    flow.tables.raw.append(read(workspace.spark, data_dir, "bronze_webhooks"), "history")
-    return flow
+    workspace.seeded("bronze_webhooks", read(workspace.spark, data_dir, "bronze_webhooks"))
+    return WebhookFlow(workspace)

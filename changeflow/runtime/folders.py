@@ -40,12 +40,11 @@ class Folder:
         file_system, location = self._resolve()
         return file_system.getContentSummary(location).getLength()
 
-    def fingerprint(self) -> str:
-        """The full path, with the number and total size of the files beneath."""
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
         file_system, location = self._resolve()
-        summary = file_system.getContentSummary(location)
-        full_path = file_system.makeQualified(location).toString()
-        return f"{full_path} {summary.getFileCount()} {summary.getLength()}"
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes())
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file at this path, which must still be free."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,7 +42,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"changeflow-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, codec: str | None = None, partition_by: Sequence[str] | None = None
+) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     The result has no lineage and survives the loss of executors. Its files last until the
@@ -50,7 +52,7 @@ def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder.path, compression=codec)
+    rows.write.parquet(folder.path, partitionBy=partition_by, compression=codec)
     if (block := _block_folders.get()) is None:
         folder.remove_at_exit()
     else:

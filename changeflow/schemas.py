@@ -91,6 +91,7 @@ WEBHOOK_EVENT = schema_of(
     source_id=TEXT,
 )
 WEBHOOK_DELIVERY = schema_of(WEBHOOK_EVENT, received_at=TIME)
+ERASURE = schema_of(object_id=LONG, deleted_at=LONG)
 SILVER_EVENT = schema_of(
     event_id=LONG,
     event_type=TEXT,

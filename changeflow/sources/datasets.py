@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow import schemas
 from changeflow.runtime.folders import Folder
-from changeflow.runtime.settings import MAX_BATCH_BYTES
+from changeflow.sources.files import folder_stream
 from changeflow.sources.messages import spread_for_parsing
 
 SCHEMAS = {
@@ -32,16 +32,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path_of(data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream an input table from its start, in micro-batches of bounded size.
-
-    A table that numbers its own batches is not cut by size, as each of them must arrive whole.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if "batch_id" not in SCHEMAS[name].names:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
+def read_stream(spark: SparkSession, data_dir: str, name: str, uncut: bool = False) -> DataFrame:
+    """Stream an input table from its start, in micro-batches of bounded size unless ``uncut``."""
     # The file source refuses a path to a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return folder_stream(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name], uncut=uncut)
+
+
+def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change log with its batches whole, for a job that goes by ``batch_id``."""
+    return read_stream(spark, data_dir, "order_change_log", uncut=True)
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -43,10 +43,15 @@ class OrderTables:
 
 @dataclass(frozen=True)
 class WebhookTables:
-    """The append-only tables of the webhook flow. Both have one row per delivery of an event."""
+    """The tables of the webhook flow.
+
+    ``raw`` and ``silver`` are append-only, with one row per delivery of an event. ``erasures`` has
+    the contacts whose values were erased, so that a later delivery cannot bring those back.
+    """
 
     raw: Table
     silver: Table
+    erasures: Table
 
     @classmethod
     def within(cls, workspace: Workspace) -> "WebhookTables":
@@ -54,4 +59,5 @@ class WebhookTables:
         return cls(
             raw=workspace.table("bronze_webhooks", schemas.WEBHOOK_DELIVERY),
             silver=workspace.table("silver_webhooks", schemas.SILVER_EVENT),
+            erasures=workspace.table("erasures", schemas.ERASURE, ["object_id"], ["deleted_at"]),
         )

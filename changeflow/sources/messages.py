@@ -4,9 +4,9 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from changeflow import schemas
+from changeflow.sources.files import folder_stream
 
 # Spark gives a scan task no less than this, but a small part of it is already a second of parsing.
 SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
@@ -46,17 +46,6 @@ def read_messages(spark: SparkSession, source: str) -> DataFrame:
     return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
 
-def folder_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files of a folder, oldest first."""
-    # By default Spark ignores a file that arrives with a time a week behind the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def spread_for_parsing(messages: DataFrame, archive_bytes: int) -> DataFrame:
     """Share out an archive whose scan would leave cores idle. A larger one is not shuffled."""
     cores = messages.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,9 @@ checkpoints, it needs a file system that renames atomically.
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import lru_cache
@@ -21,13 +23,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from changeflow.operators.keyed import latest_per_key
+from changeflow.functions.nulls import all_present
+from changeflow.operators.keyed import greatest_per_group
 from changeflow.operators.skew import hot_key_test, join_per_key, salted_join
 from changeflow.runtime.folders import Folder
-from changeflow.runtime.scratch import store
+from changeflow.runtime.scratch import short_lived, store
 from changeflow.runtime.settings import MAX_BROADCAST_BYTES
 from changeflow.runtime.sizes import Sized, size_figures
 from changeflow.schemas import BOOLEAN, LONG, TEXT, fields_of, schema_of
+from changeflow.sources.files import folder_stream
 from changeflow.sources.segments import SEGMENT_COLUMN, Operation, Segment, in_use, path_safe
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -35,9 +39,22 @@ Transform = Callable[[DataFrame], DataFrame]
 _DELETED = "_deleted"
 _STAGING = "_staging"
 _USUAL_COMPRESSION = 4
+_MAX_NAMED_KEYS = 200
 
 # The segments written by this process. No other segment is ever removed.
 _written_here: set[str] = set()
+# Each table's history, within a ``listed_once`` block.
+_listings: ContextVar[dict[str, list[Segment]]] = ContextVar("listings")
+
+
+@contextmanager
+def listed_once() -> Iterator[None]:
+    """List each table's folder at most once in this block, which must be its only writer."""
+    token = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(token)
 
 
 @dataclass(frozen=True)
@@ -59,6 +76,8 @@ class Table:
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    # The time, in epoch milliseconds, by which a replay of past batches dates its writes.
+    commit_ms: int | None = None
 
     def widened(self, **columns: DataType) -> "Table":
         """The same table with more columns, which are null in the rows written so far."""
@@ -74,12 +93,19 @@ class Table:
 
     def history(self) -> list[Segment]:
         """All writes that are still kept, newest first."""
-        names = [name for name in self._root.names() if name.startswith(f"{SEGMENT_COLUMN}=")]
-        segments = sorted(map(Segment.from_name, names), reverse=True)
-        versions = [s.version for s in segments if s.operation != Operation.OPTIMIZE]
-        if len(set(versions)) < len(versions):
-            raise RuntimeError(f"two writers wrote the same version of {self.path}")
-        return segments
+        listings = _listings.get({})
+        if self.path not in listings:
+            names = [name for name in self._root.names() if name.startswith(f"{SEGMENT_COLUMN}=")]
+            segments = sorted(map(Segment.from_name, names), reverse=True)
+            versions = [s.version for s in segments if s.operation != Operation.OPTIMIZE]
+            if len(set(versions)) < len(versions):
+                raise RuntimeError(f"two writers wrote the same version of {self.path}")
+            listings[self.path] = segments
+        return listings[self.path]
+
+    def next_version(self) -> int:
+        """The number of writes that the table has ever had."""
+        return 1 + max((segment.version for segment in self.history()), default=-1)
 
     def exists(self) -> bool:
         """Whether the table was ever given rows."""
@@ -121,9 +147,9 @@ class Table:
         """The rows now, or at an earlier version. Later writes do not affect the result."""
         return self._visible(self._resolve(self.segments(version)))
 
-    def read_with_files(self) -> DataFrame:
-        """Every row in the files in use, replaced ones included, with its ``file_path``."""
-        segments = self.segments()
+    def read_with_files(self, segments: list[Segment] | None = None) -> DataFrame:
+        """Every row of these segments or those in use, even if replaced, with its ``file_path``."""
+        segments = self.segments() if segments is None else segments
         path = F.col("_metadata.file_path") if segments else F.lit(None).cast("string")
         return self._scan(segments).select(*self.schema.names, path.alias("file_path"))
 
@@ -138,9 +164,10 @@ class Table:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match a row of ``wanted``, which is read more than once.
 
-        In a keyed table its columns must be key columns. The ranges of its whole numbers are pushed
-        down to the scan, which skips the files of a clustered table that lie outside them. If
-        ``wanted`` is measured to be small it is broadcast, and the table is not shuffled.
+        In a keyed table its columns must be key columns. Its whole numbers are pushed down to the
+        scan, one by one if they are few and else as a range, so a clustered table is read only
+        where they lie. If ``wanted`` is measured to be small it is broadcast, and the table is not
+        shuffled.
         """
         segments, names = self.segments(), wanted.columns
         if not segments:
@@ -152,24 +179,27 @@ class Table:
         probe = Sized(wanted, row_count, size_bytes)
         if not probe.fits_broadcast:
             probe = store(wanted.distinct())
+        filters = [F.col(name).between(*ends) for name, ends in zip(ranged, ranges)]
+        if ranged and 1 < row_count <= _MAX_NAMED_KEYS:
+            values = zip(*wanted.select(*ranged).collect())
+            filters += [F.col(name).isin(*set(each)) for name, each in zip(ranged, values)]
 
         def matching(rows: DataFrame) -> DataFrame:
-            for name, (low, high) in zip(ranged, ranges):
-                rows = rows.where(F.col(name).between(low, high))
+            for condition in filters:
+                rows = rows.where(condition)
             return join_per_key(rows, probe, names, "left_semi")
 
         return self._visible(self._resolve(segments, matching))
 
-    def follow(self) -> DataFrame:
+    def follow(self, whole_appends: bool = True) -> DataFrame:
         """Stream an append-only table: existing rows first, then new ones.
 
-        An append is never split over micro-batches, and compacted rows do not come again.
+        Compacted rows do not come again. Without ``whole_appends``, micro-batches are cut by size.
         """
-        reader = self.spark.readStream.schema(self._stored_schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self.path)
         appends = f"{self.path}/{SEGMENT_COLUMN}=*-{Operation.APPEND}-*"
-        return reader.parquet(appends).select(*self.schema.names)
+        base = {"basePath": self.path} if self.partition_by else {}
+        rows = folder_stream(self.spark, appends, self._stored_schema, uncut=whole_appends, **base)
+        return rows.select(*self.schema.names)
 
     # Writing
 
@@ -212,7 +242,9 @@ class Table:
         if segments[0].first_version == 0 and not self.order:
             rows = _without_deletes(rows)
         columns = [*self.schema.names, _DELETED] if self.keys else self.schema.names
-        self._publish(self._stage(arrange(rows).select(columns)), Operation.OPTIMIZE, tag, segments)
+        with short_lived():
+            staged = self._stage(arrange(rows).select(columns))
+        self._publish(staged, Operation.OPTIMIZE, tag, segments)
 
     def expire(self, cutoff: datetime) -> list[str]:
         """Clear the folders that have been out of use since before ``cutoff``.
@@ -222,11 +254,7 @@ class Table:
         """
         history = self.history()
         old = [segment for segment in history if segment.written_at < cutoff]
-        unused = self._paths(sorted(set(old) - set(in_use(old)) - set(in_use(history))))
-        foreign = [path for path in unused if path not in _written_here]
-        for path in _written_here.intersection(unused):
-            Folder(self.spark, path).remove()
-            _written_here.discard(path)
+        foreign = self.discard(set(old) - set(in_use(old)) - set(in_use(history)))
         staging = self._root / _STAGING
         return foreign + [
             (staging / name).path
@@ -234,6 +262,16 @@ class Table:
             if int(name.partition("-")[0]) < cutoff.timestamp()
         ]
 
+    def discard(self, unused: Iterable[Segment]) -> list[str]:
+        """Remove those of the segments that this process wrote, and return the others' folders."""
+        paths = self._paths(sorted(unused))
+        foreign = [path for path in paths if path not in _written_here]
+        for path in _written_here.intersection(paths):
+            Folder(self.spark, path).remove()
+            _written_here.discard(path)
+            _listings.get({}).pop(self.path, None)
+        return foreign
+
     @property
     def _root(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -263,12 +301,13 @@ class Table:
         base, changes = narrow(self._scan(segments[:1])), narrow(self._scan(segments[1:]))
         changed_keys, is_hot = changes.select(*self.keys), self._hot_in_base(segments)
         untouched = salted_join(base, changed_keys, self.keys, "anti", is_hot)
+        if not self.order and len(segments) == 2:
+            return untouched.unionByName(changes)
+        rivals = changes.where(all_present(self.keys))
         if self.order:
-            contested = salted_join(base, changed_keys, self.keys, "semi", is_hot)
-            changes = changes.unionByName(contested)
-        if self.order or len(segments) > 2:
-            changes = latest_per_key(changes, self.keys, [*self.order, SEGMENT_COLUMN])
-        return untouched.unionByName(changes)
+            rivals = rivals.unionByName(salted_join(base, changed_keys, self.keys, "semi", is_hot))
+        winners = greatest_per_group(rivals, self.keys, [*self.order, SEGMENT_COLUMN])
+        return untouched.unionByName(winners).unionByName(changes.where(~all_present(self.keys)))
 
     def _hot_in_base(self, segments: list[Segment]) -> Column | None:
         """The oldest segment's hot keys, if the later ones are so large that it gets shuffled."""
@@ -328,13 +367,15 @@ class Table:
         if replaced:
             first_version, version = replaced[0].first_version, replaced[-1].version
         else:
-            version = max((segment.version for segment in history), default=-1) + 1
+            version = self.next_version()
             first_version = 0 if operation == Operation.WRITE else version
-        # Times must rise even if the clock of this machine lags behind that of the last writer.
-        written_ms = max(time.time_ns() // 1_000_000, history[0].written_ms + 1 if history else 0)
-        place = self.folder(Segment(written_ms, version, first_version, operation, path_safe(tag)))
-        staged.rename_to(place)
-        _written_here.add(place.path)
+        # Times never fall, even if this clock lags, and a rewrite is later than what it replaces.
+        earliest = history[0].written_ms + bool(replaced) if history else 0
+        now = time.time_ns() // 1_000_000 if self.commit_ms is None else self.commit_ms
+        segment = Segment(max(now, earliest), version, first_version, operation, path_safe(tag))
+        staged.rename_to(self.folder(segment))
+        _written_here.add(self.folder(segment).path)
+        _listings.get({})[self.path] = [segment, *history]
 
 
 @lru_cache(maxsize=64)

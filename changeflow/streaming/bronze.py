@@ -19,6 +19,7 @@ from changeflow.schemas import LONG, TEXT, schema_of
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob
+from changeflow.streaming.ranges import LogJob
 
 
 class BronzeJob(StreamJob):
@@ -50,7 +51,7 @@ class BronzeJob(StreamJob):
                 self.change_log.append(applicable(changes, self.bronze.keys), batch.tag)
 
 
-class ChangeFeedJob(StreamJob):
+class ChangeFeedJob(LogJob):
     """Applies a change log to Bronze and stores what each batch did, for others to follow.
 
     The ``feed`` opens with Bronze's rows as ``snapshot``, and goes on with each batch's net
@@ -70,7 +71,7 @@ class ChangeFeedJob(StreamJob):
             labels = {"batch_id": F.lit(None), "change_type": F.lit("snapshot")}
             self.feed.append(self.bronze.read().withColumns(labels))
 
-    def process(self, batch: MicroBatch) -> None:
+    def apply(self, batch: MicroBatch) -> None:
         keys = self.bronze.keys
         values = [name for name in self.bronze.schema.names if name not in keys]
         net = materialize(net_changes(batch.rows, keys, LOG_POSITION, per=["batch_id"]))

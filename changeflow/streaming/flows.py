@@ -11,31 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow import schemas
-from changeflow.functions.times import utc_week
-from changeflow.operators.changes import MESSAGE_POSITION
+from changeflow.jobs.silver import load_imported
+from changeflow.jobs.webhooks import without_erased
 from changeflow.operators.envelope import parse_changes
-from changeflow.operators.quality import last_versions
 from changeflow.operators.webhooks import silver_events, split_requests
 from changeflow.sources.layers import OrderTables, WebhookTables
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.bronze import BronzeJob
-from changeflow.streaming.job import DEFAULT_TRIGGER, AppendJob, Observer
-from changeflow.streaming.silver import SilverJob
+from changeflow.streaming.job import DEFAULT_TRIGGER, AppendJob, MicroBatch, Observer
+from changeflow.streaming.silver import LiveSilverJob, WeeklySilverJob
 
 
 class OrderFlow:
-    """Change messages to Bronze, and Bronze's changes to Silver and the rejected table."""
+    """Change messages to Bronze, and Bronze's changes to Silver and the rejected table.
 
-    def __init__(self, workspace: Workspace, observer: Observer = nullcontext):
+    Silver judges what each trigger brings or, if ``weekly``, each order's last change of a week.
+    """
+
+    def __init__(self, workspace: Workspace, observer: Observer = nullcontext, weekly=False):
         self.tables = tables = OrderTables.within(workspace)
         self.observer = observer
         self.bronze_job = BronzeJob(tables.bronze, workspace.checkpoint("bronze"), tables.changes)
-        self.silver_job = SilverJob(
-            tables.silver,
-            tables.rejected,
-            workspace.checkpoint("silver"),
-            position=MESSAGE_POSITION,
-            reduce=last_versions,
+        self.silver_job = (
+            WeeklySilverJob(workspace, tables.silver)
+            if weekly
+            else LiveSilverJob(tables.silver, tables.rejected, workspace.checkpoint("silver"))
         )
 
     def start_bronze(
@@ -47,10 +47,23 @@ class OrderFlow:
         return self.bronze_job.start(stamped, trigger, self.observer)
 
     def start_silver(self, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Start or resume the second stream. A backlog is judged one week at a time."""
-        changes = self.silver_job.following(self.tables.changes)
-        weekly = changes.withColumn("batch_id", utc_week("msg_timestamp"))
-        return self.silver_job.start(weekly, trigger, self.observer)
+        """Start or resume the second stream, which begins with the rows imported into Bronze."""
+        job = self.silver_job
+        changes = job.following(self.tables.changes)
+        if job.is_new():
+            load_imported(self.tables.bronze, job.silver, job.rejected)
+        return job.start(changes, trigger, self.observer)
+
+
+class RawEventsJob(AppendJob):
+    """Appends webhook deliveries, without the values of contacts that have been erased."""
+
+    def __init__(self, tables: WebhookTables, checkpoint: str):
+        super().__init__("bronze", tables.raw, checkpoint)
+        self.erasures = tables.erasures
+
+    def process(self, batch: MicroBatch) -> None:
+        self.table.append(without_erased(batch.rows, self.erasures), batch.tag)
 
 
 class WebhookFlow:
@@ -58,7 +71,7 @@ class WebhookFlow:
 
     def __init__(self, workspace: Workspace):
         self.tables = tables = WebhookTables.within(workspace)
-        self.bronze_job = AppendJob("bronze", tables.raw, workspace.checkpoint("webhook_bronze"))
+        self.bronze_job = RawEventsJob(tables, workspace.checkpoint("webhook_bronze"))
         self.silver_job = AppendJob("silver", tables.silver, workspace.checkpoint("webhook_silver"))
 
     def start_bronze(

@@ -1,8 +1,9 @@
 """How far the order streams are behind, trigger by trigger."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from changeflow.schemas import LONG, TEXT, TIME, schema_of
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch
 
+Clock = Callable[[], datetime]
+
 _TRIGGER = schema_of(
     stage=TEXT,
     trigger_no=LONG,
@@ -35,12 +38,13 @@ _TRIGGER = schema_of(
 class FreshnessMonitor:
     """Records each trigger of an ``OrderFlow`` that is given :meth:`observe` as its observer.
 
-    A change's *delay* runs from its time at the source to the commit of the trigger. Two parts of
-    it are recorded too, to show where time is lost: *capture*, until the change was sent to the
-    topic, and *flow*, from when Bronze read it. For the rest it waited in the topic.
+    A change's *delay* is the sum of two parts, which are recorded too: *capture*, from its time at
+    the source until it was sent, and *flow*, from when Bronze read it to the commit of the trigger.
+    How long messages lay unread shows in the backlog instead, so an old archive reads as no slower.
     """
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, clock: Clock = partial(datetime.now, UTC)):
+        self.clock = clock
         self.logs = {
             stage: workspace.table(f"{stage}_triggers", _TRIGGER) for stage in ("bronze", "silver")
         }
@@ -48,22 +52,26 @@ class FreshnessMonitor:
     @contextmanager
     def observe(self, batch: MicroBatch) -> Iterator[None]:
         """Time a micro-batch, and store the delays from its source changes to its commit."""
-        started_at = datetime.now(UTC)
+        started_at = self.clock()
         applied = is_applicable(orders.KEYS)
         changed_ms = F.when(applied & ~has_op(SNAPSHOT_READ), F.col("ts_ms"))
-        capture_ms = F.try_subtract(F.unix_millis("msg_timestamp"), changed_ms)
+        lag_ms = F.try_subtract(F.unix_millis("msg_timestamp"), changed_ms)
+        # The source's clock may run ahead of the sender's.
+        capture_ms = F.when(lag_ms < 0, 0).otherwise(lag_ms)
+        # When the change would have been made, had it been read the moment that it was sent.
+        origin_ms = F.try_subtract(F.unix_millis("read_at"), capture_ms)
         with cached(batch.rows) as changes:
             seen = changes.agg(
                 F.count("*").alias("input_rows"),
                 F.count_if(applied).alias("applied_rows"),
-                F.max(changed_ms).alias("newest"),
-                F.percentile_approx(changed_ms, 0.5).alias("median"),
-                F.min(changed_ms).alias("oldest"),
+                F.max(origin_ms).alias("newest"),
+                F.percentile_approx(origin_ms, 0.5).alias("median"),
+                F.min(origin_ms).alias("oldest"),
                 F.percentile_approx(capture_ms, 0.5).alias("capture_ms"),
                 F.min(F.unix_millis("read_at")).alias("first_read"),
             ).first()
             yield
-        committed_at = instant(datetime.now(UTC))
+        committed_at = instant(self.clock())
 
         def since(epoch_ms: int | None) -> Column:
             return F.try_subtract(F.unix_millis(committed_at), F.lit(epoch_ms))

@@ -6,14 +6,15 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.jobs.maintenance import tidy
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import short_lived
 from changeflow.runtime.settings import overridden
-from changeflow.sources.segments import Operation
-from changeflow.sources.tables import Table
+from changeflow.sources.segments import SEGMENT_COLUMN, Operation
+from changeflow.sources.tables import Table, listed_once
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -25,11 +26,12 @@ class MicroBatch:
     job_name: str
     number: int
     rows: DataFrame
+    part: int = 0
 
     @property
     def tag(self) -> str:
         """The tag for this batch's table writes."""
-        return f"{self.job_name}-batch-{self.number}"
+        return f"{self.job_name}-batch-{self.number}" + (f".{self.part}" if self.part else "")
 
 
 Observer = Callable[[MicroBatch], AbstractContextManager]
@@ -46,6 +48,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Spark settings in which this stream differs from its session.
     settings: Mapping[str, str] = {}
+    # Whether the rows of one append to a followed table must come in one micro-batch.
+    needs_whole_appends = False
 
     def __init__(self, name: str, checkpoint: str, *tables: Table):
         self.name = name
@@ -71,10 +75,10 @@ class StreamJob(ABC):
 
         def run_batch(rows: DataFrame, number: int) -> None:
             batch = MicroBatch(self.name, number, rows)
-            with short_lived(), observer(batch):
-                self.process(batch)
-            for table in self.tables:
-                tidy(table)
+            with listed_once():
+                with short_lived(), observer(batch):
+                    self.process(batch)
+                self.tidy_tables()
 
         writer = (
             self.prepare(stream)
@@ -91,21 +95,35 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, None, observer).awaitTermination()
 
+    def tidy_tables(self) -> None:
+        """Fold the small writes that have piled up in the job's tables."""
+        for table in self.tables:
+            tidy(table)
+
     def following(self, source: Table) -> DataFrame:
-        """Stream an append-only table, making sure that a new follower can still get all of it."""
-        history = source.history()
-        appended = {write.version for write in history if write.operation == Operation.APPEND}
-        versions = 1 + max((write.version for write in history), default=-1)
-        if self._is_new() and len(appended) < versions:
-            raise ValueError(f"{source.path} was rewritten and cannot be followed from its start")
-        return source.follow()
-
-    def _is_new(self) -> bool:
+        """Stream an append-only table, refusing to if any append that is still unread is gone."""
+        is_new = self.is_new()
+        # A follower that is under way passes over rewrites; a new one would lack their rows.
+        harmless = {Operation.APPEND} if is_new else {Operation.APPEND, Operation.WRITE}
+        kept = {write.version for write in source.history() if write.operation in harmless}
+        last_gone = next((v for v in reversed(range(source.next_version())) if v not in kept), None)
+        if last_gone is not None and (is_new or self._last_version_read() < last_gone):
+            raise ValueError(f"{source.path} cannot be followed: version {last_gone} was rewritten")
+        return source.follow(self.needs_whole_appends)
+
+    def is_new(self) -> bool:
+        """Whether the job has never begun a micro-batch."""
         return not (Folder(self.tables[0].spark, self.checkpoint) / "offsets").names()
 
+    def _last_version_read(self) -> int:
+        """By the names of the files that the checkpoint lists as read."""
+        listed = self.tables[0].spark.read.text(f"{self.checkpoint}/sources/0")
+        version = F.regexp_extract("value", rf".*/{SEGMENT_COLUMN}=(\d+)-", 1).try_cast("bigint")
+        return listed.agg(F.coalesce(F.max(version), F.lit(-1))).first()[0]
+
     def _check_checkpoint(self) -> None:
         """A new checkpoint counts batches from 0 again, and the tables would skip them as done."""
-        for table in self.tables if self._is_new() else ():
+        for table in self.tables if self.is_new() else ():
             if any(write.tag.startswith(f"{self.name}-batch-") for write in table.history()):
                 raise ValueError(
                     f"{table.path} was written under another checkpoint than {self.checkpoint}"

@@ -14,11 +14,23 @@ from changeflow import orders
 from changeflow.functions.numbers import finite, or_zero, total
 from changeflow.functions.times import elapsed, microseconds
 from changeflow.operators.changes import LOG_POSITION, is_upsert, keyed_changes, net_changes
-from changeflow.operators.history import extend_history
+from changeflow.operators.history import extend_history, version_history
 from changeflow.operators.keyed import greatest_per_group
+from changeflow.operators.skew import join_per_key
 from changeflow.runtime.parallel import in_parallel
-from changeflow.runtime.scratch import materialize
-from changeflow.schemas import BOOLEAN, DOUBLE, LONG, ORDER_VERSION, TEXT, TIME, schema_of
+from changeflow.runtime.scratch import materialize, store
+from changeflow.runtime.sizes import Sized
+from changeflow.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    LONG,
+    ORDER_CHANGE,
+    ORDER_VERSION,
+    TEXT,
+    TIME,
+    fields_of,
+    schema_of,
+)
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, View
 
@@ -150,25 +162,44 @@ class StuckOrders(View):
 class OrderHistory(View):
     """Every version of each order with the interval in which it held, extended batch by batch.
 
-    The log must arrive in the order of ``seq``, but any part of it may come again.
+    Any part of the log may come late or again. The changes are kept, and an order that gets one
+    out of turn has its versions rebuilt from them.
     """
 
     def __init__(self, workspace: Workspace):
         self.versions = workspace.table("order_versions", ORDER_VERSION, ["id", "version_no"])
-        super().__init__("history", workspace.checkpoint("order_history"), self.versions)
+        columns = fields_of(ORDER_CHANGE, ["seq", "op", "id", "captured_at", *orders.VALUES])
+        self.changes = workspace.table("versioned_changes", columns)
+        checkpoint = workspace.checkpoint("order_history")
+        super().__init__("history", checkpoint, self.versions, self.changes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return keyed_changes(stream, orders.KEYS).drop("batch_id", "updated_at")
 
     def process(self, batch: MicroBatch) -> None:
-        changes = materialize(batch.rows)
-        known = self.versions.lookup(changes.select("id"))
-        self.versions.merge(extend_history(known, changes, orders.KEYS, orders.VALUES), batch.tag)
+        seen = self.changes.lookup(batch.rows.select("seq"))
+        self.changes.append(batch.rows.distinct().join(seen, "seq", "left_anti"), batch.tag)
+        new = self.changes.written(batch.tag)
+        overtaken = self._overtaken(new)
+        in_turn = join_per_key(new, overtaken, orders.KEYS, "left_anti")
+        known = self.versions.lookup(in_turn.select("id"))
+        versions = extend_history(known, in_turn, orders.KEYS, orders.VALUES)
+        if overtaken.row_count:
+            whole_logs = materialize(self.changes.lookup(overtaken.rows))
+            versions = versions.unionByName(version_history(whole_logs, orders.KEYS, orders.VALUES))
+        self.versions.merge(versions, batch.tag)
 
     def report(self) -> DataFrame:
         """All versions so far."""
         return self.versions.read()
 
+    def _overtaken(self, new: DataFrame) -> Sized:
+        """The orders of new changes that may have a later one already. Old files are skipped."""
+        earliest = new.agg(F.min("seq")).first()[0]
+        later = self.changes.read().where(F.col("seq") > F.lit(earliest))
+        ahead = later.join(new, "seq", "left_anti").select("id").distinct()
+        return store(ahead.join(new.select("id").distinct(), "id"))
+
 
 def _contributions(rows: DataFrame, status: Column) -> DataFrame:
     return rows.select(

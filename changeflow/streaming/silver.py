@@ -1,21 +1,39 @@
-"""The stream that cleanses changes into a Silver table and a table of rejections."""
+"""Streams that cleanse changes into a Silver table and a table of rejections."""
 
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow import orders
+from changeflow import orders, schemas
+from changeflow.functions.times import utc_week
 from changeflow.jobs.silver import load_batches
-from changeflow.operators.changes import LOG_POSITION, is_upsert
-from changeflow.operators.quality import Cleanser, newest_versions
+from changeflow.operators.changes import (
+    DELETE,
+    LOG_POSITION,
+    MESSAGE_POSITION,
+    UPDATE,
+    is_delete,
+    is_upsert,
+)
+from changeflow.operators.keyed import greatest_per_group
+from changeflow.operators.quality import Cleanser, last_versions, newest_versions
+from changeflow.runtime.parallel import in_parallel
+from changeflow.runtime.scratch import materialize
 from changeflow.sources.tables import Table
+from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob
+from changeflow.streaming.ranges import LogJob
 
 Reducer = Callable[[DataFrame, Cleanser, Sequence[str]], DataFrame]
 
+logger = logging.getLogger(__name__)
 
-class SilverJob(StreamJob):
+
+class SilverJob(LogJob):
     """Cleanses change rows batch by batch.
 
     Batches are told by the rows' ``batch_id``, and must arrive whole and in rising order. The
@@ -48,8 +66,95 @@ class SilverJob(StreamJob):
         return changes.withColumn("ingested_at", F.current_timestamp())
 
     def process(self, batch: MicroBatch) -> None:
-        changes = batch.rows
-        if "batch_id" not in changes.columns:
-            changes = changes.withColumn("batch_id", F.lit(batch.number))
-        judged = self.reduce(changes, self.cleanser, self.position)
+        if "batch_id" in batch.rows.columns:
+            super().process(batch)
+        else:
+            self.apply(replace(batch, rows=batch.rows.withColumn("batch_id", F.lit(batch.number))))
+
+    def apply(self, batch: MicroBatch) -> None:
+        judged = self.reduce(batch.rows, self.cleanser, self.position)
         load_batches(self.silver, self.rejected, judged, self.position, batch.tag)
+
+
+class LiveSilverJob(SilverJob):
+    """Judges each order's last change message of every trigger, and a backlog week by week."""
+
+    batches_recur = True
+
+    def __init__(self, silver: Table, rejected: Table, checkpoint: str):
+        super().__init__(
+            silver, rejected, checkpoint, position=MESSAGE_POSITION, reduce=last_versions
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(stream).withColumn("batch_id", utc_week("msg_timestamp"))
+
+
+class FeedSilverJob(SilverJob):
+    """Follows Bronze's change feed: its existing rows as one batch, then each batch's effects.
+
+    Rows are offered ``source_batch``, the batch that brought them; null for the existing ones.
+    """
+
+    def __init__(self, silver: Table, rejected: Table, checkpoint: str):
+        super().__init__(silver, rejected, checkpoint, position=(), reduce=self._judged)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        columns = {
+            "op": F.when(F.col("change_type") == "delete", DELETE).otherwise(UPDATE),
+            "source_batch": F.col("batch_id"),
+            "batch_id": F.coalesce("batch_id", F.lit(-(2**63))),
+        }
+        return super().prepare(stream.withColumns(columns))
+
+    @staticmethod
+    def _judged(feed: DataFrame, cleanser: Cleanser, position: Sequence[str]) -> DataFrame:
+        rows, existed = cleanser.standardize(feed), F.isnull("source_batch")
+        newest = cleanser.deduplicate(rows.where(existed), orders.TIE_BREAKERS)
+        reason = F.when(is_upsert(), cleanser.reject_reason())
+        return newest.unionByName(rows.where(~existed)).withColumn("reject_reason", reason)
+
+
+class WeeklySilverJob(StreamJob):
+    """Judges each order's last change message of every week, however the messages are cut.
+
+    The verdicts are kept. When more of a week arrives, its orders are settled again from them, and
+    a rejection that is no longer the week's last word is withdrawn.
+    """
+
+    def __init__(self, workspace: Workspace, silver: Table):
+        keys = [*orders.KEYS, "batch_id"]
+        rejection = schemas.schema_of(schemas.REJECTED_ORDER, batch_id=schemas.LONG)
+        verdict = schemas.schema_of(schemas.BRONZE_ORDER, rejection, op=schemas.TEXT)
+        self.silver = silver
+        self.rejected = workspace.table("weekly_rejected_orders", rejection, keys)
+        self.verdicts = workspace.table("weekly_verdicts", verdict, keys, MESSAGE_POSITION)
+        checkpoint = workspace.checkpoint("weekly_silver")
+        super().__init__("silver", checkpoint, silver, self.rejected, self.verdicts)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        week, now = utc_week("msg_timestamp"), F.current_timestamp()
+        return stream.withColumns({"batch_id": week, "ingested_at": now})
+
+    def process(self, batch: MicroBatch) -> None:
+        self.verdicts.merge(last_versions(batch.rows, orders.CLEANSER, MESSAGE_POSITION), batch.tag)
+        arrived, passes = self.verdicts.written(batch.tag), F.isnull("reject_reason")
+        standing, revised = arrived, arrived.where(~passes)
+        if batch.number:
+            standing = materialize(self.verdicts.lookup(arrived.select(*orders.KEYS)))
+            revised = self._revisions(arrived, standing)
+        effects = greatest_per_group(standing.where(passes), orders.KEYS, ["batch_id"])
+        settled, rejections = in_parallel(
+            self.silver.spark,
+            partial(self.silver.merge, effects, batch.tag, deleted=is_delete()),
+            partial(self.rejected.merge, revised, batch.tag, deleted=passes),
+        )
+        logger.info("%s: %d valid or deleted, %d rejected", batch.tag, settled, rejections)
+
+    def _revisions(self, arrived: DataFrame, standing: DataFrame) -> DataFrame:
+        """The verdicts on the touched orders and weeks that make or withdraw a rejection."""
+        keys, passes = list(self.rejected.keys), F.isnull("reject_reason")
+        touched = standing.join(arrived, keys, "left_semi")
+        on_file = self.rejected.lookup(arrived.select(*keys))
+        made = touched.unionByName(arrived.where(F.isnull("id"))).where(~passes)
+        return made.unionByName(touched.where(passes).join(on_file, keys, "left_semi"))

@@ -39,6 +39,7 @@ from changeflow.schemas import (
 )
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, View
+from changeflow.streaming.ranges import LogJob
 
 
 class ChangeRate(View):
@@ -178,7 +179,7 @@ class RejectAlerts(View):
         return self.periods.read()
 
 
-class LateQuarantine(View):
+class LateQuarantine(LogJob, View):
     """Diverts the log rows that lie too far behind all earlier batches to a table of their own.
 
     A watermark would drop such rows unseen, and would move with the triggers instead of with
@@ -203,7 +204,7 @@ class LateQuarantine(View):
         super().__init__("lateness", checkpoint, self.on_time, self.late, self.ledger)
         self.allowed_lateness = allowed_lateness
 
-    def process(self, batch: MicroBatch) -> None:
+    def apply(self, batch: MicroBatch) -> None:
         cutoffs = store(self._cutoffs(batch.rows))
         is_late = (F.col("captured_at") < F.col("cutoff")).eqNullSafe(True)
         judged = join_per_key(batch.rows, cutoffs, ["batch_id"])
@@ -227,28 +228,17 @@ class LateQuarantine(View):
 
     def report(self) -> DataFrame:
         """Each batch's cutoff, and how many of its rows met it."""
-        entries = self.ledger.read()
-        return entries.groupBy("batch_id").agg(
-            F.max("cutoff").alias("cutoff"),
-            F.sum("on_time_rows").alias("on_time_rows"),
-            F.sum("late_rows").alias("late_rows"),
-            F.min("oldest_late").alias("oldest_late"),
-        )
+        return self.ledger.read().drop("newest")
 
     def _cutoffs(self, rows: DataFrame) -> DataFrame:
         """The ``cutoff`` for each ``batch_id`` among the rows."""
-        arriving = rows.selectExpr("batch_id", "captured_at AS newest", "true AS due")
-        past = self.ledger.read().selectExpr("batch_id", "newest", "false AS due")
-        batches = (
-            arriving.unionByName(past)
-            .groupBy("batch_id")
-            .agg(F.max("newest").alias("newest"), F.bool_or("due").alias("due"))
-        )
-        # This window runs over one row per batch.
+        batches = rows.groupBy("batch_id").agg(F.max("captured_at").alias("newest"))
+        # This window runs over one row per batch of a range, and their number is bounded.
         earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        progress = F.unix_micros(F.max("newest").over(earlier))
+        past = self.ledger.read().agg(F.max("newest")).scalar()
+        progress = F.unix_micros(F.greatest(F.max("newest").over(earlier), past))
         cutoff = F.timestamp_micros(progress - microseconds(self.allowed_lateness))
-        return batches.withColumn("cutoff", cutoff).where("due").select("batch_id", "cutoff")
+        return batches.select("batch_id", cutoff.alias("cutoff"))
 
 
 def _interval(duration: timedelta) -> str:

@@ -1,6 +1,8 @@
 """Column functions on the edges of what they accept. The damaged texts are made up."""
 
 import base64
+import json
+import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -119,3 +121,26 @@ def test_a_field_of_the_wrong_shape_spoils_no_other(check):
         '[{"b": 2}]': None,
     }
     check(lambda value: json_text.parse_object(value, layout), cases)
+
+
+def test_what_is_well_formed_agrees_with_the_standard_library(spark):
+    pieces = ['{"a":"1"}', '[{"a":2}]', *'{}[],: ', '],"x":[', '"a":', "1", "null", '"', "]}", "\\"]
+    draw = random.Random(0)
+    texts = {"".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(30_000)}
+
+    def verdicts(candidate: str) -> tuple[bool, bool, bool]:
+        try:
+            value = json.loads(candidate)
+        except ValueError:
+            return False, False, False
+        items = value if isinstance(value, list) else [value]
+        return True, isinstance(value, dict), all(isinstance(item, dict) for item in items)
+
+    value, schema = F.col("value"), schema_of(a=TEXT)
+    found = frame(spark, "value string", list(zip(texts))).select(
+        value,
+        json_text.is_json(value).alias("is_json"),
+        F.isnotnull(json_text.parse_object(value, schema)).alias("is_object"),
+        F.isnotnull(json_text.parse_objects(value, schema)).alias("is_objects"),
+    )
+    assert set(rows_of(found)) == {(each, *verdicts(each)) for each in texts}

@@ -97,3 +97,14 @@ def test_kafka_records_take_the_message_schema(spark):
     renamed = from_kafka_records(frame(spark, columns, [(b"k", b"v", "t", 1, 2, START, 0)]))
     assert renamed.schema == schemas.MESSAGE
     assert rows_of(renamed) == [(2, 1, "t", b"k", b"v", START, 0)]
+
+
+def test_text_that_closes_the_parsing_frame_is_a_dead_letter_in_both_feeds(spark):
+    sound = '{"eventId": 1, "payload": {"op": "c", "after": {"id": 1}}}'
+    tails = ['],"x":[1', '],"_whole":true} junk', ']],"x":[[1', ',{}],"x":[1']
+    topic = messages(spark, *(sound + tail for tail in tails))
+    assert rows_of(envelopes.parse_changes(topic, RAW_ORDER), "op", "id") == [(None, None)] * 4
+    letters = envelopes.dead_letters(topic, RAW_ORDER, ["id"])
+    assert rows_of(letters, "reason") == [("not_json_object",)] * 4
+    assert webhooks.split_requests(topic).isEmpty()
+    assert rows_of(webhooks.dead_letters(topic), "reason") == [("not_json",)] * 4

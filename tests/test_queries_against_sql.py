@@ -55,6 +55,17 @@ class TestOddTables(MatchesSql):
         return odd_dir
 
 
+class TestFlawedSampleTables(MatchesSql):
+    """The sample tables with nulls, repeated rows and repeated keys mixed in."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, data_root):
+        if not (data_root / "odd").is_dir():
+            pytest.skip("there are no flawed sample tables")
+        return data_root / "odd"
+
+
 class TestEmptyTables(MatchesSql):
     least_rows = 0
 

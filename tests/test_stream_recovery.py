@@ -105,15 +105,16 @@ def test_silver(workspace, deliver, check):
     assert set(rows_of(stamps, "stamps")) == {(1,)}
 
 
-def test_order_flow(workspace, deliver, check):
-    flow = OrderFlow(workspace)
+@pytest.mark.parametrize("weekly", [False, True], ids=["live", "weekly"])
+def test_order_flow(workspace, deliver, check, weekly):
+    flow = OrderFlow(workspace, weekly=weekly)
     deliver(
         "order_messages",
-        lambda rows: instalments(rows, utc_week("msg_timestamp"), 2),
+        at_random if weekly else lambda rows: instalments(rows, utc_week("msg_timestamp"), 2),
         lambda stream: catch_up(flow, stream),
     )
     bronze = flow.tables.bronze.read().withColumnRenamed("updated_at", "updated_at_text")
-    silver, rejected = flow.tables.silver.read(), flow.tables.rejected.read()
+    silver, rejected = flow.tables.silver.read(), flow.silver_job.rejected.read()
     check(stacked(bronze=bronze, silver=silver, rejected=rejected), "medallion_flow")
 
 

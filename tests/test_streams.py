@@ -211,8 +211,11 @@ def test_a_late_event_unites_two_sessions(workspace, arriving):
     assert rows_of(job.report()) == [(1, 0, 20, 3, 3)]
 
 
-def test_freshness_accounts_for_every_message(spark, odd_dir):
-    report = monitors.stream_freshness_monitor(spark, str(odd_dir))
+def test_freshness_accounts_for_every_message(spark, odd_dir, tmp_path):
+    archive = read(spark, str(odd_dir), "order_messages")
+    archive.repartition(3).write.parquet(str(tmp_path / "order_messages.parquet"))
+    with overridden(spark, {MAX_BATCH_BYTES.key: "1"}):
+        report = monitors.stream_freshness_monitor(spark, str(tmp_path), trigger="100 milliseconds")
     triggers = report.orderBy("committed_at").collect()
     waiting = {"bronze": read(spark, str(odd_dir), "order_messages").count(), "silver": 0}
     for trigger in triggers:

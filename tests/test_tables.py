@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from changeflow.jobs import maintenance
 from changeflow.jobs.bronze import apply_batch
 from changeflow.runtime import scratch
+from changeflow.runtime.folders import Folder
 from changeflow.runtime.parallel import in_parallel
+from changeflow.runtime.settings import overridden
 from changeflow.schemas import LONG, TEXT, schema_of
+from changeflow.sources.tables import listed_once
 from changeflow.sources.workspace import Workspace
 from tests.support import final_plan, frame, rows_of
 
@@ -126,6 +129,26 @@ def test_lookup_pushes_the_key_range_to_the_scan(spark, items):
     assert "GreaterThanOrEqual(id,41), LessThanOrEqual(id,43)" in final_plan(found)
 
 
+def test_a_lookup_of_scattered_keys_reads_only_their_files(spark, items):
+    items.overwrite(spark.range(20_000, numPartitions=20).withColumn("seq", F.lit(0)))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = items.lookup(frame(spark, "id bigint", [(3,), (19_999,)]))
+        assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2000
+
+
+def test_a_trigger_lists_a_table_once(items, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    with listed_once():
+        items.merge(items.row(1, 1), "first")
+        items.merge(items.row(1, 2), "second")
+        maintenance.tidy(items)
+        assert rows_of(items.read()) == rows_of(items.written("second")) == [(1, 2)]
+    assert listed == [items.path]
+
+
 def test_a_lookup_too_large_to_broadcast_finds_each_row_once(spark, journal, small_slices):
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50)
     rows = spark.range(3000, numPartitions=4).select(key.alias("id"), F.col("id").alias("seq"))

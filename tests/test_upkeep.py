@@ -50,17 +50,33 @@ def test_a_missing_table_is_skipped(workspace, caplog):
     assert "skipped" in caplog.text
 
 
-def test_optimizing_separates_ranges_but_splits_a_hot_value(spark, workspace, small_slices):
+def test_optimizing_separates_ranges_and_gives_a_hot_value_files_of_its_own(spark, workspace):
     value = F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") % 1000).alias("value")
     table = workspace.seeded("skewed", spark.range(30_000, numPartitions=8).select("id", value))
     maintenance.optimize(table, "value", table.folder(table.segments()[0]).size_bytes() // 12)
     statistics = file_statistics(table.read_with_files(), ["value"])
     files = rows_of(statistics, "min_value", "max_value", "num_records")
-    assert all(a[1] < b[0] or a[1] == b[0] == 500 for a, b in pairwise(files))
+    assert all(a[1] < b[0] or a[:2] == b[:2] == (500, 500) for a, b in pairwise(files))
     assert sum(rows for *_, rows in files) == 30_000
     assert max(rows for *_, rows in files) < 5000
 
 
+def test_upkeep_after_a_small_merge_leaves_the_other_files_alone(spark, workspace):
+    rows = spark.range(50_000).withColumn("seq", F.xxhash64("id"))
+    table = workspace.seeded("large", rows, ["id"])
+    maintenance.maintain(table, "id", 100_000)
+    settled = set(table.read().inputFiles())
+    for key in (7, 8):
+        table.delete(table.row(key, None))
+        maintenance.maintain(table, "id", 100_000)
+    assert settled < set(table.read().inputFiles()) and table.file_count() == len(settled) + 1
+    assert table.read().count() == 49_998
+
+    table.merge(rows.where("id % 2 = 1"))
+    maintenance.maintain(table, "id", 100_000)
+    assert len(table.segments()) == 1 and table.read().count() == 49_999
+
+
 @pytest.mark.parametrize("files", [1, 5, 16])
 def test_clustered_files_have_separate_and_even_ranges(spark, odd_dir, workspace, files):
     report = sorted(upkeep.cluster_by_column(spark, str(odd_dir), workspace.root, files).collect())
@@ -117,20 +133,19 @@ def test_each_day_is_compacted_to_the_target_size(spark, odd_dir, workspace, tar
     assert_same_rows(table.read().drop("received_day"), original)
 
 
-def test_days_written_in_parts_have_the_same_statistics(spark, odd_dir, workspace, tmp_path):
-    log = read(spark, str(odd_dir), "order_change_log")
-    log.repartition(3).write.parquet(str(tmp_path / "order_change_log.parquet"))
-    statistics = upkeep.file_stats(spark, str(tmp_path), workspace.root, max_file_bytes=20_000)
-    assert len(statistics.inputFiles()) > statistics.count()
-    assert_same_rows(statistics, run_sql(odd_dir, SQL_CHECKS["file_stats"]))
-
-    whole_days = upkeep.file_stats(spark, str(tmp_path))
+def test_statistics_have_one_row_per_file(spark, odd_dir):
+    whole_days = upkeep.file_stats(spark, str(odd_dir))
+    in_parts = upkeep.file_stats(spark, str(odd_dir), files_per_day=3)
     assert len(whole_days.inputFiles()) == whole_days.count()
+    assert len(in_parts.inputFiles()) == in_parts.count() > whole_days.count()
+    totals = in_parts.groupBy("captured_day").agg(F.sum("num_records"), F.max("max_id"))
+    assert rows_of(totals) == rows_of(whole_days, "captured_day", "num_records", "max_id")
 
 
 def test_upkeep_of_empty_tables(spark, empty_dir):
     assert rows_of(upkeep.maintain_tables(spark, str(empty_dir)), "row_count") == [(0,)] * 3
     assert upkeep.compact_files(spark, str(empty_dir)).isEmpty()
+    assert upkeep.vacuum_stored_table(spark, str(empty_dir)).isEmpty()
     assert upkeep.cluster_by_column(spark, str(empty_dir)).isEmpty()
     assert upkeep.zorder_by_columns(spark, str(empty_dir)).isEmpty()
 
