@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.search import count_leading
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import store
 
@@ -17,14 +18,7 @@ def number_array(numbers: Sequence[int]) -> Column:
 
 def count_below(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending ``bounds`` are less than ``value``, by binary search."""
-    table = number_array(bounds)
-    strides = [2**bit for bit in reversed(range(len(bounds).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride.cast("int")
-        return F.when(F.get(table, ahead - 1) < value, ahead).otherwise(passed)
-
-    return F.aggregate(number_array(strides), F.lit(0), advance)
+    return count_leading(number_array(bounds), len(bounds), lambda bound: bound < value)
 
 
 def number_rows(rows: DataFrame, key: str, draw: str, lanes: int, name: str) -> DataFrame:

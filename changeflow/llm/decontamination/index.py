@@ -94,4 +94,5 @@ def _segment(items: pa.Table, postings: pa.Table) -> Segment:
     index = BlockMaxIndex.of(terms, entries, postings["impact"].to_numpy())
     halves = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     words = Words.of([half for item in halves for half in item])
-    return Segment(index, keys >> 32, items["item_id"].combine_chunks(), words.hashes, words.offsets)
+    item_ids = items["item_id"].combine_chunks()
+    return Segment(index, keys >> 32, item_ids, words.hashes, words.offsets)

@@ -49,7 +49,7 @@ class LeakRule:
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Items from rows of ``item_id`` and ``text``: the last sentence is the answer to the others."""
+    """Items from rows of ``item_id`` and ``text``: the last sentence is the answer."""
     question = F.regexp_extract("text", r"(?s)^(.*[.!?:]\s+)\S", 1)
     answer = F.substr("text", F.length(question) + 1)
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))

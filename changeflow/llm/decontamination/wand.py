@@ -82,7 +82,8 @@ class BlockMaxIndex:
                 searches = owners_of(sizes)
                 keys = terms[ranges(offsets[queries[live]], sizes)] * self.block_count
                 runs = self.run_keys.get_indexer(keys + blocks[live][searches])
-                for found, entries, scores in self._wand(searches[runs >= 0], runs[runs >= 0], threshold):
+                searches, runs = searches[runs >= 0], runs[runs >= 0]
+                for found, entries, scores in self._wand(searches, runs, threshold):
                     hits.append((queries[live][found], entries, scores))
         return tuple(map(np.concatenate, zip(*hits)))
 
@@ -96,7 +97,8 @@ class BlockMaxIndex:
         queries, terms = queries[~is_common], terms[~is_common]
         run_counts = self.term_runs[terms + 1] - self.term_runs[terms]
         runs = ranges(self.term_runs[terms], run_counts)
-        cells = self.run_keys.values[runs] + ((queries - terms) * self.block_count).repeat(run_counts)
+        cells = queries.repeat(run_counts) * self.block_count
+        cells += self.run_keys.values[runs] % self.block_count
         return bounds + np.bincount(cells, self.run_maxima[runs], bounds.size).reshape(bounds.shape)
 
     def _wand(self, searches: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[Hits]:
@@ -128,7 +130,7 @@ class BlockMaxIndex:
             searches, runs, cursors = searches[left], runs[left], cursors[left]
 
     def _skip_to(self, targets: np.ndarray, cursors: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Advance cursors in place to their target entries or beyond. Tell which have postings left."""
+        """Advance cursors in place to their targets or beyond. Tell which have postings left."""
         behind = np.flatnonzero(self.entries[cursors] < targets)
         while len(behind):
             cursors[behind] += 1

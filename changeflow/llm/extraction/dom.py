@@ -17,13 +17,15 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption".split())
 CELLS = frozenset("td th".split())
 FURNITURE = frozenset("nav menu header footer aside form dialog address".split())
-CONTAINERS = CELLS | FURNITURE | set("div main article section table tr center details summary".split())
+BOXES = frozenset("div main article section table tr center details summary".split())
+CONTAINERS = BOXES | CELLS | FURNITURE
 UNSEEN = frozenset(
     "title script style noscript template iframe object svg canvas audio video "
     "button select textarea label".split()
 )
 BREAKS = frozenset("br hr".split())
-IGNORED = frozenset("html head body area base col embed img input link meta source track wbr".split())
+VOID = frozenset("area base col embed img input link meta source track wbr".split())
+IGNORED = VOID | {"html", "head", "body"}
 
 # Words in a class, id or role that mark furniture, unless they follow a word such as "has".
 FURNITURE_NAMES = re.compile(
@@ -200,4 +202,4 @@ def _is_marked(tag: str, attributes: dict[str, str]) -> bool:
     if tag in ("article", "main"):
         # These often list their topics as further classes.
         names = names.partition(" ")[0]
-    return bool(names and FURNITURE_NAMES.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+    return bool(FURNITURE_NAMES.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))

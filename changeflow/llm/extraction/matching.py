@@ -8,6 +8,8 @@ from functools import lru_cache
 
 from changeflow.llm.extraction.dom import Shape
 
+Siblings = tuple[Shape, ...]
+
 UNMATCHED = -1
 
 
@@ -40,7 +42,7 @@ def align(page: Shape, wrapper: Shape) -> list[int]:
 
 
 @lru_cache(maxsize=20_000)
-def _match_children(a: tuple[Shape, ...], b: tuple[Shape, ...]) -> tuple[int, list[tuple[int, int]]]:
+def _match_children(a: Siblings, b: Siblings) -> tuple[int, list[tuple[int, int]]]:
     """The size of the best matching of two rows of siblings, and the siblings that it pairs."""
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in reversed(range(len(a))):
@@ -64,7 +66,7 @@ def _size(shape: Shape) -> int:
     return 1 + sum(map(_size, shape[1]))
 
 
-def _numbers(children: tuple[Shape, ...], parent: int) -> list[int]:
+def _numbers(children: Siblings, parent: int) -> list[int]:
     numbers = [parent + 1]
     for child in children:
         numbers.append(numbers[-1] + _size(child))

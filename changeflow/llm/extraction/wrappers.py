@@ -54,13 +54,14 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
     def read(chunk: pa.RecordBatch) -> dict:
         layouts, blocks = zip(*map(read_page, chunk["html"].to_pylist()))
-        return {"page_id": chunk["page_id"], "url": chunk["url"], "layout": layouts, "blocks": blocks}
+        return dict(page_id=chunk["page_id"], url=chunk["url"], layout=layouts, blocks=blocks)
 
     def sighting(block: Column) -> Column:
         digest, size = F.xxhash64(block.text).alias("digest"), F.length(block.text).alias("size")
         return F.struct(block.node.alias("node"), block.prose.alias("prose"), digest, size)
 
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), readable("html"))
+    address = F.col("page_id").cast("bigint"), F.col("url").cast("string")
+    rows = pages.select(*address, readable("html"))
     schema = f"page_id bigint, url string, layout string, blocks {BLOCKS_TYPE}"
     return map_chunks(rows, read, schema, sized_by="html").withColumns(
         {
@@ -89,11 +90,12 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
     per_host = commonest.groupBy("host").agg(F.array_join(in_order, "\n").alias("layouts"))
     trees = store(map_chunks(per_host, induce, "host string, tree string", sized_by="layouts"))
     paired = join_per_key(layouts, trees, ["host"], "inner")
-    return map_chunks(paired, place, "host string, layout string, slots array<int>", sized_by="tree")
+    schema = "host string, layout string, slots array<int>"
+    return map_chunks(paired, place, schema, sized_by="tree")
 
 
 def _slot_rules(pages: DataFrame) -> DataFrame:
-    """For each ``host``: by slot, the ``rules`` of its weight and template; and the ``top`` weight."""
+    """For each ``host``: ``rules``, each slot's weight and template, and the ``top`` weight."""
 
     def slot_of(node: Column) -> Column:
         return F.get("slots", node)
@@ -136,7 +138,7 @@ def _slot_rules(pages: DataFrame) -> DataFrame:
 
 
 def _article_text() -> Column:
-    """From a page's ``blocks`` and ``slots`` and its host's ``rules`` and ``top``, which may be null."""
+    """From a page's ``blocks`` and, if it has a host, its ``slots``, ``rules`` and ``top``."""
 
     def rule(block: Column) -> Column:
         return F.try_element_at("rules", F.get("slots", block.node))

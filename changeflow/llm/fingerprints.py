@@ -9,8 +9,6 @@ from which the share of common paragraphs can be estimated. It is not made to wi
 Everything here is built-in Spark expressions.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +142,7 @@ def _range_tops(keys: DataFrame) -> list[int]:
     row_count, highest = keys.agg(F.count("*"), F.max("key")).first()
     if not row_count:
         return []
-    wanted = max(8 * SHUFFLE_PARTITIONS.of(keys.sparkSession), math.ceil(row_count / ROWS_PER_RANGE))
+    wanted = max(8 * SHUFFLE_PARTITIONS.of(keys.sparkSession), row_count / ROWS_PER_RANGE)
     # Sixteen drawn keys per range even out the distances.
     draw = F.xxhash64("key") / 2.0**64 + 0.5
     drawn = F.sort_array(F.collect_set("key"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from changeflow.llm.common.arrays import offsets_of, owners_of, ranges, sum_rows
+from changeflow.llm.common.arrays import offsets_of, ranges, sum_rows
 from changeflow.llm.common.training import Adam
 from changeflow.llm.common.words import CodedTexts, Words, spelling_features
 from changeflow.llm.language.chain import Posterior

@@ -66,7 +66,8 @@ def score_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     schema = "doc_id bigint, n_tokens bigint, log_likelihood double"
     scored = map_chunks(ids_and_texts(documents), score, schema)
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
 def _train_round(texts: DataFrame, vocabulary: Broadcast, start: Weights) -> Weights:

@@ -81,7 +81,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
-    """The commonest words of the corpus. Words that are about as common get in or stay out together."""
+    """The commonest words of the corpus. Those about as common get in or stay out together."""
     with short_lived():
         counts = materialize(count_words(texts)).withColumn("band", F.floor(16 * F.log2("count")))
         # At most a thousand bands tell where to cut, so that no task sends its own top words.
@@ -90,7 +90,8 @@ def build_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
         left_out = bands[np.cumsum(bands[:, 1]) > max_words]
         kept = counts.where(F.col("band") > int(left_out[:, 0].max(initial=-1))).toArrow()
     hashes = kept["word"].to_numpy().view(np.uint64)
-    return Vocabulary.of(hashes, kept["count"].to_numpy(), left_out[:, 2].sum(), left_out[:, 1].sum())
+    _, rest_words, rest = left_out.sum(axis=0)
+    return Vocabulary.of(hashes, kept["count"].to_numpy(), rest, rest_words)
 
 
 def _tallied(hashes: list[np.ndarray]) -> dict:

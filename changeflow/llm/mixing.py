@@ -92,7 +92,8 @@ def mix_sources(
     in_block = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id"), "n_tokens")
     spent = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     planned = join_per_key(rows, visits, ["source", "block"], "inner").withColumn("spent", spent)
-    drawn = planned.select("*", F.inline("visits")).where("n_tokens > 0 AND start + spent <= budget")
+    visited = planned.select("*", F.inline("visits"))
+    drawn = visited.where("n_tokens > 0 AND start + spent <= budget")
     progress = (F.col("start") + F.col("spent") - F.col("n_tokens")) / F.col("budget")
     added = ["n_tokens", "weight", "epoch", "block", "progress"]
     kept = [F.col("row")[name].alias(name) for name in documents.drop(*added).columns]
@@ -162,7 +163,8 @@ def _visits(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """For each block that is drawn from: its ``visits``, with the tokens spent before each."""
     drawing = store(budgets.where("budget > 0").select("source", "tokens", "weight", "budget"))
     epochs = F.sequence(F.lit(0), (F.ceil(F.col("budget") / F.col("tokens")) - 1).cast("int"))
-    blocks = join_per_key(sizes, drawing, ["source"], "inner").withColumn("epoch", F.explode(epochs))
+    blocks = join_per_key(sizes, drawing, ["source"], "inner")
+    blocks = blocks.withColumn("epoch", F.explode(epochs))
     # An epoch of a source has a bounded number of blocks, however large the source is.
     turn = F.xxhash64(F.lit(seed), "source", "epoch", "block")
     permuted = Window.partitionBy("source", "epoch").orderBy(turn, "block")

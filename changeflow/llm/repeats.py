@@ -21,6 +21,7 @@ from changeflow.llm.common.tasks import map_chunks, readable
 from changeflow.llm.common.words import Words
 
 Unit = Literal["paragraph", "line", "sentence"]
+Span = tuple[int, int]
 
 MIN_WORDS = 20
 # Marks that end a sentence: Latin, Devanagari, Arabic and the full-width forms of East Asia.
@@ -109,7 +110,7 @@ def remove_repeats(
 
 
 def _first_held(rows: DataFrame, unit: Unit, ranked: bool) -> DataFrame:
-    """For each ``doc_id``, ``firsts``: half the digest of each unit that it is the first to hold."""
+    """For each ``doc_id``, ``firsts``: half the digest of each unit that it holds first."""
 
     def digest(chunk: pa.RecordBatch) -> dict:
         units = _Units.of(chunk["text"].to_pylist(), unit)
@@ -124,7 +125,9 @@ def _first_held(rows: DataFrame, unit: Unit, ranked: bool) -> DataFrame:
     # The minimum of a plain number is found by hashing, that of a struct only by sorting.
     earliest = F.min(F.struct("rank", "doc_id"))["doc_id"] if ranked else F.min("doc_id")
     holders = digests.groupBy("low", "high").agg(earliest.alias("doc_id"))
-    return holders.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("low").alias("firsts"))
+    # A document's digests lie in all partitions, so lists made before the shuffle would be tiny.
+    by_document = holders.repartition("doc_id").groupBy("doc_id")
+    return by_document.agg(F.collect_list("low").alias("firsts"))
 
 
 def _repeated_runs(units: _Units, chunk: pa.RecordBatch, min_words: int) -> np.ndarray:
@@ -139,7 +142,9 @@ def _repeated_runs(units: _Units, chunk: pa.RecordBatch, min_words: int) -> np.n
     edges = np.flatnonzero(np.diff(2 * units.owners + repeated, prepend=-1, append=-1))
     first, stop = units.bounds[edges[:-1]], units.bounds[edges[1:]]
     chosen = repeated[edges[:-1]] & (stop - first >= min_words)
-    rows, first, stop, words = units.owners[edges[:-1]][chosen], first[chosen], stop[chosen], units.words
+    rows, first, stop = units.owners[edges[:-1]][chosen], first[chosen], stop[chosen]
+
+    words = units.words
     origin, limit = words.text_starts[rows], words.text_starts[rows + 1] - 1
     previous_end = np.maximum(np.append(0, words.ends)[first], origin)
     next_start = np.minimum(np.append(words.starts, len(words.characters))[stop], limit)
@@ -147,7 +152,7 @@ def _repeated_runs(units: _Units, chunk: pa.RecordBatch, min_words: int) -> np.n
     return np.vstack([rows, gaps]).T
 
 
-def _widened(text: str, previous_end: int, start: int, end: int, next_start: int) -> tuple[int, int]:
+def _widened(text: str, previous_end: int, start: int, end: int, next_start: int) -> Span:
     """The span of some words with their punctuation, and the white space that follows.
 
     Whole lines go with their line break. The tail of a line leaves the break in place.
@@ -164,6 +169,6 @@ def _parting(text: str, start: int, end: int) -> int:
     return text.rfind("\n", start, end) + 1 or text.rfind(" ", start, end) + 1 or end
 
 
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
+def _without(text: str, spans: list[Span]) -> str:
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return "".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))

@@ -137,7 +137,7 @@ def _dealt_out(nodes: DataFrame, masks: Sequence[int], bundles: int, trie_size:
     parts, crowded = F.col("parts"), F.isnotnull("parts")
     own = F.pmod(F.xxhash64("fingerprint"), parts)
     partners = F.array_remove(F.sequence(F.lit(0), parts - 1), own)
-    tiles = F.transform(partners, lambda other: F.greatest(own, other) * parts + F.least(own, other))
+    tiles = F.transform(partners, lambda mate: F.greatest(own, mate) * parts + F.least(own, mate))
     shared_bundle = F.pmod(F.xxhash64("bucket"), F.lit(bundles))
     return entries.select(
         "fingerprint",

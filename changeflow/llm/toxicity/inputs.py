@@ -56,7 +56,8 @@ class Embeddings:
 
     def vectors(self, slots: np.ndarray, rows: np.ndarray, word_count: int) -> np.ndarray:
         """The input vector of each word."""
-        return sum_rows(self.table.take(rows, axis=0), slots, 2 * word_count).reshape(-1, INPUT_SIZE)
+        halves = sum_rows(self.table.take(rows, axis=0), slots, 2 * word_count)
+        return halves.reshape(-1, INPUT_SIZE)
 
     def gradient(self, slots: np.ndarray, rows: np.ndarray, of_vectors: np.ndarray) -> np.ndarray:
         """The gradient of the table, given that of the vectors."""

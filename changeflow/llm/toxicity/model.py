@@ -102,7 +102,7 @@ class ToxicityModel:
     def _run(
         self, sample: CodedTexts, windows: Windows, noise: np.random.Generator | None = None
     ) -> tuple[Pass, tuple]:
-        """A pass over windows of the sample, and their features. With noise, it is one to learn by."""
+        """A pass over windows of the sample, and their features. With noise, one to learn by."""
         positions, present = _laid_out(windows)
         found = self.embeddings.look_up(sample.vocabulary.pick(sample.codes[positions.ravel()]))
         vectors = self.embeddings.vectors(*found, positions.size).reshape(*positions.shape, -1)
@@ -122,7 +122,7 @@ def worst_windows(windows: Windows, scores: np.ndarray, text_count: int) -> np.n
 
 
 def _loss_gradient(logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Of the cross-entropy, allowing that some labels are wrong, so that none is fitted at all cost."""
+    """Of the cross-entropy, allowing for wrong labels, so that none is fitted at all cost."""
     chance = sigmoid(logits)
     labelled = _WRONG_LABELS + (1 - 2 * _WRONG_LABELS) * chance
     return (labelled - toxic) * chance * (1 - chance) / (labelled * (1 - labelled))

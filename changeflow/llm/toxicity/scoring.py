@@ -38,9 +38,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``score``, ``predicted`` and the ``start`` and ``end`` of its window.
 
-    The score, from 0 to 1, is that of the text's most toxic window, whose offsets count code points.
-    ``predicted`` is 1 from ``threshold`` on. A text that is null or has no letter scores 0 and has
-    null offsets, as does every text if there is no model.
+    The score, from 0 to 1, is that of the text's most toxic window, whose offsets count code
+    points. ``predicted`` is 1 from ``threshold`` on. A text that is null or has no letter scores 0
+    and has null offsets, as does every text if there is no model.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

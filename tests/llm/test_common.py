@@ -4,7 +4,6 @@ import re
 from bisect import bisect_left
 from collections import Counter
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st

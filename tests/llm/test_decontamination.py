@@ -31,7 +31,8 @@ def quiz() -> list[tuple]:
 def test_wand_finds_exactly_what_scoring_every_entry_finds(threshold, entry_count):
     random = np.random.default_rng(entry_count)
     commonness = np.linspace(0.5, 0.02, 300)
-    impacts = random.random((entry_count, 300)) * (random.random((entry_count, 300)) < commonness) / 8
+    sizes, draws = random.random((2, entry_count, 300))
+    impacts = sizes * (draws < commonness) / 8
     entries, terms = np.nonzero(impacts)
     index = BlockMaxIndex.of(terms.astype(np.uint64), entries, impacts[entries, terms])
     asked = (random.random((200, 300)) < commonness * random.random((200, 1))) & impacts.any(axis=0)

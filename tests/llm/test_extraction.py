@@ -15,21 +15,26 @@ PAGE_SCHEMA = "page_id bigint, url string, html string"
 SITES = {
     "semantic": """<head><title>{title}</title><script>x = "</p>"</script></head>
         <header><h1>The site</h1></header><nav><a href=/>{noise}</a></nav>
-        <div class="top-ad">{noise}</div><main><article><header><h1>{title}</h1><p>By {noise}</header>
+        <div class="top-ad">{noise}</div>
+        <main><article><header><h1>{title}</h1><p>By {noise}</header>
         {body}<aside>{noise}</aside><form><p>{noise}</form></article>
         <section id="comments"><article><p>{noise} {noise}</article></section></main>
         <footer>{noise}</footer>""",
     "nameless": """<div><div><a href=/a>{noise}</a> <a href=/b>More</a></div>
         <div>We use small files to remember you. {legal}</div>{optional}
-        <div><div><h1>{title}</h1>{body}<div>Did you like this?</div></div><div><h3>Also</h3>{noise}</div></div>
+        <div><div><h1>{title}</h1>{body}<div>Did you like this?</div></div>
+        <div><h3>Also</h3>{noise}</div></div>
         <div>{replies}</div><div>{legal}</div></div>""",
     "obscure": """<div class="x1"><div class="q">{legal}</div><h1>{title}</h1>
-        <div class="zz">{body}<p>Printed with kind permission.</p></div><div class="k">{replies}</div></div>""",
+        <div class="zz">{body}<p>Printed with kind permission.</p></div>
+        <div class="k">{replies}</div></div>""",
     "tables": """<table><tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{lines}<td>{noise}
         <tr><td>{legal}</table>""",
-    "divs": """<div id="page"><div class="story"><h1>{title}</h1>{divs}</div><div>{noise}</div></div>""",
+    "divs": """<div id="page"><div class="story"><h1>{title}</h1>{divs}</div>
+        <div>{noise}</div></div>""",
 }
 
+SCRAPS = "<p> </p> <div> </div> <b> </b> <li> <td> <tr> <![x <!-- & &#0; a <".split()
 SHAPES = st.recursive(
     st.tuples(st.sampled_from("abc"), st.just(())),
     lambda shapes: st.tuples(st.sampled_from("abc"), st.lists(shapes, max_size=4).map(tuple)),
@@ -64,7 +69,8 @@ def every_matching(a: tuple, b: tuple) -> int:
     if not a or not b:
         return 0
     paired = (a[0][0] == b[0][0]) * (1 + every_matching(a[0][1], b[0][1]))
-    return max(paired + every_matching(a[1:], b[1:]), every_matching(a[1:], b), every_matching(a, b[1:]))
+    skipping = every_matching(a[1:], b), every_matching(a, b[1:])
+    return max(paired + every_matching(a[1:], b[1:]), *skipping)
 
 
 @given(SHAPES, SHAPES)
@@ -75,7 +81,7 @@ def test_matching_is_the_largest_and_merging_covers_both(a, b):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <tr> <![x <!-- & &#0; a <".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_layout(pieces):
     layout, blocks = read_page("".join(pieces))
     nodes = align(shape_from(layout), shape_from(layout))
@@ -88,7 +94,7 @@ def test_articles_come_back_exactly(spark, request, salted):
         request.getfixturevalue("small_slices")
     pages = {(site, number): page_of(site, number) for site in SITES for number in range(15)}
     rows = [(f"https://{site}.example/{n}", html) for (site, n), (html, _) in pages.items()]
-    assert dict(zip(pages, extracted(spark, rows))) == {key: text for key, (_, text) in pages.items()}
+    assert dict(zip(pages, extracted(spark, rows))) == {key: page[1] for key, page in pages.items()}
 
 
 def test_a_lone_page_is_judged_by_its_markup(spark):
@@ -102,7 +108,7 @@ def test_copies_reprints_and_recurring_lines_are_no_template(spark):
     articles = [("copies", story)] * 6
     articles += [("reprints", [*story, writer.sentence()]) for _ in range(6)]
     articles += [("recurring", [writer.prose(2), *["So it goes."] * (n % 3)]) for n in range(9)]
-    rows = [(f"//{host}/", f"<article><p>{'<p>'.join(lines)}</article>") for host, lines in articles]
+    rows = [(f"//{host}/", "<p>".join(["<article>", *lines])) for host, lines in articles]
     assert extracted(spark, rows) == ["\n".join(lines) for _, lines in articles]
 
 

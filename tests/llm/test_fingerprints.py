@@ -51,7 +51,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
 def test_each_text_is_edited_with_that_of_the_next_lower_id(spark, count):
     writer = Writer()
     ids = sorted(writer.random.sample(range(-(2**61), 2**61), count))
-    texts = [[None, "", "😀", f"é😀\n{writer.sentence(n % 9)}"][min(n % 11, 3)] for n in range(3, count + 3)]
+    odd = {8: None, 9: "", 10: "😀"}
+    texts = [odd.get(n % 11, f"é😀\n{writer.sentence(n % 9)}") for n in range(count)]
     edits = edit_sensitivity(documents(spark, list(zip(ids, texts))).repartition(4))
     expected = []
     for n, text in enumerate(text or "" for text in texts):

@@ -25,11 +25,13 @@ def tagger(spark):
 
 def test_forward_backward_agrees_with_enumerating_all_labellings():
     random = np.random.default_rng(0)
-    scores, switch, offsets = random.normal(size=(9, 3)), random.normal(size=(3, 3)), [0, 1, 1, 5, 9]
+    scores, switch = random.normal(size=(9, 3)), random.normal(size=(3, 3))
+    offsets = [0, 1, 1, 5, 9]
     marginals, transitions = np.zeros((9, 3)), np.zeros((3, 3))
     for start, end in pairwise(offsets):
         paths = [list(path) for path in product(range(3), repeat=end - start)]
-        odds = np.exp([scores[range(start, end), p].sum() + switch[p[:-1], p[1:]].sum() for p in paths])
+        odds = np.exp([scores[range(start, end), path].sum() for path in paths])
+        odds *= np.exp([switch[path[:-1], path[1:]].sum() for path in paths])
         for path, chance in zip(paths, odds / odds.sum()):
             marginals[range(start, end), path] += chance
             np.add.at(transitions, (path[:-1], path[1:]), chance)
@@ -56,9 +58,9 @@ def test_unseen_texts_are_identified(spark, tagger):
 
 def test_switches_are_found_at_the_word(spark, tagger):
     parts = ["Katomi shane poka mito neka,", "ловина стра коло вист рана;", "bergkeit schlatz undö"]
-    corpus = documents(spark, [" ".join(parts)])
     text = " ".join(parts)
-    spans = [(text[start:end], lang) for _, start, end, lang in rows_of(language_spans(corpus, tagger))]
+    corpus = documents(spark, [text])
+    spans = [(text[a:b], lang) for _, a, b, lang in rows_of(language_spans(corpus, tagger))]
     assert spans == [(part.strip(",;"), lang) for part, lang in zip(parts, ["aa", "cc", "bb"])]
     assert rows_of(identify_languages(corpus, tagger), "n_words", "n_switches") == [(13, 2)]
 

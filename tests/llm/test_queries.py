@@ -37,9 +37,10 @@ CLASHING_NAMES = """
 
 def write_tables(folder: Path, rows: list[tuple], items: list[tuple]) -> str:
     """All four tables, each with a column for every name that an operator might use itself."""
+    labels = [(row[0], [0, 1, None][n % 3]) for n, row in enumerate(rows)]
     tables = {
         "documents": (DOCUMENT_SCHEMA, rows),
-        "labels": ("doc_id bigint, toxic int", [(r[0], [0, 1, None][n % 3]) for n, r in enumerate(rows)]),
+        "labels": ("doc_id bigint, toxic int", labels),
         "benchmark": ("item_id bigint, text string", items),
         "pages": ("page_id bigint, html string, url string", [row[:3] for row in rows]),
     }
@@ -54,9 +55,10 @@ def write_tables(folder: Path, rows: list[tuple], items: list[tuple]) -> str:
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory) -> str:
     rows = [(1, "Kato mi.", "aa", "s"), (2, "Berg und.", "bb", "s"), (3, Writer().prose(20_000))]
-    rows += [rows[0], (4, None, "aa", "s"), (5, "", None, "t"), (None, "no id"), (None,), (-6, "\0😀")]
+    rows += [rows[0], (4, None, "aa", "s"), (5, "", None, "t"), (None, "no id"), (None,)]
+    rows += [(-6, "\0😀"), (2**63 - 1, "x" * 50_000)]
     items = [(1, None), (None, "ka to"), (2, ""), (2, "")]
-    return write_tables(tmp_path_factory.mktemp("awkward"), [*rows, (2**63 - 1, "x" * 50_000)], items)
+    return write_tables(tmp_path_factory.mktemp("awkward"), rows, items)
 
 
 @pytest.fixture(scope="module")
@@ -107,12 +109,14 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, tmp_path):
     rows += [(1000 + n, text, "aa", "books") for n, text in enumerate(unwanted)]
     manifest = corpus_pipeline.run(spark, write_tables(tmp_path, rows, [(1, item)])).collect()
     kept = sorted(row.doc_id for row in manifest)
-    assert kept[:50] == list(range(50)) and kept[-1] < 400 and 100 < len(set(kept)) == len(kept) < 150
+    assert kept[:50] == list(range(50)) and kept[-1] < 400
+    assert 100 < len(set(kept)) == len(kept) < 150
     assert {row.shard for row in manifest} == set(range(queries.SHARD_COUNT))
 
 
 def test_held_out_languages(spark, sample_dir):
-    truth, found = column(sample_dir, "documents", "lang"), by_id(queries.language_id(spark, sample_dir))
+    truth = column(sample_dir, "documents", "lang")
+    found = by_id(queries.language_id(spark, sample_dir))
     held_out = [n for n in truth if zlib.crc32(str(n).encode()) % 5 == 0]
     assert held_out == sorted(n for n in found if found[n].held_out)
     assert sum(found[n].lang_pred == truth[n] for n in held_out) >= 0.98 * len(held_out)

@@ -20,7 +20,8 @@ def test_lines_agree_with_a_set_of_those_seen(spark):
     pool = [writer.sentence(3) for _ in range(150)]
     styles = (str.upper, str.lower, lambda line: f"  «{line.replace(' ', ',  ')}»")
     draw = writer.random
-    texts = ["".join(f"{draw.choice(styles)(draw.choice(pool))}\n" for _ in range(6)) for _ in range(60)]
+    lines = [f"{draw.choice(styles)(draw.choice(pool))}\n" for _ in range(360)]
+    texts = ["".join(lines[first : first + 6]) for first in range(0, 360, 6)]
     seen, expected = set(), []
     for text in texts:
         expected.append("")

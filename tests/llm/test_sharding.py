@@ -44,7 +44,8 @@ def test_the_histogram_packs_like_single_items(sizes, capacity):
 
 @given(SIZES.filter(len), st.integers(1, 9))
 def test_even_bins_differ_by_no_more_than_an_item(sizes, count):
-    totals = list(map(sum, packed(sizes, even_capacity(list(Counter(sizes).items()), count), count)))
+    capacity = even_capacity(list(Counter(sizes).items()), count)
+    totals = list(map(sum, packed(sizes, capacity, count)))
     assert len(totals) == min(count, len(sizes))
     assert max(totals) - min(totals) <= max(sizes)
 
@@ -53,7 +54,7 @@ def test_spark_realises_the_packing_of_whole_groups(spark, small_slices):
     draw = Writer().random
     rows = [(n, draw.randrange(120), draw.randint(1, 40)) for n in range(300)]
     items = frame(spark, "doc_id bigint, site int, cost int", rows)
-    shards = assign_shards(items, 400, group="site", size=F.col("cost"), carry={"site": F.col("site")})
+    shards = assign_shards(items, 400, group="site", size=items.cost, carry={"site": items.site})
     held = defaultdict(Counter)
     for shard, site, size in rows_of(shards, "shard", "site", "size"):
         held[shard][site] += size

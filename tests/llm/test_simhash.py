@@ -37,7 +37,8 @@ def test_the_trie_join_gives_each_close_pair_once(max_distance):
     tries = Tries.of(np.array(values, np.uint64), np.array([0]))
     found = [sorted(pair) for a, b in tries.close_pairs(max_distance) for pair in zip(a, b)]
     pairs = combinations(range(len(values)), 2)
-    assert sorted(found) == [[a, b] for a, b in pairs if (values[a] ^ values[b]).bit_count() <= max_distance]
+    close = [[a, b] for a, b in pairs if (values[a] ^ values[b]).bit_count() <= max_distance]
+    assert sorted(found) == close
 
 
 @pytest.mark.parametrize("count", [10, 10**8, 10**11])
