@@ -31,13 +31,15 @@ IGNORED = VOID | {"html", "head", "body"}
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:"
     r"nav|navbar|navigation|menu|breadcrumb|pagination|pager|toolbar|"
-    r"masthead|banner|footer|contentinfo|copyright|"
-    r"sidebar|complementary|widget|related|recommended|share|sharing|social|"
-    r"cookie|consent|notice|alert|popup|modal|dialog|newsletter|subscribe|signup|"
+    r"footer|contentinfo|copyright|"
+    r"sidebar|aside|complementary|widget|related|recommended|share|sharing|social|"
+    r"cookie|consent|gdpr|notice|alert|popup|modal|dialog|newsletter|subscribe|signup|"
     r"ad|advert|advertisement|advertising|sponsor|sponsored|promo|"
-    r"comment|reply|replies|discussion"
+    r"comment|reply|replies|response|discussion"
     r")s?(?![a-z])"
 )
+# Names of a site's own header, whose heading is not that of an article.
+MASTHEAD_NAMES = re.compile(r"masthead|banner|logo|site-(?:header|title|name)")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # As in browsers, elements nested deeper than this are attached higher up. No text is lost.
@@ -59,18 +61,19 @@ class Node:
     label: str
     parent: "Node | None" = None
     depth: int = 0
+    classes: str = ""
     children: list["Node"] = field(default_factory=list)
     latest: dict[str, "Node"] = field(default_factory=dict)
     size: int = 0
     linked: int = 0
 
-    def child(self, tag: str, label: str) -> "Node":
+    def child(self, tag: str, label: str, classes: str = "") -> "Node":
         """The node of the next child element."""
         if self.depth >= MAX_DEPTH:
             return self
         is_distinct = tag in CONTAINERS and len(self.children) < MAX_DISTINCT_SIBLINGS
         if is_distinct or label not in self.latest:
-            self.latest[label] = Node(tag, label, self, self.depth + 1)
+            self.latest[label] = Node(tag, label, self, self.depth + 1, classes)
             self.children.append(self.latest[label])
         return self.latest[label]
 
@@ -98,6 +101,7 @@ class _Open(NamedTuple):
     tag: str
     node: Node
     muted: bool = False
+    named_furniture: bool = False
     in_link: bool = False
     in_article: bool = False
     headings_only: bool = False
@@ -121,16 +125,29 @@ class _TreeBuilder(HTMLParser):
         if is_block:
             self.end_block()
             self._close_implied_by(tag)
+        if tag == "h1" and self.open[-1].named_furniture:
+            # A name such as "sidebar-layout" tells what surrounds the article, not what this is.
+            self.open = [element._replace(named_furniture=False) for element in self.open]
         outer, attributes = self.open[-1], {name: value or "" for name, value in attrs}
         is_article_head = tag == "header" and outer.in_article
-        muted = tag in UNSEEN or (tag in FURNITURE and not is_article_head)
-        muted = muted or (tag == "article" and outer.in_article) or _is_marked(tag, attributes)
+        names = _names(tag, attributes)
+        muted = (
+            tag in UNSEEN
+            or (tag in FURNITURE and not is_article_head)
+            or (tag == "article" and outer.in_article)
+            or bool(attributes and (_is_hidden(attributes) or MASTHEAD_NAMES.search(names)))
+        )
+        named_furniture = outer.named_furniture or bool(names and FURNITURE_NAMES.search(names))
+        node = outer.node
+        if is_block:
+            node = node.child(tag, _label(tag, attributes), attributes.get("class", ""))
         self.open_tags[tag] += 1
         self.open.append(
             _Open(
                 tag,
-                outer.node.child(tag, _label(tag, attributes)) if is_block else outer.node,
+                node,
                 muted or (outer.muted and tag != "main"),
+                named_furniture and tag != "main",
                 outer.in_link or (tag == "a" and "href" in attributes),
                 outer.in_article or tag == "article",
                 outer.headings_only or is_article_head,
@@ -146,7 +163,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         inner = self.open[-1]
-        if not inner.muted and (not inner.headings_only or inner.node.tag in HEADINGS):
+        is_silent = inner.muted or inner.named_furniture
+        if not is_silent and (not inner.headings_only or inner.node.tag in HEADINGS):
             self.pieces.append(data)
             self.linked += len(data.strip()) * inner.in_link
 
@@ -192,14 +210,14 @@ def _label(tag: str, attributes: dict[str, str]) -> str:
     return f"{tag}.{re.sub(r'\d+', '', names[0])}" if names else tag
 
 
-def _is_marked(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether the attributes hide the element or name it as furniture."""
-    if not attributes:
-        return False
-    if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")):
-        return True
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """An element's classes, id and role in lower case, with hyphens between joined words."""
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
     if tag in ("article", "main"):
         # These often list their topics as further classes.
         names = names.partition(" ")[0]
-    return bool(FURNITURE_NAMES.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+    return names and re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()

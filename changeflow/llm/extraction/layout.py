@@ -2,6 +2,7 @@
 
 import json
 from functools import cache
+from itertools import filterfalse
 from typing import NamedTuple
 
 from changeflow.llm.extraction.dom import CELLS, CONTAINERS, HEADINGS, PROSE, Node, Shape, parse
@@ -10,14 +11,16 @@ from changeflow.llm.extraction.dom import CELLS, CONTAINERS, HEADINGS, PROSE, No
 MAX_LINKED_SHARE = 0.6
 
 BLOCKS_TYPE = """array<struct<
-    text: string, node: int, node_size: int, first: int, last: int, prose: boolean, title: boolean
+    text: string, node: int, node_size: int, first: int, last: int, headed: boolean,
+    prose: boolean, title: boolean
 >>"""
 
 
 class Block(NamedTuple):
     """Text and where it stands. Nodes are numbered in preorder.
 
-    Were this the page's main text, the article would be the nodes ``first`` to ``last``.
+    Were this the page's main text, the article would be the nodes ``first`` to ``last``. It is
+    ``headed`` if the markup suggests that too, by an ``article`` element or a main heading.
     """
 
     text: str
@@ -25,6 +28,7 @@ class Block(NamedTuple):
     node_size: int
     first: int
     last: int
+    headed: bool
     prose: bool
     title: bool
 
@@ -33,16 +37,16 @@ def read_page(html: str) -> tuple[str, list[Block]]:
     """The layout of a page, as JSON, and the blocks that may be content."""
     root, texts = parse(html)
     numbers = {node: number for number, node in enumerate(root.preorder())}
-    shape_of = cache(Node.shape)
 
     @cache
     def placed(node: Node) -> tuple:
-        article = _article_around(node, shape_of)
+        article = _article_around(node)
         last = article
         while last.children:
             last = last.children[-1]
         is_prose = node.tag in PROSE or node.parent.tag in CELLS
-        return numbers[node], node.size, numbers[article], numbers[last], is_prose, node.tag == "h1"
+        extent = numbers[article], numbers[last], _is_headed(article)
+        return numbers[node], node.size, *extent, is_prose, node.tag == "h1"
 
     blocks = [
         Block(text, *placed(node))
@@ -61,19 +65,32 @@ def shape_from(layout: str) -> Shape:
     return frozen(*json.loads(layout))
 
 
-def _article_around(node: Node, shape_of) -> Node:
-    """The enclosing ``article`` or else the nearest container that is not one of a series."""
+def _is_headed(container: Node) -> bool:
+    """Whether it is an ``article``, holds a main heading or directly follows one."""
+    siblings = container.parent.children if container.parent else [container]
+    neighbours = [*container.children, *siblings[: siblings.index(container)][-1:]]
+    return container.tag == "article" or any(each.tag == "h1" for each in neighbours)
+
+
+def _article_around(node: Node) -> Node:
+    """The enclosing ``article``, or else the nearest container that is not just part of a text."""
     containers = []
     while node.parent:
         containers += [node] * (node.tag in CONTAINERS)
         node = node.parent
-
-    def is_in_series(container: Node) -> bool:
-        alike = [each for each in container.parent.children if each.label == container.label]
-        if container.tag == "section":
-            return len(alike) > 1
-        twins = sum(shape_of(each) == shape_of(container) for each in alike)
-        return twins > (2 if container.label == container.tag else 1)
-
     articles = [container for container in containers if container.tag == "article"]
-    return next(iter(articles or (each for each in containers if not is_in_series(each))), node)
+    return next(iter(articles or filterfalse(_is_part, containers)), node)
+
+
+def _is_part(container: Node) -> bool:
+    """Whether it is one of a series, or goes on from a heading and a lead paragraph beside it."""
+    siblings = container.parent.children
+    if {"h1", "p"} <= {each.tag for each in siblings}:
+        return True
+    kind = container.label, container.classes
+    alike = [each for each in siblings if (each.label, each.classes) == kind]
+    if container.tag == "section":
+        return len(alike) > 1
+    if container.classes:
+        return sum(all(part.tag != "div" for part in each.children) for each in alike) > 1
+    return len(alike) > 2 and [each.shape() for each in alike].count(container.shape()) > 2

@@ -27,8 +27,10 @@ MERGED_LAYOUTS = 8
 CONSTANT_SHARE = 0.8
 MIN_PAGES = 2
 MIN_PAGES_FOR_PROSE = 4
-# A slot can mark the article only with this share of the weight of its host's heaviest.
-MIN_WEIGHT_SHARE = 0.25
+# A slot weighs its usual amount of varying text plus that on the page. Under a main heading that
+# counts several times; elsewhere it must reach a share of the host's heaviest to mark the article.
+HEADED_FACTOR = 5
+MIN_WEIGHT_SHARE = 0.4
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -148,18 +150,25 @@ def _article_text() -> Column:
         return ~F.coalesce(is_template, F.lit(False))
 
     def claim(block: Column) -> Column:
-        weight = rule(block).weight
-        is_light = F.coalesce(weight < MIN_WEIGHT_SHARE * F.col("top"), F.lit(False))
-        strength = (F.coalesce(weight, block.node_size) + block.node_size).alias("strength")
+        weight = F.coalesce(rule(block).weight, block.node_size) + block.node_size
+        is_light = F.isnotnull(rule(block)) & (weight < MIN_WEIGHT_SHARE * F.col("top"))
+        strength = F.when(block.headed, HEADED_FACTOR * weight).when(~is_light, weight)
         span = F.struct(strength, block["first"].alias("first"), block["last"].alias("last"))
-        return F.when(~is_light & is_content(block), span)
+        return F.when(F.isnotnull(strength) & is_content(block), span)
 
-    def text_within(article: Column) -> Column:
+    def with_title(article: Column) -> Column:
+        """The last main heading up to the article's end is its title, even if it stands before."""
+        reach = F.coalesce(article["last"], F.lit(2**31 - 1))
+        headings = F.filter("blocks", lambda block: block.title & (block.node <= reach))
+        return F.struct(article.alias("span"), F.array_max(headings.node).alias("title"))
+
+    def text_of(article: Column) -> Column:
         def belongs(block: Column) -> Column:
-            is_reached = block.node <= F.coalesce(article["last"], block.node)
-            return is_reached & ((block.node >= article["first"]) | block.title) & is_content(block)
+            is_inside = block.node.between(article.span["first"], article.span["last"])
+            return (is_inside | (block.node == article.title)) & is_content(block)
 
         return F.array_join(F.filter("blocks", belongs)["text"], "\n")
 
     # As the single element of an array, the article is found once per page, not once per block.
-    return F.transform(F.array(F.array_max(F.transform("blocks", claim))), text_within)[0]
+    strongest = F.array(F.array_max(F.transform("blocks", claim)))
+    return F.transform(F.transform(strongest, with_title), text_of)[0]

@@ -102,6 +102,24 @@ def test_a_lone_page_is_judged_by_its_markup(spark):
     assert extracted(spark, [("http://alone.example", html), (None, html)]) == [article] * 2
 
 
+def test_the_heading_points_to_the_article_among_longer_texts(spark):
+    long = Writer().prose(1)
+    pages = [
+        f"<div><h1>Site</h1></div><div><h1>T</h1><p>One two three four.</div><div><p>{long}</div>",
+        f'<div class=sidebar-left><h1>T</h1><p>One two three four.<div class=sidebar>{long}</div>',
+        "<div><div class=a><h1>T</h1></div><nav>x</nav><div class=a><p>One two three four.",
+    ]
+    assert extracted(spark, [(None, page) for page in pages]) == ["T\nOne two three four."] * 3
+
+
+def test_an_article_in_several_boxes_is_kept_whole(spark):
+    pages = [
+        "<div><div class=t><h1>T</h1><p>One</div><aside>x</aside><div class=t><p>Two</div></div>",
+        "<div><h1>T</h1><p>One</p><div class=rest><p>Two</div></div><div><a href=/>x</a></div>",
+    ]
+    assert extracted(spark, [(None, page) for page in pages]) == ["T\nOne\nTwo"] * 2
+
+
 def test_copies_reprints_and_recurring_lines_are_no_template(spark):
     writer = Writer()
     story = [writer.prose(2) for _ in range(5)]
