@@ -1,14 +1,28 @@
-"""Applying an operator's verdict to the documents."""
+"""Applying an operator's verdict to the documents, whose columns stay as they are.
+
+The ids concerned are measured. If they are few they are broadcast, and no text is shuffled.
+"""
 
 from pyspark.sql import DataFrame
 
 from changeflow.runtime.scratch import store
+from changeflow.runtime.sizes import Sized
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with their columns unchanged, except those whose ``doc_id`` is unwanted.
+    """The documents except those whose ``doc_id`` is unwanted."""
+    return _matched(documents, store(unwanted.select("doc_id")), "left_anti")
+
+
+def once_each(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The documents, with one row for each text of a repeated ``doc_id``."""
+    ids = store(repeated.select("doc_id"))
+    if not ids.row_count:
+        return documents
+    single = _matched(documents, ids, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _matched(documents, ids, "left_anti").union(single)
+
 
-    The ids are measured. If they are few they are broadcast, and no text is shuffled.
-    """
-    ids = store(unwanted.select("doc_id")).for_join()
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+def _matched(documents: DataFrame, ids: Sized, how: str) -> DataFrame:
+    listed = ids.for_join()
+    return documents.join(listed, documents["doc_id"] == listed["doc_id"], how)

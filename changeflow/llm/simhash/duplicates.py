@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from changeflow.llm.common.filters import without_ids
+from changeflow.llm.common.filters import once_each, without_ids
 from changeflow.llm.common.tasks import ids_and_texts, map_chunks, supply_package
 from changeflow.llm.simhash.trie import link_buckets
 from changeflow.operators.components import connected_components
@@ -66,10 +66,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents, with all their columns, but of each group only the lowest id.
 
-    Rows are told apart by id alone: those with a null id stay, as do repeats of a row that stays.
+    Of rows that repeat both id and text, one stays. Rows with a null id all stay.
     """
     groups = near_duplicates(documents, shingle_words, max_distance)
-    return without_ids(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    kept = without_ids(documents, groups.where("doc_id != component_id"))
+    firsts = groups.where("doc_id = component_id").groupBy("doc_id").count()
+    return once_each(kept, firsts.where("count > 1"))
 
 
 def hamming_components(

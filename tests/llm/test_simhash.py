@@ -67,6 +67,8 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_repeated_rows_and_null_ids(spark):
-    groups = near_duplicates(documents(spark, [(5, "a"), (5, "a"), (None, "a"), (8, "A")]))
+    corpus = documents(spark, [(5, "a"), (5, "a"), (None, "a"), (8, "A")])
+    assert rows_of(drop_near_duplicates(corpus), "doc_id") == [(None,), (5,)]
+    groups = near_duplicates(corpus)
     found = [(row.doc_id, row.component_id) for row in groups.orderBy("doc_id").collect()]
     assert found == [(None, None), (5, 5), (5, 5), (8, 5)]
