@@ -21,6 +21,8 @@ from changeflow.runtime.scratch import fresh_folder
 
 # Working arrays take some dozens of bytes per character, so this keeps a worker small.
 CHUNK_BYTES = 1024 * 1024
+# Spark's own batches would hold 10,000 texts, in memory outside the heap and again in the worker.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Iterable]
 
@@ -51,7 +53,10 @@ def map_partitions(
     sized_by: str = "text",
 ) -> DataFrame:
     """Like :func:`map_chunks`, for work that carries state through the chunks of a partition."""
-    supply_package(rows.sparkSession)
+    spark = rows.sparkSession
+    supply_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, 8 * CHUNK_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
