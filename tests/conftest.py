@@ -1,14 +1,20 @@
 """The Spark session and folders that the tests share."""
 
+import inspect
 import os
+import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from changeflow.plans.catalog import QUERIES
 from changeflow.runtime.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, overridden
+from changeflow.sources.datasets import SCHEMAS
 from changeflow.sources.workspace import Workspace
 from tests.odd_tables import OddTables
+from tests.support import arrow_table, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +63,35 @@ def small_slices(spark):
     """Treat keys as hot even in tiny inputs, so that slicing and salting take place."""
     with overridden(spark, {MIN_SLICE_ROWS.key: "1", MAX_BROADCAST_BYTES.key: "0"}):
         yield
+
+
+@pytest.fixture
+def inputs(tmp_path) -> Path:
+    """A folder of input tables that have no rows yet."""
+    for name in SCHEMAS:
+        (tmp_path / "inputs" / f"{name}.parquet").mkdir(parents=True)
+    return tmp_path / "inputs"
+
+
+@pytest.fixture
+def add(inputs):
+    """Add a file of rows to one of the ``inputs``."""
+
+    def write(name, *rows, file=None):
+        path = inputs / f"{name}.parquet" / f"{file or uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow_table(SCHEMAS[name], list(rows)), path)
+        return path
+
+    return write
+
+
+@pytest.fixture
+def query(spark, inputs, workspace):
+    """Run a query on the ``inputs``, always into the same workspace, and give its rows."""
+
+    def run(name, *columns):
+        stores = "output" in inspect.signature(QUERIES[name]).parameters
+        options = {"output": workspace.root} if stores else {}
+        return rows_of(QUERIES[name](spark, str(inputs), **options), *columns)
+
+    return run

@@ -3,11 +3,9 @@
 import os
 import shutil
 import time
-import uuid
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from changeflow import orders, schemas
@@ -18,7 +16,7 @@ from changeflow.operators.quality import Rule
 from changeflow.plans.catalog import QUERIES
 from changeflow.plans.silver import LINE_ITEM_CLEANSER
 from changeflow.runtime.settings import MAX_BATCH_BYTES, overridden
-from changeflow.sources.datasets import SCHEMAS, read
+from changeflow.sources.datasets import read
 from changeflow.streaming.flows import OrderFlow, catch_up
 from changeflow.streaming.job import AppendJob
 from changeflow.streaming.ranges import BYTES_PER_ROW
@@ -42,39 +40,12 @@ EMAIL_SET = """{"eventId": 5, "objectId": 1, "occurredAt": 10, "propertyName": "
 DELETION = '{"eventId": 6, "objectId": 1, "occurredAt": 20, "subscriptionType": "contact.deletion"}'
 
 
-@pytest.fixture
-def inputs(tmp_path):
-    for name in SCHEMAS:
-        (tmp_path / "in" / f"{name}.parquet").mkdir(parents=True)
-    return tmp_path / "in"
-
-
-@pytest.fixture
-def add(inputs):
-    """Add a file of rows to an input table."""
-
-    def write(name, *rows, file=None):
-        path = inputs / f"{name}.parquet" / f"{file or uuid.uuid4().hex}.parquet"
-        pq.write_table(arrow_table(SCHEMAS[name], list(rows)), path)
-        return path
-
-    return write
-
-
-@pytest.fixture
-def run(spark, inputs, workspace):
-    def query(name, *columns):
-        return rows_of(QUERIES[name](spark, str(inputs), workspace.root), *columns)
-
-    return query
-
-
-def test_a_resumed_stream_reads_a_file_dated_a_month_back(add, run):
+def test_a_resumed_stream_reads_a_file_dated_a_month_back(add, query):
     add("order_messages", message(0, envelope("c", after=order(1))))
-    assert run("bronze_stream", "id") == [(1,)]
+    assert query("bronze_stream", "id") == [(1,)]
     late = add("order_messages", message(1, envelope("c", after=order(2))))
     os.utime(late, (0, time.time() - 30 * 86400))
-    assert run("bronze_stream", "id") == [(1,), (2,)]
+    assert query("bronze_stream", "id") == [(1,), (2,)]
 
 
 @pytest.mark.parametrize(
@@ -87,31 +58,31 @@ def test_a_resumed_stream_reads_a_file_dated_a_month_back(add, run):
         ("rejected_append", [None], [None, 3]),
     ],
 )
-def test_a_grown_log_is_applied_once(add, run, name, first, second):
+def test_a_grown_log_is_applied_once(add, query, name, first, second):
     log = [change(1, "c", 1), change(2, "c", 2), change(3, "c", None)]
     add("order_change_log", *log, file="log")
-    assert run(name, "id") == list(zip(first))
+    assert query(name, "id") == list(zip(first))
     add("order_change_log", *log, change(4, "d", 1, 1), change(5, "c", 3, 1, amount=0), file="log")
-    assert run(name, "id") == run(name, "id") == list(zip(second))
+    assert query(name, "id") == query(name, "id") == list(zip(second))
 
 
 @pytest.mark.parametrize(
     "name", ["bronze_schema_evolution", "dead_letter_replay", "bronze_stream_resume"]
 )
-def test_a_grown_archive_is_applied_once(add, run, name):
+def test_a_grown_archive_is_applied_once(add, query, name):
     add("order_messages", *(message(n, envelope("c", after=order(n or None))) for n in range(2)))
-    assert run(name, "id") == [(None,), (1,)]
+    assert query(name, "id") == [(None,), (1,)]
     add("order_messages", message(2, envelope("c", after=order(2))))
-    assert run(name, "id") == run(name, "id") == [(None,), (1,), (2,)]
+    assert query(name, "id") == query(name, "id") == [(None,), (1,), (2,)]
 
 
-def test_a_backfill_takes_the_rows_that_bronze_has_gained(add, run):
+def test_a_backfill_takes_the_rows_that_bronze_has_gained(add, query):
     add("bronze_orders", order(1), order(None), order(None))
-    run("silver_backfill")
+    query("silver_backfill")
     add("bronze_orders", order(2), order(3, amount=0))
     expected = [("rejected", None)] * 2 + [("rejected", 3), ("silver", 1), ("silver", 2)]
     for _ in range(2):
-        assert run("silver_backfill", "layer", "id") == expected
+        assert query("silver_backfill", "layer", "id") == expected
 
 
 def test_changed_rules_take_effect(spark, odd_dir, workspace):
@@ -137,80 +108,80 @@ def test_a_load_that_broke_off_is_finished_before_the_next(spark, workspace):
     assert rows_of(first.read()) == rows_of(second.read()) == [(0,), (1,), (2,)]
 
 
-def test_each_file_of_events_is_appended_once(add, run):
+def test_each_file_of_events_is_appended_once(add, query):
     add("bronze_webhooks", event(1, 0, "email"), event(2, 0, "email"), file="first of them")
-    assert run("webhook_silver_append", "object_id") == [(1,), (2,)]
+    assert query("webhook_silver_append", "object_id") == [(1,), (2,)]
     add("bronze_webhooks", event(3, 0, "email"), file="reused")
-    assert run("webhook_silver_append", "object_id") == [(1,), (2,), (3,)]
+    assert query("webhook_silver_append", "object_id") == [(1,), (2,), (3,)]
     add("bronze_webhooks", event(4, 0, "email"), file="reused")
-    assert run("webhook_silver_append", "object_id") == [(1,), (2,), (3,), (4,)]
+    assert query("webhook_silver_append", "object_id") == [(1,), (2,), (3,), (4,)]
 
 
-def test_erased_values_do_not_come_back(add, run, workspace):
+def test_erased_values_do_not_come_back(add, query, workspace):
     add("bronze_webhooks", {**event(1, 0, "email"), "property_value": "old@example.test"})
     add("webhook_messages", message(0, EMAIL_SET), message(1, DELETION))
     stored = workspace.table("bronze_webhooks", schemas.WEBHOOK_DELIVERY)
-    assert run("webhook_incremental_load", "event_id") == [(5,), (6,)]
-    run("contact_erasure")
-    assert run("webhook_incremental_load") == []
+    assert query("webhook_incremental_load", "event_id") == [(5,), (6,)]
+    query("contact_erasure")
+    assert query("webhook_incremental_load") == []
     assert rows_of(stored.read(), "property_value") == [(None,)] * 3
-    assert run("webhook_bronze_append", "property_value") == [(None,)] * 5
+    assert query("webhook_bronze_append", "property_value") == [(None,)] * 5
 
 
-def test_an_erasure_fails_while_files_of_another_run_hold_the_values(spark, add, run, workspace):
+def test_an_erasure_fails_while_files_of_another_run_hold_the_values(spark, add, query, workspace):
     earlier = workspace.table("earlier", schemas.WEBHOOK_DELIVERY)
     file = add("bronze_webhooks", {**event(1, 0, "email"), "property_value": "old@example.test"})
     earlier.append(spark.read.parquet(str(file)))
     shutil.copytree(earlier.path, workspace.path("bronze_webhooks"))
-    assert run("contact_erasure", "erased") == [(False,)]
+    assert query("contact_erasure", "erased") == [(False,)]
 
     add("webhook_messages", message(0, DELETION))
     with pytest.raises(IncompleteErasure):
-        run("contact_erasure")
+        query("contact_erasure")
     listed = workspace.table("unerased_files", schemas.schema_of(file_path=schemas.TEXT))
     ((path,),) = rows_of(listed.read())
     assert "/bronze_webhooks/segment=0000000000-" in path
 
 
-def test_a_resent_batch_changes_neither_silver_nor_rejected(add, run, workspace):
+def test_a_resent_batch_changes_neither_silver_nor_rejected(add, query, workspace):
     first = [change(1, "c", 1), change(2, "c", 2, amount=0)]
     add("order_change_log", *first, change(3, "d", 1, batch_id=1))
-    assert run("silver_stream", "layer", "seq") == [("rejected", 2)]
+    assert query("silver_stream", "layer", "seq") == [("rejected", 2)]
     add("order_change_log", *first)
-    assert run("silver_stream", "layer", "seq") == [("rejected", 2)]
+    assert query("silver_stream", "layer", "seq") == [("rejected", 2)]
     add("order_change_log", first[0], change(4, "c", 3, batch_id=2))
-    assert run("silver_stream", "layer", "seq") == [("rejected", 2), ("silver", 4)]
+    assert query("silver_stream", "layer", "seq") == [("rejected", 2), ("silver", 4)]
     set_aside = workspace.table("silver_orders_resent", schemas.ORDER_CHANGE)
     assert rows_of(set_aside.read(), "seq") == [(1,), (1,), (2,)]
 
 
-def test_a_resent_batch_leaves_the_lateness_counts(add, run):
+def test_a_resent_batch_leaves_the_lateness_counts(add, query):
     first = [change(1, "c", 1), change(2, "c", 2, captured_at=at(hours=1))]
     add("order_change_log", *first)
-    run("stream_late_quarantine")
+    query("stream_late_quarantine")
     add("order_change_log", *first, change(3, "c", 3, batch_id=1))
-    counts = run("stream_late_quarantine", "batch_id", "cutoff", "on_time_rows", "late_rows")
+    counts = query("stream_late_quarantine", "batch_id", "cutoff", "on_time_rows", "late_rows")
     assert counts == [(0, None, 2, 0), (1, at(minutes=50), 0, 1)]
 
 
-def test_a_flow_resumed_in_mid_week_judges_the_week_once(add, run):
+def test_a_flow_resumed_in_mid_week_judges_the_week_once(add, query):
     def update(offset, day, order_id, amount):
         return message(offset, envelope("u", after=order(order_id, amount=amount)), 0, at(days=day))
 
     add("order_messages", update(0, 0, 1, 5), update(1, 7, 1, 6), update(2, 7, 2, 0))
-    assert ("rejected", 2, 0) in run("medallion_flow", "layer", "id", "amount")
+    assert ("rejected", 2, 0) in query("medallion_flow", "layer", "id", "amount")
     add("order_messages", update(3, 8, 1, -1), update(4, 8, 2, 7), update(5, 8, None, 1))
-    rows = run("medallion_flow", "layer", "id", "amount")
+    rows = query("medallion_flow", "layer", "id", "amount")
     assert [row[1:] for row in rows if row[0] == "rejected"] == [(None, 1), (1, -1)]
     assert [row[1:] for row in rows if row[0] == "silver"] == [(1, 5), (2, 7)]
 
 
-def test_a_late_change_finds_its_place_in_the_history(add, run):
+def test_a_late_change_finds_its_place_in_the_history(add, query):
     add("order_change_log", change(1, "c", 1, amount=1), change(5, "u", 1, amount=1))
     columns = ("version_no", "amount", "from_seq", "to_seq")
-    assert run("stream_order_history", *columns) == [(1, 1, 1, None)]
+    assert query("stream_order_history", *columns) == [(1, 1, 1, None)]
     add("order_change_log", change(3, "u", 1, amount=2), change(5, "u", 1, amount=1))
-    assert run("stream_order_history", *columns) == [(1, 1, 1, 3), (2, 2, 3, 5), (3, 1, 5, None)]
+    assert query("stream_order_history", *columns) == [(1, 1, 1, 3), (2, 2, 3, 5), (3, 1, 5, None)]
 
 
 def test_a_resumed_follower_is_refused_only_if_it_has_missed_an_append(workspace):

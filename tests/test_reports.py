@@ -1,6 +1,7 @@
 """Reports on a few made-up rows, against results that were worked out by hand."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -10,13 +11,25 @@ from changeflow.operators.contacts import CREATION, PROPERTY_CHANGE
 from changeflow.operators.funnel import lifecycle_funnel
 from changeflow.streaming.freshness import FreshnessMonitor
 from changeflow.streaming.job import MicroBatch
-from tests.support import at, change, frame, message, rows_of
+from tests.support import at, change, envelope, event, frame, message, order, rows_of
+
+MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
 
 
 def ms(**offset) -> int:
     return int(at(**offset).timestamp() * 1000)
 
 
+def stored(order_id, ingested_at=at(), updated_at=at(), reason=None, **values) -> dict:
+    """A row of Silver, of the rejected table or of the source's dump."""
+    row = order(order_id, updated_at=updated_at, **values)
+    return row | {"ingested_at": ingested_at, "reject_reason": reason}
+
+
+def data_file(path, size, added=0, **others) -> dict:
+    return dict(file_path=path, table_name="t", size_bytes=size, added_version=added, **others)
+
+
 def test_the_funnel_counts_skipped_stages_and_ignores_falling_back(spark):
     def happened(contact, hour, stage=None):
         return {
@@ -32,9 +45,9 @@ def test_the_funnel_counts_skipped_stages_and_ignores_falling_back(spark):
     events += [happened(3, 168), happened(3, 169, "A"), happened(4, 5, "c"), happened(1, 200)]
     report = lifecycle_funnel(frame(spark, schemas.WEBHOOK_DELIVERY, events), "abc")
     assert rows_of(report) == [
-        (date(2025, 3, 3), 1, "a", 2, 2, 1.5),
-        (date(2025, 3, 3), 2, "b", 2, 2, 3.0),
-        (date(2025, 3, 3), 3, "c", 2, 0, None),
+        (MONDAY, 1, "a", 2, 2, 1.5),
+        (MONDAY, 2, "b", 2, 2, 3.0),
+        (MONDAY, 3, "c", 2, 0, None),
         *((date(2025, 3, 10), number, stage, 1, 0, None) for number, stage in enumerate("abc", 1)),
     ]
 
@@ -59,3 +72,190 @@ def test_delay_is_capture_plus_flow_whatever_the_age_of_the_archive(spark, works
     (trigger,) = monitor.report(topic).collect()
     assert [trigger[f"{name}_delay_ms"] for name in ("min", "median", "max")] == [4000, 5000, 12000]
     assert (trigger.applied_rows, trigger.rows_per_second, trigger.backlog_rows) == (4, 2.5, 3)
+
+
+def test_column_changes_compare_text_exactly_and_amounts_as_numbers(add, query):
+    renamed = envelope("u", order(1, amount="10.0"), order(1, "ada", amount=10))
+    repriced = envelope("u", order(2, amount="n/a"), order(2, amount=3))
+    add("order_messages", message(0, renamed), message(1, repriced))
+    assert query("cdc_column_changes") == [
+        (0, 0, "customer_name", 1, "Ada", "ada", None, None),
+        (0, 1, "amount", 2, None, None, None, 3),
+    ]
+
+
+def test_the_chain_audit_names_each_kind_of_break(add, query):
+    first, second = order(1), order(1, status="PENDING")
+    sent = [envelope("u", first, second)] * 2 + [envelope("u", first, first)]
+    sent += [envelope("d", order(1, amount=99)), envelope("u", second, first)]
+    add("order_messages", *(message(*each) for each in enumerate(sent)))
+    assert query("cdc_chain_audit", "msg_offset", "finding", "previous_offset") == [
+        (0, "no_predecessor", None),
+        (1, "resent", 0),
+        (2, "image_mismatch", 0),
+        (4, "after_delete", 3),
+    ]
+
+
+def test_the_partition_audit_counts_gaps_and_reversals(add, query):
+    add("order_messages", message(3, "é"), message(5, None, 0, at(hours=-1)), message(9, "abc"))
+    assert query("topic_partition_audit") == [("orders", 0, 3, 3, 9, 2, 4, 3, 1, 5)]
+
+
+def test_merge_metrics_follow_the_live_ids_through_the_batches(add, query):
+    add("bronze_orders", order(1), order(1), order(None))
+    first = [change(1, "u", 1), change(2, "u", 2), change(3, "c", 3), change(4, "d", 3)]
+    add("order_change_log", *first, change(5, "d", 2, 1), change(6, "t", 1, 2))
+    assert query("merge_metrics") == [
+        (0, 3, 1, 1, 0, 1, 2),
+        (1, 1, 0, 0, 1, 0, 1),
+        (2, 0, 0, 0, 0, 0, 1),
+    ]
+
+
+def test_versions_are_ordered_by_instant_and_then_judged(add, query):
+    add(
+        "order_change_log",
+        change(1, "c", 1, updated_at="2025-03-03T10:00:00Z", amount=0, status="lost"),
+        change(2, "u", 1, updated_at="2025-03-03T11:00:00+02:00"),
+        change(3, "u", 1, updated_at="soon"),
+        *[change(4, "c", None)] * 2,
+        change(5, "c", 2, status=" NEW "),
+    )
+    assert query("dedup_latest", "seq", "versions") == [(1, 3), (4, 1), (5, 1)]
+    assert query("silver_batch_counts") == [(0, 5, 2, 1, 2)]
+    failures = query("rule_failure_report", "rule_no", "failed", "failed_first", "failed_only")
+    assert [row for row in failures if row[1]] == [(1, 1, 1, 1), (4, 1, 1, 0), (6, 1, 0, 0)]
+
+
+def test_the_profile_counts_blank_and_padded_text(add, query):
+    add("bronze_orders", *(order(1, name) for name in ("b", "b", "a", "a", " ", "😀😀\t", None)))
+    profile = query("column_profile")
+    assert ("customer_name", 7, 1, 4, 1, 1, 3, "a", 2) in profile
+    assert ("id", 7, 0, 1, None, None, None, None, None) in profile
+
+
+def test_anomalies_go_by_the_state_that_the_log_implies(add, query):
+    add("bronze_orders", order(1))
+    late = change(4, "r", 1, captured_at=at(microseconds=-1500))
+    add("order_change_log", change(1, "c", 1), change(2, "d", 1), change(3, "u", 1), late)
+    assert query("change_order_anomalies", "seq", "op_conflict", "late_ms") == [
+        (1, "create_of_live", None),
+        (3, "update_of_absent", None),
+        (4, None, 1),
+    ]
+
+
+def test_statuses_are_followed_by_stay_and_by_day(add, query):
+    steps = [(1, "NEW", 0), (1, " NEW", 1), (1, "odd", 2), (1, "PENDING", 48), (2, "NEW", 0)]
+    steps += [(2, "PENDING", 2)]
+    for seq, (order_id, status, hour) in enumerate(steps):
+        add("order_change_log", change(seq, "u", order_id, 0, at(hours=hour), status=status))
+    assert query("status_transitions") == [("NEW", "PENDING", 2, 2, 25 * 3600, 25 * 3600)]
+    assert [row for row in query("daily_status_snapshot") if any(row[2:])] == [
+        (MONDAY, "OTHER", 1, 1),
+        (MONDAY, "PENDING", 1, 1),
+        (TUESDAY, "OTHER", 1, 0),
+        (TUESDAY, "PENDING", 1, 0),
+        (WEDNESDAY, "OTHER", 0, -1),
+        (WEDNESDAY, "PENDING", 2, 1),
+    ]
+
+
+def test_the_source_is_compared_with_the_replica_as_of_the_dump(add, query):
+    add("bronze_orders", order(1), order(2), order(2), order(3), order(4))
+    add("order_change_log", change(1, "c", 5, captured_at=at(days=19)))
+    dumped = [stored(n, amount=Decimal(10)) for n in (2, 4, 5)]
+    add("source_orders", *dumped, stored(3, name="Ada ", amount=None))
+    assert query("source_reconcile") == [
+        (1, "missing_in_source", 1, None),
+        (2, "repeated_in_replica", 2, None),
+        (3, "values_differ", 1, "customer_name,amount"),
+        (5, "missing_in_replica", 0, None),
+    ]
+
+
+def test_each_way_in_which_the_layers_differ(add, query):
+    add("bronze_orders", order(1, " Ada"), order(2), order(3), order(4, None), order(5, None))
+    add("silver_orders", stored(1), stored(2, amount=9), stored(4), stored(6))
+    add("rejected_orders", stored(4, reason="Missing customer_name"), stored(5, reason="Other"))
+    findings = ["in_sync", "stale", "missing", "rejected", "reject_unrecorded", "orphan"]
+    assert query("layer_reconcile", "id", "finding") == list(enumerate(findings, start=1))
+
+
+def test_silver_is_summed_by_level_and_by_customer(add, query):
+    done = stored(2, updated_at=None, status="COMPLETED", amount=5)
+    add("silver_orders", stored(1), done, stored(3, name="", amount=float("inf")))
+    assert [row for row in query("revenue_rollup") if row[0] in ("all", "day")] == [
+        ("all", None, None, 3, 2, 15),
+        ("day", None, None, 1, 1, 5),
+        ("day", MONDAY, None, 2, 2, 10),
+    ]
+    summaries = [("", 1, 1, 0, 0, 3, "NEW", at()), ("Ada", 2, 1, 0, 5, 1, "NEW", at())]
+    assert query("customer_order_summary") == summaries
+
+
+def test_replayed_rejections_count_once(add, query):
+    again = stored(1, at(days=1), reason="b")
+    add("rejected_orders", stored(1, reason="b"), again, again, stored(2, at(days=1), reason="a"))
+    add("silver_orders", stored(1, at(days=2)), stored(2, at(days=1)))
+    assert query("reject_resolution", "id", "rejections", "resolution", "seconds_to_resolve") == [
+        (1, 2, "resolved", 172_800),
+        (2, 1, "older_version_in_silver", None),
+    ]
+    assert query("reject_trend") == [
+        (MONDAY, "b", 1, 1, 1, 0),
+        (TUESDAY, "a", 1, 1, 0.5, 0),
+        (TUESDAY, "b", 1, 1, 0.5, pytest.approx(1 / 7)),
+    ]
+
+
+def test_commits_and_files_add_up_by_day_version_and_group(add, query):
+    merges = [("t", 1, at(), "MERGE", 1, None, 1, 9, 10), ("t", 3, at(), "DELETE", 0, 0, 2, 1, 15)]
+    add("table_commits", *merges, ("t", 4, at(), "WRITE", 50))
+    half = 2**26
+    live = [data_file("a", half, min_id=9), data_file("b", half, 2), data_file("c", half, min_id=1)]
+    add("table_files", *live, data_file("d", 7, 1, removed_version=3, removed_at=at()))
+    assert query("write_amplification") == [("t", MONDAY, 2, 4, 10, 2.5, 12.5, 15)]
+    assert [row[3:] for row in query("table_growth")] == [
+        (1, 0, 3, 2 * half + 7),
+        (0, 1, 3, 3 * half),
+        (0, 0, 3, 3 * half),
+    ]
+    assert query("compaction_plan") == [("a", "t", 0, 2, 2 * half), ("c", "t", 0, 2, 2 * half)]
+
+
+def test_a_redelivery_counts_on_the_day_of_the_first(add, query):
+    first = event(1, ms(seconds=-1))
+    retry = first | {"attempt_number": 2, "received_at": at(days=1)}
+    add("bronze_webhooks", first, first, retry, event(2, ms(seconds=-4)))
+    assert query("webhook_delivery_report") == [(1, MONDAY, 2, 3, 1, 2, 2500, 4000)]
+
+
+def test_a_property_that_returns_to_its_value_is_a_revert(add, query):
+    values = ["a", "a", None, "a", "b"]
+    add("bronze_webhooks", *(event(1, time, "email", value) for time, value in enumerate(values)))
+    assert [row[2:] for row in query("contact_property_history")] == [
+        (0, 2, "a", False),
+        (2, 3, None, False),
+        (3, 4, "a", True),
+        (4, None, "b", False),
+    ]
+
+
+def test_namesakes_each_get_all_orders_of_their_name(add, query):
+    names = [(1, "firstname", " ADA"), (1, "lastname", "Lo"), (2, "firstname", "ada")]
+    names += [(2, "lastname", "LO "), (3, "firstname", "Ada")]
+    add("bronze_webhooks", *(event(contact, 0, *value) for contact, *value in names))
+    add("source_orders", *(stored(n, name="Ada Lo ", amount=Decimal(n)) for n in (1, 2)))
+    matches = [(1, "ada lo", 2, 2, 3), (2, "ada lo", 2, 2, 3), (3, None, 0, 0, 0)]
+    assert query("contact_order_match") == matches
+
+
+def test_contacts_are_linked_through_others_within_an_account(add, query):
+    known = [(1, "email", "A@x.test "), (2, "email", "a@x.test"), (2, "phone", "+1 23")]
+    known += [(3, "phone", "(123)"), (4, "email", "123")]
+    elsewhere = event(5, 0, "phone", "123", portal_id=2)
+    add("bronze_webhooks", elsewhere, *(event(contact, 0, *value) for contact, *value in known))
+    clusters = [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]
+    assert query("contact_identity_clusters") == clusters
