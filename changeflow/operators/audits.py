@@ -91,7 +91,7 @@ def chain_audit(
     changes = keyed_changes(open_envelopes(hashed, row_schema), keys).select(
         *MESSAGE_ID, *keys, "op", "digest", *images
     )
-    copies = Timeline.of(changes, ["digest"], MESSAGE_POSITION, sized_by=hashed)
+    copies = Timeline.of(materialize(changes), ["digest"], MESSAGE_POSITION)
     marked = materialize(
         copies.measure(first_offset=min_before(F.col("msg_offset"))).rows.drop("digest")
     )

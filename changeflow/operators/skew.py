@@ -19,8 +19,10 @@ from changeflow.runtime.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 from changeflow.runtime.sizes import Sized
 
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 4096
+# Bounds the sample at a few million values. A slice of 100 TB is then under a gigabyte.
+MAX_SLICES = 131_072
 SAMPLES_PER_SLICE = 40
+MAX_SALTS = 32_768
 
 _SALT = "_salt"
 
@@ -89,7 +91,7 @@ def salted_join(
     """Join with the hot keys of ``rows`` spread over tasks, and their few ``other`` rows copied."""
     if is_hot is None:
         return rows.join(other, list(keys), how)
-    salts = slice_count(rows)
+    salts = min(slice_count(rows), MAX_SALTS)
     # The partition number also spreads identical rows, and stays the same when a task is retried.
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

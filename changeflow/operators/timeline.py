@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import or_zero
+from changeflow.functions.search import count_leading
 from changeflow.operators.skew import fills_a_slice, key_hash, slice_ends
 
 _SLICE = "_slice"
@@ -191,16 +192,10 @@ class _Cuts:
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Give each row its slice: for a hot key the number of cuts up to the row, otherwise 0."""
         position = F.col("_position")
-        strides = [2**bit for bit in reversed(range(self.count.bit_length()))]
-
-        def advance(found: Column, stride: Column) -> Column:
-            is_passed = F.get(self.ends, found + stride - 1) <= position
-            return F.when(is_passed, found + stride).otherwise(found)
-
-        binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
+        passed = count_leading(self.ends, self.count, lambda end: end <= position)
         return (
             rows.withColumn("_position", F.when(self.is_hot, self.position))
-            .withColumn(_SLICE, F.when(position.isNull(), 0).otherwise(binary_search))
+            .withColumn(_SLICE, F.when(position.isNull(), 0).otherwise(passed))
             .drop("_position")
         )
 

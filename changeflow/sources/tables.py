@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from changeflow.functions.nulls import all_present
-from changeflow.operators.keyed import greatest_per_group
+from changeflow.operators.keyed import greatest_per_group, latest_per_key
 from changeflow.operators.skew import hot_key_test, join_per_key, salted_join
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import short_lived, store
@@ -300,14 +300,27 @@ class Table:
             return narrow(self._scan(segments))
         base, changes = narrow(self._scan(segments[:1])), narrow(self._scan(segments[1:]))
         changed_keys, is_hot = changes.select(*self.keys), self._hot_in_base(segments)
-        untouched = salted_join(base, changed_keys, self.keys, "anti", is_hot)
-        if not self.order and len(segments) == 2:
-            return untouched.unionByName(changes)
-        rivals = changes.where(all_present(self.keys))
         if self.order:
-            rivals = rivals.unionByName(salted_join(base, changed_keys, self.keys, "semi", is_hot))
-        winners = greatest_per_group(rivals, self.keys, [*self.order, SEGMENT_COLUMN])
-        return untouched.unionByName(winners).unionByName(changes.where(~all_present(self.keys)))
+            return self._greatest_by_order(base, changes, is_hot)
+        if len(segments) > 2:
+            changes = latest_per_key(changes, self.keys, [SEGMENT_COLUMN])
+        return salted_join(base, changed_keys, self.keys, "anti", is_hot).unionByName(changes)
+
+    def _greatest_by_order(
+        self, base: DataFrame, changes: DataFrame, is_hot: Column | None
+    ) -> DataFrame:
+        """Scans the base's rows once, and its keys and order once more to refuse late changes."""
+        keys, has_key, rank = self.keys, all_present(self.keys), F.struct(*self.order)
+        best = changes.groupBy(*keys).agg(F.max(rank).alias("_best"))
+        unbeaten = F.isnull("_best") | (rank > F.col("_best"))
+        kept = salted_join(base, best, keys, "left", is_hot).where(unbeaten).drop("_best")
+
+        ranks = base.select(*keys, *self.order, SEGMENT_COLUMN)
+        newer = salted_join(ranks, best, keys, "inner", is_hot).where(unbeaten)
+        rivals = changes.where(has_key).unionByName(newer, allowMissingColumns=True)
+        winners = greatest_per_group(rivals, keys, [*self.order, SEGMENT_COLUMN])
+        applied = winners.where(F.isnull("_best")).drop("_best")
+        return kept.unionByName(applied).unionByName(changes.where(~has_key))
 
     def _hot_in_base(self, segments: list[Segment]) -> Column | None:
         """The oldest segment's hot keys, if the later ones are so large that it gets shuffled."""

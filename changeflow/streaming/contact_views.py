@@ -7,7 +7,7 @@ jobs keep their state in tables and revisit only the part that a micro-batch can
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -130,7 +130,7 @@ class EditSessions(View):
             marked = marked.withColumn("is_new", F.isnull("known"))
             with cached(self._fragments(marked)) as fragments:
                 stored = self.sessions.lookup(fragments.select("object_id"))
-                revised = self._join_up(fragments, stored)
+                revised = self._join_up(fragments, stored.where(self._within_reach(fragments)))
                 self.sessions.merge(revised, batch.tag, deleted=F.isnull("last_occurred_at"))
             self.counted.append(marked.where("is_new").hint("rebalance"), batch.tag)
 
@@ -150,6 +150,13 @@ class EditSessions(View):
             F.collect_set("name").alias("property_names"),
         )
 
+    def _within_reach(self, fragments: DataFrame) -> Column:
+        """Whether a stored session is near enough to the batch's span of time to be affected."""
+        start, end = fragments.agg(F.min("first_occurred_at"), F.max("last_occurred_at")).first()
+        too_early = F.try_subtract(F.lit(start), "last_occurred_at") > self.gap_ms
+        too_late = F.try_subtract("first_occurred_at", F.lit(end)) > self.gap_ms
+        return ~(too_early | too_late).eqNullSafe(True)
+
     def _join_up(self, fragments: DataFrame, stored: DataFrame) -> DataFrame:
         """The sessions that gained a fragment, and an empty row for each that they swallowed.
 

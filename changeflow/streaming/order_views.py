@@ -105,8 +105,10 @@ class StuckOrders(View):
         self.last_changes = workspace.table("last_changes", state, orders.KEYS, ["last_seq"])
         self.stuck = workspace.table("stuck_orders", state, orders.KEYS)
         self.clock = workspace.table("log_clock", schema_of(micros=LONG))
+        # When orders were left open. It grows in time order, so a span of time lies in few files.
+        self.waits = workspace.table("order_waits", schema_of(id=LONG, since_micros=LONG))
         checkpoint = workspace.checkpoint("stuck_orders")
-        super().__init__("stuck", checkpoint, self.last_changes, self.stuck, self.clock)
+        super().__init__("stuck", checkpoint, self.last_changes, self.waits, self.stuck, self.clock)
         self.max_idle = max_idle
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -127,8 +129,10 @@ class StuckOrders(View):
             partial(self.last_changes.merge, latest, batch.tag),
         )
         if newest is not None:
-            changed_ids = self.last_changes.written(batch.tag).select("id")
-            self._advance(self.last_changes.lookup(changed_ids), newest, batch.tag)
+            changed = self.last_changes.written(batch.tag)
+            since = F.unix_micros("last_changed_at").alias("since_micros")
+            self.waits.append(changed.where(F.isnotnull("status")).select("id", since), batch.tag)
+            self._advance(changed.select("id"), newest, batch.tag)
 
     def report(self) -> DataFrame:
         """The current list, with each order's ``idle_hours``."""
@@ -136,15 +140,17 @@ class StuckOrders(View):
         idle_hours = elapsed(F.col("last_changed_at"), now, timedelta(hours=1))
         return self.stuck.read().withColumn("idle_hours", idle_hours)
 
-    def _advance(self, changed: DataFrame, newest: int, tag: str) -> None:
+    def _advance(self, ids: DataFrame, newest: int, tag: str) -> None:
         """Review the orders that just changed and those that the moving deadline has passed."""
         before = self._clock()
         now = newest if before is None else max(before, newest)
-        reviewed = changed
+        listed = self.stuck.lookup(ids)
         if before is not None and now > before:
-            overtaken = self._is_stuck(now) & (F.col("last_changed_at") >= self._deadline(before))
-            reviewed = changed.unionByName(self.last_changes.read().where(overtaken)).distinct()
-        released = reviewed.where(~self._is_stuck(now)).join(self.stuck.read(), "id", "left_semi")
+            since, idle = F.col("since_micros"), microseconds(self.max_idle)
+            due = self.waits.read().where(since.between(before - idle, now - idle))
+            ids = ids.union(due.select("id"))
+        reviewed = self.last_changes.lookup(ids)
+        released = reviewed.where(~self._is_stuck(now)).join(listed, "id", "left_semi")
         revised = reviewed.where(self._is_stuck(now)).unionByName(released)
         self.stuck.merge(revised, tag, deleted=~self._is_stuck(now))
         self.clock.overwrite(self.clock.row(now), tag)
@@ -152,11 +158,9 @@ class StuckOrders(View):
     def _clock(self) -> int | None:
         return self.clock.read().first()[0] if self.clock.exists() else None
 
-    def _deadline(self, clock: int) -> Column:
-        return F.timestamp_micros(F.lit(clock - microseconds(self.max_idle)))
-
     def _is_stuck(self, clock: int) -> Column:
-        return F.isnotnull("status") & (F.col("last_changed_at") < self._deadline(clock))
+        deadline = F.timestamp_micros(F.lit(clock - microseconds(self.max_idle)))
+        return F.isnotnull("status") & (F.col("last_changed_at") < deadline)
 
 
 class OrderHistory(View):

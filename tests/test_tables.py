@@ -138,6 +138,17 @@ def test_a_lookup_of_scattered_keys_reads_only_their_files(spark, items):
     assert scan.metrics().apply("numOutputRows").value() == 2000
 
 
+def test_an_ordered_table_scans_the_rows_of_its_base_once(spark, workspace):
+    table = workspace.table("ordered", CHANGE, ["id"], ["seq"])
+    table.overwrite(frame(spark, CHANGE, [(1, 5, "stays"), (2, 5, "goes"), (3, None, "goes")]))
+    table.merge(frame(spark, CHANGE, [(1, 4, "late"), (2, 5, "tied"), (3, 0, "first")]))
+    rows = table.read()
+    assert rows_of(rows, "op") == [("first",), ("stays",), ("tied",)]
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = [line for line in final_plan(rows).splitlines() if "-WRITE-" in line]
+    assert sum("op:string" in scan for scan in scans) == 1
+
+
 def test_a_trigger_lists_a_table_once(items, monkeypatch):
     listed, names = [], Folder.names
     monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
