@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system that the path resolves to."""
+        file_system, location = self._resolve()
+        return file_system.makeQualified(location).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         file_system, location = self._resolve()
