@@ -1,6 +1,7 @@
 """The BM25 index of a benchmark: weighed by Spark, and brought out in segments of measured size.
 
-An item is indexed in *entries* of at most ``ENTRY_WORDS`` words. The weights of an entry's terms
+An item is indexed in *entries* of at most ``ENTRY_WORDS`` words: as a whole, and its question and
+answer again by themselves if they are long enough to be telling. The weights of an entry's terms
 are divided by their sum, so a passage that holds the whole entry scores 1, whatever its length.
 """
 
@@ -21,6 +22,7 @@ from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import materialize, store
 
 ENTRY_WORDS = 64
+TELLING_WORDS = 13
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length matters.
 K1 = 1.2
 B = 0.75
@@ -58,20 +60,25 @@ def index_segments(items: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Iter
 def _entries(items: DataFrame) -> DataFrame:
     def cut(chunk: pa.RecordBatch) -> dict:
         words = Words.of(chunk["text"].to_pylist())
-        owners, starts, lengths = Windows.over(words.offsets, ENTRY_WORDS, ENTRY_WORDS // 2)
+        windows = Windows.over(words.offsets, ENTRY_WORDS, ENTRY_WORDS // 2)
+        parts = chunk["part"].to_numpy()[windows.owners]
+        kept = (parts == 0) | (windows.lengths >= TELLING_WORDS)
+        owners, starts, lengths = windows.take(kept)
         terms = words.hashes[ranges(starts, lengths)].view(np.int64)
         return {
             "item": chunk["item"].take(owners),
-            "start": starts - words.offsets[owners],
+            "entry": 3 * (starts - words.offsets[owners]) + parts[kept],
             "terms": pa.ListArray.from_arrays(offsets_of(lengths), terms),
         }
 
-    texts = items.select("item", F.concat_ws(" ", "question", "answer").alias("text"))
-    return map_chunks(texts, cut, "item bigint, start bigint, terms array<bigint>")
+    whole = F.trim(F.concat_ws(" ", "question", "answer"))
+    parts = F.array_distinct(F.array(whole, F.trim("question"), F.trim("answer")))
+    texts = items.select("item", F.posexplode(parts).alias("part", "text"))
+    return map_chunks(texts, cut, "item bigint, entry bigint, terms array<bigint>")
 
 
 def _weighed(entries: DataFrame) -> DataFrame:
-    """The ``impact`` of each ``term`` in each entry ``(item, start)``."""
+    """The ``impact`` of each ``term`` in each ``entry`` of each ``item``."""
     entries = entries.withColumn("length", F.size("terms"))
     entry_count, mean_length = entries.agg(F.count("*"), F.avg("length")).first()
     spread = entries.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
@@ -82,14 +89,14 @@ def _weighed(entries: DataFrame) -> DataFrame:
     repeats = F.col("length") - F.size(F.array_remove("terms", F.col("term")))
     damping = K1 * (1 - B + B * F.col("length") / F.lit(mean_length))
     weight = F.col("rarity") * repeats * (K1 + 1) / (repeats + damping)
-    weighed = postings.select("item", "start", "term", weight.alias("weight"))
-    impact = F.col("weight") / F.sum("weight").over(Window.partitionBy("item", "start"))
-    return weighed.select("item", "start", "term", impact.alias("impact"))
+    weighed = postings.select("item", "entry", "term", weight.alias("weight"))
+    impact = F.col("weight") / F.sum("weight").over(Window.partitionBy("item", "entry"))
+    return weighed.select("item", "entry", "term", impact.alias("impact"))
 
 
 def _segment(items: pa.Table, postings: pa.Table) -> Segment:
     owners = items["item"].to_numpy().searchsorted(postings["item"].to_numpy())
-    keys, entries = np.unique(owners << 32 | postings["start"].to_numpy(), return_inverse=True)
+    keys, entries = np.unique(owners << 32 | postings["entry"].to_numpy(), return_inverse=True)
     terms = postings["term"].to_numpy().view(np.uint64)
     index = BlockMaxIndex.of(terms, entries, postings["impact"].to_numpy())
     halves = zip(items["question"].to_pylist(), items["answer"].to_pylist())

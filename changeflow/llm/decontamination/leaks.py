@@ -19,7 +19,13 @@ from changeflow.llm.common.arrays import Windows, ranges, scramble
 from changeflow.llm.common.filters import without_ids
 from changeflow.llm.common.tasks import ids_and_texts, map_chunks
 from changeflow.llm.common.words import Words
-from changeflow.llm.decontamination.index import ENTRY_WORDS, SEGMENT_BYTES, Segment, index_segments
+from changeflow.llm.decontamination.index import (
+    ENTRY_WORDS,
+    SEGMENT_BYTES,
+    TELLING_WORDS,
+    Segment,
+    index_segments,
+)
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import store
 
@@ -35,18 +41,27 @@ class LeakRule:
 
     A passage retrieves the item with ``min_bm25``, a share of the score that the item gives itself.
     A word of the item overlaps if it is in a run of ``gram_words`` that those passages also have.
-    The item has leaked if ``min_overlap`` of all its words do. Items shorter than one run are too
-    likely to occur by chance, and never leak.
+    The item has leaked if ``min_overlap`` of all its words do, or ``min_part_overlap`` of a
+    question or answer of ``TELLING_WORDS``. Items shorter than one run never leak.
     """
 
     min_bm25: float = 0.4
     gram_words: int = 5
     min_overlap: float = 0.5
+    min_part_overlap: float = 0.8
 
     def __post_init__(self):
         if self.min_bm25 <= 0 or self.gram_words < 1:
             raise ValueError("min_bm25 and gram_words must be positive")
 
+    def is_met(self, question: np.ndarray, answer: np.ndarray) -> bool:
+        """Decide from whether each word of the question and of the answer overlaps."""
+        overlapping = question.sum() + answer.sum()
+        telling = [part for part in (question, answer) if len(part) >= TELLING_WORDS]
+        return overlapping >= max(1, self.min_overlap * (len(question) + len(answer))) or any(
+            part.mean() >= self.min_part_overlap for part in telling
+        )
+
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Items from rows of ``item_id`` and ``text``: the last sentence is the answer."""
@@ -106,8 +121,8 @@ def _leaks_in(chunk: pa.RecordBatch, shared: Broadcast, rule: LeakRule) -> dict:
     for row, item, score, passages in _retrieved(words, segment, rule.min_bm25):
         start, answer, end = segment.offsets[2 * item : 2 * item + 3]
         covered = _covered(segment.hashes[start:end], passages, rule.gram_words)
-        if covered.any() and covered.mean() >= rule.min_overlap:
-            halves = np.split(covered, [answer - start])
+        halves = np.split(covered, [answer - start])
+        if rule.is_met(*halves):
             figures.append((score, *(half.mean() if len(half) else None for half in halves)))
             rows.append(row)
             items.append(item)

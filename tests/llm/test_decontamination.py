@@ -87,6 +87,16 @@ def test_disguised_copies_leak_and_mere_shared_words_do_not(spark, quiz):
     assert rows_of(drop_contaminated(corpus, items), "doc_id") == [(3,), (4,), (5,), (6,)]
 
 
+def test_a_telling_question_or_answer_leaks_without_the_rest(spark):
+    writer = Writer(3)
+    question, answer = writer.sentence(15), writer.sentence(14)
+    quiz = [(1, question, writer.prose(9)), (2, writer.prose(9), answer)]
+    items = frame(spark, ITEM_SCHEMA, quiz)
+    corpus = documents(spark, [f"{writer.prose(20)} {part}" for part in (question, answer)])
+    found = rows_of(find_leaks(corpus, items), "item_id", "question_overlap", "answer_overlap")
+    assert found == [(1, 1, 0), (2, 0, 1)]
+
+
 def test_segments_and_odd_items_change_nothing(spark, quiz):
     essay = (7, Writer(4).prose(60), "Yes.")
     items = frame(spark, ITEM_SCHEMA, [*quiz, quiz[1], essay, (8, None, None), (9, "ka", "to")])
