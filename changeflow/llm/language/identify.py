@@ -28,9 +28,9 @@ def fit_language_tagger(
 def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred``, ``score``, ``n_words`` and ``n_switches``.
 
-    ``lang_pred`` is the language expected to have the most words, and ``score`` its share of them.
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the tagger
-    learned no language.
+    ``lang_pred`` is the language expected to have most of the words' characters, and ``score`` its
+    share of them. A text that is null or has no letter is ``und`` with score 0, as is every text if
+    the tagger learned no language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     names = np.array([UNDETERMINED, *tagger.languages])
@@ -38,12 +38,13 @@ def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFram
     def identify(chunk: pa.RecordBatch) -> dict:
         words, marginals = _tagged(chunk, shared.value)
         owners, labels = words.owners, marginals.argmax(axis=1)
-        shares = sum_rows(marginals, owners, len(chunk)) / np.maximum(words.counts, 1)[:, None]
+        sizes = sum_rows(marginals * (words.ends - words.starts)[:, None], owners, len(chunk))
+        shares = sizes / np.maximum(sizes.sum(axis=1, keepdims=True), 1)
         switches = owners[1:][(labels[1:] != labels[:-1]) & (owners[1:] == owners[:-1])]
         return {
             "doc_id": chunk["doc_id"],
             "lang_pred": names[shares.argmax(axis=1)],
-            "score": np.minimum(shares.max(axis=1), 1),
+            "score": shares.max(axis=1),
             "n_words": words.counts,
             "n_switches": np.bincount(switches, minlength=len(chunk)),
         }

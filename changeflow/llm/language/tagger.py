@@ -57,8 +57,10 @@ class LanguageTagger:
         }
         tagger = cls(tuple(languages.tolist()), *_lexicon(sample, of_word, size), **weights)
         random, optimiser = np.random.default_rng(seed), Adam(weights)
+        # A language with a hundredth of the words is drawn a tenth as often.
+        chances = np.cumsum((np.bincount(of_word) ** -0.5)[of_word])
         for step in range(_STEPS if size > 1 else 0):
-            positions, offsets = _spliced(sample.offsets, random)
+            positions, offsets = _spliced(sample.offsets, chances, random)
             words = sample.vocabulary.pick(sample.codes[positions])
             gradients = tagger.gradients(words, offsets, of_word[positions])
             optimiser.step(gradients, _RATE * (1 - step / _STEPS))
@@ -107,9 +109,15 @@ def _lexicon(sample: CodedTexts, of_word: np.ndarray, size: int) -> tuple[pd.Ind
     return lexicon, membership
 
 
-def _spliced(offsets: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """The word positions and offsets of sequences, each made of stretches of several texts."""
-    starts = random.integers(offsets[-1], size=_SEQUENCES_PER_STEP * _STRETCHES_PER_SEQUENCE)
+def _spliced(
+    offsets: np.ndarray, chances: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word positions and offsets of sequences, each made of stretches of several texts.
+
+    ``chances`` is the running sum of how likely a stretch is to start at each word.
+    """
+    draws = random.uniform(0, chances[-1], _SEQUENCES_PER_STEP * _STRETCHES_PER_SEQUENCE)
+    starts = chances.searchsorted(draws)
     room = offsets[offsets.searchsorted(starts, "right")] - starts
     lengths = np.minimum(random.geometric(1 / _MEAN_STRETCH_WORDS, len(starts)), room)
     return ranges(starts, lengths), offsets_of(lengths)[::_STRETCHES_PER_SEQUENCE]

@@ -82,6 +82,18 @@ def test_the_filter_rejects_only_what_has_no_main_language(spark, tagger):
     assert rows_of(keep_identified(corpus, tagger, languages=["bb"]), "doc_id") == [(1,)]
 
 
+def test_a_rare_language_without_spaces_outweighs_a_few_foreign_words(spark):
+    writer = Writer(3)
+
+    def clause() -> str:
+        return "".join(writer.random.choices("天地玄黄宇宙洪荒日月盈昃辰宿列张", k=30))
+
+    rows = [(n, writer.prose(10), "aa") for n in range(200)]
+    tagger = fit_language_tagger(documents(spark, [*rows, (200, f"{clause()}。{clause()}", "zz")]))
+    found = identify_languages(documents(spark, [f"ka to {clause()} mi"]), tagger)
+    assert rows_of(found, "lang_pred") == [("zz",)]
+
+
 def test_one_language_or_none(spark):
     corpus = documents(spark, [(0, "kato mi", "aa"), (1, "berg"), (2, "7")])
     only = identify_languages(corpus, fit_language_tagger(corpus))
