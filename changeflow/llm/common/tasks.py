@@ -83,7 +83,7 @@ def supply_package(spark: SparkSession) -> None:
     target = folder / f"changeflow-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     folder.remove_at_exit()
-    spark.sparkContext.addPyFile(target.path)
+    spark.sparkContext.addPyFile(target.uri())
     _supplied.add(spark.sparkContext)
 
 

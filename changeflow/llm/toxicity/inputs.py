@@ -20,7 +20,7 @@ GRAM_LENGTHS = (5,)
 WIDTH = 6
 INPUT_SIZE = 2 * WIDTH
 
-_BLAME_ROUNDS = 8
+_BLAME_SWEEPS = 8
 # Imagined clean documents with each feature, so that a few coincidences prove nothing.
 _DOUBT = 2.5
 # Full blame is enough to open a gate, while the other coordinates start almost silent.
@@ -76,7 +76,7 @@ def _blame(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each feature: how often texts have it, and how likely it alone makes a text toxic.
 
-    This is a noisy-or model. In each round a toxic text shares out its blame among its features in
+    This is a noisy-or model. In each sweep a toxic text shares out its blame among its features in
     proportion to what they have already, so bystanders lose theirs.
     """
     word_count = len(sample.vocabulary.hashes)
@@ -86,7 +86,7 @@ def _blame(
     texts, words = texts[toxic[texts]], words[toxic[texts]]
 
     hazard = np.full(len(counts), 1e-4)
-    for _ in range(_BLAME_ROUNDS):
+    for _ in range(_BLAME_SWEEPS):
         of_text = np.bincount(texts, np.bincount(owners, hazard[features])[words])
         surprise = 1 / -np.expm1(-of_text[texts] - 1e-3)
         claims = np.bincount(features, np.bincount(words, surprise, word_count)[owners])
