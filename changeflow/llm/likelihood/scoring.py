@@ -1,6 +1,6 @@
 """Training the masked model on a whole corpus, and scoring documents with it.
 
-Training is by rounds. In each, every partition trains a copy of the weights on a share of its
+Training goes in phases. In each, every partition trains a copy of the weights on a share of its
 documents, and the copies are averaged (McDonald, Hall and Mann, 2010). The early shares are small,
 because copies agree only once they have a trained start in common.
 """
@@ -21,14 +21,15 @@ from changeflow.llm.likelihood.network import MaskedModel
 from changeflow.llm.likelihood.vocabulary import build_vocabulary
 
 VOCABULARY_WORDS = 262_144
-# The share of the documents that an epoch has trained on after each of its rounds.
-ROUND_ENDS = (0.04, 0.2, 1.0)
+# The share of the documents that an epoch has trained on after each of its phases.
+PHASE_ENDS = (0.04, 0.2, 1.0)
 RATE = 0.005
 
-# Copies are averaged in groups whose number falls in these steps. With a million partitions, no
-# group holds more than 250 copies of under a megabyte.
-_AVERAGING_GROUPS = (4096, 64, 4)
-_COPY_SCHEMA = "part int, tokens bigint, weights binary"
+# Copies are averaged slice by slice, first within teams of partitions. With a million partitions,
+# no task holds more than a thousand slices of a few kilobytes.
+_SLICES = 128
+_TEAM_SIZE = 1000
+_SLICE_SCHEMA = "slice int, team int, tokens bigint, weights binary"
 
 
 def fit_masked_model(
@@ -44,9 +45,9 @@ def fit_masked_model(
     shared, weights = context.broadcast(vocabulary), MaskedModel.initial_weights()
     for epoch in range(epochs):
         draw = F.pmod(F.xxhash64(F.lit(epoch), "doc_id"), F.lit(2**32)) / 2**32
-        for start, end in pairwise((0.0, *ROUND_ENDS)):
+        for start, end in pairwise((0.0, *PHASE_ENDS)):
             share = texts.where((draw >= start) & (draw < end)).select("text")
-            weights = _train_round(share, shared, weights)
+            weights = _train_phase(share, shared, weights)
     shared.unpersist()
     return MaskedModel(vocabulary, weights)
 
@@ -70,7 +71,7 @@ def score_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
-def _train_round(texts: DataFrame, vocabulary: Broadcast, start: Weights) -> Weights:
+def _train_phase(texts: DataFrame, vocabulary: Broadcast, start: Weights) -> Weights:
     def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         weights = {name: values.copy() for name, values in start.items()}
         model, optimiser, tokens = MaskedModel(vocabulary.value, weights), Adam(weights), 0
@@ -79,27 +80,28 @@ def _train_round(texts: DataFrame, vocabulary: Broadcast, start: Weights) -> Wei
             model.learn(words, optimiser, RATE)
             tokens += len(words.hashes)
         if tokens:
-            packed = b"".join(values.tobytes() for values in weights.values())
-            part = TaskContext.get().partitionId()
-            yield {"part": [part], "tokens": [tokens], "weights": [packed]}
-
-    copies = map_partitions(texts, train, _COPY_SCHEMA)
-    for groups in _AVERAGING_GROUPS:
-        grouped = copies.withColumn("part", F.col("part") % groups).groupBy("part")
-        copies = grouped.applyInArrow(_averaged, _COPY_SCHEMA)
-    if not (last := copies.toArrow()).num_rows:
+            flat = np.concatenate([values.ravel() for values in weights.values()])
+            yield {
+                "slice": range(_SLICES),
+                "team": [TaskContext.get().partitionId() // _TEAM_SIZE] * _SLICES,
+                "tokens": [tokens] * _SLICES,
+                "weights": [piece.tobytes() for piece in np.array_split(flat, _SLICES)],
+            }
+
+    copies = map_partitions(texts, train, _SLICE_SCHEMA)
+    teams = copies.groupBy("slice", "team").applyInArrow(_averaged, _SLICE_SCHEMA)
+    mean = teams.groupBy("slice").applyInArrow(_averaged, _SLICE_SCHEMA).toArrow()
+    if not mean.num_rows:
         return start
-    flat = np.frombuffer(_averaged(last)["weights"][0].as_py(), np.float32)
+    flat = np.frombuffer(b"".join(mean.sort_by("slice")["weights"].to_pylist()), np.float32)
     pieces = np.split(flat, np.cumsum([values.size for values in start.values()]))
     return {name: piece.reshape(start[name].shape) for name, piece in zip(start, pieces)}
 
 
 def _averaged(copies: pa.Table) -> pa.Table:
-    """One copy: the mean of all, each weighed by the tokens that it has seen."""
+    """The mean of the copies of one slice, each weighed by the tokens that it has seen."""
     tokens = copies["tokens"].to_numpy()
-    mean = sum(
-        np.frombuffer(packed.as_buffer(), np.float32) * share
-        for packed, share in zip(copies["weights"], tokens / tokens.sum())
-    )
-    packed = mean.astype(np.float32).tobytes()
-    return pa.table({"part": copies["part"][:1], "tokens": [tokens.sum()], "weights": [packed]})
+    values = np.frombuffer(b"".join(copies["weights"].to_pylist()), np.float32)
+    mean = np.average(values.reshape(len(tokens), -1), axis=0, weights=tokens).astype(np.float32)
+    place = {"slice": copies["slice"][:1], "team": copies["team"][:1]}
+    return pa.table({**place, "tokens": [tokens.sum()], "weights": [mean.tobytes()]})
