@@ -11,6 +11,11 @@ from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import store
 
 
+def as_fraction(hashed: Column) -> Column:
+    """A 64-bit hash as an evenly spread number from 0 to 1, in the same order."""
+    return hashed / 2.0**64 + 0.5
+
+
 def number_array(numbers: Sequence[int]) -> Column:
     """A constant array of bigints, sent to the JVM as one string rather than number by number."""
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
@@ -22,12 +27,12 @@ def count_below(bounds: Sequence[int], value: Column) -> Column:
 
 
 def number_rows(rows: DataFrame, key: str, draw: str, lanes: int, name: str) -> DataFrame:
-    """Number the rows of each non-null ``key`` from 0 without gaps, in an order set by ``draw``.
+    """Number the rows of each non-null ``key`` from 0 without gaps, in the order of ``draw``.
 
-    ``draw`` is a hash. It deals a key's rows into ``lanes`` that are numbered apart, each starting
-    where the earlier ones end. Ties go by the other columns. ``rows`` are read twice.
+    ``draw`` is a 64-bit hash. Its range is cut into ``lanes`` that are numbered apart, each going
+    on where the earlier ones end. Ties go by the other columns. ``rows`` are read twice.
     """
-    dealt = rows.withColumn("_lane", F.pmod(draw, F.lit(lanes)))
+    dealt = rows.withColumn("_lane", F.floor(as_fraction(F.col(draw)) * lanes))
     sizes = dealt.groupBy(key, "_lane").agg(F.count("*").alias("_rows"))
     start = F.sum("_rows").over(Window.partitionBy(key).orderBy("_lane")) - F.col("_rows")
     starts = store(sizes.select(key, "_lane", start.alias("_start")))

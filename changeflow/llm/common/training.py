@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.common.ordering import as_fraction
 from changeflow.llm.common.tasks import readable
 
 MAX_LABELS = 1000
@@ -29,7 +30,7 @@ def sample_texts(rows: DataFrame, label: str, bound: SampleBound) -> tuple[list[
     """
     labelled = rows.select(F.col(label).alias("label"), readable("text"))
     labelled = labelled.where(F.isnotnull("label") & (F.col("text") != "")).withColumns(
-        {"draw": F.xxhash64("text") / 2.0**64 + 0.5, "size": F.octet_length("text")}
+        {"draw": as_fraction(F.xxhash64("text")), "size": F.octet_length("text")}
     )
     counts = labelled.groupBy("label").agg(F.approx_count_distinct("draw")).take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:

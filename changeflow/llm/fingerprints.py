@@ -12,7 +12,7 @@ Everything here is built-in Spark expressions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.common.ordering import count_below, number_array
+from changeflow.llm.common.ordering import as_fraction, count_below, number_array
 from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 
 LANES = 128
@@ -144,7 +144,7 @@ def _range_tops(keys: DataFrame) -> list[int]:
         return []
     wanted = max(8 * SHUFFLE_PARTITIONS.of(keys.sparkSession), row_count / ROWS_PER_RANGE)
     # Sixteen drawn keys per range even out the distances.
-    draw = F.xxhash64("key") / 2.0**64 + 0.5
+    draw = as_fraction(F.xxhash64("key"))
     drawn = F.sort_array(F.collect_set("key"))
     tops = F.filter(drawn, lambda _, index: index % 16 == 15)
     return sorted({*keys.where(draw < 16 * wanted / row_count).agg(tops).first()[0], highest})

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.llm.common.ordering import as_fraction
 from changeflow.llm.common.tasks import ids_and_texts, map_chunks
 from changeflow.llm.common.training import SampleBound, sample_texts
 from changeflow.llm.common.words import Words
@@ -26,7 +27,7 @@ def fit_toxicity_model(
     counts = dict(known.groupBy("toxic").count().collect())
     # The labels are thinned first, so that only the texts of a bounded number of ids are fetched.
     count = F.when(F.col("toxic") == 1, counts.get(1, 0)).otherwise(counts.get(0, 0))
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    draw = as_fraction(F.xxhash64("doc_id"))
     with short_lived():
         drawn = store(known.where(draw * count < 1.25 * sample.texts_per_label).distinct())
         labelled = materialize(ids_and_texts(documents).join(drawn.for_join(), "doc_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.sharding import assign_shards, write_shards
 from changeflow.llm.sharding.packing import best_fit_decreasing, even_capacity
+from changeflow.runtime.settings import SHUFFLE_PARTITIONS, overridden
 from tests.llm.support import Writer, documents
 from tests.support import frame, rows_of
 
@@ -80,7 +81,8 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     counts = rows_of(shards.groupBy("shard").count())
     assert rows_of(shards, "shard", "slot") == [(s, n) for s, count in counts for n in range(count)]
     assert shards.count() == 454
-    again = assign_shards(corpus.repartition(3), shard_count=7)
+    with overridden(spark, {SHUFFLE_PARTITIONS.key: "23"}):
+        again = assign_shards(corpus.repartition(3), shard_count=7)
     assert again.exceptAll(shards).count() == 0
 
 
