@@ -10,6 +10,9 @@ from changeflow.functions.search import count_leading
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import store
 
+MIN_LANES = 64
+ROWS_PER_LANE = 1_000_000
+
 
 def as_fraction(hashed: Column) -> Column:
     """A 64-bit hash as an evenly spread number from 0 to 1, in the same order."""
@@ -26,12 +29,14 @@ def count_below(bounds: Sequence[int], value: Column) -> Column:
     return count_leading(number_array(bounds), len(bounds), lambda bound: bound < value)
 
 
-def number_rows(rows: DataFrame, key: str, draw: str, lanes: int, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, key: str, draw: str, name: str) -> DataFrame:
     """Number the rows of each non-null ``key`` from 0 without gaps, in the order of ``draw``.
 
-    ``draw`` is a 64-bit hash. Its range is cut into ``lanes`` that are numbered apart, each going
-    on where the earlier ones end. Ties go by the other columns. ``rows`` are read twice.
+    ``draw`` is a 64-bit hash. Its range is cut into *lanes* that are numbered apart, each going
+    on where the earlier ones end. Ties go by the other columns. ``rows`` should be stored.
     """
+    most = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    lanes = max(MIN_LANES, most // ROWS_PER_LANE)
     dealt = rows.withColumn("_lane", F.floor(as_fraction(F.col(draw)) * lanes))
     sizes = dealt.groupBy(key, "_lane").agg(F.count("*").alias("_rows"))
     start = F.sum("_rows").over(Window.partitionBy(key).orderBy("_lane")) - F.col("_rows")

@@ -32,6 +32,7 @@ MIN_PAGES_FOR_PROSE = 4
 HEADED_FACTOR = 5
 MIN_WEIGHT_SHARE = 0.4
 
+_LAYOUT_KEY = ("host", "layout_id")
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
@@ -44,10 +45,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     parsed = materialize(_parsed(pages), codec="zstd")
     alignments = store(_aligned_layouts(parsed))
-    slotted = parsed.select("host", "layout", "sightings").where(F.isnotnull("host")).distinct()
-    wrappers = store(_slot_rules(join_per_key(slotted, alignments, ["host", "layout"], "inner")))
+    evidence = parsed.select(*_LAYOUT_KEY, "sightings").where(F.isnotnull("host")).distinct()
+    wrappers = store(_slot_rules(join_per_key(evidence, alignments, _LAYOUT_KEY, "inner")))
     by_layout = store(join_per_key(alignments.rows, wrappers, ["host"], "inner"))
-    wrapped = join_per_key(parsed, by_layout, ["host", "layout"])
+    wrapped = join_per_key(parsed, by_layout, _LAYOUT_KEY)
     return wrapped.select("page_id", "url", _article_text().alias("text"))
 
 
@@ -68,13 +69,14 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return map_chunks(rows, read, schema, sized_by="html").withColumns(
         {
             "host": F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")),
+            "layout_id": F.xxhash64("layout"),
             "sightings": F.transform("blocks", sighting),
         }
     )
 
 
 def _aligned_layouts(parsed: DataFrame) -> DataFrame:
-    """For each ``host`` and ``layout``: the ``slots`` of its nodes."""
+    """For each ``host`` and ``layout_id``: the ``slots`` of its nodes."""
 
     def induce(chunk: pa.RecordBatch) -> dict:
         groups = (map(shape_from, lines.split("\n")) for lines in chunk["layouts"].to_pylist())
@@ -83,16 +85,16 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
     def place(chunk: pa.RecordBatch) -> dict:
         trees = map(lru_cache(shape_from), chunk["tree"].to_pylist())
         slots = map(align, map(shape_from, chunk["layout"].to_pylist()), trees)
-        return {"host": chunk["host"], "layout": chunk["layout"], "slots": list(slots)}
+        return {"host": chunk["host"], "layout_id": chunk["layout_id"], "slots": list(slots)}
 
-    layouts = materialize(parsed.where(F.isnotnull("host")).groupBy("host", "layout").count())
+    layouts = materialize(parsed.where(F.isnotnull("host")).groupBy(*_LAYOUT_KEY, "layout").count())
     rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "layout"))
     commonest = layouts.withColumn("rank", rank).where(F.col("rank") <= MERGED_LAYOUTS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "layout")))["layout"]
     per_host = commonest.groupBy("host").agg(F.array_join(in_order, "\n").alias("layouts"))
     trees = store(map_chunks(per_host, induce, "host string, tree string", sized_by="layouts"))
     paired = join_per_key(layouts, trees, ["host"], "inner")
-    schema = "host string, layout string, slots array<int>"
+    schema = "host string, layout_id bigint, slots array<int>"
     return map_chunks(paired, place, schema, sized_by="tree")
 
 
@@ -102,7 +104,7 @@ def _slot_rules(pages: DataFrame) -> DataFrame:
     def slot_of(node: Column) -> Column:
         return F.get("slots", node)
 
-    pages = materialize(pages.drop("layout"))
+    pages = materialize(pages)
     filled = F.explode(F.array_distinct(F.transform("sightings.node", slot_of))).alias("slot")
     fills = pages.select("host", filled).where(F.col("slot") != UNMATCHED).groupBy("host", "slot")
     seen = pages.select("host", "slots", F.inline(F.array_distinct("sightings")))

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.common.ordering import as_fraction, count_below, number_array
-from changeflow.runtime.settings import SHUFFLE_PARTITIONS
 
 LANES = 128
 MODULUS = 2**16
 # Entries lie strictly between minus this and plus this.
 ENTRY_LIMIT = 128
+MIN_RANGES = 2000
 ROWS_PER_RANGE = 200_000
 
 _HEX_DIGITS = 4
@@ -142,7 +142,7 @@ def _range_tops(keys: DataFrame) -> list[int]:
     row_count, highest = keys.agg(F.count("*"), F.max("key")).first()
     if not row_count:
         return []
-    wanted = max(8 * SHUFFLE_PARTITIONS.of(keys.sparkSession), row_count / ROWS_PER_RANGE)
+    wanted = max(MIN_RANGES, row_count / ROWS_PER_RANGE)
     # Sixteen drawn keys per range even out the distances.
     draw = as_fraction(F.xxhash64("key"))
     drawn = F.sort_array(F.collect_set("key"))

@@ -8,6 +8,7 @@ A source's documents are hashed into blocks. Each epoch visits the blocks in a n
 until the source's budget is spent. Everything here is built-in Spark expressions.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import materialize, store
 
+MIN_BLOCKS = 1024
+
 # One Spark job evaluates every exponent that this many steps of bisection could ask for.
 _STEPS_PER_JOB = 7
 _JOBS = 3
@@ -61,7 +64,7 @@ def mix_sources(
     documents: DataFrame,
     target: MixTarget = MixTarget(),
     tokens: Column | None = None,
-    blocks: int = 4096,
+    blocks: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The mixture: a document's row once for each epoch in which it is drawn.
@@ -72,9 +75,10 @@ def mix_sources(
     replaced. A source stays below its budget by less than one document.
 
     The null source is a source like any other. Rows without tokens, such as null texts, are left
-    out. Repeated rows and rows with a null id are separate documents. ``blocks`` per source should
-    be enough for a task to sort one block of the largest.
+    out. Repeated rows and rows with a null id are separate documents. By default a source's
+    ``blocks`` grow as the root of the corpus, so neither a block nor their list outgrows a task.
     """
+    blocks = blocks or max(MIN_BLOCKS, math.isqrt(documents.count()))
     count = (word_count() if tokens is None else tokens).cast("bigint")
     rows = documents.select(
         F.struct("*").alias("row"),

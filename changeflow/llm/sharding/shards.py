@@ -5,7 +5,6 @@ which stretch of the groups, in order of decreasing size, goes to which shard. S
 groups and looks each one up. No text is shuffled, and no group or document is collected.
 """
 
-import math
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +14,11 @@ from changeflow.llm.common.ordering import count_below, number_array, number_row
 from changeflow.llm.sharding.packing import Histogram, best_fit_decreasing, even_capacity
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import materialize, store
-from changeflow.runtime.settings import SHUFFLE_PARTITIONS
-from changeflow.runtime.sizes import Sized
 
 ROW_OVERHEAD_BYTES = 16
 # Group sizes are rounded up to this many leading bits, which adds at most 0.05%. So the histogram
 # has fewer than 110,000 entries, whatever the data.
 SIZE_BITS = 12
-ROWS_PER_LANE = 1_000_000
 
 
 def document_size() -> Column:
@@ -49,7 +45,7 @@ def assign_shards(
     if (capacity is None) == (shard_count is None) or (capacity or shard_count or 0) < 1:
         raise ValueError("give either a positive capacity or a positive shard_count")
     carried = {f"_carried_{number}": name for number, name in enumerate(carry or {})}
-    rows = store(
+    rows = materialize(
         documents.select(
             "doc_id",
             F.greatest(document_size() if size is None else size, F.lit(0)).alias("size"),
@@ -58,16 +54,15 @@ def assign_shards(
             *(carry[name].alias(stand_in) for stand_in, name in carried.items()),
         )
     )
-    groups = store(rows.rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size")))
-    histogram = sorted(map(tuple, groups.rows.groupBy("size").count().collect()), reverse=True)
+    groups = materialize(rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size")))
+    histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
     ends, shards = _stretches(histogram, capacity, shard_count)
 
     shard = F.get(number_array(shards), count_below(ends, F.col("rank") + 1)).cast("int")
     homes = store(_ranked(groups, histogram).select("group", shard.alias("shard")))
-    placed = join_per_key(rows.rows, homes, ["group"], "inner").drop("group")
+    placed = join_per_key(rows, homes, ["group"], "inner").drop("group")
     placed = materialize(placed).withColumn("draw", F.xxhash64("doc_id", "size"))
-    lanes = max(SHUFFLE_PARTITIONS.of(documents.sparkSession), _lanes(rows))
-    return number_rows(placed, "shard", "draw", lanes, "slot").select(
+    return number_rows(placed, "shard", "draw", "slot").select(
         "doc_id", "size", "shard", "slot", *(F.col(each).alias(carried[each]) for each in carried)
     )
 
@@ -103,13 +98,9 @@ def _stretches(
     return list(accumulate(count for _, count in stretches)), [shard for shard, _ in stretches]
 
 
-def _ranked(groups: Sized, histogram: Histogram) -> DataFrame:
+def _ranked(groups: DataFrame, histogram: Histogram) -> DataFrame:
     """Each group with its ``rank`` from 0, by decreasing size."""
-    numbered = number_rows(groups.rows, "size", "group", _lanes(groups), "among_equals")
+    numbered = number_rows(groups, "size", "group", "among_equals")
     larger_sizes = count_below([-size for size, _ in histogram], -F.col("size"))
     larger_groups = number_array([0, *accumulate(count for _, count in histogram)])
     return numbered.withColumn("rank", F.get(larger_groups, larger_sizes) + F.col("among_equals"))
-
-
-def _lanes(rows: Sized) -> int:
-    return max(16, math.ceil(rows.row_count / ROWS_PER_LANE))

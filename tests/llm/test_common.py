@@ -60,8 +60,8 @@ def test_count_below_is_a_binary_search(spark, bounds):
 
 
 def test_rows_are_numbered_without_gaps_despite_copies(spark, small_slices):
-    rows = [(1, 7)] * 30 + [(key % 3, key * 977) for key in range(60)]
-    numbered = number_rows(frame(spark, "key int, draw bigint", rows), "key", "draw", 4, "n")
+    rows = [(1, 7)] * 30 + [(key % 3, (key - 30) << 58) for key in range(60)]
+    numbered = number_rows(frame(spark, "key int, draw bigint", rows), "key", "draw", "n")
     sizes = Counter(key for key, _ in rows)
     assert rows_of(numbered, "key", "n") == [(k, n) for k in range(3) for n in range(sizes[k])]
 
