@@ -32,6 +32,7 @@ MIN_PAGES_FOR_PROSE = 4
 HEADED_FACTOR = 5
 MIN_WEIGHT_SHARE = 0.4
 
+_PLACING = ("node", "prose", "headed")
 _LAYOUT_KEY = ("host", "layout_id")
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -61,7 +62,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
     def sighting(block: Column) -> Column:
         digest, size = F.xxhash64(block.text).alias("digest"), F.length(block.text).alias("size")
-        return F.struct(block.node.alias("node"), block.prose.alias("prose"), digest, size)
+        return F.struct(*(block[name].alias(name) for name in _PLACING), digest, size)
 
     address = F.col("page_id").cast("bigint"), F.col("url").cast("string")
     rows = pages.select(*address, readable("html"))
@@ -110,7 +111,7 @@ def _slot_rules(pages: DataFrame) -> DataFrame:
     seen = pages.select("host", "slots", F.inline(F.array_distinct("sightings")))
     texts = seen.groupBy("host", slot_of(F.col("node")).alias("slot"), "digest", "size", "prose")
     texts = join_per_key(
-        texts.agg(F.count("*").alias("pages")),
+        texts.agg(F.count("*").alias("pages"), F.bool_or("headed").alias("headed")),
         store(fills.agg(F.count("*").alias("fills"))),
         ["host", "slot"],
         "inner",
@@ -123,10 +124,11 @@ def _slot_rules(pages: DataFrame) -> DataFrame:
         F.sum(F.when(is_constant, 0).otherwise(per_page)).alias("varying"),
         F.sum(F.when(is_constant, per_page).otherwise(0)).alias("constant"),
         F.collect_list(F.when(is_constant, F.col("digest"))).alias("template"),
+        F.bool_or("headed").alias("headed"),
     )
-    # Many constant blocks among fewer varying ones are no template, but one article reprinted.
+    # Many constant blocks under a heading, or among varying ones, are one article reprinted.
     varying, constant = F.col("varying"), F.col("constant")
-    reprinted = (varying > 0) & (constant > varying) & (F.size("template") > 2)
+    reprinted = (constant > varying) & (F.size("template") > 2) & (F.col("headed") | (varying > 0))
     rule = F.struct(
         F.when(reprinted, varying + constant).otherwise(varying).alias("weight"),
         F.when(~reprinted, F.col("template")).alias("template"),
@@ -167,7 +169,8 @@ def _article_text() -> Column:
     def text_of(article: Column) -> Column:
         def belongs(block: Column) -> Column:
             is_inside = block.node.between(article.span["first"], article.span["last"])
-            return (is_inside | (block.node == article.title)) & is_content(block)
+            is_title = block.node == article.title
+            return (is_inside & is_title) | ((is_inside | is_title) & is_content(block))
 
         return F.array_join(F.filter("blocks", belongs)["text"], "\n")
 

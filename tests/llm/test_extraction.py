@@ -130,6 +130,14 @@ def test_copies_reprints_and_recurring_lines_are_no_template(spark):
     assert extracted(spark, rows) == ["\n".join(lines) for _, lines in articles]
 
 
+def test_one_article_among_changing_surroundings_is_no_template(spark):
+    writer = Writer()
+    story = ["Title", *(writer.prose(2) for _ in range(3))]
+    article = "<p>".join([f"<h1>{story[0]}", *story[1:]])
+    pages = [f"<div>{article}</div><div>{writer.prose(3)}</div>" for _ in range(6)]
+    assert extracted(spark, [("//one/", page) for page in pages]) == ["\n".join(story)] * 6
+
+
 def test_odd_markup(spark):
     cases = {
         None: "",
