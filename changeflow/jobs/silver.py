@@ -67,13 +67,19 @@ def load_batches(
     """
     with cached(judged_changes) as changes:
         counts = sorted(verdict_counts(changes).collect())
-        if any(batch.rejected_rows for batch in counts):
-            rejected.append(rejected_rows(changes).hint("rebalance"), tag)
         effects = greatest_per_group(valid_rows(changes), silver.keys, ["batch_id", *position])
-        if any(batch.valid_rows for batch in counts):
-            silver.merge(effects, tag, deleted=is_delete())
-        elif counts and silver.exists():
-            silver.delete(effects, tag)
+
+        def reject() -> None:
+            if any(batch.rejected_rows for batch in counts):
+                rejected.append(rejected_rows(changes).hint("rebalance"), tag)
+
+        def admit() -> None:
+            if any(batch.valid_rows for batch in counts):
+                silver.merge(effects, tag, deleted=is_delete())
+            elif counts and silver.exists():
+                silver.delete(effects, tag)
+
+        in_parallel(silver.spark, reject, admit)
     for batch in counts:
         logger.info("%s, batch_id %d: %d valid, %d rejected", tag or silver.path, *batch)
     return counts

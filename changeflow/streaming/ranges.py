@@ -8,6 +8,7 @@ import json
 import logging
 import uuid
 from abc import abstractmethod
+from collections import deque
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from changeflow.streaming.job import MicroBatch, StreamJob
 
 # What a log row is taken to weigh, so that counting rows is enough to size a range.
 BYTES_PER_ROW = 256
+_PLANS_KEPT = 100
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +54,10 @@ class LogJob(StreamJob):
     # Set where a batch_id only divides a trigger's rows, and may well come again in the next.
     batches_recur = False
 
+    def __init__(self, name: str, checkpoint: str, *tables: Table):
+        super().__init__(name, checkpoint, *tables)
+        self._own_plans: deque[Folder] = deque()
+
     @abstractmethod
     def apply(self, batch: MicroBatch) -> None:
         """Write one range of whole batches."""
@@ -85,6 +91,9 @@ class LogJob(StreamJob):
         draft = plans / f"_{uuid.uuid4().hex}"
         draft.write_bytes(json.dumps(asdict(plan)).encode())
         draft.rename_to(plans / str(batch.number))
+        self._own_plans.append(plans / str(batch.number))
+        if len(self._own_plans) > _PLANS_KEPT:
+            self._own_plans.popleft().remove()
         return plan
 
     def _cut(self, rows: DataFrame, applied_before: int | None) -> _Plan:

@@ -6,6 +6,8 @@ import pytest
 
 from changeflow.plans.catalog import QUERIES
 from changeflow.runtime.settings import overridden
+from changeflow.sources.datasets import read
+from changeflow.sources.messages import spread_for_parsing
 from tests.support import final_plan
 
 
@@ -21,6 +23,13 @@ def test_messages_are_parsed_in_one_place_without_python_or_a_shuffle(plan_of, n
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_only_an_archive_too_small_to_occupy_the_cores_is_shared_out(spark, odd_dir):
+    archive = read(spark, str(odd_dir), "order_messages")
+    small, large = (final_plan(spread_for_parsing(archive, size)) for size in (2**21, 2**40))
+    assert small.count("Exchange") == (spark.sparkContext.defaultParallelism > 1)
+    assert "Exchange" not in large
+
+
 def test_last_changes_are_chosen_before_the_only_shuffle_too(plan_of):
     steps = re.findall(r"WindowGroupLimit|Exchange", plan_of("current_valid_orders"))
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
