@@ -18,7 +18,8 @@ def forecast_hours(log: DataFrame, start: datetime, hours: int = HOURS_PER_WEEK)
 
     An hour's forecast is the usual count of that time of day on working days or on weekends,
     scaled by how busy its weekday is. Bursts in the history are trimmed first, as a bulk edit
-    does not repeat a week later. All hours before ``start`` are learned from, and no others.
+    does not repeat a week later. All changes before ``start`` are learned from, and no others. A
+    week without any says that the feed was off, not that it was quiet.
     """
     first_hour = -(-int(start.timestamp()) // SECONDS_PER_HOUR)
     until, hour = first_hour + hours, F.col("hour")
@@ -27,7 +28,10 @@ def forecast_hours(log: DataFrame, start: datetime, hours: int = HOURS_PER_WEEK)
     hourly = changes.groupBy(epoch_hour("captured_at").alias("hour"))
     busy = materialize(hourly.agg(F.count_distinct("seq").alias("actual")))
     first_seen = busy.agg(F.least(F.min("hour"), F.lit(first_hour))).first()[0]
-    calendar = log.sparkSession.range(first_seen, until).toDF("hour")
+    weeks = busy.select((hour - F.pmod(hour - first_hour, F.lit(HOURS_PER_WEEK))).alias("hour"))
+    past = weeks.distinct().select(F.explode(F.sequence(hour, hour + HOURS_PER_WEEK - 1)))
+    past = past.toDF("hour").where(hour.between(first_seen, first_hour - 1))
+    calendar = past.union(log.sparkSession.range(first_hour, until))
     counts = calendar.join(busy, "hour", "left").fillna(0, ["actual"])
     weekday = F.weekday(F.date_from_unix_date(floor_div(hour, 24).cast("int")))
     hours_alike = Window.partitionBy(F.pmod(hour, F.lit(24)), weekday >= 5)

@@ -53,9 +53,10 @@ def test_the_funnel_counts_skipped_stages_and_ignores_falling_back(spark):
 
 
 def test_the_forecast_learns_from_all_of_the_history(spark):
-    log = [change(week, "c", week, captured_at=at(weeks=week)) for week in range(10)]
+    weeks = [-2000, *range(10), *[19] * 4]
+    log = [change(seq, "c", seq, captured_at=at(weeks=week)) for seq, week in enumerate(weeks)]
     forecast = forecast_hours(frame(spark, schemas.ORDER_CHANGE, log), at(weeks=20), hours=2)
-    assert rows_of(forecast, "forecast") == [(0,), (pytest.approx(0.5),)]
+    assert rows_of(forecast, "forecast") == [(0,), (pytest.approx(15 / 12),)]
 
 
 def test_delay_is_capture_plus_flow_whatever_the_age_of_the_archive(spark, workspace):
