@@ -18,6 +18,8 @@ from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import materialize, store
 
 MIN_BLOCKS = 1024
+# The smallest sources, up to this much weight together, may run out before their share is met.
+NEGLIGIBLE_WEIGHT = 0.03
 
 # One Spark job evaluates every exponent that this many steps of bisection could ask for.
 _STEPS_PER_JOB = 7
@@ -32,8 +34,8 @@ class MixTarget:
     ``entropy`` is that of the weights, as a share of the entropy of equal weights. The weights are
     flattened until they reach it, or until a source would be seen more than ``max_epochs`` times.
     Without a ``token_budget``, the entropy is always met, and the mixture is as large as the
-    repetition limit then allows, up to the size of the corpus. A budget beyond ``max_epochs`` times
-    the corpus is cut to that.
+    repetition limit then allows, up to the size of the corpus. Sources of negligible weight stop at
+    that limit without shrinking the others. A budget beyond ``max_epochs`` times the corpus is cut.
     """
 
     entropy: float = 0.99
@@ -111,8 +113,8 @@ def source_budgets(sources: DataFrame, target: MixTarget = MixTarget()) -> DataF
     chosen = _bisect(sources, corpus, target) if corpus else _Tempered(1.0, 1.0, 1.0, 1.0)
     corpus = corpus or 1
     wanted = corpus if target.token_budget is None else target.token_budget
-    budget = min(wanted, target.max_epochs * corpus / chosen.stretch)
     weight = F.pow(F.col("tokens") / corpus, chosen.exponent) / chosen.total
+    budget = min(wanted, target.max_epochs * _budget_of_one_epoch(sources, weight))
     most = F.floor(F.col("tokens") * target.max_epochs)
     return sources.withColumns(
         {
@@ -123,6 +125,19 @@ def source_budgets(sources: DataFrame, target: MixTarget = MixTarget()) -> DataF
     )
 
 
+def _budget_of_one_epoch(sources: DataFrame, weight: Column) -> float:
+    """The budget at which the smallest source that is not negligible has been read once."""
+    # Sources of about one size are taken together, so there are at most a thousand rows.
+    bands = sources.groupBy(F.floor(16 * F.log2("tokens")))
+    figures = bands.agg(F.sum(weight), F.min(F.col("tokens") / weight))
+    passed = 0.0
+    for _, band_weight, budget in sorted(figures.collect()):
+        passed += band_weight
+        if passed > NEGLIGIBLE_WEIGHT:
+            return budget
+    return 0.0
+
+
 def _bisect(sources: DataFrame, corpus: int, target: MixTarget) -> _Tempered:
     """The highest exponent that meets the entropy, or the lowest within the repetition limit."""
 

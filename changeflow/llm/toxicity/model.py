@@ -1,7 +1,7 @@
 """Training the network on labelled documents, and scoring all windows of a text.
 
 A document is as toxic as its worst window. Training therefore remembers each document's worst
-window so far, lets a few random ones challenge it at each visit, and learns from the winner.
+window so far, lets a random one challenge it at each visit, and learns from the winner.
 """
 
 from collections.abc import Sequence

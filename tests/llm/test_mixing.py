@@ -47,6 +47,12 @@ def test_without_one_the_limit_sets_the_budget(spark):
     ] * 3
 
 
+def test_a_tiny_source_does_not_shrink_the_others(spark):
+    sources = frame(spark, "source string, tokens bigint", [("a", 10**8), ("b", 10**7), ("c", 5)])
+    found = dict(rows_of(source_budgets(sources, MixTarget(0.5, 1)), "source", "budget"))
+    assert found["a"] > found["b"] == 10**7 and found["c"] == 5
+
+
 def test_an_even_enough_corpus_is_left_alone(spark):
     assert {name: row.budget for name, row in budgets(spark, entropy=0.1).items()} == TOKENS
 
