@@ -11,6 +11,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A follower lists a table's segments on every trigger, by default with one task for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A trigger needs more than the default 100 generated classes, and each stream would otherwise
+    # compile its own copy of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -10,12 +10,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from changeflow.plans.catalog import QUERIES
+from changeflow.runtime.session import SESSION_DEFAULTS
 from changeflow.runtime.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, overridden
 from changeflow.sources.datasets import SCHEMAS
 from changeflow.sources.workspace import Workspace
 from tests.odd_tables import OddTables
 from tests.support import arrow_table, rows_of
 
+# Hadoop's local file system starts a process for many a file operation. These make them fewer.
+QUICK_LOCAL_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,9 +33,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_DEFAULTS | QUICK_LOCAL_FILES)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC and with daylight saving time, to expose any reliance on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
