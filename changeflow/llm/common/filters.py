@@ -1,17 +1,20 @@
 """Applying an operator's verdict to the documents, whose columns stay as they are.
 
 The ids concerned are measured. If they are few they are broadcast, and no text is shuffled.
+Otherwise an id that many rows share, such as null, is spread over tasks.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import store
 from changeflow.runtime.sizes import Sized
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents except those whose ``doc_id`` is unwanted."""
-    return _matched(documents, store(unwanted.select("doc_id")), "left_anti")
+    return _matched(documents, store(unwanted.select("doc_id").distinct()), "left_anti")
 
 
 def once_each(documents: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -24,5 +27,6 @@ def once_each(documents: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def _matched(documents: DataFrame, ids: Sized, how: str) -> DataFrame:
-    listed = ids.for_join()
-    return documents.join(listed, documents["doc_id"] == listed["doc_id"], how)
+    # Packed, the documents' own columns keep their order and cannot clash with the join's.
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    return join_per_key(packed, ids, ["doc_id"], how).select("row.*")

@@ -8,6 +8,7 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
@@ -53,24 +54,34 @@ def map_partitions(
     sized_by: str = "text",
 ) -> DataFrame:
     """Like :func:`map_chunks`, for work that carries state through the chunks of a partition."""
-    spark = rows.sparkSession
-    supply_package(spark)
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, 8 * CHUNK_BYTES)
+    _prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (
-            batch[portion]
-            for batch in batches
-            for portion in portions(pc.binary_length(batch[sized_by]).to_numpy(), CHUNK_BYTES)
-        )
+        chunks = (batch[chunk] for batch in batches for chunk in _chunks_of(batch[sized_by]))
         for columns in work(chunks):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def where_text(documents: DataFrame, accepts: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows whose ``text`` is accepted, judged a chunk at a time. A null text counts as empty.
+
+    This takes one scan and no join. Only the text goes to Python; the rows stay as they are.
+    """
+    _prepare_workers(documents.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        verdicts = np.empty(len(texts), bool)
+        for chunk in _chunks_of(texts):
+            verdicts[chunk] = accepts(texts[chunk].to_pylist())
+        return pa.array(verdicts)
+
+    return documents.where(is_accepted(readable("text")))
+
+
 def supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed there."""
     if spark.sparkContext in _supplied:
@@ -87,6 +98,16 @@ def supply_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    supply_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, 8 * CHUNK_BYTES)
+
+
+def _chunks_of(texts: pa.Array) -> Iterable[slice]:
+    return portions(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+
+
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

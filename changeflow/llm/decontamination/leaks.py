@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.common.arrays import Windows, ranges, scramble
-from changeflow.llm.common.filters import without_ids
-from changeflow.llm.common.tasks import ids_and_texts, map_chunks
+from changeflow.llm.common.tasks import ids_and_texts, map_chunks, where_text
 from changeflow.llm.common.words import Words
 from changeflow.llm.decontamination.index import (
     ENTRY_WORDS,
@@ -109,30 +108,48 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
+    documents: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
-    """The documents, with all their columns, that leak no item. Rows with a null id stay."""
-    return without_ids(documents, find_leaks(documents, items, rule))
+    """The documents, with all their columns, that leak no item. Nothing of them is shuffled.
+
+    Each row is judged by its own text, whatever its id. A null or empty text stays.
+    """
+    for segment in index_segments(items, segment_bytes):
+        shared = documents.sparkSession.sparkContext.broadcast(segment)
+        documents = where_text(documents, partial(_are_clean, shared=shared, rule=rule))
+    return documents
+
+
+def _are_clean(texts: list[str], shared: Broadcast, rule: LeakRule) -> np.ndarray:
+    leaking = [row for row, _, _ in _verified(texts, shared.value, rule)]
+    return ~np.isin(np.arange(len(texts)), leaking)
 
 
 def _leaks_in(chunk: pa.RecordBatch, shared: Broadcast, rule: LeakRule) -> dict:
-    segment, words = shared.value, Words.of(chunk["text"].to_pylist())
-    rows, items, figures = [], [], []
-    for row, item, score, passages in _retrieved(words, segment, rule.min_bm25):
-        start, answer, end = segment.offsets[2 * item : 2 * item + 3]
-        covered = _covered(segment.hashes[start:end], passages, rule.gram_words)
-        halves = np.split(covered, [answer - start])
-        if rule.is_met(*halves):
-            figures.append((score, *(half.mean() if len(half) else None for half in halves)))
-            rows.append(row)
-            items.append(item)
+    leaks = list(_verified(chunk["text"].to_pylist(), shared.value, rule))
+    rows, items, figures = zip(*leaks) if leaks else ((), (), ())
     return {
         "doc_id": chunk["doc_id"].take(np.array(rows, int)),
-        "item_id": segment.item_ids.take(np.array(items, int)),
+        "item_id": shared.value.item_ids.take(np.array(items, int)),
         **{name: [each[place] for each in figures] for place, name in enumerate(_FIGURES)},
     }
 
 
+def _verified(
+    texts: list[str], segment: Segment, rule: LeakRule
+) -> Iterator[tuple[int, int, tuple]]:
+    """Each text and item that it leaks, with the score and the two overlaps."""
+    for row, item, score, passages in _retrieved(Words.of(texts), segment, rule.min_bm25):
+        start, answer, end = segment.offsets[2 * item : 2 * item + 3]
+        covered = _covered(segment.hashes[start:end], passages, rule.gram_words)
+        halves = np.split(covered, [answer - start])
+        if rule.is_met(*halves):
+            yield row, item, (score, *(half.mean() if len(half) else None for half in halves))
+
+
 def _retrieved(
     words: Words, segment: Segment, threshold: float
 ) -> Iterator[tuple[int, int, float, np.ndarray]]:

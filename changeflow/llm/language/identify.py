@@ -5,11 +5,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changeflow.llm.common.arrays import sum_rows
-from changeflow.llm.common.filters import without_ids
-from changeflow.llm.common.tasks import ids_and_texts, map_chunks
+from changeflow.llm.common.tasks import ids_and_texts, map_chunks, where_text
 from changeflow.llm.common.training import SampleBound, sample_texts
 from changeflow.llm.common.words import Words
 from changeflow.llm.language.tagger import LanguageTagger
@@ -36,10 +34,8 @@ def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFram
     names = np.array([UNDETERMINED, *tagger.languages])
 
     def identify(chunk: pa.RecordBatch) -> dict:
-        words, marginals = _tagged(chunk, shared.value)
-        owners, labels = words.owners, marginals.argmax(axis=1)
-        sizes = sum_rows(marginals * (words.ends - words.starts)[:, None], owners, len(chunk))
-        shares = sizes / np.maximum(sizes.sum(axis=1, keepdims=True), 1)
+        words, marginals = _tagged(chunk["text"].to_pylist(), shared.value)
+        owners, labels, shares = words.owners, marginals.argmax(axis=1), _shares(words, marginals)
         switches = owners[1:][(labels[1:] != labels[:-1]) & (owners[1:] == owners[:-1])]
         return {
             "doc_id": chunk["doc_id"],
@@ -62,7 +58,7 @@ def language_spans(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:
     names = np.array([UNDETERMINED, *tagger.languages])
 
     def find_runs(chunk: pa.RecordBatch) -> dict:
-        words, marginals = _tagged(chunk, shared.value)
+        words, marginals = _tagged(chunk["text"].to_pylist(), shared.value)
         owners, labels = words.owners, marginals.argmax(axis=1)
         edges = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
         first, last = edges[:-1], edges[1:] - 1
@@ -87,18 +83,32 @@ def keep_identified(
     """The documents, with all their columns, in which one language reaches ``min_score``.
 
     With ``languages``, it must be one of those. A tagger that learned no language rejects only the
-    texts without letters. Rows are told apart by id alone, and those with a null id stay.
+    texts without letters, null ones included. Each row is judged by its own text, whatever its id.
     """
-    rejected = F.col("n_words") == 0
-    if tagger.languages:
-        wanted = tagger.languages if languages is None else languages
-        rejected |= (F.col("score") < min_score) | ~F.col("lang_pred").isin(*wanted)
-    return without_ids(documents, identify_languages(documents, tagger).where(rejected))
+    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+    wanted = tagger.languages if languages is None else languages
+    is_wanted = np.array([False, *(language in wanted for language in tagger.languages)])
+
+    def is_identified(texts: list[str]) -> np.ndarray:
+        words, marginals = _tagged(texts, shared.value)
+        if not shared.value.languages:
+            return words.counts > 0
+        shares = _shares(words, marginals)
+        return is_wanted[shares.argmax(axis=1)] & (shares.max(axis=1) >= min_score)
+
+    return where_text(documents, is_identified)
+
+
+def _shares(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """For each text and language, the expected share of the words' characters."""
+    weighted = marginals * (words.ends - words.starts)[:, None]
+    sizes = sum_rows(weighted, words.owners, len(words.counts))
+    return sizes / np.maximum(sizes.sum(axis=1, keepdims=True), 1)
 
 
-def _tagged(chunk: pa.RecordBatch, tagger: LanguageTagger) -> tuple[Words, np.ndarray]:
+def _tagged(texts: list[str], tagger: LanguageTagger) -> tuple[Words, np.ndarray]:
     """The words and their marginals, led by a column of zeros for the undetermined language."""
-    words = Words.of(chunk["text"].to_pylist()).with_letters()
+    words = Words.of(texts).with_letters()
     marginals = np.zeros((len(words.hashes), 1 + len(tagger.languages)), np.float32)
     if tagger.languages:
         marginals[:, 1:] = tagger.marginals(words)

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from changeflow.llm.common.arrays import Windows, offsets_of
+from changeflow.llm.common.filters import without_ids
 from changeflow.llm.common.ordering import count_below, number_rows
 from changeflow.llm.common.training import SampleBound, sample_texts
 from changeflow.llm.common.words import CodedTexts, Words, spelling_features
+from changeflow.runtime.settings import overridden
 from tests.llm.support import Writer, documents
 from tests.support import frame, rows_of
 
@@ -76,3 +78,14 @@ def test_the_sample_is_bounded_distinct_and_independent_of_partitions(spark):
     assert len(set(texts)) == len(texts)
     assert sample_texts(corpus.repartition(5), "lang", bound) == (texts, labels)
     assert 0 < sum(map(len, sample_texts(corpus, "lang", SampleBound(40, 3000))[0])) <= 3000
+
+
+def test_rows_without_an_id_are_spread_when_ids_are_joined_by_shuffle(spark, small_slices):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    rows = spark.range(3000, numPartitions=8).select(F.lit("own").alias("_salt"), doc_id)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, settings):
+        kept = without_ids(rows, rows.where("doc_id > 1"))
+        assert Counter(rows_of(kept)) == {("own", None): 1000, ("own", 1): 1}
+        tasks = Counter(rows_of(kept.select(F.spark_partition_id())))
+    assert max(tasks.values()) < 600

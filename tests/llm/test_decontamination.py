@@ -15,7 +15,7 @@ from changeflow.llm.decontamination import (
 from changeflow.llm.decontamination.index import B, K1
 from changeflow.llm.decontamination.wand import BlockMaxIndex
 from tests.llm.support import Writer, by_id, documents
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 ITEM_SCHEMA = "item_id bigint, question string, answer string"
 
@@ -87,6 +87,14 @@ def test_disguised_copies_leak_and_mere_shared_words_do_not(spark, quiz):
     assert rows_of(drop_contaminated(corpus, items), "doc_id") == [(3,), (4,), (5,), (6,)]
 
 
+def test_a_leak_is_dropped_whatever_its_id_and_without_a_shuffle(spark, quiz, small_slices):
+    clean, leaks = Writer().prose(5), [" ".join(item[1:]) for item in quiz]
+    corpus = documents(spark, [(doc_id, text) for doc_id in (None, 1) for text in [clean, *leaks]])
+    kept = drop_contaminated(corpus, frame(spark, ITEM_SCHEMA, quiz), segment_bytes=5000)
+    assert rows_of(kept, "doc_id", "text") == [(None, clean), (1, clean)]
+    assert "Exchange" not in final_plan(kept)
+
+
 def test_a_telling_question_or_answer_leaks_without_the_rest(spark):
     writer = Writer(3)
     question, answer = writer.sentence(15), writer.sentence(14)

@@ -13,7 +13,7 @@ from changeflow.llm.language import (
 )
 from changeflow.llm.language.chain import Posterior
 from tests.llm.support import SYLLABLES, Writer, by_id, documents
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,14 @@ def test_the_filter_rejects_only_what_has_no_main_language(spark, tagger):
     assert rows_of(keep_identified(corpus, tagger, languages=["bb"]), "doc_id") == [(1,)]
 
 
+def test_filtering_judges_each_row_by_its_text_in_one_scan(spark, tagger, small_slices):
+    text = Writer().prose(3)
+    corpus = documents(spark, [(1, text), (1, "404"), (None, text), (None, "404")])
+    kept = keep_identified(corpus, tagger, min_score=0)
+    assert rows_of(kept, "doc_id", "text") == [(None, text), (1, text)]
+    assert "Exchange" not in final_plan(kept)
+
+
 def test_a_rare_language_without_spaces_outweighs_a_few_foreign_words(spark):
     writer = Writer(3)
 
