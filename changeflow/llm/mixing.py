@@ -5,7 +5,8 @@ Exponent 1 leaves the corpus as it is, and 0 weighs all sources alike. Lowering
 entropy of the weights and the repetition of the smallest source, so either can be met by bisection.
 
 A source's documents are hashed into blocks. Each epoch visits the blocks in a new permutation,
-until the source's budget is spent. Everything here is built-in Spark expressions.
+until the source's budget is spent. The permutation is a hash, so a row can tell from its source's
+last visit alone whether it is drawn. Everything here is built-in Spark expressions.
 """
 
 import math
@@ -25,6 +26,7 @@ NEGLIGIBLE_WEIGHT = 0.03
 _STEPS_PER_JOB = 7
 _JOBS = 3
 _ROUNDING = 1e-9
+_VISIT = ("source", "epoch", "block")
 
 
 @dataclass(frozen=True)
@@ -68,13 +70,15 @@ def mix_sources(
     tokens: Column | None = None,
     blocks: int | None = None,
     seed: int = 0,
+    with_progress: bool = True,
 ) -> DataFrame:
     """The mixture: a document's row once for each epoch in which it is drawn.
 
     Added are ``n_tokens`` (by default, words), the source's ``weight``, ``epoch``, ``block`` and
     ``progress``, the share of the source's budget that is spent before the row. Read in order of
     ``progress``, any stretch of the mixture has the target weights. Columns of those names are
-    replaced. A source stays below its budget by less than one document.
+    replaced. A source stays below its budget by less than one document. ``progress`` costs a
+    shuffle of the mixture; if ``with_progress`` is off, only one block of each source is shuffled.
 
     The null source is a source like any other. Rows without tokens, such as null texts, are left
     out. Repeated rows and rows with a null id are separate documents. By default a source's
@@ -93,17 +97,16 @@ def mix_sources(
     sizes = rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("size"))
     sizes = materialize(sizes.where("size > 0"))
     budgets = source_budgets(sizes.groupBy("source").agg(F.sum("size").alias("tokens")), target)
-    visits = store(_visits(sizes, budgets, seed))
-
-    in_block = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id"), "n_tokens")
-    spent = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    planned = join_per_key(rows, visits, ["source", "block"], "inner").withColumn("spent", spent)
-    visited = planned.select("*", F.inline("visits"))
-    drawn = visited.where("n_tokens > 0 AND start + spent <= budget")
-    progress = (F.col("start") + F.col("spent") - F.col("n_tokens")) / F.col("budget")
-    added = ["n_tokens", "weight", "epoch", "block", "progress"]
+    visits = materialize(_visits(sizes, budgets, seed))
+
+    drawn, added = _drawn(rows, visits, seed), ["n_tokens", "weight", "epoch", "block"]
+    if with_progress:
+        starts = store(visits.select(*_VISIT, "start"))
+        progress = (F.col("start") + _spent_in_visit() - F.col("n_tokens")) / F.col("budget")
+        drawn = join_per_key(drawn, starts, _VISIT, "inner").withColumn("progress", progress)
+        added.append("progress")
     kept = [F.col("row")[name].alias(name) for name in documents.drop(*added).columns]
-    return drawn.withColumn("progress", progress).select(*kept, *added)
+    return drawn.select(*kept, *added)
 
 
 def source_budgets(sources: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
@@ -179,16 +182,37 @@ def _tempered(
 
 
 def _visits(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """For each block that is drawn from: its ``visits``, with the tokens spent before each."""
+    """Each visit of a block in an epoch, with the source's tokens spent before it as ``start``."""
     drawing = store(budgets.where("budget > 0").select("source", "tokens", "weight", "budget"))
     epochs = F.sequence(F.lit(0), (F.ceil(F.col("budget") / F.col("tokens")) - 1).cast("int"))
     blocks = join_per_key(sizes, drawing, ["source"], "inner")
     blocks = blocks.withColumn("epoch", F.explode(epochs))
     # An epoch of a source has a bounded number of blocks, however large the source is.
-    turn = F.xxhash64(F.lit(seed), "source", "epoch", "block")
-    permuted = Window.partitionBy("source", "epoch").orderBy(turn, "block")
+    permuted = Window.partitionBy("source", "epoch").orderBy(_turn(seed))
     start = F.col("epoch") * F.col("tokens") + F.sum("size").over(permuted) - F.col("size")
-    visited = blocks.withColumn("start", start).where("start < budget")
-    return visited.groupBy("source", "block", "weight", "budget").agg(
-        F.collect_list(F.struct("epoch", "start")).alias("visits")
+    return blocks.withColumn("start", start).where("start < budget")
+
+
+def _drawn(rows: DataFrame, visits: DataFrame, seed: int) -> DataFrame:
+    """The rows of all visits before their source's last, and of that one as many as fit."""
+    ends = visits.groupBy("source", "weight", "budget").agg(
+        F.max(_turn(seed)).alias("last"), F.min(F.col("budget") - F.col("start")).alias("room")
     )
+    planned = join_per_key(rows, store(ends), ["source"], "inner")
+    every_epoch = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
+    whole = every_epoch.where(_turn(seed) < F.col("last"))
+    final = planned.where("block = last.block").withColumn("epoch", F.col("last.epoch"))
+    fitting = final.withColumn("spent", _spent_in_visit()).where("spent <= room").drop("spent")
+    return whole.unionByName(fitting).where("n_tokens > 0")
+
+
+def _turn(seed: int) -> Column:
+    """What orders the visits of a source."""
+    shuffled = F.xxhash64(F.lit(seed), "source", "epoch", "block")
+    return F.struct("epoch", shuffled.alias("shuffled"), "block")
+
+
+def _spent_in_visit() -> Column:
+    """The tokens of a visit's rows, up to and including this one."""
+    in_order = Window.partitionBy(*_VISIT).orderBy(F.xxhash64("doc_id"), "n_tokens")
+    return F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))

@@ -4,8 +4,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.llm.mixing import MixTarget, mix_sources, source_budgets
+from changeflow.runtime.scratch import materialize
 from tests.llm.support import documents, is_native
 from tests.support import frame, rows_of
 
@@ -73,6 +75,17 @@ def test_the_mixture_spends_each_budget_in_whole_permutations(corpus, small_slic
     assert first != second and sorted(first) == sorted(second) == list(range(950, 1000))
 
 
+def test_without_progress_the_same_rows_are_drawn_and_nearly_all_stay_in_place(corpus):
+    target = MixTarget(0.95, 10, 6000)
+    placed = materialize(corpus).withColumn("home", F.spark_partition_id())
+    unordered = mix_sources(placed, target, blocks=64, with_progress=False)
+    visits = ("doc_id", "n_tokens", "weight", "epoch", "block")
+    assert rows_of(unordered, *visits) == rows_of(mix_sources(corpus, target, blocks=64), *visits)
+    moved = unordered.withColumn("now", F.spark_partition_id()).where("now != home")
+    moved_blocks = set(rows_of(moved, "source", "block"))
+    assert len(moved_blocks) == len({source for source, _ in moved_blocks})
+
+
 def test_only_the_seed_changes_the_draw(corpus):
     def drawn(rows, seed):
         return rows_of(mix_sources(rows, MixTarget(max_epochs=1), seed=seed), "doc_id")
