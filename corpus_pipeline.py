@@ -44,7 +44,8 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Thin the sources that crowd out the others. Null is a source; texts without words go."""
     # Packed, the documents' own columns cannot be replaced by those that the mixture adds.
     packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    return mix_sources(packed, MIX, word_count("document.text")).select("document.*")
+    mixture = mix_sources(packed, MIX, word_count("document.text"), with_progress=False)
+    return mixture.select("document.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
