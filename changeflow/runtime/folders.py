@@ -40,6 +40,11 @@ class Folder:
         parent = f",{paths[0].getParent().toString()}/"
         return f",{listing}".split(parent)[1:]
 
+    def count(self, pattern: str) -> int:
+        """The number of paths beneath that match a glob pattern."""
+        file_system, matching = (self / pattern)._resolve()
+        return len(file_system.globStatus(matching) or ())
+
     def size_bytes(self) -> int:
         """Total size of all files beneath."""
         file_system, location = self._resolve()

@@ -1,8 +1,12 @@
 """The one way in which the library streams files."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeflow.runtime.folders import Folder
 from changeflow.runtime.settings import MAX_BATCH_BYTES
 
 
@@ -26,3 +30,13 @@ def folder_stream(
     elif not uncut:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
     return reader.parquet(folder)
+
+
+def committed_files(checkpoint: Folder) -> DataFrame:
+    """The ``path`` of each file that a stream of one folder has read in a finished micro-batch."""
+    finished = [int(name) for name in (checkpoint / "commits").names() if name.isdigit()]
+    if not finished:
+        return checkpoint.spark.createDataFrame([], "path string")
+    position = json.loads((checkpoint / f"offsets/{max(finished)}").read_bytes().splitlines()[-1])
+    listed = checkpoint.spark.read.json(f"{checkpoint.path}/sources/0", "path string, batchId long")
+    return listed.where(F.col("batchId") <= position["logOffset"]).select("path").distinct()

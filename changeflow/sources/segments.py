@@ -25,25 +25,32 @@ class Operation(StrEnum):
 
 @dataclass(frozen=True, order=True)
 class Segment:
-    """The output of one write. It stands for the versions ``first_version`` to ``version``."""
+    """The output of one write. It stands for the versions ``first_version`` to ``version``.
+
+    An append has a ``file_count``, by which a follower can tell whether it read all of it.
+    """
 
     written_ms: int
     version: int
     first_version: int
     operation: Operation
     tag: str
+    file_count: int = 0
 
     @classmethod
     def from_name(cls, name: str) -> "Segment":
         """Read a segment's folder name."""
-        version, first, written_ms, operation, tag = name.partition("=")[2].split("-", 4)
-        return cls(int(written_ms), int(version), int(first), Operation(operation), tag)
+        fields, _, files = name.partition("=")[2].partition("~")
+        version, first, millis, operation, tag = fields.split("-", 4)
+        file_count = int(files or 0)
+        return cls(int(millis), int(version), int(first), Operation(operation), tag, file_count)
 
     @property
     def name(self) -> str:
         """The folder name. Names sort by version."""
         versions = f"{self.version:010d}-{self.first_version}"
-        return f"{SEGMENT_COLUMN}={versions}-{self.written_ms}-{self.operation}-{self.tag}"
+        files = f"~{self.file_count}" if self.file_count else ""
+        return f"{SEGMENT_COLUMN}={versions}-{self.written_ms}-{self.operation}-{self.tag}{files}"
 
     @property
     def written_at(self) -> datetime:

@@ -386,6 +386,9 @@ class Table:
         earliest = history[0].written_ms + bool(replaced) if history else 0
         now = time.time_ns() // 1_000_000 if self.commit_ms is None else self.commit_ms
         segment = Segment(max(now, earliest), version, first_version, operation, path_safe(tag))
+        if operation == Operation.APPEND:
+            data_files = "*/" * len(self.partition_by) + "part-*"
+            segment = replace(segment, file_count=staged.count(data_files))
         staged.rename_to(self.folder(segment))
         _written_here.add(self.folder(segment).path)
         _listings.get({})[self.path] = [segment, *history]

@@ -13,7 +13,8 @@ from changeflow.jobs.maintenance import tidy
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import short_lived
 from changeflow.runtime.settings import overridden
-from changeflow.sources.segments import SEGMENT_COLUMN, Operation
+from changeflow.sources.files import committed_files
+from changeflow.sources.segments import SEGMENT_COLUMN, Operation, Segment
 from changeflow.sources.tables import Table, listed_once
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -101,7 +102,7 @@ class StreamJob(ABC):
             tidy(table)
 
     def following(self, source: Table) -> DataFrame:
-        """Stream an append-only table, refusing to if any append that is still unread is gone."""
+        """Stream an append-only table, refusing to if rows that are still unread are gone."""
         is_new = self.is_new()
         # A follower that is under way passes over rewrites; a new one would lack their rows.
         harmless = {Operation.APPEND} if is_new else {Operation.APPEND, Operation.WRITE}
@@ -116,10 +117,14 @@ class StreamJob(ABC):
         return not (Folder(self.tables[0].spark, self.checkpoint) / "offsets").names()
 
     def _last_version_read(self) -> int:
-        """By the names of the files that the checkpoint lists as read."""
-        listed = self.tables[0].spark.read.text(f"{self.checkpoint}/sources/0")
-        version = F.regexp_extract("value", rf".*/{SEGMENT_COLUMN}=(\d+)-", 1).try_cast("bigint")
-        return listed.agg(F.coalesce(F.max(version), F.lit(-1))).first()[0]
+        """The last append that the job has committed all of; -1 if there is none."""
+        files = committed_files(Folder(self.tables[0].spark, self.checkpoint))
+        name = F.regexp_extract("path", f".*/({SEGMENT_COLUMN}=[^/]+)/", 1).alias("name")
+        newest = files.groupBy(name).count().orderBy(F.desc("name")).first()
+        if newest is None:
+            return -1
+        append = Segment.from_name(newest["name"])
+        return append.version if newest["count"] >= append.file_count else append.version - 1
 
     def _check_checkpoint(self) -> None:
         """A new checkpoint counts batches from 0 again, and the tables would skip them as done."""

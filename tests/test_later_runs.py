@@ -3,10 +3,12 @@
 import os
 import shutil
 import time
+from contextlib import nullcontext, suppress
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from changeflow import orders, schemas
 from changeflow.jobs import maintenance
@@ -204,6 +206,28 @@ def test_a_resumed_follower_is_refused_only_if_it_has_missed_an_append(workspace
         job.following(source)
 
 
+@pytest.mark.parametrize("failing_batch", [0, 1, 2, None])
+def test_a_follower_is_refused_if_an_append_expired_half_read(spark, workspace, failing_batch):
+    source, copy = workspace.table("source", NUMBER), workspace.table("copy", NUMBER)
+    job = AppendJob("copy", copy, workspace.checkpoint("copy"))
+    source.append(spark.range(3, numPartitions=3))
+
+    def crashing(batch):
+        if batch.number == failing_batch:
+            raise RuntimeError("made-up crash")
+        return nullcontext()
+
+    with overridden(spark, {MAX_BATCH_BYTES.key: "1"}), suppress(StreamingQueryException):
+        job.drain(job.following(source), crashing)
+    maintenance.optimize(source, "id")
+    source.expire(datetime.now(UTC) + timedelta(days=1))
+
+    is_complete = failing_batch is None
+    assert copy.read().count() == (3 if is_complete else failing_batch)
+    with nullcontext() if is_complete else pytest.raises(ValueError, match="version 0"):
+        job.following(source)
+
+
 def test_silver_starts_from_the_rows_imported_into_bronze(spark, workspace):
     flow, inbox = OrderFlow(workspace), workspace.table("inbox", schemas.MESSAGE)
     imported = arrow_table(flow.tables.bronze.schema, [order(1), order(2), order(3, amount=0)])
