@@ -26,6 +26,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 from changeflow.functions.nulls import all_present
 from changeflow.operators.keyed import greatest_per_group, latest_per_key
 from changeflow.operators.skew import hot_key_test, join_per_key, salted_join
+from changeflow.operators.spans import covering_spans, within
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.scratch import short_lived, store
 from changeflow.runtime.settings import MAX_BROADCAST_BYTES
@@ -165,9 +166,9 @@ class Table:
         """The rows that match a row of ``wanted``, which is read more than once.
 
         In a keyed table its columns must be key columns. Its whole numbers are pushed down to the
-        scan, one by one if they are few and else as a range, so a clustered table is read only
-        where they lie. If ``wanted`` is measured to be small it is broadcast, and the table is not
-        shuffled.
+        scan, one by one if they are few and else as ranges around their clusters, so a clustered
+        table is read only where they lie. If ``wanted`` is measured to be small it is broadcast,
+        and the table is not shuffled.
         """
         segments, names = self.segments(), wanted.columns
         if not segments:
@@ -183,6 +184,8 @@ class Table:
         if ranged and 1 < row_count <= _MAX_NAMED_KEYS:
             values = zip(*wanted.select(*ranged).collect())
             filters += [F.col(name).isin(*set(each)) for name, each in zip(ranged, values)]
+        elif ranged and row_count > 1 and None not in ranges[0]:
+            filters.append(within(ranged[0], covering_spans(probe.rows, ranged[0], ranges[0])))
 
         def matching(rows: DataFrame) -> DataFrame:
             for condition in filters:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from changeflow.jobs import maintenance
 from changeflow.jobs.bronze import apply_batch
+from changeflow.operators.spans import covering_spans, within
 from changeflow.runtime import scratch
 from changeflow.runtime.folders import Folder
 from changeflow.runtime.parallel import in_parallel
@@ -138,6 +139,26 @@ def test_a_lookup_of_scattered_keys_reads_only_their_files(spark, items):
     assert scan.metrics().apply("numOutputRows").value() == 2000
 
 
+def test_a_lookup_of_many_new_keys_and_a_few_old_ones_skips_the_files_between(spark, items):
+    items.overwrite(spark.range(20_000, numPartitions=20).withColumn("seq", F.lit(0)))
+    wanted = [(key,) for key in [None, 3, 7500, *range(19_000, 20_000, 2)]]
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = items.lookup(frame(spark, "id bigint", wanted))
+        assert len(found.collect()) == 502
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3000
+    assert items.lookup(frame(spark, "id bigint", [(None,)] * 300)).isEmpty()
+
+
+def test_spans_hold_every_key_and_leave_out_the_widest_gaps(spark):
+    extent = -(2**63), 2**63 - 1
+    keys = frame(spark, "id bigint", [(key,) for key in (*extent, -5, 5, 2**60, None)])
+    spans = covering_spans(keys, "id", extent, limit=3)
+    assert spans == [(extent[0], extent[0]), (-5, 2**60), (extent[1], extent[1])]
+    assert keys.where(within("id", spans)).count() == 5
+    assert covering_spans(spark.range(0, 100_000, 3), "id", (0, 99_999)) == [(0, 99_999)]
+
+
 def test_an_ordered_table_scans_the_rows_of_its_base_once(spark, workspace):
     table = workspace.table("ordered", CHANGE, ["id"], ["seq"])
     table.overwrite(frame(spark, CHANGE, [(1, 5, "stays"), (2, 5, "goes"), (3, None, "goes")]))
