@@ -18,12 +18,16 @@ from changeflow.cli.common import (
     workspace_options,
 )
 from changeflow.jobs import maintenance
+from changeflow.operators.envelope import parse_changes
 from changeflow.operators.webhooks import split_requests
-from changeflow.schemas import ORDER_CHANGE
+from changeflow.orders import KEYS
+from changeflow.schemas import ORDER_CHANGE, RAW_ORDER
 from changeflow.sources.files import folder_stream
 from changeflow.sources.layers import OrderTables
 from changeflow.sources.messages import message_stream, read_messages
+from changeflow.sources.segments import path_safe
 from changeflow.streaming import contact_views, order_views, traffic
+from changeflow.streaming.bronze import CatalogJob
 from changeflow.streaming.flows import OrderFlow, WebhookFlow
 from changeflow.streaming.freshness import FreshnessMonitor
 from changeflow.streaming.job import DEFAULT_TRIGGER, running
@@ -87,6 +91,13 @@ def orders(options: Options) -> None:
         _run(options, partial(flow.start_bronze, _messages(options)), flow.start_silver)
 
 
+def merge_into(options: Options) -> None:
+    """Keep a catalog table of raw orders up to date, in a format that supports MERGE INTO."""
+    checkpoint = workspace_of(options).checkpoint(f"merge_into_{path_safe(options.table)}")
+    job = CatalogJob(options.table, KEYS, checkpoint)
+    _run(options, partial(job.start, parse_changes(_messages(options), RAW_ORDER)))
+
+
 def webhook_bronze(options: Options) -> None:
     """Split webhook requests into events and append them to the raw table."""
     _run(options, partial(WebhookFlow(workspace_of(options)).start_bronze, _messages(options)))
@@ -130,6 +141,7 @@ def register(commands) -> None:
     add_command(commands, bronze, *reading, _order_options)
     command = add_command(commands, silver, *following, _order_options)
     command.add_argument("--change-log", help="folder of flat change rows to read instead")
+    add_command(commands, merge_into, *reading).add_argument("table", help="its name in SQL")
     add_command(commands, webhooks, *reading)
     add_command(commands, webhook_bronze, *reading)
     add_command(commands, webhook_silver, *following)

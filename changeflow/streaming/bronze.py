@@ -16,6 +16,7 @@ from changeflow.operators.changes import (
 from changeflow.operators.keyed import latest_per_key
 from changeflow.runtime.scratch import cached, materialize
 from changeflow.schemas import LONG, TEXT, schema_of
+from changeflow.sources.catalog import merge_changes
 from changeflow.sources.tables import Table
 from changeflow.sources.workspace import Workspace
 from changeflow.streaming.job import MicroBatch, StreamJob
@@ -51,6 +52,28 @@ class BronzeJob(StreamJob):
                 self.change_log.append(applicable(changes, self.bronze.keys), batch.tag)
 
 
+class CatalogJob(StreamJob):
+    """Merges a stream of change rows into a catalog table that supports ``MERGE INTO``.
+
+    A micro-batch that is replayed after a failure inserts its rows without a key once more.
+    """
+
+    def __init__(
+        self,
+        table: str,
+        keys: Sequence[str],
+        checkpoint: str,
+        position: Sequence[str] = MESSAGE_POSITION,
+    ):
+        super().__init__("merge", checkpoint)
+        self.table = table
+        self.keys = keys
+        self.position = position
+
+    def process(self, batch: MicroBatch) -> None:
+        merge_changes(self.table, batch.rows, self.keys, self.position)
+
+
 class ChangeFeedJob(LogJob):
     """Applies a change log to Bronze and stores what each batch did, for others to follow.
 

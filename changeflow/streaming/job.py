@@ -128,7 +128,9 @@ class StreamJob(ABC):
 
     def _check_checkpoint(self) -> None:
         """A new checkpoint counts batches from 0 again, and the tables would skip them as done."""
-        for table in self.tables if self.is_new() else ():
+        if not self.tables or not self.is_new():
+            return
+        for table in self.tables:
             if any(write.tag.startswith(f"{self.name}-batch-") for write in table.history()):
                 raise ValueError(
                     f"{table.path} was written under another checkpoint than {self.checkpoint}"
