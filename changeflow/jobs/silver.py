@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 def load_rows(
     silver: Table, rejected: Table, judged: DataFrame, tag: str | None = None
 ) -> tuple[int, int]:
-    """Merge the valid rows, one per key, and append the others. Returns how many of each."""
+    """Merge the valid rows, one per key, and record the others. Returns how many of each."""
     with cached(judged) as rows:
         return write_rows(silver, rejected, rows, tag)
 
@@ -34,9 +34,10 @@ def write_rows(
     silver: Table, rejected: Table, rows: DataFrame, tag: str | None = None
 ) -> tuple[int, int]:
     """Do the same as :func:`load_rows` for rows that are cached or stored already."""
+    record = rejected.merge if rejected.keys else rejected.append
     rejected_count, valid_count = in_parallel(
         silver.spark,
-        partial(rejected.append, rejected_rows(rows).hint("rebalance"), tag),
+        partial(record, rejected_rows(rows).hint("rebalance"), tag),
         partial(silver.merge, valid_rows(rows), tag),
     )
     logger.info("%s: %d valid, %d rejected", tag or silver.path, valid_count, rejected_count)

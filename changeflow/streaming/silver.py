@@ -32,6 +32,9 @@ Reducer = Callable[[DataFrame, Cleanser, Sequence[str]], DataFrame]
 
 logger = logging.getLogger(__name__)
 
+# The batch of the rows that a table held before its stream began.
+_FIRST_BATCH = -(2**63)
+
 
 class SilverJob(LogJob):
     """Cleanses change rows batch by batch.
@@ -103,7 +106,7 @@ class FeedSilverJob(SilverJob):
         columns = {
             "op": F.when(F.col("change_type") == "delete", DELETE).otherwise(UPDATE),
             "source_batch": F.col("batch_id"),
-            "batch_id": F.coalesce("batch_id", F.lit(-(2**63))),
+            "batch_id": F.coalesce("batch_id", F.lit(_FIRST_BATCH)),
         }
         return super().prepare(stream.withColumns(columns))
 
@@ -119,7 +122,7 @@ class WeeklySilverJob(StreamJob):
     """Judges each order's last change message of every week, however the messages are cut.
 
     The verdicts are kept. When more of a week arrives, its orders are settled again from them, and
-    a rejection that is no longer the week's last word is withdrawn.
+    a version, delete or rejection that is no longer the week's last word is withdrawn.
     """
 
     def __init__(self, workspace: Workspace, silver: Table):
@@ -137,19 +140,28 @@ class WeeklySilverJob(StreamJob):
         return stream.withColumns({"batch_id": week, "ingested_at": now})
 
     def process(self, batch: MicroBatch) -> None:
+        self._keep_starting_rows()
         self.verdicts.merge(last_versions(batch.rows, orders.CLEANSER, MESSAGE_POSITION), batch.tag)
         arrived, passes = self.verdicts.written(batch.tag), F.isnull("reject_reason")
-        standing, revised = arrived, arrived.where(~passes)
+        standing, revised = arrived.where(passes), arrived.where(~passes)
         if batch.number:
             standing = materialize(self.verdicts.lookup(arrived.select(*orders.KEYS)))
             revised = self._revisions(arrived, standing)
-        effects = greatest_per_group(standing.where(passes), orders.KEYS, ["batch_id"])
+        # An order's latest week that passes decides. If none does, the order has no Silver row.
+        keyed = standing.where(F.isnotnull("id")).withColumn("passes", passes)
+        effects = greatest_per_group(keyed, orders.KEYS, ["passes", "batch_id"])
         settled, rejections = in_parallel(
             self.silver.spark,
-            partial(self.silver.merge, effects, batch.tag, deleted=is_delete()),
+            partial(self.silver.merge, effects, batch.tag, deleted=is_delete() | ~passes),
             partial(self.rejected.merge, revised, batch.tag, deleted=passes),
         )
-        logger.info("%s: %d valid or deleted, %d rejected", batch.tag, settled, rejections)
+        logger.info("%s: %d orders settled, %d rejected", batch.tag, settled, rejections)
+
+    def _keep_starting_rows(self) -> None:
+        """File the rows that Silver held at first as the oldest verdicts, to fall back on."""
+        if not self.verdicts.exists() and self.silver.exists():
+            labels = {"batch_id": F.lit(_FIRST_BATCH), "op": F.lit(UPDATE)}
+            self.verdicts.create(self.silver.read().withColumns(labels).to(self.verdicts.schema))
 
     def _revisions(self, arrived: DataFrame, standing: DataFrame) -> DataFrame:
         """The verdicts on the touched orders and weeks that make or withdraw a rejection."""

@@ -30,6 +30,7 @@ from tests.support import (
     change,
     envelope,
     event,
+    frame,
     message,
     order,
     rows_of,
@@ -178,6 +179,25 @@ def test_a_flow_resumed_in_mid_week_judges_the_week_once(add, query):
     assert [row[1:] for row in rows if row[0] == "silver"] == [(1, 5), (2, 7)]
 
 
+def test_silver_gets_back_what_it_had_when_a_week_ends_in_a_rejection(spark, workspace):
+    flow, inbox = OrderFlow(workspace, weekly=True), workspace.table("inbox", schemas.MESSAGE)
+    imported = [order(1), order(2), order(4, amount=-1)]
+    flow.tables.bronze.create(frame(spark, flow.tables.bronze.schema, imported))
+
+    def silver_after(first_offset, *values):
+        records = [message(*record) for record in enumerate(values, first_offset)]
+        inbox.append(frame(spark, schemas.MESSAGE, records))
+        catch_up(flow, inbox.follow())
+        return rows_of(flow.tables.silver.read(), "id", "amount")
+
+    assert silver_after(0, None) == [(1, 10), (2, 10)]
+    valid = [envelope("u", after=order(order_id, amount=5)) for order_id in (1, 3)]
+    assert silver_after(1, *valid, envelope("d", order(2))) == [(1, 5), (3, 5)]
+    invalid = [envelope("u", after=order(order_id, amount=0)) for order_id in (1, 2, 3)]
+    assert silver_after(4, *invalid) == [(1, 10), (2, 10)]
+    assert rows_of(flow.silver_job.rejected.read(), "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_late_change_finds_its_place_in_the_history(add, query):
     add("order_change_log", change(1, "c", 1, amount=1), change(5, "u", 1, amount=1))
     columns = ("version_no", "amount", "from_seq", "to_seq")
