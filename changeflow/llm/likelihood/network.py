@@ -13,14 +13,17 @@ import numpy as np
 
 from changeflow.llm.common.training import Adam, Weights
 from changeflow.llm.common.words import Words
-from changeflow.llm.likelihood.vocabulary import GRID, UNKNOWN, Vocabulary
+from changeflow.llm.likelihood.vocabulary import GRID, TAIL, Vocabulary
 
 REACH = 2
 WIDTH = 12
 HIDDEN = 32
-# Rarer neighbours are read as unknown. One more embedding stands for the edge of a text.
+# The commonest tokens have an embedding each. Any other word finds a shared one by its hash.
 EMBEDDED_TOKENS = 16_384
+HASHED_EMBEDDINGS = 32_768
 
+# No word is embedded by the tail's token, so that embedding stands for the edge of a text.
+_EDGE = TAIL
 _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 _TOKENS_AT_ONCE = 1024
 _EMBEDDING_RATE = 60
@@ -48,17 +51,22 @@ class MaskedModel:
         """Random weights, with an output layer that changes nothing yet."""
         random, joined = np.random.default_rng(seed), len(_NEIGHBOURS) * WIDTH
         weights = {
-            "embedding": random.normal(0, 0.3, (EMBEDDED_TOKENS + 1, WIDTH)),
+            "embedding": random.normal(0, 0.3, (EMBEDDED_TOKENS + HASHED_EMBEDDINGS, WIDTH)),
             "hidden": random.normal(0, joined**-0.5, (joined, HIDDEN)),
             "bias": np.zeros(HIDDEN),
             "output": np.zeros((HIDDEN, 2 * GRID)),
         }
+        # A rare neighbour says nothing until something has been learnt about it.
+        weights["embedding"][EMBEDDED_TOKENS:] = 0
         return {name: values.astype(np.float32) for name, values in weights.items()}
 
     def log_probabilities(self, words: Words) -> np.ndarray:
-        """For each word, the log of its probability given its neighbours."""
+        """For each word, the log of its probability given its neighbours.
+
+        A word of the tail gets the tail's mean, which is still to be scaled by its own count.
+        """
         result = np.empty(len(words.hashes))
-        for positions, tokens, neighbours in self._batches(words):
+        for positions, tokens, neighbours in self._batches(words, self.vocabulary.tokens(words)):
             run = self._forward(tokens, neighbours)
             steps = np.log(run.odds.ravel()[run.truth] / run.totals.astype(np.float64))
             result[positions] = steps[0::2] + steps[1::2] + self.vocabulary.in_cell[tokens]
@@ -68,11 +76,13 @@ class MaskedModel:
         """Change the weights in place, predicting each of the words once."""
         weights, embeddings = self.weights, self.weights["embedding"].ravel()
         # A batch sums many gradients for a common token, which therefore takes shorter steps.
-        shares = self.vocabulary.shares
-        shares = np.bincount(_embedded(np.arange(len(shares))), shares, EMBEDDED_TOKENS + 1)
-        shares[EMBEDDED_TOKENS] = len(words.offsets) / (1 + len(words.hashes))
+        all_tokens = self.vocabulary.tokens(words)
+        uses = np.bincount(_embedded(all_tokens, words), minlength=len(weights["embedding"]))
+        uses[_EDGE] = len(words.offsets)
+        shares, of_own = uses / (1 + len(all_tokens)), self.vocabulary.shares[1:EMBEDDED_TOKENS]
+        shares[1 : 1 + len(of_own)] = of_own
         paces = (-_EMBEDDING_RATE * rate / (1 + _TOKENS_AT_ONCE * shares)).astype(np.float32)
-        for _, tokens, neighbours in self._batches(words):
+        for _, tokens, neighbours in self._batches(words, all_tokens):
             run = self._forward(tokens, neighbours)
             of_logits = run.odds / run.totals[:, None]
             of_logits.ravel()[run.truth] -= 1
@@ -89,12 +99,12 @@ class MaskedModel:
             optimiser.step(gradients, rate)
             np.clip(weights["output"], -_OUTPUT_LIMIT, _OUTPUT_LIMIT, out=weights["output"])
 
-    def _batches(self, words: Words) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    @staticmethod
+    def _batches(words: Words, tokens: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Positions, their tokens and their neighbours. A batch takes from all of the texts."""
-        tokens = self.vocabulary.tokens(words)
         places = np.arange(len(tokens)) + REACH * (words.owners + 1)
-        padded = np.full(len(tokens) + REACH * len(words.offsets), EMBEDDED_TOKENS, np.int32)
-        padded[places] = _embedded(tokens)
+        padded = np.full(len(tokens) + REACH * len(words.offsets), _EDGE, np.int32)
+        padded[places] = _embedded(tokens, words)
         batch_count = -(-len(tokens) // _TOKENS_AT_ONCE)
         for batch in range(batch_count):
             positions = slice(batch, None, batch_count)
@@ -113,5 +123,6 @@ class MaskedModel:
         return _Forward(joined, hidden, odds, odds @ np.ones(GRID, np.float32), truth)
 
 
-def _embedded(tokens: np.ndarray) -> np.ndarray:
-    return np.where(tokens < EMBEDDED_TOKENS, tokens, UNKNOWN)
+def _embedded(tokens: np.ndarray, words: Words) -> np.ndarray:
+    hashed = EMBEDDED_TOKENS + (words.hashes % HASHED_EMBEDDINGS).view(np.int64)
+    return np.where((tokens != TAIL) & (tokens < EMBEDDED_TOKENS), tokens, hashed)

@@ -6,6 +6,7 @@ because copies agree only once they have a trained start in common.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +19,11 @@ from changeflow.llm.common.tasks import ids_and_texts, map_chunks, map_partition
 from changeflow.llm.common.training import Adam, Weights
 from changeflow.llm.common.words import Words
 from changeflow.llm.likelihood.network import MaskedModel
-from changeflow.llm.likelihood.vocabulary import build_vocabulary
+from changeflow.llm.likelihood.vocabulary import TAIL, Vocabulary, build_vocabulary
+from changeflow.operators.skew import join_per_key
+from changeflow.runtime.scratch import materialize
 
+# So many words are broadcast at most. The counts of all others are looked up by a join.
 VOCABULARY_WORDS = 262_144
 # The share of the documents that an epoch has trained on after each of its phases.
 PHASE_ENDS = (0.04, 0.2, 1.0)
@@ -38,11 +42,12 @@ def fit_masked_model(
     """Count all words of all documents, then train on each of them once per epoch.
 
     How the documents are partitioned affects the weights slightly. Without any word, the model
-    gives every word probability 1.
+    gives every word probability 1. The counts beyond ``vocabulary_words`` stay in a working table,
+    so the model lasts as long as the application, or the ``short_lived`` block around this call.
     """
     texts, context = ids_and_texts(documents), documents.sparkSession.sparkContext
     vocabulary = build_vocabulary(texts, vocabulary_words)
-    shared, weights = context.broadcast(vocabulary), MaskedModel.initial_weights()
+    shared, weights = context.broadcast(vocabulary.head()), MaskedModel.initial_weights()
     for epoch in range(epochs):
         draw = F.pmod(F.xxhash64(F.lit(epoch), "doc_id"), F.lit(2**32)) / 2**32
         for start, end in pairwise((0.0, *PHASE_ENDS)):
@@ -58,19 +63,42 @@ def score_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     The likelihood sums, over every word, the natural log of its probability given the words on
     both sides. A text that is null or has no word has likelihood 0 and a null perplexity.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    vocabulary, context = model.vocabulary, documents.sparkSession.sparkContext
+    shared = context.broadcast(replace(model, vocabulary=vocabulary.head()))
 
     def score(chunk: pa.RecordBatch) -> dict:
         words = Words.of(chunk["text"].to_pylist())
         sums = np.bincount(words.owners, shared.value.log_probabilities(words), len(chunk))
-        return {"doc_id": chunk["doc_id"], "n_tokens": words.counts, "log_likelihood": sums}
-
-    schema = "doc_id bigint, n_tokens bigint, log_likelihood double"
-    scored = map_chunks(ids_and_texts(documents), score, schema)
+        rare = np.flatnonzero(shared.value.vocabulary.tokens(words) == TAIL)
+        hashes = words.hashes[rare].view(np.int64)
+        return {
+            "doc_id": chunk["doc_id"],
+            "n_tokens": words.counts,
+            "log_likelihood": sums,
+            "tail": pa.ListArray.from_arrays(rare.searchsorted(words.offsets), hashes),
+        }
+
+    schema = "doc_id bigint, n_tokens bigint, log_likelihood double, tail array<bigint>"
+    scored = _with_tail_counts(map_chunks(ids_and_texts(documents), score, schema), vocabulary)
     per_token = F.try_divide("log_likelihood", "n_tokens")
     return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
+def _with_tail_counts(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Score each word in a row's ``tail`` by its own count instead of the tail's mean."""
+    if vocabulary.tail is None:
+        return scored.drop("tail")
+    # Ids may be null or repeated, so rows get a number, which storing them fixes.
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    words = scored.select("row", F.explode("tail").alias("word"))
+    counted = join_per_key(words, vocabulary.tail, ["word"])
+    gain = F.log(F.coalesce("count", F.lit(1)) / vocabulary.tail_mean)
+    gains = counted.groupBy("row").agg(F.sum(gain).alias("gain"))
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    joined = scored.join(gains.hint("merge"), "row", "left")
+    return joined.select("doc_id", "n_tokens", total.alias("log_likelihood"))
+
+
 def _train_phase(texts: DataFrame, vocabulary: Broadcast, start: Weights) -> Weights:
     def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         weights = {name: values.copy() for name, values in start.items()}

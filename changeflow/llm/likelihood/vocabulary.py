@@ -3,10 +3,13 @@
 A softmax over all words would cost too much for each token, so a word is predicted in two steps:
 its row of the grid, then its column (after Li et al., "LightRNN", 2016). Common words have a cell
 each. Rarer ones share a cell in proportion to their counts.
+
+Only the *head*, the commonest words, is held in memory. The others are the *tail*: they share a
+cell in the same way, but their counts stay in a table.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,20 +19,22 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.common.tasks import map_partitions
 from changeflow.llm.common.words import Words
-from changeflow.runtime.scratch import materialize, short_lived
+from changeflow.runtime.scratch import materialize
+from changeflow.runtime.sizes import Sized
 
 GRID = 48
-UNKNOWN = 0
+TAIL = 0
 
 _WORDS_PER_TALLY = 2_000_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token 0 stands for all unknown words, and the others follow by decreasing count.
+    """Token 0 stands for the tail, and the words of the head follow by decreasing count.
 
     A token has a ``row``, a ``column``, and ``in_cell``, the log of its share of that cell.
-    ``priors[row]`` has the log shares of all rows, then those of that row's columns.
+    ``priors[row]`` has the log shares of all rows, then those of that row's columns. ``tail`` has
+    the ``count`` of every other ``word`` of the corpus, and ``tail_mean`` is their mean count.
     """
 
     hashes: pd.Index
@@ -38,12 +43,14 @@ class Vocabulary:
     column: np.ndarray
     in_cell: np.ndarray
     priors: np.ndarray
+    tail_mean: float
+    tail: Sized | None = None
 
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray, rest: int, rest_words: int) -> "Vocabulary":
-        """Lay out words by their counts. The ``rest_words`` that are left out occur ``rest`` times.
+        """Lay out words by their counts. The ``rest_words`` of the tail occur ``rest`` times.
 
-        Those, and any word that was never seen, are taken to be equally likely.
+        A word that was never seen counts as one more word of the tail, which occurs once.
         """
         order = np.lexsort((hashes, -counts))
         counts = np.concatenate([[rest + 1], counts[order]])
@@ -53,10 +60,15 @@ class Vocabulary:
         row, column = cell % GRID, (cell + cell // GRID) % GRID
         mass = np.bincount(row * GRID + column, shares, GRID * GRID).reshape(GRID, GRID) + 1e-20
         in_cell = np.log(shares / mass[row, column])
-        in_cell[UNKNOWN] -= np.log(rest_words + 1)
+        in_cell[TAIL] -= np.log(rest_words + 1)
         of_rows = mass.sum(axis=1)
         priors = np.log(np.hstack([np.tile(of_rows, (GRID, 1)), mass / of_rows[:, None]]))
-        return cls(pd.Index(hashes[order]), shares, row, column, in_cell, priors.astype(np.float32))
+        head, tail_mean = pd.Index(hashes[order]), float((rest + 1) / (rest_words + 1))
+        return cls(head, shares, row, column, in_cell, priors.astype(np.float32), tail_mean)
+
+    def head(self) -> "Vocabulary":
+        """Without the table, so that it can be broadcast."""
+        return replace(self, tail=None)
 
     def tokens(self, words: Words) -> np.ndarray:
         """The token of each word."""
@@ -81,17 +93,18 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
-    """The commonest words of the corpus. Those about as common get in or stay out together."""
-    with short_lived():
-        counts = materialize(count_words(texts)).withColumn("band", F.floor(16 * F.log2("count")))
-        # At most a thousand bands tell where to cut, so that no task sends its own top words.
-        bands = counts.groupBy("band").agg(F.count("*"), F.sum("count")).collect()
-        bands = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 3)
-        left_out = bands[np.cumsum(bands[:, 1]) > max_words]
-        kept = counts.where(F.col("band") > int(left_out[:, 0].max(initial=-1))).toArrow()
-    hashes = kept["word"].to_numpy().view(np.uint64)
-    _, rest_words, rest = left_out.sum(axis=0)
-    return Vocabulary.of(hashes, kept["count"].to_numpy(), rest, rest_words)
+    """All words, at most ``max_words`` of them in the head. Those about as common stay together."""
+    counts, band = materialize(count_words(texts)), F.floor(16 * F.log2("count"))
+    # At most a thousand bands tell where the head ends, so that no task sends its own top words.
+    bands = counts.groupBy(band).agg(F.count("*"), F.sum("count")).collect()
+    bands = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 3)
+    tail_bands = bands[np.cumsum(bands[:, 1]) > max_words]
+    in_head = band > int(tail_bands[:, 0].max(initial=-1))
+    head = counts.where(in_head).toArrow()
+    hashes = head["word"].to_numpy().view(np.uint64)
+    _, rest_words, rest = tail_bands.sum(axis=0)
+    vocabulary = Vocabulary.of(hashes, head["count"].to_numpy(), rest, rest_words)
+    return replace(vocabulary, tail=Sized.of(counts.where(~in_head)) if rest_words else None)
 
 
 def _tallied(hashes: list[np.ndarray]) -> dict:

@@ -65,3 +65,28 @@ def test_scores_sum_over_all_words_and_favour_the_usual_order(spark, model):
     alone = model.log_probabilities(Words.of([jumbled])).sum()
     assert (scores[1].n_tokens, scores[1].log_likelihood) == (5000, pytest.approx(alone))
     assert [tuple(scores[n])[1:] for n in (2, 3)] == [(0, 0.0, None)] * 2
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_words_beyond_the_head_are_scored_by_their_own_counts(spark, request, salted):
+    if salted:
+        request.getfixturevalue("small_slices")
+    counts = Counter(a=200, b=100, c=40, d=7, e=2, f=1)
+    corpus = documents(spark, [" ".join(counts.elements())])
+    unigrams = fit_masked_model(corpus, epochs=0, vocabulary_words=2)
+    rows = [(0, ""), (1, "c"), (1, "d d"), (None, "a e f"), (None, "c unheard b c"), (2, "a " * 5)]
+    rows += [(3, "d " * 500)]
+    scores = score_likelihood(documents(spark, rows), unigrams).orderBy("n_tokens").collect()
+    for score, (doc_id, text) in zip(scores, rows, strict=True):
+        shares = [counts.get(word, 1) / (counts.total() + 1) for word in text.split()]
+        assert score.doc_id == doc_id
+        assert score.log_likelihood == pytest.approx(np.log(shares).sum(), rel=1e-5)
+
+
+def test_neighbours_beyond_the_head_are_told_apart(spark):
+    pairs = [f"cue{n % 10} {'odd' if n % 2 else 'even'}" for n in range(60_000)]
+    model = fit_masked_model(documents(spark, pairs).coalesce(1), vocabulary_words=2)
+    texts = ["cue1 odd", "cue1 even", "cue2 even", "cue2 odd"]
+    scores = by_id(score_likelihood(documents(spark, texts), model))
+    for right, wrong in ((0, 1), (2, 3)):
+        assert scores[right].log_likelihood > scores[wrong].log_likelihood + 1
