@@ -2,8 +2,8 @@
 
 Each unit is normalised to its lower-case words and hashed to 128 bits. Spark finds the earliest
 document for each digest and tells every document which of its units it is the first to hold. All
-its other units are repeats. So nothing is ever joined on a digest, and a line that a third of the
-corpus shares costs one row per task.
+its other units are repeats. So a line that a third of the corpus shares costs one row per task.
+Only very short lines are joined on their digest, to learn how many documents share them.
 """
 
 from dataclasses import dataclass
@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 from changeflow.llm.common.arrays import GOLDEN, ranges, scramble
 from changeflow.llm.common.tasks import map_chunks, readable
 from changeflow.llm.common.words import Words
+from changeflow.operators.skew import join_per_key
+from changeflow.runtime.scratch import materialize, store
 
 Unit = Literal["paragraph", "line", "sentence"]
 Span = tuple[int, int]
 
 MIN_WORDS = 20
+# A whole line of fewer words may recur by chance, so it goes only if enough documents share it.
+MIN_LINE_WORDS = 3
+MIN_DOCUMENTS_FOR_SHORT_LINE = 10
 # Marks that end a sentence: Latin, Devanagari, Arabic and the full-width forms of East Asia.
 SENTENCE_ENDS = ".!?…।؟。！？"
 
@@ -40,10 +45,10 @@ class _Units:
     words: Words
     bounds: np.ndarray
     owners: np.ndarray
+    unit: Unit
 
     @classmethod
-    def of(cls, texts: list[str], unit: Unit) -> "_Units":
-        words = Words.of(texts)
+    def of(cls, words: Words, unit: Unit) -> "_Units":
         breaks = np.flatnonzero(words.characters == ord("\n"))
         before_words = words.starts.searchsorted(breaks)
         if unit == "paragraph":
@@ -54,11 +59,16 @@ class _Units:
         begins = np.zeros(len(words.starts) + 1, bool)
         begins[before_words] = begins[words.offsets] = True
         bounds = np.flatnonzero(begins)
-        return cls(words, bounds, words.offsets.searchsorted(bounds[:-1], "right") - 1)
+        return cls(words, bounds, words.offsets.searchsorted(bounds[:-1], "right") - 1, unit)
+
+    def lines(self) -> "_Units":
+        """The whole lines that the units make up. Paragraphs are never divided, and stand in."""
+        return _Units.of(self.words, "line") if self.unit == "sentence" else self
 
     def digests(self, half: int) -> np.ndarray:
-        """One of the two halves of each unit's digest."""
-        places = ranges(0, np.diff(self.bounds)).view(np.uint64)
+        """One of the two halves of each unit's digest. Kinds of unit never share a digest."""
+        origin = get_args(Unit).index(self.unit) << 40
+        places = ranges(origin, np.diff(self.bounds)).view(np.uint64)
         return np.add.reduceat(
             scramble(self.words.hashes + (2 * places + half) * GOLDEN), self.bounds[:-1]
         )
@@ -76,8 +86,10 @@ def remove_repeats(
     also catch passages that were pasted into the middle of a line. A unit is kept where it comes
     first: by lowest ``rank`` (a whole number, null last), then ``doc_id``, then position. A run of
     consecutive repeats goes if it has ``min_words`` words, which spares phrases that recur by
-    chance; with 1, every repeat goes. ``removed`` has the ``start`` and exclusive ``end`` of each
-    cut, in code points of the original text.
+    chance; with 1, every repeat goes. A whole line (or paragraph, if that is the unit) that stood
+    whole before goes without such a run: from three words on always, and a shorter one if ten
+    documents hold it. ``removed`` has the ``start`` and exclusive ``end`` of each cut, in code
+    points of the original text.
 
     A null text stays null. Rows with a null id take no part and come back unchanged. Rows that
     share an id count as one document, so a repeated row keeps its text.
@@ -95,7 +107,8 @@ def remove_repeats(
     def cut(chunk: pa.RecordBatch) -> dict:
         texts = chunk["text"].to_pylist()
         removed = [[] for _ in texts]
-        for row, *edges in _repeated_runs(_Units.of(texts, unit), chunk, min_words).tolist():
+        units = _Units.of(Words.of(texts), unit)
+        for row, *edges in _repeated_runs(units, chunk, min_words).tolist():
             removed[row].append(_widened(texts[row], *edges))
         is_null = chunk["is_null"].to_numpy(zero_copy_only=False)
         return {
@@ -105,20 +118,25 @@ def remove_repeats(
             "removed": removed,
         }
 
-    firsts = _first_held(rows.where(F.isnotnull("doc_id")), unit, ranked=rank is not None)
-    return map_chunks(rows.join(firsts, "doc_id", "left"), cut, _RESULT_SCHEMA)
+    with_ids = rows.where(F.isnotnull("doc_id"))
+    firsts = _first_held(with_ids, unit, ranked=rank is not None)
+    common = _common_short_lines(with_ids, unit).hint("merge")
+    informed = rows.join(firsts, "doc_id", "left").join(common, "doc_id", "left")
+    return map_chunks(informed, cut, _RESULT_SCHEMA)
 
 
 def _first_held(rows: DataFrame, unit: Unit, ranked: bool) -> DataFrame:
-    """For each ``doc_id``, ``firsts``: half the digest of each unit that it holds first."""
+    """For each ``doc_id``, ``firsts``: half the digest of each unit and line that it holds first."""
 
     def digest(chunk: pa.RecordBatch) -> dict:
-        units = _Units.of(chunk["text"].to_pylist(), unit)
+        units = _Units.of(Words.of(chunk["text"].to_pylist()), unit)
+        kinds = [units, units.lines()] if unit == "sentence" else [units]
+        owners = np.concatenate([kind.owners for kind in kinds])
         return {
-            "low": units.digests(0).view(np.int64),
-            "high": units.digests(1).view(np.int64),
-            "doc_id": chunk["doc_id"].take(units.owners),
-            "rank": chunk["rank"].take(units.owners),
+            "low": np.concatenate([kind.digests(0) for kind in kinds]).view(np.int64),
+            "high": np.concatenate([kind.digests(1) for kind in kinds]).view(np.int64),
+            "doc_id": chunk["doc_id"].take(owners),
+            "rank": chunk["rank"].take(owners),
         }
 
     digests = map_chunks(rows, digest, "low bigint, high bigint, doc_id bigint, rank bigint")
@@ -130,18 +148,66 @@ def _first_held(rows: DataFrame, unit: Unit, ranked: bool) -> DataFrame:
     return by_document.agg(F.collect_list("low").alias("firsts"))
 
 
+def _common_short_lines(rows: DataFrame, unit: Unit) -> DataFrame:
+    """For each ``doc_id``, ``common``: half the digest of each short line that many others have."""
+
+    def digest(chunk: pa.RecordBatch) -> dict:
+        words = Words.of(chunk["text"].to_pylist())
+        lines = _Units.of(words, "line" if unit == "sentence" else unit)
+        short = np.diff(lines.bounds) < MIN_LINE_WORDS
+        return {
+            "low": lines.digests(0)[short].view(np.int64),
+            "high": lines.digests(1)[short].view(np.int64),
+            "doc_id": chunk["doc_id"].take(lines.owners[short]),
+        }
+
+    held = materialize(map_chunks(rows, digest, "low bigint, high bigint, doc_id bigint"))
+    counts = held.distinct().groupBy("low", "high").count()
+    common = store(counts.where(F.col("count") >= MIN_DOCUMENTS_FOR_SHORT_LINE).drop("count"))
+    by_document = join_per_key(held, common, ["low", "high"], "inner").groupBy("doc_id")
+    return by_document.agg(F.collect_set("low").alias("common"))
+
+
+def _keys(units: _Units) -> pd.Series:
+    """Numbers that are equal for equal units of the same row."""
+    return pd.Series(units.digests(0) + units.owners.view(np.uint64) * GOLDEN)
+
+
+def _is_listed(keys: pd.Series, lists: pa.ListArray) -> np.ndarray:
+    holders = pc.list_parent_indices(lists).to_numpy().astype(np.uint64)
+    listed = pc.list_flatten(lists).to_numpy().view(np.uint64) + holders * GOLDEN
+    return keys.isin(listed).to_numpy()
+
+
+def _is_repeat(keys: pd.Series, chunk: pa.RecordBatch) -> np.ndarray:
+    return keys.duplicated().to_numpy() | ~_is_listed(keys, chunk["firsts"])
+
+
+def _in_repeated_line(units: _Units, chunk: pa.RecordBatch) -> np.ndarray:
+    """For each unit, whether its whole line is to go."""
+    lines = units.lines()
+    keys = _keys(lines)
+    is_telling = (np.diff(lines.bounds) >= MIN_LINE_WORDS) | _is_listed(keys, chunk["common"])
+    goes = is_telling & _is_repeat(keys, chunk)
+    return goes[lines.bounds.searchsorted(units.bounds[:-1], "right") - 1]
+
+
+def _run_edges(units: _Units, marks: np.ndarray) -> np.ndarray:
+    """The units at which a text begins or the mark changes, and the end of the last."""
+    return np.flatnonzero(np.diff(2 * units.owners + marks, prepend=-1, append=-1))
+
+
 def _repeated_runs(units: _Units, chunk: pa.RecordBatch, min_words: int) -> np.ndarray:
     """For each run to remove: its row, and where the gaps before and after its words lie."""
-    keys = units.digests(0) + units.owners.view(np.uint64) * GOLDEN
-    holders = pc.list_parent_indices(chunk["firsts"]).to_numpy().astype(np.uint64)
-    firsts = pc.list_flatten(chunk["firsts"]).to_numpy().view(np.uint64) + holders * GOLDEN
-    keys = pd.Series(keys)
-    repeated = (keys.duplicated() | ~keys.isin(firsts)).to_numpy()
-    repeated = repeated & chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)[units.owners]
-
-    edges = np.flatnonzero(np.diff(2 * units.owners + repeated, prepend=-1, append=-1))
+    repeated = _is_repeat(_keys(units), chunk)
+    edges = _run_edges(units, repeated)
+    in_long_run = np.repeat(np.diff(units.bounds[edges]) >= min_words, np.diff(edges))
+    goes = (repeated & in_long_run) | _in_repeated_line(units, chunk)
+    goes &= chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)[units.owners]
+
+    edges = _run_edges(units, goes)
     first, stop = units.bounds[edges[:-1]], units.bounds[edges[1:]]
-    chosen = repeated[edges[:-1]] & (stop - first >= min_words)
+    chosen = goes[edges[:-1]]
     rows, first, stop = units.owners[edges[:-1]][chosen], first[chosen], stop[chosen]
 
     words = units.words

@@ -48,6 +48,18 @@ def test_short_phrases_may_recur(spark):
     assert cleaned(spark, texts, min_words=2) == [texts[0], "Shane po. "]
 
 
+def test_a_whole_line_goes_without_a_long_run_but_not_as_part_of_another(spark):
+    line = "Kato mi ru. Shane po."
+    texts = [f"Ne. {line}", f"{line}\nb", f"c\n{line}\nd", f"{line} Toka.", "e f g\nh\ne f g\ni"]
+    assert cleaned(spark, texts) == [*texts[:2], "c\nd", texts[3], "e f g\nh\ni"]
+
+
+def test_a_very_short_line_goes_if_many_documents_share_it(spark):
+    own = [f"own {n}\n" + "Yes.\n" * (n < 9) for n in range(10)]
+    texts = [f"Read more\n{text}" for text in own]
+    assert cleaned(spark, texts) == [texts[0], *own[1:]]
+
+
 def test_cutting_the_tail_of_a_line_leaves_its_break(spark):
     assert cleaned(spark, ["a b.", "c. a b.\nd"], min_words=1) == ["a b.", "c. \nd"]
 
