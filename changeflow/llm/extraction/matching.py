@@ -4,8 +4,11 @@ Two nodes match if their labels are equal and their parents match, and matches k
 siblings. The largest such matching is found by dynamic programming over the children.
 """
 
+from collections import Counter
 from functools import lru_cache
 
+from xxhash import xxh64_intdigest
+
 from changeflow.llm.extraction.dom import Shape
 
 Siblings = tuple[Shape, ...]
@@ -41,6 +44,32 @@ def align(page: Shape, wrapper: Shape) -> list[int]:
     return slots
 
 
+def slots_of(page: Shape, wrapper: Shape) -> list[int]:
+    """Like :func:`align`, but a node that the wrapper lacks gets a negative slot of its own.
+
+    That is a hash of its nearest matched ancestor and the path from there, so it is the same on all
+    pages. A step of the path is a node's kind and its place among unmatched siblings of that kind.
+    """
+    slots, pending = align(page, wrapper), [(page, 0)]
+    while pending:
+        (_, children), parent = pending.pop()
+        seen = Counter()
+        for child, node in zip(children, _numbers(children, parent)):
+            if slots[node] == UNMATCHED:
+                kind = _kind(child)
+                seen[kind] += 1
+                step = ascii((slots[parent], kind, seen[kind]))
+                slots[node] = ~(xxh64_intdigest(step.encode()) >> 1)
+            pending.append((child, node))
+    return slots
+
+
+def _kind(shape: Shape) -> tuple[str, ...]:
+    """A node's label. One without a class or id is told apart by its first child too."""
+    label, children = shape
+    return (label,) if "." in label or not children else (label, children[0][0])
+
+
 @lru_cache(maxsize=20_000)
 def _match_children(a: Siblings, b: Siblings) -> tuple[int, list[tuple[int, int]]]:
     """The size of the best matching of two rows of siblings, and the siblings that it pairs."""

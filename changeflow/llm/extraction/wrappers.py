@@ -2,7 +2,7 @@
 
 1. Every page is parsed once and stored.
 2. A host's commonest layouts are merged into one tree, whose nodes are its *slots*. Every layout of
-   the host is aligned with that tree.
+   the host is aligned with that tree, and nodes outside it get further slots by their paths.
 3. Spark counts over all pages how often each text stands in each slot. Constant texts are the
    template; the rest give the slot its weight.
 4. On each page, the heaviest slot marks the article, which is kept without its template.
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.common.tasks import map_chunks, readable
 from changeflow.llm.extraction.layout import BLOCKS_TYPE, read_page, shape_from
-from changeflow.llm.extraction.matching import UNMATCHED, align, merge
+from changeflow.llm.extraction.matching import merge, slots_of
 from changeflow.operators.skew import join_per_key
 from changeflow.runtime.scratch import materialize, store
+from changeflow.runtime.sizes import Sized
 
+# This bounds the tree that each layout is matched against, not which nodes are counted.
 MERGED_LAYOUTS = 8
 # A text is template if it is on this share of the pages that fill its slot, and on enough pages.
 # Articles do repeat a line now and then, so prose takes more evidence than other elements.
@@ -47,8 +49,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = materialize(_parsed(pages), codec="zstd")
     alignments = store(_aligned_layouts(parsed))
     evidence = parsed.select(*_LAYOUT_KEY, "sightings").where(F.isnotnull("host")).distinct()
-    wrappers = store(_slot_rules(join_per_key(evidence, alignments, _LAYOUT_KEY, "inner")))
-    by_layout = store(join_per_key(alignments.rows, wrappers, ["host"], "inner"))
+    rules = store(_slot_rules(join_per_key(evidence, alignments, _LAYOUT_KEY, "inner")))
+    by_layout = store(_layout_rules(alignments.rows, rules))
     wrapped = join_per_key(parsed, by_layout, _LAYOUT_KEY)
     return wrapped.select("page_id", "url", _article_text().alias("text"))
 
@@ -85,7 +87,7 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
 
     def place(chunk: pa.RecordBatch) -> dict:
         trees = map(lru_cache(shape_from), chunk["tree"].to_pylist())
-        slots = map(align, map(shape_from, chunk["layout"].to_pylist()), trees)
+        slots = map(slots_of, map(shape_from, chunk["layout"].to_pylist()), trees)
         return {"host": chunk["host"], "layout_id": chunk["layout_id"], "slots": list(slots)}
 
     layouts = materialize(parsed.where(F.isnotnull("host")).groupBy(*_LAYOUT_KEY, "layout").count())
@@ -95,19 +97,19 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
     per_host = commonest.groupBy("host").agg(F.array_join(in_order, "\n").alias("layouts"))
     trees = store(map_chunks(per_host, induce, "host string, tree string", sized_by="layouts"))
     paired = join_per_key(layouts, trees, ["host"], "inner")
-    schema = "host string, layout_id bigint, slots array<int>"
+    schema = "host string, layout_id bigint, slots array<bigint>"
     return map_chunks(paired, place, schema, sized_by="tree")
 
 
 def _slot_rules(pages: DataFrame) -> DataFrame:
-    """For each ``host``: ``rules``, each slot's weight and template, and the ``top`` weight."""
+    """For each ``host`` and ``slot`` with text: its ``rule``, a weight and a template."""
 
     def slot_of(node: Column) -> Column:
         return F.get("slots", node)
 
     pages = materialize(pages)
     filled = F.explode(F.array_distinct(F.transform("sightings.node", slot_of))).alias("slot")
-    fills = pages.select("host", filled).where(F.col("slot") != UNMATCHED).groupBy("host", "slot")
+    fills = pages.select("host", filled).groupBy("host", "slot")
     seen = pages.select("host", "slots", F.inline(F.array_distinct("sightings")))
     texts = seen.groupBy("host", slot_of(F.col("node")).alias("slot"), "digest", "size", "prose")
     texts = join_per_key(
@@ -133,14 +135,21 @@ def _slot_rules(pages: DataFrame) -> DataFrame:
         F.when(reprinted, varying + constant).otherwise(varying).alias("weight"),
         F.when(~reprinted, F.col("template")).alias("template"),
     )
-    return (
-        slots.withColumn("rule", rule)
-        .groupBy("host")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "rule"))).alias("rules"),
-            F.max("rule.weight").alias("top"),
-        )
-    )
+    return slots.select("host", "slot", rule.alias("rule"))
+
+
+def _layout_rules(layouts: DataFrame, rules: Sized) -> DataFrame:
+    """Layouts with the ``rules`` of their own slots, and the ``top`` weight in their host's tree.
+
+    A host may have any number of slots, so its rules are never gathered in one row.
+    """
+    used = layouts.select(*_LAYOUT_KEY, F.explode("slots").alias("slot"))
+    ruled = join_per_key(used, rules, ["host", "slot"], "inner").groupBy(*_LAYOUT_KEY)
+    own = ruled.agg(F.map_from_entries(F.collect_list(F.struct("slot", "rule"))).alias("rules"))
+    in_tree = rules.rows.where(F.col("slot") >= 0)
+    tops = store(in_tree.groupBy("host").agg(F.max("rule.weight").alias("top")))
+    joined = layouts.join(own.hint("merge"), list(_LAYOUT_KEY))
+    return join_per_key(joined, tops, ["host"], sized_by=layouts)
 
 
 def _article_text() -> Column:
@@ -155,7 +164,9 @@ def _article_text() -> Column:
 
     def claim(block: Column) -> Column:
         weight = F.coalesce(rule(block).weight, block.node_size) + block.node_size
-        is_light = F.isnotnull(rule(block)) & (weight < MIN_WEIGHT_SHARE * F.col("top"))
+        # The articles of a rarer template need not be as long as those of the usual one.
+        top = F.when(F.get("slots", block.node) >= 0, F.col("top"))
+        is_light = F.coalesce(weight < MIN_WEIGHT_SHARE * top, F.lit(False))
         strength = F.when(block.headed, HEADED_FACTOR * weight).when(~is_light, weight)
         span = F.struct(strength, block["first"].alias("first"), block["last"].alias("last"))
         return F.when(F.isnotnull(strength) & is_content(block), span)

@@ -97,6 +97,20 @@ def test_articles_come_back_exactly(spark, request, salted):
     assert dict(zip(pages, extracted(spark, rows))) == {key: page[1] for key, page in pages.items()}
 
 
+def test_rarer_templates_of_a_host_with_many_layouts_are_learnt_too(spark):
+    def with_adverts(site: str, number: int, count: int) -> tuple[str, str]:
+        html, article = page_of(site, number)
+        return "<div class=ad>x</div>" * count + html, article
+
+    writer = Writer()
+    pages = [with_adverts("semantic", number, number % 10) for number in range(30)]
+    pages += [with_adverts("obscure", number, number) for number in range(12)]
+    for text in (writer.sentence(3) for _ in range(2)):
+        pages += [(f"<div class=brief><p>{text}<div>Sent in by a reader.</div></div>", text)]
+    found = extracted(spark, [("//mixed/", html) for html, _ in pages])
+    assert found == [article for _, article in pages]
+
+
 def test_a_lone_page_is_judged_by_its_markup(spark):
     html, article = page_of("semantic", 3)
     assert extracted(spark, [("http://alone.example", html), (None, html)]) == [article] * 2
