@@ -11,20 +11,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from changeflow.runtime.folders import Folder
+from changeflow.runtime.scratch import short_lived
 from changeflow.sources.segments import Operation
 from changeflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# The releases written by this process. No other copy is ever removed.
-_released_here: set[str] = set()
+# The releases written by this process, with their tables. No other copy is removed or built upon.
+_released_here: dict[str, Table] = {}
 
 
 @dataclass(frozen=True)
 class PlainCopy:
     """A folder at a fixed ``path`` that holds exactly a table's rows as of the last refresh.
 
-    A keyed table is written whole each time, and its folder is missing between two renames. An
+    A keyed table is written whole each time, where possible from the last copy and the changes
+    since, so nothing else may write to the folder. It is missing between two renames. An
     append-only table only ever gains files.
     """
 
@@ -42,9 +44,10 @@ class PlainCopy:
         if writes in released:
             return
         draft = self._releases / f"_{uuid.uuid4().hex}"
-        self._rows_after(released[-1] if released else 0).write.parquet((draft / "rows").path)
+        with short_lived():
+            self._rows_after(released[-1] if released else 0).write.parquet((draft / "rows").path)
         draft.rename_to(self._releases / str(writes))
-        _released_here.add((self._releases / str(writes)).path)
+        _released_here[(self._releases / str(writes)).path] = self.table
         self._put_in_place(writes)
         if released and self.table.keys:
             self._retire(released[-1], self._releases / str(writes) / "replaced")
@@ -64,6 +67,10 @@ class PlainCopy:
     def _rows_after(self, writes: int) -> DataFrame:
         """What a release must hold if the copy stands at this many writes."""
         table = self.table
+        is_own = _released_here.get((self._releases / str(writes)).path) == table
+        if table.keys and is_own and self._folder.names():
+            published = table.spark.read.schema(table.schema).parquet(self.path)
+            return table.caught_up(published, writes - 1)
         if table.keys or not writes:
             return table.read()
         later = [write for write in table.history() if write.version >= writes]
@@ -87,7 +94,7 @@ class PlainCopy:
     def _retire(self, writes: int, replaced: Folder) -> None:
         release = (self._releases / str(writes)).path
         if release in _released_here:
-            _released_here.remove(release)
+            del _released_here[release]
             replaced.remove()
         else:
             logger.info("%s was written by another run and is no longer in use", replaced.path)

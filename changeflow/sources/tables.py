@@ -25,6 +25,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from changeflow.functions.nulls import all_present
 from changeflow.operators.keyed import greatest_per_group, latest_per_key
+from changeflow.operators.keysets import without_keys
 from changeflow.operators.skew import hot_key_test, join_per_key, salted_join
 from changeflow.operators.spans import covering_spans, within
 from changeflow.runtime.folders import Folder
@@ -148,6 +149,23 @@ class Table:
         """The rows now, or at an earlier version. Later writes do not affect the result."""
         return self._visible(self._resolve(self.segments(version)))
 
+    def caught_up(self, earlier: DataFrame, version: int) -> DataFrame:
+        """The rows now, made from ``earlier``, a stored copy of this version, and the merges since.
+
+        Unlike :meth:`read`, this does not shuffle the older merges again. The table is read as
+        usual if it was overwritten since, if those merges have expired, or if it has an ``order``,
+        because a copy does not remember deleted keys.
+        """
+        later = (write for write in self.history() if write.version > version)
+        merges = [each for each in later if each.operation in (Operation.MERGE, Operation.DELETE)]
+        if self.order or not merges or version + len(merges) < self.next_version() - 1:
+            return self.read()
+        changes = self._scan(merges)
+        kept = without_keys(earlier, changes, self.keys)
+        if len(merges) > 1:
+            changes = latest_per_key(changes, self.keys, [SEGMENT_COLUMN])
+        return kept.unionByName(self._visible(changes))
+
     def read_with_files(self, segments: list[Segment] | None = None) -> DataFrame:
         """Every row of these segments or those in use, even if replaced, with its ``file_path``."""
         segments = self.segments() if segments is None else segments

@@ -10,6 +10,7 @@ from changeflow.functions.numbers import finite, total
 from changeflow.jobs.bronze import apply_batch
 from changeflow.jobs.silver import load_batches
 from changeflow.operators.changes import LOG_POSITION
+from changeflow.operators.keysets import distinct_count
 from changeflow.operators.quality import newest_versions
 from changeflow.operators.stacking import stacked
 from changeflow.orders import CLEANSER
@@ -74,11 +75,11 @@ class PublishingJob(LogJob, View):
 
 
 def _reading(rows: DataFrame) -> DataFrame:
-    return CLEANSER.standardize(rows).agg(
+    figures = CLEANSER.standardize(rows).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("id")).alias("null_ids"),
-        F.count_distinct("id").alias("distinct_ids"),
         F.count(CLEANSER.reject_reason()).alias("invalid_rows"),
         F.max("updated_at").alias("newest_update"),
         total(finite(F.col("amount"))).alias("total_amount"),
     )
+    return figures.withColumn("distinct_ids", distinct_count(rows, "id").scalar())

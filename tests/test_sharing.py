@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from changeflow.jobs import maintenance
 from changeflow.plans.upkeep import vacuum_stored_table
 from changeflow.plans.upkeep_sql import STATES_AFTER_VACUUM
 from changeflow.runtime.folders import Folder
+from changeflow.runtime.settings import overridden
 from changeflow.schemas import DOUBLE, LONG, MESSAGE, TEXT, schema_of
 from changeflow.sources.plain import PlainCopy
 from changeflow.streaming.replication import ReplicationJob, SourceTable
@@ -67,6 +69,64 @@ def test_a_publication_survives_a_crash_after_every_rename(spark, workspace, mon
         assert keys or all(file.exists() for file in earlier)
 
 
+def test_a_later_publication_shuffles_no_published_row(spark, items, tmp_path, monkeypatch):
+    copy, write, plans = PlainCopy(items, str(tmp_path / "plain")), DataFrameWriter.parquet, []
+
+    def note_plan_and_write(writer, path, **options):
+        if "plain.releases" in path:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    items.overwrite(spark.range(100).selectExpr("id", "0 AS seq"))
+    copy.refresh()
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for key in (1, 2):
+            items.merge(items.row(key, key))
+            copy.refresh()
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [False, False]
+    assert rows_of(pq.read_table(copy.path)) == [(n, n if n < 3 else 0) for n in range(100)]
+
+
+def test_a_copy_follows_whatever_happened_since_its_last_refresh(spark, items, tmp_path):
+    def published(table=items):
+        PlainCopy(table, str(tmp_path / "plain")).refresh()
+        return rows_of(pq.read_table(tmp_path / "plain"))
+
+    assert published() == []
+    items.overwrite(frame(spark, ITEM, [(1, 1), (1, 1), (2, 2), (2, 2), (None, 3)]))
+    assert published() == [(None, 3), (1, 1), (1, 1), (2, 2), (2, 2)]
+    items.delete(items.row(1, None))
+    items.merge(frame(spark, ITEM, [(1, 4), (3, 4), (None, 3)]))
+    items.delete(items.row(3, None))
+    maintenance.cluster_table(items, "id", 1)
+    assert published() == [(None, 3), (None, 3), (1, 4), (2, 2), (2, 2)]
+    items.overwrite(items.row(5, 5))
+    items.merge(items.row(6, 6))
+    assert published() == [(5, 5), (6, 6)]
+    items.merge(items.row(5, 7))
+    maintenance.cluster_table(items, "id", 1)
+    items.discard(set(items.history()) - set(items.segments()))
+    items.merge(items.row(6, 8))
+    assert published() == [(5, 7), (6, 8)]
+    wider = items.widened(note=TEXT)
+    wider.merge(wider.row(5, 9, "new"))
+    assert published() == [(5, 9), (6, 8)]
+    items.merge(items.row(6, 10))
+    assert published(wider) == [(5, 9, "new"), (6, 10, None)]
+
+
+def test_a_late_row_does_not_reach_the_copy_of_an_ordered_table(spark, items, tmp_path):
+    table = replace(items, order=["seq"])
+    copy = PlainCopy(table, str(tmp_path / "plain"))
+    table.merge(table.row(1, 5))
+    table.delete(table.row(2, 5))
+    copy.refresh()
+    table.merge(frame(spark, ITEM, [(1, 4), (2, 4), (3, 4)]))
+    copy.refresh()
+    assert rows_of(pq.read_table(copy.path)) == [(1, 5), (3, 4)]
+
+
 def test_a_folder_of_other_files_is_not_taken_over(items, tmp_path):
     (tmp_path / "theirs").mkdir()
     (tmp_path / "theirs" / "notes.txt").write_text("keep")
